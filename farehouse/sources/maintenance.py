@@ -1,0 +1,112 @@
+"""Changes to part of a stored table. Each rewrites only the folders that it has to."""
+
+import math
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from farehouse.errors import require_equal
+from farehouse.operators.frames import union_all
+from farehouse.operators.joins import broadcast_limit, row_bytes
+from farehouse.operators.upsert import unmatched, upsert
+from farehouse.session import checkpointed
+from farehouse.sources.table import Check, Table, partition_of
+
+SMALL_FILE_BYTES = 32 * 2**20
+TARGET_FILE_BYTES = 128 * 2**20
+
+
+@dataclass(frozen=True)
+class Incoming:
+    """Rows on their way into a table, computed once, with their number and their partitions."""
+
+    rows: DataFrame
+    row_count: int
+    partitions: list[tuple]
+    fits_broadcast: bool
+
+
+def _measure(rows: DataFrame, partition_by: Sequence[str]) -> Incoming:
+    rows = checkpointed(rows)
+    sizes = F.count("*").alias("row_count"), F.sum(row_bytes(rows.schema)).alias("byte_count")
+    partitions = rows.groupBy(*partition_by).agg(*sizes).collect()
+    return Incoming(
+        rows,
+        row_count=sum(partition.row_count for partition in partitions),
+        partitions=[partition[: len(partition_by)] for partition in partitions],
+        fits_broadcast=sum(p.byte_count for p in partitions) <= broadcast_limit(rows),
+    )
+
+
+def merge_into(
+    table: Table,
+    rows: DataFrame,
+    keys: Sequence[str],
+    *,
+    version: Sequence[str] = (),
+    notes: Mapping | None = None,
+    check: Check | None = None,
+) -> Incoming:
+    """Upsert `rows`, one per key, into the table or create it. The key must fix the partition.
+
+    Only the partitions that receive rows are read and rewritten. If the incoming rows are small
+    enough to broadcast, the stored rows go from file to file without any shuffle.
+    """
+    incoming = _measure(rows, table.current().partition_by)
+    touched = table.folders_of(incoming.partitions)
+    if not touched:
+        table.append(incoming.rows, notes=notes, check=check)
+        return incoming
+    small = incoming.fits_broadcast
+    merged = upsert(table.read(touched), incoming.rows, keys, version, broadcast=small)
+    table.append(merged, replacing=touched, notes=notes, check=check, rebalance=not small)
+    return incoming
+
+
+def insert_missing(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
+    """Add those `rows`, one per key, whose key is new. The key must fix the partition."""
+    incoming = _measure(rows, table.current().partition_by)
+    touched = table.folders_of(incoming.partitions)
+    new_rows = incoming.rows
+    if touched:
+        new_rows = unmatched(table.read(touched), new_rows, keys, incoming.fits_broadcast)
+    table.append(new_rows)
+
+
+def files_by_partition(table: Table) -> dict[tuple, dict[str, list[int]]]:
+    """The sizes of the live data files, by partition and folder."""
+    partitions: dict[tuple, dict[str, list[int]]] = {}
+    for folder in table.current().folders:
+        partitions.setdefault(partition_of(folder), {})[folder] = table.file_sizes(folder)
+    return partitions
+
+
+def compact(
+    table: Table, small_bytes: int = SMALL_FILE_BYTES, target_bytes: int = TARGET_FILE_BYTES
+) -> None:
+    """Rewrite each partition's folders of small files into files of about `target_bytes`.
+
+    Folders whose files average `small_bytes` or more stay where they are. The new files only
+    replace the old ones if every partition still has the same number of rows.
+    """
+    replaced, packed = [], []
+    for folders in files_by_partition(table).values():
+        small = {name: s for name, s in folders.items() if sum(s) < small_bytes * len(s)}
+        sizes = [size for folder_sizes in small.values() for size in folder_sizes]
+        wanted_files = math.ceil(sum(sizes) / target_bytes)
+        if wanted_files < len(sizes):
+            replaced += small
+            packed.append(table.read(list(small)).coalesce(wanted_files))
+    if not replaced:
+        return
+    partition_by = table.current().partition_by
+
+    def counts(rows: DataFrame) -> set:
+        return set(rows.groupBy(*partition_by).count().collect())
+
+    def same_counts(written: DataFrame) -> None:
+        require_equal("Rows after compaction", counts(written), counts(table.read(replaced)))
+
+    table.append(union_all(packed), replacing=replaced, check=same_counts, rebalance=False)
