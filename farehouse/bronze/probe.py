@@ -7,21 +7,17 @@ from dataclasses import dataclass
 from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, Row
-from pyspark.sql import functions as F
 
 from farehouse.bronze import profile
 from farehouse.bronze.jobs import layouts_or_empty
 from farehouse.lake import Lake
-from farehouse.operators.frames import report_frame
+from farehouse.operators.frames import aggregate, report_frame
 from farehouse.session import checkpointed, in_parallel
 from farehouse.sources.monthly_folders import FILE_MONTH, MonthlyFiles
 from farehouse.sources.storage import Storage
 
 log = logging.getLogger(__name__)
 
-_NEGATIVES = ("negative_fare_count", "negative_distance_count")
-_TIME_RANGE = ("min_pickup", "max_pickup", "min_dropoff", "max_dropoff")
-
 
 @dataclass(frozen=True)
 class Probe:
@@ -68,22 +64,20 @@ def _findings(lake: Lake, files: MonthlyFiles) -> DataFrame:
 
 
 def _nested(lines: DataFrame, name: str) -> DataFrame:
-    line = F.struct(*(column for column in lines.columns if column != FILE_MONTH))
-    return lines.groupBy(FILE_MONTH).agg(F.sort_array(F.collect_list(line)).alias(name))
+    line = ", ".join(column for column in lines.columns if column != FILE_MONTH)
+    return aggregate(lines, [FILE_MONTH], {name: f"sort_array(collect_list(struct({line})))"})
 
 
 def _headlines(findings: DataFrame) -> DataFrame:
-    has_rows = F.col("row_count").isNotNull()
-    null_cells = F.aggregate("fields.null_count", F.lit(0).cast("bigint"), lambda a, b: a + b)
-    return findings.select(
+    return findings.selectExpr(
         FILE_MONTH,
-        F.when(has_rows, "ok").otherwise("error").alias("status"),
+        "if(row_count > 0, 'ok', 'error') AS status",
         "row_count",
-        null_cells.alias("null_cells"),
-        *_NEGATIVES,
-        *_TIME_RANGE,
-        F.array_join(F.col("vendors").cast("array<string>"), ",", "null").alias("vendor_ids"),
-        F.when(has_rows, F.col("changes").isNotNull()).alias("has_drift"),
+        "aggregate(fields.null_count, 0L, (total, nulls) -> total + nulls) AS null_cells",
+        *profile.NEGATIVE_COUNTS,
+        *profile.TIME_RANGE,
+        "array_join(cast(vendors AS array<string>), ',', 'null') AS vendor_ids",
+        "if(row_count > 0, changes IS NOT NULL, NULL) AS has_drift",
     )
 
 
@@ -113,8 +107,8 @@ def _month_entry(month: Row) -> dict:
         "null_counts": {field.column_name: field.null_count for field in month.fields},
         "null_shares": {f.column_name: f.null_share for f in month.fields if f.has_nulls},
         "numeric_stats": {line.column_name: _figures(line) for line in month.numbers or []},
-        **{name: month[name] for name in _NEGATIVES},
-        "timestamp_range": {name: month[name] for name in _TIME_RANGE},
+        **{name: month[name] for name in profile.NEGATIVE_COUNTS},
+        "timestamp_range": {name: month[name] for name in profile.TIME_RANGE},
         "distinct_vendor_ids": month.vendors,
     }
 

@@ -7,91 +7,103 @@ months, and only a row per month and task is shuffled.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType, StructField
 
 from farehouse.bronze.schema import CODE_COLUMNS, KEY_NUMERIC_COLUMNS, WIDE_SCHEMA
-from farehouse.functions.casts import named
-from farehouse.operators.conform import TargetColumn
-from farehouse.operators.frames import aggregate_to_rows, union_all
+from farehouse.functions.sql import literal, one_of, quoted
+from farehouse.operators.conform import TargetColumn, TargetSchema
+from farehouse.operators.frames import (
+    Formulas,
+    aggregate,
+    aggregate_to_rows,
+    union_all,
+    with_columns,
+)
 from farehouse.operators.joins import lookup_table
 from farehouse.sources.monthly_folders import FILE_MONTH
 
+NEGATIVE_COUNTS = {
+    "negative_fare_count": "count_if(fare_amount < 0)",
+    "negative_distance_count": "count_if(trip_distance < 0)",
+}
 
-def column_facts(field: StructField) -> dict[str, Column]:
+# Each end of a time range: the aggregate function and the column.
+TIME_RANGE = {
+    "min_pickup": ("min", "tpep_pickup_datetime"),
+    "max_pickup": ("max", "tpep_pickup_datetime"),
+    "min_dropoff": ("min", "tpep_dropoff_datetime"),
+    "max_dropoff": ("max", "tpep_dropoff_datetime"),
+}
+
+
+def column_facts(field: StructField) -> Formulas:
     """A column's name, type, rows and nulls, as a line for `aggregate_to_rows`."""
-    rows = F.count("*")
     return {
-        "column_name": F.lit(field.name),
-        "data_type": F.lit(field.dataType.simpleString()),
-        "row_count": rows,
-        "null_count": rows - F.count(named(field.name)),
+        "column_name": literal(field.name),
+        "data_type": literal(field.dataType.simpleString()),
+        "row_count": "count(*)",
+        "null_count": f"count(*) - count({quoted(field.name)})",
     }
 
 
 def null_profile(layouts: Sequence[DataFrame]) -> DataFrame:
     """One row per month and column of its own file, with its type and its nulls."""
-    counts = union_all(
-        aggregate_to_rows(rows, [FILE_MONTH], map(column_facts, rows.drop(FILE_MONTH).schema))
+    return union_all(
+        aggregate_to_rows(rows, [FILE_MONTH], map(column_facts, _own_fields(rows)))
         for rows in layouts
-    )
-    nulls = F.col("null_count")
-    return counts.withColumns({"null_share": nulls / F.col("row_count"), "has_nulls": nulls > 0})
+    ).selectExpr("*", "null_count / row_count AS null_share", "null_count > 0 AS has_nulls")
+
+
+def _own_fields(rows: DataFrame) -> list[StructField]:
+    return [field for field in rows.schema if field.name != FILE_MONTH]
 
 
 def numeric_profile(
     layouts: Sequence[DataFrame], columns: Sequence[str] = KEY_NUMERIC_COLUMNS
 ) -> DataFrame:
     """Range, mean and spread per month of those `columns` that its file has. NaN is set apart."""
-    targets = [TargetColumn(name, DoubleType()) for name in columns]
+    doubles = TargetSchema(tuple(TargetColumn(name, DoubleType()) for name in columns))
 
-    def as_numbers(rows: DataFrame) -> DataFrame:
-        present = [target.name for target in targets if target.find_in(rows.schema)]
-        numbers = (target.read_from(rows.schema).alias(target.name) for target in targets)
-        totals = aggregate_to_rows(rows.select(FILE_MONTH, *numbers), [FILE_MONTH], statistics)
-        return totals.where(F.col("column_name").isin(present))
+    def profile(rows: DataFrame) -> DataFrame:
+        present = [column.name for column in doubles.columns if column.find_in(rows.schema)]
+        numbers = doubles.conform(rows, keep=[FILE_MONTH])
+        lines = aggregate_to_rows(numbers, [FILE_MONTH], map(_statistics, columns))
+        return lines.where(one_of("column_name", present))
 
-    statistics = [_statistics(name) for name in columns]
-    return union_all(map(as_numbers, layouts))
+    return union_all(map(profile, layouts))
 
 
-def _statistics(name: str) -> dict[str, Column]:
-    number = F.nanvl(named(name), F.lit(None))
+def _statistics(name: str) -> Formulas:
+    number = f"nanvl({quoted(name)}, NULL)"
     return {
-        "column_name": F.lit(name),
-        "value_count": F.count(number),
-        "nan_count": F.count(named(name)) - F.count(number),
-        "min_value": F.round(F.min(number), 4),
-        "max_value": F.round(F.max(number), 4),
-        "mean_value": F.round(F.avg(number), 4),
-        "stddev_value": F.round(F.stddev_samp(number), 4),
+        "column_name": literal(name),
+        "value_count": f"count({number})",
+        "nan_count": f"count({quoted(name)}) - count({number})",
+        "min_value": f"round(min({number}), 4)",
+        "max_value": f"round(max({number}), 4)",
+        "mean_value": f"round(avg({number}), 4)",
+        "stddev_value": f"round(stddev_samp({number}), 4)",
     }
 
 
 def monthly_overview(layouts: Sequence[DataFrame]) -> DataFrame:
     """One row per month: its rows, negative fares and distances, time ranges and vendors."""
-    by_vendor = (
-        WIDE_SCHEMA.unite(layouts, keep=[FILE_MONTH])
-        .groupBy(FILE_MONTH, "vendorid")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count_if(F.col("fare_amount") < 0).alias("negative_fare_count"),
-            F.count_if(F.col("trip_distance") < 0).alias("negative_distance_count"),
-            F.min("tpep_pickup_datetime").alias("min_pickup"),
-            F.max("tpep_pickup_datetime").alias("max_pickup"),
-            F.min("tpep_dropoff_datetime").alias("min_dropoff"),
-            F.max("tpep_dropoff_datetime").alias("max_dropoff"),
-        )
+    counts = {"row_count": "count(*)", **NEGATIVE_COUNTS}
+    by_vendor = aggregate(
+        WIDE_SCHEMA.unite(layouts, keep=[FILE_MONTH]),
+        [FILE_MONTH, "vendorid"],
+        counts | {name: f"{end}({column})" for name, (end, column) in TIME_RANGE.items()},
     )
-    counts = ("row_count", "negative_fare_count", "negative_distance_count")
-    # Inside a struct, the null vendor survives collect_list and sorts first.
-    vendors = F.sort_array(F.collect_list(F.struct("vendorid")))["vendorid"]
-    return by_vendor.groupBy(FILE_MONTH).agg(
-        *(F.sum(name).alias(name) for name in counts),
-        *(F.min(name).alias(name) for name in ("min_pickup", "min_dropoff")),
-        *(F.max(name).alias(name) for name in ("max_pickup", "max_dropoff")),
-        vendors.alias("vendors"),
+    return aggregate(
+        by_vendor,
+        [FILE_MONTH],
+        {
+            **{name: f"sum({name})" for name in counts},
+            **{name: f"{end}({name})" for name, (end, _) in TIME_RANGE.items()},
+            # Inside a struct, the null vendor survives collect_list and sorts first.
+            "vendors": "sort_array(collect_list(struct(vendorid))).vendorid",
+        },
     )
 
 
@@ -100,44 +112,51 @@ def drift_from_first_month(layouts: Sequence[DataFrame]) -> DataFrame:
 
     Names compare exactly; column order and nullability do not matter.
     """
-    schemas = union_all(map(_schema_by_month, layouts))
-    calendar = Window.orderBy(FILE_MONTH)
-    both_types = F.map_zip_with(
-        "baseline_types",
-        "types",
-        lambda _, before, now: F.struct(before.alias("baseline_type"), now.alias("month_type")),
-    )
-    before, now = F.col("change.baseline_type"), F.col("change.month_type")
-    kind = F.when(before.isNull(), "added").when(now.isNull(), "removed").otherwise("retyped")
+    both_types = "(name, old, new) -> struct(old AS baseline_type, new AS month_type)"
+    kind = """CASE WHEN change.baseline_type IS NULL THEN 'added'
+                   WHEN change.month_type IS NULL THEN 'removed' ELSE 'retyped' END"""
     return (
-        schemas.withColumn("baseline_month", F.first(FILE_MONTH).over(calendar))
-        .withColumn("baseline_types", F.first("types").over(calendar))
-        .select(FILE_MONTH, "baseline_month", F.explode(both_types).alias("column_name", "change"))
-        .where(~before.eqNullSafe(now))
-        .select(FILE_MONTH, "baseline_month", "column_name", kind.alias("change_kind"), before, now)
+        union_all(map(_schema_by_month, layouts))
+        .selectExpr(
+            "*",
+            f"first({FILE_MONTH}) OVER (ORDER BY {FILE_MONTH}) AS baseline_month",
+            f"first(types) OVER (ORDER BY {FILE_MONTH}) AS baseline_types",
+        )
+        .selectExpr(
+            "*",
+            f"explode(map_zip_with(baseline_types, types, {both_types})) AS (column_name, change)",
+        )
+        .where("change.baseline_type IS DISTINCT FROM change.month_type")
+        .selectExpr(
+            FILE_MONTH, "baseline_month", "column_name", f"{kind} AS change_kind", "change.*"
+        )
     )
 
 
 def _schema_by_month(rows: DataFrame) -> DataFrame:
-    fields = [field for field in rows.schema if field.name != FILE_MONTH]
-    names = F.lit([field.name for field in fields])
-    types = F.lit([field.dataType.simpleString() for field in fields])
-    return rows.select(FILE_MONTH).distinct().withColumn("types", F.map_from_arrays(names, types))
+    entries = (
+        f"{literal(field.name)}, {literal(field.dataType.simpleString())}"
+        for field in _own_fields(rows)
+    )
+    return rows.select(FILE_MONTH).distinct().selectExpr("*", f"map({', '.join(entries)}) AS types")
 
 
 def code_frequencies(raw: DataFrame, columns: Sequence[str] = CODE_COLUMNS) -> DataFrame:
     """How often each code occurs per month, and whether no earlier month had it."""
     combinations = raw.groupBy(FILE_MONTH, *columns).count()
-    codes = (
-        combinations.withColumns({name: F.col(name).cast("string") for name in columns})
-        .unpivot([FILE_MONTH, "count"], list(columns), "column_name", "code_value")
-        .groupBy(FILE_MONTH, "column_name", "code_value")
-        .agg(F.sum("count").alias("row_count"))
+    values = with_columns(combinations, {name: f"string({name})" for name in columns}).unpivot(
+        [FILE_MONTH, "count"], list(columns), "column_name", "code_value"
     )
-    month_sizes = lookup_table(raw.groupBy(FILE_MONTH).agg(F.count("*").alias("month_rows")))
-    first_seen = F.min(FILE_MONTH).over(Window.partitionBy("column_name", "code_value"))
-    return codes.join(month_sizes, FILE_MONTH).select(
-        *codes.columns,
-        (F.col("row_count") / F.col("month_rows")).alias("month_share"),
-        (F.col(FILE_MONTH) == first_seen).alias("is_new"),
+    keys = [FILE_MONTH, "column_name", "code_value"]
+    month_sizes = lookup_table(aggregate(raw, [FILE_MONTH], {"month_rows": "count(*)"}))
+    first_seen = f"min({FILE_MONTH}) OVER (PARTITION BY column_name, code_value)"
+    return (
+        aggregate(values, keys, {"row_count": "sum(count)"})
+        .join(month_sizes, FILE_MONTH)
+        .selectExpr(
+            *keys,
+            "row_count",
+            "row_count / month_rows AS month_share",
+            f"{FILE_MONTH} = {first_seen} AS is_new",
+        )
     )

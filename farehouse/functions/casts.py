@@ -1,7 +1,5 @@
 """Casts that never fail: a value that the target type cannot hold becomes null."""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DataType,
     FractionalType,
@@ -11,6 +9,8 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
+from farehouse.functions.sql import literal
+
 # The only forms in which text counts as a number or a time. Spark's own casts accept more, such
 # as 'NaN', '1e3' or a date without a time, which in an export are signs of damage.
 _NUMBER = r"\A-?[0-9]+(\.[0-9]+)?\z"
@@ -18,32 +18,34 @@ _TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 _NON_ZERO_FRACTION = r"\.0*[1-9]"
 
 
-def named(name: str) -> Column:
-    """The column with exactly this name, even if the name holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+def safe_cast(value: str, source: DataType, target: DataType) -> str:
+    """Convert between types. Integers lose their fraction; NaN and overflow make them null."""
+
+    def cast(formula: str) -> str:
+        return f"try_cast({formula} AS {target.simpleString()})"
 
+    def if_written_as(pattern: str, formula: str) -> str:
+        return f"if({text} RLIKE {literal(pattern)}, {cast(formula)}, NULL)"
 
-def safe_cast(value: Column, source: DataType, target: DataType) -> Column:
-    """Convert between types. Integers lose their fraction; NaN and overflow make them null."""
     if source == target:
         return value
     if not isinstance(source, StringType):
-        return value.try_cast(target)
-    text = F.trim(value)
+        return cast(value)
+    text = f"trim({value})"
     if isinstance(target, IntegralType):
-        return F.when(text.rlike(_NUMBER), F.substring_index(text, ".", 1).try_cast(target))
+        return if_written_as(_NUMBER, f"substring_index({text}, '.', 1)")
     if isinstance(target, NumericType):
-        return F.when(text.rlike(_NUMBER), text.try_cast(target))
+        return if_written_as(_NUMBER, text)
     if isinstance(target, TimestampNTZType):
-        return F.when(text.rlike(_TIME), text.try_cast(target))
-    return text.try_cast(target)
+        return if_written_as(_TIME, text)
+    return cast(text)
 
 
-def loses_fraction(value: Column, source: DataType, target: DataType) -> Column:
+def loses_fraction(value: str, source: DataType, target: DataType) -> str:
     """True where `safe_cast` arrives at an integer by cutting off a non-zero fraction."""
     if not (isinstance(target, IntegralType) and isinstance(source, StringType | FractionalType)):
-        return F.lit(False)
+        return "false"
     whole = safe_cast(value, source, target)
     if isinstance(source, StringType):
-        return value.rlike(_NON_ZERO_FRACTION) & whole.isNotNull()
-    return whole != value
+        return f"({value} RLIKE {literal(_NON_ZERO_FRACTION)} AND {whole} IS NOT NULL)"
+    return f"({whole} != {value})"

@@ -1,32 +1,31 @@
 """Arithmetic on amounts that come in whole hundredths, such as money and distance."""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from farehouse.functions.sql import literal
 
 # Larger than the error of a few double operations, and smaller than the gap between a tie and
 # any other quotient of two amounts below ten million.
 _TIE_NUDGE = 1 + 2**-48
 
 
-def round_half_away(value: Column, digits: int) -> Column:
+def round_half_away(value: str, digits: int) -> str:
     """Round halves away from zero, also where binary arithmetic lands just short of the half.
 
     Unlike `round`, this builds no decimal object, so it is cheap enough for every row.
     """
-    scale = 10.0**digits
-    return without_negative_zero(F.rint(value * (scale * _TIE_NUDGE)) / scale)
+    scale = 10**digits
+    return without_negative_zero(f"rint(({value}) * {literal(scale * _TIE_NUDGE)}) / {scale}")
 
 
-def without_negative_zero(value: Column) -> Column:
+def without_negative_zero(value: str) -> str:
     """Turn -0.0 into 0.0 and leave every other double as it is."""
-    return value + 0.0
+    return f"({value} + 0D)"
 
 
-def hundredths(amount: Column) -> Column:
+def hundredths(amount: str) -> str:
     """The amount in whole hundredths, as a double: sums are exact up to 2^53 and never overflow."""
-    return F.rint(amount * 100)
+    return f"rint(({amount}) * 100)"
 
 
-def money_sum(amount: Column) -> Column:
+def money_sum(amount: str) -> str:
     """Sum to the exact cent, so that the result does not depend on the order of the rows."""
-    return F.sum(hundredths(amount)) / 100
+    return f"(sum({hundredths(amount)}) / 100)"

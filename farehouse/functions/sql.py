@@ -1,0 +1,29 @@
+"""Put names and values safely into SQL text."""
+
+import math
+from collections.abc import Iterable
+from datetime import date
+
+
+def quoted(name: str) -> str:
+    """The column with exactly this name, even if the name holds dots, spaces or backticks."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def literal(value: bool | int | float | str | date | None) -> str:
+    """A Python value as a SQL constant. A float becomes a double, not a decimal."""
+    if value is None:
+        return "NULL"
+    if isinstance(value, str):
+        return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
+    if isinstance(value, float):
+        return f"({value}D)" if math.isfinite(value) else f"double('{value}')"
+    if isinstance(value, date):
+        return f"DATE '{value.isoformat()}'"
+    return str(value)
+
+
+def one_of(value: str, choices: Iterable[int | str | date]) -> str:
+    """Whether the value is among the choices, of which there may be none."""
+    listed = ", ".join(map(literal, choices))
+    return f"({value} IN ({listed}))" if listed else "false"

@@ -2,29 +2,26 @@
 
 from datetime import date, datetime, timezone
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
-
-def elapsed_seconds(start: Column, end: Column) -> Column:
+def elapsed_seconds(start: str, end: str) -> str:
     """Whole seconds between two wall-clock times; clock changes play no part."""
-    return F.unix_timestamp(end) - F.unix_timestamp(start)
+    return f"(unix_timestamp({end}) - unix_timestamp({start}))"
 
 
-def midnight(day: date) -> Column:
-    """The first moment of a day, as a wall-clock literal."""
-    return F.lit(day.isoformat()).cast("timestamp_ntz")
+def in_period(moment: str, start: date, end: date | None = None) -> str:
+    """Test `start <= moment < end`. A range reaches the scan, which `year(moment) = y` does not."""
+    before_end = f" AND {moment} < TIMESTAMP_NTZ '{end}'" if end else ""
+    return f"({moment} >= TIMESTAMP_NTZ '{start}'{before_end})"
 
 
-def in_period(moment: Column, start: date, end: date | None = None) -> Column:
-    """Test `start <= moment < end`. A range reaches the scan, which `year(moment) = y` does not."""
-    started = moment >= midnight(start)
-    return started if end is None else started & (moment < midnight(end))
+def month_start(moment: str) -> str:
+    """The first day of the moment's month."""
+    return f"trunc(date({moment}), 'month')"
 
 
-def month_number(moment: Column) -> Column:
+def month_number(moment: str) -> str:
     """Number the calendar months so that neighbours differ by one, across a year's end too."""
-    return F.year(moment) * 12 + F.month(moment)
+    return f"(year({moment}) * 12 + month({moment}))"
 
 
 def next_month(month: date) -> date:

@@ -1,37 +1,25 @@
-"""What is derived from a single trip. Every expression is safe on uncleaned values."""
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+"""What is derived from a single trip. Every formula is safe on uncleaned values."""
 
 from farehouse.functions.numbers import round_half_away
+from farehouse.functions.sql import one_of
 
 # Rate codes of trips to or from an airport.
 AIRPORT_RATE_CODES = (2, 3)
 
-# Trips of at most this many minutes are too short for a meaningful speed.
-MIN_MINUTES_FOR_SPEED = 0.5
+# Trips of at most this many seconds are too short for a meaningful speed.
+MIN_SECONDS_FOR_SPEED = 30
 
 
-def speed_mph(miles: Column, minutes: Column) -> Column:
+def speed_mph(miles: str, seconds: str) -> str:
     """Miles per hour, or null for a trip too short to tell."""
-    return F.when(minutes > MIN_MINUTES_FOR_SPEED, miles / (minutes / 60))
+    return f"if({seconds} > {MIN_SECONDS_FOR_SPEED}, {miles} / ({seconds} / 60 / 60), NULL)"
 
 
-def tip_percentage(tip: Column, fare: Column) -> Column:
+def tip_percentage(tip: str, fare: str) -> str:
     """The tip as a percentage of the fare, to two decimals; 0 without a positive fare."""
-    return F.when(fare > 0, round_half_away(tip / fare * 100, 2)).otherwise(0.0)
+    return f"if({fare} > 0, {round_half_away(f'{tip} / {fare} * 100', 2)}, 0D)"
 
 
-def airport_flag(rate_code: Column) -> Column:
+def airport_flag(rate_code: str) -> str:
     """1 for an airport rate, 0 for any other and null for an unknown one."""
-    return rate_code.isin(*AIRPORT_RATE_CODES).cast("int")
-
-
-def row_key(*parts: Column) -> Column:
-    """MD5 of the parts as text, joined by '|'. A null keeps its place as empty text."""
-    return F.md5(F.concat_ws("|", *(F.coalesce(part.cast("string"), F.lit("")) for part in parts)))
-
-
-def key_position(digest: Column) -> Column:
-    """Place a hexadecimal digest evenly in [0, 1) by its first eight digits."""
-    return F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint") / 2**32
+    return f"int({one_of(rate_code, AIRPORT_RATE_CODES)})"

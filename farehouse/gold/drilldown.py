@@ -1,22 +1,22 @@
 """Marts at finer grains: every subtotal of month, district and payment, and routes."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.defaults import FIRST_PLAUSIBLE_YEAR
-from farehouse.gold.marts import MEAN_FARE, MEAN_TIP_PCT, REVENUE, TIPS, TOTALS, totals
-from farehouse.operators.frames import aliased
+from farehouse.functions.times import month_start
+from farehouse.gold.marts import MEAN_FARE, MEAN_TIP_PCT, REVENUE, ROLLED_UP, TIPS, TOTALS
+from farehouse.operators.frames import aggregate, as_columns, with_columns
 from farehouse.operators.ranking import at_share, values_at_positions
 from farehouse.session import checkpointed
-from farehouse.silver.transform import picked_up_since, trip_seconds
+from farehouse.silver.transform import TRIP_SECONDS, picked_up_since
 
 ROUTE = ("pu_location_id", "do_location_id")
 
 
 def with_pickup_zone(rows: DataFrame, zones: DataFrame) -> DataFrame:
     """Add the zone list's columns for the pickup zone; null where it is unknown or unlisted."""
-    listed = F.col("pu_location_id") == F.col("location_id")
-    return rows.join(zones, listed, "left").drop("location_id")
+    return rows.join(zones, F.expr("pu_location_id = location_id"), "left").drop("location_id")
 
 
 def subtotals(
@@ -27,23 +27,18 @@ def subtotals(
     The `by_...` flags tell a subtotal from a group whose key is null. Trips are reduced to cells
     first, so neither the join nor the eightfold cube ever sees a single trip.
     """
-    month_start = F.trunc(F.col("pickup_datetime").cast("date"), "month").alias("month_start")
-    cells = (
-        silver.where(picked_up_since(first_year))
-        .groupBy(month_start, "pu_location_id", "payment_type")
-        .agg(*aliased(totals()))
-    )
-    flags = {"by_month": "month_start", "by_district": "district", "by_payment": "payment_type"}
+    trips = silver.where(picked_up_since(first_year))
+    dated = with_columns(trips, {"month_start": month_start("pickup_datetime")})
+    cells = aggregate(dated, ["month_start", "pu_location_id", "payment_type"], TOTALS)
+    keys = {"by_month": "month_start", "by_district": "district", "by_payment": "payment_type"}
+    flags = {flag: f"grouping({key}) = 0" for flag, key in keys.items()}
     return (
         with_pickup_zone(cells, zones)
-        .cube(*flags.values())
-        .agg(
-            *((F.grouping(key) == 0).alias(flag) for flag, key in flags.items()),
-            *(F.sum(name).alias(name) for name in TOTALS),
-        )
+        .cube(*keys.values())
+        .agg(*as_columns(flags | ROLLED_UP))
         .selectExpr(
             *flags,
-            *flags.values(),
+            *keys.values(),
             "trips AS trip_count",
             f"{REVENUE} AS total_revenue",
             f"{TIPS} AS total_tips",
@@ -55,24 +50,22 @@ def subtotals(
 def route_stats(silver: DataFrame) -> DataFrame:
     """Volume, fare, tip and exact median duration from each zone to each other, null included."""
     routes = values_at_positions(
-        silver.withColumn("seconds", trip_seconds()),
+        with_columns(silver, {"seconds": TRIP_SECONDS}),
         ROUTE,
         "seconds",
-        {"lower_middle": at_share(1, 2), "upper_middle": lambda size: F.floor(size / 2) + 1},
-        sums={name: F.expr(TOTALS[name]) for name in ("fare_cents", "tip_pct_hundredths")},
+        {"lower_middle": at_share(1, 2), "upper_middle": "group_size div 2 + 1"},
+        sums={name: TOTALS[name] for name in ("fare_cents", "tip_pct_hundredths")},
         resolution=8,
-    ).withColumnRenamed("group_size", "trips")
-    trips = F.col("trips")
-    both_ways = F.sum(trips).over(Window.partitionBy(F.sort_array(F.array(*ROUTE))))
-    within_one_zone = F.col("pu_location_id").eqNullSafe(F.col("do_location_id"))
-    return routes.select(
+    )
+    both_ways = "sum(trips) OVER (PARTITION BY sort_array(array(pu_location_id, do_location_id)))"
+    return routes.withColumnRenamed("group_size", "trips").selectExpr(
         *ROUTE,
-        trips.alias("trip_count"),
-        F.expr(MEAN_FARE).alias("avg_fare"),
-        F.expr(MEAN_TIP_PCT).alias("avg_tip_pct"),
-        ((F.col("lower_middle") + F.col("upper_middle")) / 120).alias("median_minutes"),
-        (trips / F.sum(trips).over(Window.partitionBy("pu_location_id"))).alias("origin_share"),
-        F.when(within_one_zone, trips).otherwise(both_ways - trips).alias("return_trips"),
+        "trips AS trip_count",
+        f"{MEAN_FARE} AS avg_fare",
+        f"{MEAN_TIP_PCT} AS avg_tip_pct",
+        "(lower_middle + upper_middle) / 2 / 60 AS median_minutes",
+        "trips / sum(trips) OVER (PARTITION BY pu_location_id) AS origin_share",
+        f"if(pu_location_id <=> do_location_id, trips, {both_ways} - trips) AS return_trips",
     )
 
 
@@ -82,10 +75,8 @@ def busy_routes(silver: DataFrame, one_in: int = 500) -> DataFrame:
     There are few enough pairs of zones to count them all inside each task, so the estimates are
     exact and cost no more than a sketch would.
     """
-    routes = checkpointed(silver.dropna(subset=ROUTE).groupBy(*ROUTE).count())
-    total = routes.agg(F.sum("count")).first()[0] or 0
-    return routes.where(F.col("count") * one_in >= total).select(
-        *ROUTE,
-        F.col("count").alias("estimated_trips"),
-        F.lit(total).cast("bigint").alias("total_trips"),
+    routes = checkpointed(aggregate(silver.dropna(subset=ROUTE), ROUTE, {"trips": "count(*)"}))
+    total = routes.selectExpr("sum(trips)").first()[0] or 0
+    return routes.where(f"trips * {one_in} >= {total}").selectExpr(
+        *ROUTE, "trips AS estimated_trips", f"bigint({total}) AS total_trips"
     )

@@ -5,11 +5,11 @@ from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from farehouse.defaults import FIRST_PLAUSIBLE_YEAR
 from farehouse.errors import require_equal
+from farehouse.functions.sql import one_of
 from farehouse.gold.marts import HOURLY, LOCATION, MONTHLY, MONTHLY_ALL_YEARS, Mart, build_together
 from farehouse.lake import Lake
 from farehouse.operators.frames import report_frame
@@ -19,21 +19,18 @@ from farehouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+ALL_YEARS_MARTS = (HOURLY, LOCATION, MONTHLY_ALL_YEARS)
 PUBLISHED_MARTS = (HOURLY, LOCATION, MONTHLY)
 
 
 def rows_and_trips(mart: Mart, rows: DataFrame) -> tuple[int, int]:
     """How many rows a copy of the mart has, and how many trips they stand for."""
-    row_count, trips = rows.agg(F.count("*"), F.sum(mart.count_column)).first()
+    row_count, trips = rows.selectExpr("count(*)", f"sum({mart.count_column})").first()
     return row_count, trips or 0
 
 
-def build_gold(lake: Lake, first_year: int | None = None) -> dict[str, int]:
-    """Overwrite the hourly, location and monthly marts from silver; return their stored rows.
-
-    All pickup years count unless `first_year` is given.
-    """
-    marts = [replace(m, first_year=first_year) for m in (HOURLY, LOCATION, MONTHLY_ALL_YEARS)]
+def build_gold(lake: Lake, marts: Sequence[Mart] = ALL_YEARS_MARTS) -> dict[str, int]:
+    """Overwrite the marts from one scan of stored silver; return the stored rows of each."""
     built = zip(marts, build_together(lake.silver.read(), marts), strict=True)
     row_counts = in_parallel(lake.spark, lambda pair: _store(lake, *pair), built)
     return {mart.name: row_count for mart, row_count in zip(marts, row_counts, strict=True)}
@@ -53,10 +50,10 @@ def _store(lake: Lake, mart: Mart, rows: DataFrame) -> int:
     return row_count
 
 
-def in_months(months: Sequence[date]) -> Column:
-    """True for rows whose `pickup_year` and `pickup_month` are among the months."""
-    partitions = F.col("pickup_month").isin(sorted({month.month for month in months}))
-    return partitions & F.make_date("pickup_year", "pickup_month", F.lit(1)).isin(list(months))
+def in_months(months: Sequence[date]) -> str:
+    """The condition for rows whose `pickup_year` and `pickup_month` are among the months."""
+    partitions = one_of("pickup_month", sorted({month.month for month in months}))
+    return f"({partitions} AND {one_of('make_date(pickup_year, pickup_month, 1)', months)})"
 
 
 def refresh_months(lake: Lake, months: Sequence[date], mart: Mart = MONTHLY) -> None:
@@ -72,7 +69,7 @@ def merge_and_refresh(lake: Lake, updates: DataFrame, mart: Mart = MONTHLY) -> l
     The months follow from the delivery, not from what the merge changed, so repeating a run that
     stopped between the two steps still brings the mart up to date.
     """
-    winners = mart.covered(merge_updates(lake.silver, updates).rows)
+    winners = mart.covered(merge_updates(lake.silver, updates))
     touched = winners.select("pickup_year", "pickup_month").distinct().collect()
     months = sorted(date(year, month, 1) for year, month in touched)
     refresh_months(lake, months, mart)

@@ -5,24 +5,26 @@ figures can therefore come from one scan, and money is summed in whole cents, so
 depend on the order or the batching of its input.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from farehouse.defaults import FIRST_PLAUSIBLE_YEAR
+from farehouse.functions.numbers import hundredths
+from farehouse.functions.sql import literal
 from farehouse.lake import Lake
-from farehouse.operators.frames import aggregate_by_grains, aliased
+from farehouse.operators.frames import Formulas, aggregate, aggregate_by_grains, named
 from farehouse.session import checkpointed
 from farehouse.silver.transform import picked_up_since, with_calendar
 from farehouse.sources.table import Table
 
+# The totals, as aggregates over silver rows. Spark drops those that no measure uses.
 TOTALS = {
     "trips": "count(*)",
-    "fare_cents": "sum(rint(fare_amount * 100))",
-    "tip_cents": "sum(rint(tip_amount * 100))",
-    "tip_pct_hundredths": "sum(rint(tip_pct * 100))",
+    "fare_cents": f"sum({hundredths('fare_amount')})",
+    "tip_cents": f"sum({hundredths('tip_amount')})",
+    "tip_pct_hundredths": f"sum({hundredths('tip_pct')})",
     "seconds": "sum(rint(trip_duration_minutes * 60))",
     "speed_sum": "sum(speed_mph)",
     "trips_with_speed": "count(speed_mph)",
@@ -30,6 +32,9 @@ TOTALS = {
     "trips_with_rate": "count(is_airport_trip)",
 }
 
+# The totals of a coarser group, as aggregates over the totals of its parts.
+ROLLED_UP = {name: f"sum({name})" for name in TOTALS}
+
 REVENUE = "fare_cents / 100"
 TIPS = "tip_cents / 100"
 MEAN_FARE = "try_divide(fare_cents, 100 * trips)"
@@ -40,18 +45,13 @@ MEAN_SPEED = "try_divide(speed_sum, trips_with_speed)"
 AIRPORT_RATE = "try_divide(airport_trips, trips_with_rate)"
 
 
-def totals() -> dict[str, Column]:
-    """The totals as aggregates over silver rows. Spark drops those that no measure uses."""
-    return {name: F.expr(aggregate) for name, aggregate in TOTALS.items()}
-
-
 @dataclass(frozen=True)
 class Mart:
     """An aggregate table: its keys, and its measures as SQL formulas over the totals."""
 
     name: str
     keys: tuple[str, ...]
-    measures: Mapping[str, str]
+    measures: Formulas
     count_column: str = "trip_count"
     partition_by: tuple[str, ...] = ()
     first_year: int | None = None
@@ -67,13 +67,12 @@ class Mart:
 
     def build(self, silver: DataFrame) -> DataFrame:
         """Aggregate silver rows, from a table or a stream, into the mart."""
-        return self.from_totals(self.covered(silver).groupBy(*self.keys).agg(*aliased(totals())))
+        return self.from_totals(aggregate(self.covered(silver), self.keys, TOTALS))
 
     def from_totals(self, rows: DataFrame, *further_keys: str) -> DataFrame:
         """Turn rows of keys and totals into rows of the mart."""
-        measures = (f"{formula} AS {name}" for name, formula in self.measures.items())
-        count = f"trips AS {self.count_column}"
-        return rows.selectExpr(*further_keys, *self.keys, count, *measures)
+        figures = {self.count_column: "trips", **self.measures}
+        return rows.selectExpr(*further_keys, *self.keys, *named(figures))
 
 
 HOURLY = Mart(
@@ -125,9 +124,20 @@ MONTHLY = replace(
 
 
 def build_together(silver: DataFrame, marts: Sequence[Mart]) -> list[DataFrame]:
-    """Compute marts that cover the same years with a single scan of silver and no cache of it."""
-    if len({mart.first_year for mart in marts}) != 1:
-        raise ValueError("Marts that are built together must cover the same years.")
-    grains = {mart.name: mart.keys for mart in marts}
-    stacked = checkpointed(aggregate_by_grains(marts[0].covered(silver), grains, totals()))
-    return [mart.from_totals(stacked.where(F.col("grain") == mart.name)) for mart in marts]
+    """Compute several marts with a single scan of silver, and without caching it."""
+    grains = {",".join(_grain(mart)): _grain(mart) for mart in marts}
+    stacked = checkpointed(aggregate_by_grains(with_calendar(silver), grains, TOTALS))
+
+    def unstack(mart: Mart) -> DataFrame:
+        totals = stacked.where(f"grain = {literal(','.join(_grain(mart)))}")
+        if mart.first_year is not None:
+            covered = totals.where(f"pickup_year >= {mart.first_year}")
+            totals = aggregate(covered, mart.keys, ROLLED_UP)
+        return mart.from_totals(totals)
+
+    return [unstack(mart) for mart in marts]
+
+
+def _grain(mart: Mart) -> list[str]:
+    """A mart's keys, and the year if some years must be left out after the shared scan."""
+    return sorted(set(mart.keys) if mart.first_year is None else {*mart.keys, "pickup_year"})

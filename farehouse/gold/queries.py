@@ -1,8 +1,8 @@
 """The gold jobs, marts and dashboard feeds, run on a folder of delivered tables."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from farehouse.functions.sql import literal
 from farehouse.gold import dashboards, drilldown, jobs, sketches
 from farehouse.gold.marts import HOURLY, LOCATION, MONTHLY, MONTHLY_ALL_YEARS
 from farehouse.gold.speeds import trimmed_speeds
@@ -18,8 +18,7 @@ from farehouse.sources.monthly_folders import FILE_MONTH
 def lake_with_gold(spark: SparkSession, data_dir: str) -> Lake:
     """A scratch lake with silver and the three marts as they are published."""
     lake = lake_with_silver(spark, data_dir)
-    jobs.build_gold(lake)
-    jobs.build_monthly(lake)
+    jobs.build_gold(lake, jobs.PUBLISHED_MARTS)
     return lake
 
 
@@ -54,7 +53,7 @@ def gold_marts_build(spark: SparkSession, data_dir: str) -> DataFrame:
         mart.table(lake)
         .read()
         .withColumnRenamed(mart.count_column, "trip_count")
-        .withColumn("mart", F.lit(label))
+        .selectExpr("*", f"{literal(label)} AS mart")
         for label, mart in marts.items()
     )
     leading = ["mart", *(key for mart in marts.values() for key in mart.keys)]
@@ -65,12 +64,12 @@ def gold_refresh_after_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the newest delivery into an up-to-date lake and refresh only the months it touches."""
     lake = lake_with_silver(spark, data_dir)
     updates = read_dataset(spark, data_dir, "trip_updates")
-    latest = updates.agg(F.max("delivered_at").cast("string")).first()[0]
-    is_newest = F.col("delivered_at") == F.lit(latest).cast("timestamp_ntz")
-    merge_updates(lake.silver, updates.where(~is_newest))
+    latest = updates.selectExpr("string(max(delivered_at))").first()[0]
+    is_newest = f"delivered_at = cast({literal(latest)} AS timestamp_ntz)"
+    merge_updates(lake.silver, updates.where(f"NOT {is_newest}"))
     jobs.build_monthly(lake)
     refreshed = jobs.merge_and_refresh(lake, updates.where(is_newest))
-    return MONTHLY.table(lake).read().withColumn("refreshed", jobs.in_months(refreshed))
+    return MONTHLY.table(lake).read().selectExpr("*", f"{jobs.in_months(refreshed)} AS refreshed")
 
 
 def warehouse_publish(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,18 +1,18 @@
 """Estimates from small summaries, where exact answers would need every trip shuffled."""
 
-from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from farehouse.defaults import TARGET_YEAR
+from farehouse.functions.digests import fingerprint
+from farehouse.functions.sql import literal
 from farehouse.gold.drilldown import ROUTE
 from farehouse.lake import Lake
-from farehouse.operators.frames import aliased
+from farehouse.operators.frames import Formulas, aggregate, as_columns, packed
 from farehouse.silver.schema import KEY_COLUMNS
 from farehouse.silver.transform import picked_up_in
-from farehouse.sources.maintenance import merge_into
+from farehouse.sources.maintenance import Incoming
 from farehouse.sources.monthly_folders import FILE_MONTH
 from farehouse.sources.table import Table
 
@@ -32,19 +32,18 @@ _REGISTER_BITS = 15
 
 def monthly_quantiles(silver: DataFrame, year: int = TARGET_YEAR) -> DataFrame:
     """Median and tails of four measures per pickup month, and for the whole year as month 0."""
+    shares = ", ".join(map(literal, _SHARES.values()))
 
-    def summary(measure: str, column: str) -> Column:
-        found = F.percentile_approx(column, list(_SHARES.values()), _QUANTILE_ACCURACY)
-        quantiles = {name: found[index] for index, name in enumerate(_SHARES)}
-        return F.struct(
-            *aliased({"measure": F.lit(measure), "trip_count": F.count("*"), **quantiles})
-        )
+    def line(measure: str) -> Formulas:
+        found = f"percentile_approx({_MEASURES[measure]}, array({shares}), {_QUANTILE_ACCURACY})"
+        quantiles = {name: f"{found}[{index}]" for index, name in enumerate(_SHARES)}
+        return {"measure": literal(measure), "trip_count": "count(*)", **quantiles}
 
     return (
         silver.where(picked_up_in(year))
         .rollup("pickup_month")
-        .agg(F.array(*(summary(*measure) for measure in _MEASURES.items())).alias("measures"))
-        .select(F.coalesce("pickup_month", F.lit(0)).alias("pickup_month"), F.inline("measures"))
+        .agg(*as_columns({"lines": packed(map(line, _MEASURES))}))
+        .selectExpr("coalesce(pickup_month, 0) AS pickup_month", "inline(lines)")
     )
 
 
@@ -55,30 +54,24 @@ def sketch_table(lake: Lake) -> Table:
 
 def store_distinct_sketches(table: Table, cleaned: DataFrame) -> None:
     """Sketch the trip keys and routes of each `file_month`, replacing that month's earlier row."""
-    sketches = cleaned.groupBy(FILE_MONTH).agg(
-        F.count("*").alias("trip_count"),
-        F.hll_sketch_agg(_fingerprint(KEY_COLUMNS), _REGISTER_BITS).alias("key_sketch"),
-        F.hll_sketch_agg(_fingerprint(ROUTE), _REGISTER_BITS).alias("route_sketch"),
-    )
-    merge_into(table, sketches, [FILE_MONTH])
-
-
-def _fingerprint(columns: Sequence[str]) -> Column:
-    # The hash skips nulls, so the flags keep (null, 7) apart from (7, null).
-    return F.xxhash64(*columns, *map(F.isnull, columns))
+    summaries = {
+        "trip_count": "count(*)",
+        "key_sketch": f"hll_sketch_agg({fingerprint(*KEY_COLUMNS)}, {_REGISTER_BITS})",
+        "route_sketch": f"hll_sketch_agg({fingerprint(*ROUTE)}, {_REGISTER_BITS})",
+    }
+    Incoming.prepare(table, aggregate(cleaned, [FILE_MONTH], summaries)).merge([FILE_MONTH])
 
 
 def distinct_counts(
     sketches: DataFrame, first: date = date.min, last: date = date.max
 ) -> DataFrame:
     """Distinct keys and routes in each month of a range and in the range up to that month."""
-    so_far = Window.orderBy(FILE_MONTH)
-    estimate = F.hll_sketch_estimate
-    return sketches.where(F.col(FILE_MONTH).between(first.isoformat(), last.isoformat())).select(
+    so_far = f"OVER (ORDER BY {FILE_MONTH})"
+    return sketches.where(f"{FILE_MONTH} BETWEEN {literal(first)} AND {literal(last)}").selectExpr(
         FILE_MONTH,
         "trip_count",
-        estimate("key_sketch").alias("distinct_keys"),
-        estimate("route_sketch").alias("distinct_routes"),
-        estimate(F.hll_union_agg("key_sketch").over(so_far)).alias("keys_so_far"),
-        estimate(F.hll_union_agg("route_sketch").over(so_far)).alias("routes_so_far"),
+        "hll_sketch_estimate(key_sketch) AS distinct_keys",
+        "hll_sketch_estimate(route_sketch) AS distinct_routes",
+        f"hll_sketch_estimate(hll_union_agg(key_sketch) {so_far}) AS keys_so_far",
+        f"hll_sketch_estimate(hll_union_agg(route_sketch) {so_far}) AS routes_so_far",
     )

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farehouse.functions.sql import literal
 from farehouse.gold.marts import HOURLY
-from farehouse.operators.frames import union_all
+from farehouse.operators.frames import aggregate, union_all
 from farehouse.session import checkpointed, stored_copy
 
 _SLOT = list(HOURLY.keys)
@@ -26,40 +27,31 @@ def trimmed_speeds(silver: DataFrame, deviations: float = 3.0, max_passes: int =
         # A week has 168 slots, so the ranges are always small enough to broadcast.
         left = speeds.join(F.broadcast(ranges), _SLOT).where("speed_mph BETWEEN low AND high")
         states.append(_describe(left, passes))
-    return (
-        union_all(states)
-        .groupBy(*_SLOT)
-        .agg(
-            F.max("trips").alias("trip_count"),
-            F.min("trips").alias("kept_trips"),
-            F.min_by("mean", "passes").alias("raw_avg_speed"),
-            F.max_by("mean", "passes").alias("trimmed_avg_speed"),
-            F.min("fastest").alias("max_kept_speed"),
-            F.max("passes").alias("rounds"),
-        )
-    )
+    first_and_last = {
+        "trip_count": "max(trips)",
+        "kept_trips": "min(trips)",
+        "raw_avg_speed": "min_by(mean, passes)",
+        "trimmed_avg_speed": "max_by(mean, passes)",
+        "max_kept_speed": "min(fastest)",
+        "rounds": "max(passes)",
+    }
+    return aggregate(union_all(states), _SLOT, first_and_last)
 
 
 def _describe(speeds: DataFrame, passes: int) -> DataFrame:
-    return checkpointed(
-        speeds.groupBy(*_SLOT).agg(
-            F.lit(passes).alias("passes"),
-            F.count("*").alias("trips"),
-            F.avg("speed_mph").alias("mean"),
-            F.stddev_samp("speed_mph").alias("spread"),
-            F.min("speed_mph").alias("slowest"),
-            F.max("speed_mph").alias("fastest"),
-        )
-    )
+    state = {
+        "trips": "count(*)",
+        "mean": "avg(speed_mph)",
+        "spread": "stddev_samp(speed_mph)",
+        "slowest": "min(speed_mph)",
+        "fastest": "max(speed_mph)",
+    }
+    return checkpointed(aggregate(speeds, _SLOT, state)).selectExpr("*", f"{passes} AS passes")
 
 
 def _narrowed_ranges(state: DataFrame, deviations: float) -> DataFrame:
     """The range of speeds to keep, for each slot that has something to drop."""
-    reach = deviations * F.col("spread")
-    low = F.greatest("slowest", F.col("mean") - reach)
-    high = F.least("fastest", F.col("mean") + reach)
-    return (
-        state.withColumns({"low": low, "high": high})
-        .where("slowest < fastest AND (low > slowest OR high < fastest)")
-        .select(*_SLOT, "low", "high")
-    )
+    reach = f"{literal(deviations)} * spread"
+    low, high = f"greatest(slowest, mean - {reach})", f"least(fastest, mean + {reach})"
+    narrowed = state.where(f"slowest < fastest AND ({low} > slowest OR {high} < fastest)")
+    return narrowed.selectExpr(*_SLOT, f"{low} AS low", f"{high} AS high")

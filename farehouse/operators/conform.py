@@ -3,12 +3,12 @@
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.types import DataType, StructField, StructType
 
-from farehouse.functions.casts import loses_fraction, named, safe_cast
-from farehouse.operators.frames import aggregate_to_rows, union_all
+from farehouse.functions.casts import loses_fraction, safe_cast
+from farehouse.functions.sql import literal, quoted
+from farehouse.operators.frames import Formulas, aggregate_to_rows, named, union_all
 
 
 @dataclass(frozen=True)
@@ -27,12 +27,12 @@ class TargetColumn:
             raise ValueError(f"Columns {[field.name for field in found]} all match {self.name}.")
         return found[0] if found else None
 
-    def read_from(self, schema: StructType) -> Column:
-        """This column's value in rows of the given schema; null if they lack it."""
+    def read_from(self, schema: StructType) -> str:
+        """The formula for this column in rows of the given schema; null if they lack it."""
         source = self.find_in(schema)
         if source is None:
-            return F.lit(None).cast(self.data_type)
-        return safe_cast(named(source.name), source.dataType, self.data_type)
+            return f"cast(NULL AS {self.data_type.simpleString()})"
+        return safe_cast(quoted(source.name), source.dataType, self.data_type)
 
 
 @dataclass(frozen=True)
@@ -46,10 +46,10 @@ class TargetSchema:
         """The column names, in order."""
         return [column.name for column in self.columns]
 
-    def conform(self, rows: DataFrame, keep: Sequence[str | Column] = ()) -> DataFrame:
-        """Rename and cast, losing no row. Columns other than those in `keep` are dropped."""
-        conformed = (column.read_from(rows.schema).alias(column.name) for column in self.columns)
-        return rows.select(*conformed, *keep)
+    def conform(self, rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+        """Rename and cast, losing no row. Of the other columns, only what `keep` selects stays."""
+        formulas = {column.name: column.read_from(rows.schema) for column in self.columns}
+        return rows.selectExpr(*named(formulas), *keep)
 
     def unite(self, layouts: Iterable[DataFrame], keep: Sequence[str] = ()) -> DataFrame:
         """Conform each frame by its own schema and stack the results."""
@@ -61,21 +61,20 @@ class TargetSchema:
         return aggregate_to_rows(rows, keys, lines)
 
 
-def _loss_counts(column: TargetColumn, schema: StructType) -> dict[str, Column]:
+def _loss_counts(column: TargetColumn, schema: StructType) -> Formulas:
     source = column.find_in(schema)
-    rows = F.count("*")
-    known = lost = cut = F.lit(0).cast("bigint")
+    known = lost = cut = "0L"
     if source is not None:
-        raw = named(source.name)
-        known = F.count(raw)
+        raw = quoted(source.name)
+        known = f"count({raw})"
         if source.dataType != column.data_type:
-            lost = known - F.count(column.read_from(schema))
-            cut = F.count_if(loses_fraction(raw, source.dataType, column.data_type))
+            lost = f"{known} - count({column.read_from(schema)})"
+            cut = f"count_if({loses_fraction(raw, source.dataType, column.data_type)})"
     return {
-        "column_name": F.lit(column.name),
-        "row_count": rows,
-        "is_absent": F.lit(source is None),
-        "raw_nulls": rows - known,
+        "column_name": literal(column.name),
+        "row_count": "count(*)",
+        "is_absent": literal(source is None),
+        "raw_nulls": f"count(*) - {known}",
         "lost_values": lost,
         "cut_values": cut,
     }

@@ -1,4 +1,4 @@
-"""Helpers for shaping DataFrames."""
+"""Helpers for shaping DataFrames. `Formulas` map column names to SQL text."""
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
@@ -9,38 +9,48 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from farehouse.functions.sql import literal, quoted
 
-def aliased(columns: Mapping[str, Column]) -> list[Column]:
-    """Give each expression its key as its name."""
-    return [column.alias(name) for name, column in columns.items()]
+Formulas = Mapping[str, str]
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """Stack frames by column name, keeping repeats. A column that a frame lacks is null there."""
-    return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
+def named(formulas: Formulas) -> list[str]:
+    """Each formula under its name, ready for `selectExpr`."""
+    return [f"{formula} AS {quoted(name)}" for name, formula in formulas.items()]
 
 
-def report_frame(spark: SparkSession, lines: Iterable[Sequence], schema: str) -> DataFrame:
-    """Turn the few lines of a job's report into a DataFrame, without starting Python workers."""
-    struct = StructType.fromDDL(schema)
-    records = [dict(zip(struct.names, line, strict=True)) for line in lines]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+def as_columns(formulas: Formulas) -> list[Column]:
+    """Each formula as a column under its name."""
+    return [F.expr(formula) for formula in named(formulas)]
 
 
-def aggregate_to_rows(
-    rows: DataFrame, keys: Sequence[str], lines: Iterable[Mapping[str, Column]]
-) -> DataFrame:
-    """Aggregate once and return several rows per group, one for each mapping in `lines`.
+def with_columns(rows: DataFrame, formulas: Formulas) -> DataFrame:
+    """Add the columns, replacing any of the same name where they stand."""
+    return rows.withColumns({name: F.expr(formula) for name, formula in formulas.items()})
+
+
+def aggregate(rows: DataFrame, keys: Sequence[str], aggregates: Formulas) -> DataFrame:
+    """One row per group, with the keys and the aggregates."""
+    return rows.groupBy(*keys).agg(*as_columns(aggregates))
 
-    All mappings have the same names; their values are aggregates or literals. This is how a report
+
+def aggregate_to_rows(rows: DataFrame, keys: Sequence[str], lines: Iterable[Formulas]) -> DataFrame:
+    """Aggregate once and return several rows per group, one for each of the `lines`.
+
+    All lines have the same names; their values are aggregates or constants. This is how a report
     with a row per column, rule or model comes out of a single scan that multiplies no input row.
     """
-    packed = F.array(*(F.struct(*aliased(line)) for line in lines))
-    return rows.groupBy(*keys).agg(packed.alias("lines")).select(*keys, F.inline("lines"))
+    return aggregate(rows, keys, {"lines": packed(lines)}).selectExpr(*keys, "inline(lines)")
+
+
+def packed(lines: Iterable[Formulas]) -> str:
+    """An array with a struct per line, which `inline` turns into rows."""
+    structs = (f"struct({', '.join(named(line))})" for line in lines)
+    return f"array({', '.join(structs)})"
 
 
 def aggregate_by_grains(
-    rows: DataFrame, grains: Mapping[str, Sequence[str]], aggregates: Mapping[str, Column]
+    rows: DataFrame, grains: Mapping[str, Sequence[str]], aggregates: Formulas
 ) -> DataFrame:
     """Aggregate by several different sets of keys in one scan and one shuffle.
 
@@ -50,6 +60,19 @@ def aggregate_by_grains(
     labels = []
     for name, grain in grains.items():
         unused_keys = sum(1 << bit for bit, key in enumerate(reversed(keys)) if key not in grain)
-        labels.append(F.when(F.grouping_id() == unused_keys, name))
+        labels.append(f"WHEN {unused_keys} THEN {literal(name)}")
+    label = f"CASE grouping_id() {' '.join(labels)} END"
     grouped = rows.groupingSets([list(grain) for grain in grains.values()], *keys)
-    return grouped.agg(F.coalesce(*labels).alias("grain"), *aliased(aggregates))
+    return grouped.agg(*as_columns({"grain": label, **aggregates}))
+
+
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """Stack frames by column name, keeping repeats. A column that a frame lacks is null there."""
+    return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
+
+
+def report_frame(spark: SparkSession, lines: Iterable[Sequence], schema: str) -> DataFrame:
+    """Turn the few lines of a job's report into a DataFrame, without starting Python workers."""
+    struct = StructType.fromDDL(schema)
+    records = [dict(zip(struct.names, line, strict=True)) for line in lines]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)

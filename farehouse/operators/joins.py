@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField, StructType
+from pyspark.sql.types import AtomicType, BinaryType, DataType, StringType, StructType
 
-from farehouse.functions.casts import named
+from farehouse.functions.sql import quoted
 from farehouse.session import checkpointed
 
 # Session setting for the largest side that is broadcast, in bytes of uncompressed rows.
@@ -16,19 +16,18 @@ _DEFAULT_BROADCAST_LIMIT = 64 * 2**20
 _BYTES_PER_FIELD = 8
 
 
-def row_bytes(schema: StructType) -> Column:
-    """About the size of each row in memory."""
-    fixed = F.lit(_BYTES_PER_FIELD * (len(schema) + 1)).cast("bigint")
-    lengths = (_variable_length(field) for field in schema)
-    return sum((F.coalesce(length, F.lit(0)) for length in lengths if length is not None), fixed)
+def total_bytes(schema: StructType) -> str:
+    """An aggregate for about the memory that rows of this schema take."""
+    lengths = (
+        f"coalesce(sum(octet_length(string({quoted(field.name)}))), 0)"
+        for field in schema
+        if _varies_in_length(field.dataType)
+    )
+    return " + ".join([f"count(*) * {_BYTES_PER_FIELD * (len(schema) + 1)}", *lengths])
 
 
-def _variable_length(field: StructField) -> Column | None:
-    if isinstance(field.dataType, StringType | BinaryType):
-        return F.octet_length(named(field.name))
-    if not isinstance(field.dataType, AtomicType):
-        return F.octet_length(named(field.name).cast("string"))
-    return None
+def _varies_in_length(data_type: DataType) -> bool:
+    return isinstance(data_type, StringType | BinaryType) or not isinstance(data_type, AtomicType)
 
 
 def broadcast_limit(rows: DataFrame) -> int:
@@ -41,7 +40,7 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 
     A larger side is joined by shuffle, where adaptive execution splits the hot keys.
     """
-    size = rows.agg(F.sum(row_bytes(rows.schema))).first()[0] or 0
+    size = rows.selectExpr(total_bytes(rows.schema)).first()[0]
     return F.broadcast(rows) if size <= broadcast_limit(rows) else rows
 
 
@@ -55,5 +54,5 @@ def join_null_safe(
 ) -> DataFrame:
     """An inner or left equi-join in which null matches null. The keys appear once."""
     renamed = {key: f"right_{key}" for key in keys}
-    matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
+    match = " AND ".join(f"{quoted(key)} <=> {quoted(other)}" for key, other in renamed.items())
+    return left.join(right.withColumnsRenamed(renamed), F.expr(match), how).drop(*renamed.values())

@@ -1,92 +1,75 @@
 """Exact order statistics and top rows, without sorting a whole group in one task."""
 
-from collections.abc import Callable, Mapping, Sequence
-from functools import reduce
-from operator import or_
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from farehouse.operators.frames import aliased
+from farehouse.operators.frames import Formulas, aggregate
 from farehouse.operators.joins import join_null_safe, lookup_table
 
-# Gives a position in ascending order, counting from 1, from the size of a group.
-Position = Callable[[Column], Column]
 
-
-def at_share(numerator: int, denominator: int) -> Position:
+def at_share(numerator: int, denominator: int) -> str:
     """The position ceil(n * numerator / denominator) in a group of n values."""
-    return lambda size: F.ceil(size * numerator / denominator)
+    return f"((group_size * {numerator} + {denominator - 1}) div {denominator})"
 
 
 def values_at_positions(
     rows: DataFrame,
     keys: Sequence[str],
     value: str,
-    positions: Mapping[str, Position],
+    positions: Formulas,
     *,
     weight: str | None = None,
-    sums: Mapping[str, Column] | None = None,
+    sums: Formulas | None = None,
     resolution: int = 64,
 ) -> DataFrame:
     """One row per group: `group_size`, the `sums` and the exact `value` at each position.
 
+    A position is a formula over `group_size` and counts from 1 in ascending order. Values must be
+    finite and not null; null keys form groups like any other. If `rows` is a histogram already,
+    `weight` names its count column. `sums` are further aggregates that add up across buckets.
+
     The first pass counts rows in buckets on a logarithmic scale, `resolution` of them for each
     factor of e, and finds the bucket that holds each position. The second counts the distinct
     values of those buckets only. Both passes aggregate before they shuffle, and a task orders
     either the buckets of a group or the distinct values of a bucket, however large the group.
-
-    Values must be finite and not null; null keys form groups like any other. If `rows` is a
-    histogram already, `weight` names its count column. `sums` are aggregates that add up across
-    buckets; they ride along with the first pass.
     """
     sums = sums or {}
-    counted = (F.sum(weight) if weight else F.count("*")).alias("held")
-    scaled = F.signum(value) * F.log1p(F.abs(value)) * resolution
-    bucketed = rows.withColumn("bucket", F.floor(scaled))
-    wanted = {name: position(F.col("group_size")) for name, position in positions.items()}
+    counted = {"held": f"sum({weight})" if weight else "count(*)"}
+    bucket = f"floor(signum({value}) * log1p(abs({value})) * {resolution})"
+    bucketed = rows.selectExpr("*", f"{bucket} AS bucket")
 
     group = Window.partitionBy(*keys)
-    buckets = (
-        bucketed.groupBy(*keys, "bucket")
-        .agg(counted, *aliased(sums))
-        .withColumns(
-            {
-                "group_size": F.sum("held").over(group),
-                "below": F.sum("held").over(group.orderBy("bucket")) - F.col("held"),
-                **{name: F.sum(name).over(group) for name in sums},
-            }
-        )
+    buckets = aggregate(bucketed, [*keys, "bucket"], {**counted, **sums}).withColumns(
+        {
+            "below": F.sum("held").over(group.orderBy("bucket")) - F.col("held"),
+            "group_size": F.sum("held").over(group),
+            **{name: F.sum(name).over(group) for name in sums},
+        }
     )
-    hits = ((position - F.col("below")).between(1, F.col("held")) for position in wanted.values())
-    targets = lookup_table(buckets.where(reduce(or_, hits)).drop("held"))
+    hits = (f"({position}) - below BETWEEN 1 AND held" for position in positions.values())
+    targets = lookup_table(buckets.where(" OR ".join(hits)).drop("held"))
 
+    candidates = join_null_safe(bucketed, targets, [*keys, "bucket"])
     within_bucket = Window.partitionBy(*keys, "bucket").orderBy(value)
-    ranked = (
-        join_null_safe(bucketed, targets, [*keys, "bucket"])
-        .groupBy(*targets.columns, value)
-        .agg(counted)
-        .withColumn("reached", F.col("below") + F.sum("held").over(within_bucket))
+    ranked = aggregate(candidates, [*targets.columns, value], counted).withColumn(
+        "reached", F.col("below") + F.sum("held").over(within_bucket)
     )
-    found = {
-        name: F.min(F.when(F.col("reached") >= position, F.col(value)))
-        for name, position in wanted.items()
-    }
-    return ranked.groupBy(*keys, "group_size", *sums).agg(*aliased(found))
+    found = {name: f"min(if(reached >= {at}, {value}, NULL))" for name, at in positions.items()}
+    return aggregate(ranked, [*keys, "group_size", *sums], found)
 
 
-def top_rows(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], places: int
-) -> DataFrame:
-    """The first rows of each group in the given order, numbered from 1 in `place`.
+def top_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], places: int) -> DataFrame:
+    """The first rows of each group by the SQL sort terms in `order`, numbered from 1 in `place`.
 
     Spark applies a limit on a row number inside every map task as well, so a group sends only
     `places` rows per task through the shuffle, however hot it is.
     """
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("place", place).where(F.col("place") <= places)
+    place = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)})"
+    return rows.selectExpr("*", f"{place} AS place").where(f"place <= {places}")
 
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One row per key: the first in the given order."""
     return top_rows(rows, keys, order, 1).drop("place")

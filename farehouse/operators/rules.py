@@ -2,10 +2,10 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from farehouse.operators.frames import aggregate_to_rows
+from farehouse.functions.sql import literal
+from farehouse.operators.frames import Formulas, aggregate_to_rows
 
 
 @dataclass(frozen=True)
@@ -15,35 +15,40 @@ class Rule:
     name: str
     condition: str
 
-    def fails(self) -> Column:
+    @property
+    def fails(self) -> str:
         """True or false, never null."""
-        return F.expr(f"({self.condition}) IS NOT TRUE")
+        return f"(({self.condition}) IS NOT TRUE)"
 
 
 @dataclass(frozen=True)
 class RuleSet:
-    """Rules in the order in which they are applied."""
+    """Rules in the order in which they are applied. The verdicts are SQL formulas over a row."""
 
     rules: tuple[Rule, ...]
 
-    def passes(self) -> Column:
+    @property
+    def passes(self) -> str:
         """The plain conjunction of the rules, which Spark can push into the scan."""
-        return F.expr(" AND ".join(f"({rule.condition})" for rule in self.rules))
+        return "(" + " AND ".join(f"({rule.condition})" for rule in self.rules) + ")"
 
-    def fails(self) -> Column:
+    @property
+    def fails(self) -> str:
         """True for exactly the rows that a filter on `passes` drops."""
-        return ~self.passes().eqNullSafe(True)
+        return f"({self.passes} IS NOT TRUE)"
 
-    def first_failure(self) -> Column:
+    @property
+    def first_failure(self) -> str:
         """The name of the first rule that a row fails; null if it fails none."""
-        return F.coalesce(*self._names_if_failed())
+        return f"coalesce({self._names_if_failed()})"
 
-    def all_failures(self) -> Column:
+    @property
+    def all_failures(self) -> str:
         """The names of all the rules that a row fails, in order, joined by commas."""
-        return F.concat_ws(",", *self._names_if_failed())
+        return f"concat_ws(',', {self._names_if_failed()})"
 
-    def _names_if_failed(self) -> list[Column]:
-        return [F.when(rule.fails(), rule.name) for rule in self.rules]
+    def _names_if_failed(self) -> str:
+        return ", ".join(f"if({rule.fails}, {literal(rule.name)}, NULL)" for rule in self.rules)
 
     def funnel(self, rows: DataFrame) -> DataFrame:
         """One row per rule: the rows that reach it and that it drops, and all that fail it.
@@ -51,20 +56,20 @@ class RuleSet:
         The scan only counts rows by their pattern of failures, a bit per rule. Every figure is a
         sum over those few patterns.
         """
-        bits = (rule.fails().cast("bigint") * (1 << index) for index, rule in enumerate(self.rules))
-        patterns = rows.groupBy(sum(bits).alias("failures")).count()
+        bits = (f"if({rule.fails}, {1 << index}L, 0L)" for index, rule in enumerate(self.rules))
+        patterns = rows.selectExpr(f"{' | '.join(bits)} AS failures").groupBy("failures").count()
         lines = (_funnel_step(index, rule) for index, rule in enumerate(self.rules))
         return aggregate_to_rows(patterns, [], lines)
 
 
-def _funnel_step(index: int, rule: Rule) -> dict[str, Column]:
-    def rows_where(condition: str) -> Column:
-        return F.expr(f"coalesce(sum(count) FILTER (WHERE {condition}), 0)")
+def _funnel_step(index: int, rule: Rule) -> Formulas:
+    def rows_where(condition: str) -> str:
+        return f"coalesce(sum(count) FILTER (WHERE {condition}), 0)"
 
     this, earlier = 1 << index, (1 << index) - 1
     return {
-        "rule_no": F.lit(index + 1),
-        "rule_name": F.lit(rule.name),
+        "rule_no": literal(index + 1),
+        "rule_name": literal(rule.name),
         "rows_in": rows_where(f"failures & {earlier} = 0"),
         "rows_dropped": rows_where(f"failures & {earlier | this} = {this}"),
         "rows_out": rows_where(f"failures & {earlier | this} = 0"),

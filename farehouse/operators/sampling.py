@@ -3,9 +3,10 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from farehouse.functions.trips import key_position
+from farehouse.functions.digests import key_position
+from farehouse.functions.sql import literal
+from farehouse.operators.frames import packed
 
 
 def share_to_keep(target_rows: int, total_rows: int) -> float:
@@ -29,16 +30,13 @@ def hash_samples(rows: DataFrame, digest: str, targets: Sequence[int]) -> DataFr
     go together, and every sample lies within each larger one.
     """
     total_rows = rows.count()
-    samples = (
-        F.struct(
-            F.lit(target).alias("target_rows"),
-            F.lit(share_to_keep(target, total_rows)).alias("sample_share"),
-        )
+    samples = packed(
+        {"target_rows": literal(target), "share": literal(share_to_keep(target, total_rows))}
         for target in targets
     )
     return (
-        rows.withColumn("key_position", key_position(F.col(digest)))
-        .select("*", F.inline(F.array(*samples)))
-        .where(F.col("key_position") < F.col("sample_share"))
+        rows.selectExpr("*", f"{key_position(digest)} AS key_position")
+        .selectExpr("*", f"inline({samples})")
+        .where("key_position < share")
         .select("target_rows", *rows.columns)
     )

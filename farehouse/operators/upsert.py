@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farehouse.functions.sql import quoted
 from farehouse.operators.frames import union_all
 from farehouse.operators.joins import join_null_safe
 
@@ -45,16 +46,15 @@ def upsert(
     small delivery and have a hot key split by adaptive execution.
     """
     stored, incoming = _widened(stored, incoming), _widened(incoming, stored)
-    values = [name for name in stored.columns if name not in keys]
-    offers = incoming.select(*keys, F.struct(*values).alias("offer"))
+    values = [quoted(name) for name in stored.columns if name not in keys]
+    offers = incoming.selectExpr(*map(quoted, keys), f"struct({', '.join(values)}) AS offer")
     accepted = "offer IS NOT NULL"
     if version:
-        offered = ", ".join(f"offer.`{name}`" for name in version)
-        held = ", ".join(f"`{name}`" for name in version)
-        accepted += f" AND struct({offered}) > struct({held})"
+        offered = ", ".join(f"offer.{quoted(name)}" for name in version)
+        accepted += f" AND struct({offered}) > struct({', '.join(map(quoted, version))})"
     merged = (
-        f"`{name}`" if name in keys else f"if(accepted, offer.`{name}`, `{name}`) AS `{name}`"
-        for name in stored.columns
+        f"if(accepted, offer.{name}, {name}) AS {name}" if name in values else name
+        for name in map(quoted, stored.columns)
     )
     updated = (
         join_null_safe(stored, _hinted(offers, broadcast), keys, "left")

@@ -8,8 +8,8 @@ from dataclasses import replace
 from typing import NoReturn
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from farehouse.functions.sql import literal
 from farehouse.lake import Lake
 from farehouse.operators.frames import union_all
 from farehouse.plans.monthly import Stage, run_stages
@@ -31,7 +31,7 @@ def interrupted_merge(lake: Lake, updates: DataFrame) -> DataFrame:
 
     def seen_by_a_reader(phase: str) -> DataFrame:
         totals = partition_totals(lake.silver.read(), "tip_amount", "tip_sum")
-        return checkpointed(totals.select(F.lit(phase).alias("phase"), "*"))
+        return checkpointed(totals).selectExpr(f"{literal(phase)} AS phase", "*")
 
     phases = [seen_by_a_reader("before")]
     try:
@@ -48,4 +48,4 @@ def interrupted_run(lake: Lake, stages: Sequence[Stage], failing: str) -> DataFr
     """Run the stages while one of them fails at every attempt, then resume without the fault."""
     faulty = [replace(stage, run=_fail) if stage.name == failing else stage for stage in stages]
     runs = [run_stages(lake, faulty), run_stages(lake, stages, resume=True)]
-    return union_all(run.withColumn("run_no", F.lit(no)) for no, run in enumerate(runs, start=1))
+    return union_all(run.selectExpr(f"{no} AS run_no", "*") for no, run in enumerate(runs, 1))

@@ -2,15 +2,15 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from farehouse.defaults import FIRST_PLAUSIBLE_YEAR
 from farehouse.errors import require_equal
 from farehouse.functions.numbers import hundredths
+from farehouse.functions.sql import literal
 from farehouse.gold.marts import HOURLY, LOCATION, MONTHLY
 from farehouse.lake import Lake
-from farehouse.operators.frames import aggregate_to_rows, report_frame, union_all
+from farehouse.operators.frames import Formulas, aggregate_to_rows, report_frame, union_all
 from farehouse.silver.transform import CLEANING_RULES, picked_up_since
 
 # For each layer: the layer it is made from, and the part of that which it leaves out.
@@ -53,27 +53,24 @@ def reconcile(
 
 
 def _measure(lake: Lake, conformed: DataFrame, first_year: int) -> DataFrame:
-    one, fare = F.lit(1), F.col("fare_amount")
+    def rows_where(layer: str, condition: str = "true") -> Formulas:
+        return _line(layer, f"if({condition}, 1, 0)", f"if({condition}, fare_amount, 0)")
 
-    def part(layer: str, condition: Column) -> dict[str, Column]:
-        return _line(layer, F.when(condition, one), F.when(condition, fare))
-
-    bad_year = ~picked_up_since(first_year)
-    monthly = _line("gold_monthly", F.col("total_trips"), F.col("total_revenue"))
+    bad_year = f"NOT {picked_up_since(first_year)}"
     scans = [
-        (conformed, [_line("bronze", one, fare), part("rejected", CLEANING_RULES.fails())]),
-        (lake.silver.read(), [_line("silver", one, fare), part("bad_years", bad_year)]),
-        (HOURLY.table(lake).read(), [_line("gold_hourly", F.col("trip_count"))]),
-        (LOCATION.table(lake).read(), [_line("gold_location", F.col("trip_count"))]),
-        (MONTHLY.table(lake).read(), [monthly]),
+        (conformed, [rows_where("bronze"), rows_where("rejected", CLEANING_RULES.fails)]),
+        (lake.silver.read(), [rows_where("silver"), rows_where("bad_years", bad_year)]),
+        (HOURLY.table(lake).read(), [_line("gold_hourly", "trip_count")]),
+        (LOCATION.table(lake).read(), [_line("gold_location", "trip_count")]),
+        (MONTHLY.table(lake).read(), [_line("gold_monthly", "total_trips", "total_revenue")]),
     ]
     return union_all(aggregate_to_rows(rows, [], lines) for rows, lines in scans)
 
 
-def _line(layer: str, trips: Column, fares: Column | None = None) -> dict[str, Column]:
-    cents = F.lit(None) if fares is None else F.coalesce(F.sum(hundredths(fares)), F.lit(0))
+def _line(layer: str, trips: str, fares: str | None = None) -> Formulas:
+    cents = f"coalesce(sum({hundredths(fares)}), 0)" if fares else "NULL"
     return {
-        "layer": F.lit(layer),
-        "trips": F.coalesce(F.sum(trips), F.lit(0)),
-        "fare_cents": cents.cast("bigint"),
+        "layer": literal(layer),
+        "trips": f"coalesce(sum({trips}), 0)",
+        "fare_cents": f"bigint({cents})",
     }

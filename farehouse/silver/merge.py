@@ -4,17 +4,17 @@
 delete nothing. The fare is part of a trip's key, so a corrected fare makes a new row.
 """
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Row
 
 from farehouse.functions.numbers import money_sum
-from farehouse.operators.frames import report_frame, union_all
+from farehouse.functions.sql import literal
+from farehouse.operators.frames import aggregate, report_frame, union_all
 from farehouse.operators.joins import broadcast_if_small, join_null_safe
-from farehouse.session import stored_copy
+from farehouse.session import in_parallel, stored_copy
 from farehouse.silver.keys import latest_per_key
 from farehouse.silver.schema import KEY_COLUMNS, TRIP_COLUMNS, TRIP_SCHEMA, UPDATE_VERSION
 from farehouse.silver.transform import CLEANING_RULES, finish, valid_trips, with_calendar
-from farehouse.sources.maintenance import Incoming, merge_into
+from farehouse.sources.maintenance import Incoming
 from farehouse.sources.monthly_folders import FILE_MONTH
 from farehouse.sources.table import Check, Table
 
@@ -32,50 +32,63 @@ def merge_updates(
     track_versions: bool = False,
     loaded_at: str | None = None,
     check: Check | None = None,
-) -> Incoming:
-    """Upsert the newest valid update of each trip by `row_id`; create the table if there is none.
+) -> DataFrame:
+    """Upsert the newest valid update of each trip by `row_id`, and return those winners.
 
-    With `track_versions` the table remembers from then on which update each row came from, so
-    that no older or replayed delivery overwrites a newer one.
+    The table is created if there is none. With `track_versions` it remembers from then on which
+    update each row came from, so that no older or replayed delivery overwrites a newer one.
     """
     tracked = tracked_columns(silver)
     if track_versions:
         tracked = list(dict.fromkeys([*tracked, *UPDATE_VERSION]))
     untracked = [name for name in UPDATE_VERSION if name not in tracked]
     winners = latest_per_key(valid_trips(updates, keep=[*tracked, *untracked]))
-    return _merge_winners(silver, finish(winners.drop(*untracked), loaded_at), check)
+    incoming = Incoming.prepare(silver, finish(winners.drop(*untracked), loaded_at))
+    _merge(incoming, check)
+    return incoming.rows
 
 
-def _merge_winners(silver: Table, winners: DataFrame, check: Check | None = None) -> Incoming:
-    version = [name for name in UPDATE_VERSION if name in winners.columns]
-    return merge_into(silver, winners, ["row_id"], version=version, check=check)
+def _merge(winners: Incoming, check: Check | None = None) -> None:
+    version = [name for name in UPDATE_VERSION if name in winners.rows.columns]
+    winners.merge(["row_id"], version=version, check=check)
 
 
 def merge_deliveries(silver: Table, updates: DataFrame) -> DataFrame:
     """Merge one delivery after another, oldest first, and return a log line for each.
 
-    The winners of all deliveries are chosen in one job and stored by delivery, so each merge
-    reads only its own.
+    Only the merges themselves wait for one another. The winners of all deliveries are chosen in
+    one job and stored by delivery, and the table's versions are counted together at the end.
     """
     tracked = tracked_columns(silver)
     untracked = [name for name in UPDATE_VERSION if name not in tracked]
-    delivery = F.col("delivered_at").cast("string").alias("delivery")
+    label = "string(delivered_at)"
     winners = latest_per_key(valid_trips(updates, keep=[*tracked, *untracked]), "delivered_at")
-    by_delivery = stored_copy(finish(winners).select("*", delivery).drop(*untracked), "delivery")
-    deliveries = (
-        TRIP_SCHEMA.conform(updates, keep=["delivered_at"])
-        .groupBy("delivered_at")
-        .agg(delivery, F.count("*"), F.count_if(CLEANING_RULES.passes()))
-    )
+    labelled = finish(winners).selectExpr("*", f"{label} AS delivery").drop(*untracked)
+    by_delivery = stored_copy(labelled.hint("rebalance", "delivery"), "delivery")
+    counts = {"label": label, "received": "count(*)", "valid": f"count_if({CLEANING_RULES.passes})"}
+    conformed = TRIP_SCHEMA.conform(updates, keep=["delivered_at"])
+    deliveries = sorted(aggregate(conformed, ["delivered_at"], counts).collect())
+
+    def winners_of(delivery: Row) -> Incoming:
+        rows = by_delivery.where(f"delivery = {literal(delivery.label)}").drop("delivery")
+        return Incoming.measure(silver, rows)
+
+    def rows_and_tips(table: DataFrame) -> Row:
+        return table.selectExpr("count(*)", f"coalesce({money_sum('tip_amount')}, 0)").first()
+
+    rows_before = silver.read().count() if silver.exists() else 0
+    arrivals = in_parallel(silver.spark, winners_of, deliveries)
+    versions = []
+    for incoming in arrivals:
+        _merge(incoming)
+        versions.append(silver.read())
 
     lines = []
-    table_rows = silver.read().count() if silver.exists() else 0
-    for delivered_at, label, received, valid in sorted(deliveries.collect()):
-        rows = by_delivery.where(F.col("delivery") == label).drop("delivery")
-        merged, rows_before = _merge_winners(silver, rows).row_count, table_rows
-        table_rows, tips = silver.read().agg(F.count("*"), money_sum(F.col("tip_amount"))).first()
-        new = table_rows - rows_before
-        lines.append((delivered_at, received, valid, new, merged - new, table_rows, tips or 0.0))
+    totals = in_parallel(silver.spark, rows_and_tips, versions)
+    for delivery, incoming, (rows, tips) in zip(deliveries, arrivals, totals, strict=True):
+        inserted, rows_before = rows - rows_before, rows
+        merged = inserted, incoming.row_count - inserted
+        lines.append((delivery[0], delivery.received, delivery.valid, *merged, rows, tips))
     return report_frame(
         silver.spark,
         lines,
@@ -89,30 +102,24 @@ def preview_merge(stored: DataFrame, updates: DataFrame) -> DataFrame:
 
     `stored` holds cleaned trips or silver rows. The table is not written.
     """
-    values = F.struct(*(name for name in TRIP_COLUMNS if name not in KEY_COLUMNS))
+    values = f"struct({', '.join(name for name in TRIP_COLUMNS if name not in KEY_COLUMNS)})"
     winners = stored_copy(latest_per_key(valid_trips(updates, keep=UPDATE_VERSION)))
-    offers = broadcast_if_small(winners).select(*KEY_COLUMNS, values.alias("offer"))
-    compared = join_null_safe(stored, offers, KEY_COLUMNS, "left").select(
-        *KEY_COLUMNS, values.eqNullSafe(F.col("offer")).alias("equals_offer")
-    )
-    offered = winners.select(*KEY_COLUMNS, F.lit(True).alias("offered"))
-    action = (
-        F.when(F.count("offered") == 0, "untouched")
-        .when(F.count("equals_offer") == 0, "insert")
-        .when(F.bool_and("equals_offer"), "same")
-        .otherwise("change")
-    )
-    keys = (
-        union_all([compared, offered])
-        .groupBy(*KEY_COLUMNS)
-        .agg(action.alias("action"), F.count("equals_offer").alias("stored_rows"))
+    offers = broadcast_if_small(winners).selectExpr(*KEY_COLUMNS, f"{values} AS offer")
+    compared = join_null_safe(stored, offers, KEY_COLUMNS, "left").selectExpr(
+        *KEY_COLUMNS, f"{values} <=> offer AS equals_offer"
     )
-    return (
-        with_calendar(keys)
-        .groupBy("pickup_year", "pickup_month", "action")
-        .agg(
-            F.count("*").alias("key_count"),
-            F.sum("stored_rows").alias("rows_before"),
-            F.sum(F.greatest("stored_rows", F.lit(1))).alias("rows_after"),
-        )
+    offered = winners.selectExpr(*KEY_COLUMNS, "true AS offered")
+    action = """CASE WHEN count(offered) = 0 THEN 'untouched'
+                     WHEN count(equals_offer) = 0 THEN 'insert'
+                     WHEN bool_and(equals_offer) THEN 'same' ELSE 'change' END"""
+    per_key = {"action": action, "stored_rows": "count(equals_offer)"}
+    keys = aggregate(union_all([compared, offered]), KEY_COLUMNS, per_key)
+    return aggregate(
+        with_calendar(keys),
+        ["pickup_year", "pickup_month", "action"],
+        {
+            "key_count": "count(*)",
+            "rows_before": "sum(stored_rows)",
+            "rows_after": "sum(greatest(stored_rows, 1))",
+        },
     )

@@ -3,7 +3,6 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from farehouse.bronze.jobs import land
 from farehouse.bronze.queries import lake_with_bronze
@@ -13,9 +12,10 @@ from farehouse.operators.frames import report_frame, union_all
 from farehouse.operators.sampling import hash_samples, random_sample
 from farehouse.silver import keys, load, merge, probes
 from farehouse.silver.quarantine import write_quarantine
-from farehouse.silver.schema import DERIVED_COLUMNS, KEY_COLUMNS, TRIP_COLUMNS, TRIP_SCHEMA
+from farehouse.silver.schema import KEY_COLUMNS, TRIP_COLUMNS, TRIP_SCHEMA
 from farehouse.silver.transform import (
     CLEANING_RULES,
+    DERIVED,
     picked_up_in,
     to_silver,
     valid_trips,
@@ -123,7 +123,7 @@ def silver_load_new_months(spark: SparkSession, data_dir: str) -> DataFrame:
     logs = []
     for run_no, tables in enumerate(arrivals, start=1):
         land(lake, read_datasets(spark, data_dir, *tables))
-        logs.append(load.load_new_months(lake).select(F.lit(run_no).alias("run_no"), "*"))
+        logs.append(load.load_new_months(lake).selectExpr(f"{run_no} AS run_no", "*"))
     return union_all(logs)
 
 
@@ -172,7 +172,7 @@ def row_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     """One silver row per key, chosen the same way on every run, and how many rows had the key."""
     chosen = keys.one_per_key(valid_trips(read_dataset(spark, data_dir, "trips_raw")))
-    return with_features(chosen).select(*TRIP_COLUMNS, *DERIVED_COLUMNS, "row_count")
+    return with_features(chosen).select(*TRIP_COLUMNS, *DERIVED, "row_count")
 
 
 def extreme_trips_preview(spark: SparkSession, data_dir: str) -> DataFrame:

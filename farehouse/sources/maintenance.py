@@ -5,13 +5,12 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from farehouse.errors import require_equal
-from farehouse.operators.frames import union_all
-from farehouse.operators.joins import broadcast_limit, row_bytes
+from farehouse.operators.frames import aggregate, union_all
+from farehouse.operators.joins import broadcast_limit, total_bytes
 from farehouse.operators.upsert import unmatched, upsert
-from farehouse.session import checkpointed
+from farehouse.session import stored_copy
 from farehouse.sources.table import Check, Table, partition_of
 
 SMALL_FILE_BYTES = 32 * 2**20
@@ -20,59 +19,63 @@ TARGET_FILE_BYTES = 128 * 2**20
 
 @dataclass(frozen=True)
 class Incoming:
-    """Rows on their way into a table, computed once, with their number and their partitions."""
+    """Rows on their way into a table, one per key, and what is known about their size.
 
+    The key must fix a row's partition: only the partitions that receive rows are ever read.
+    """
+
+    table: Table
     rows: DataFrame
     row_count: int
     partitions: list[tuple]
     fits_broadcast: bool
 
-
-def _measure(rows: DataFrame, partition_by: Sequence[str]) -> Incoming:
-    rows = checkpointed(rows)
-    sizes = F.count("*").alias("row_count"), F.sum(row_bytes(rows.schema)).alias("byte_count")
-    partitions = rows.groupBy(*partition_by).agg(*sizes).collect()
-    return Incoming(
-        rows,
-        row_count=sum(partition.row_count for partition in partitions),
-        partitions=[partition[: len(partition_by)] for partition in partitions],
-        fits_broadcast=sum(p.byte_count for p in partitions) <= broadcast_limit(rows),
-    )
-
-
-def merge_into(
-    table: Table,
-    rows: DataFrame,
-    keys: Sequence[str],
-    *,
-    version: Sequence[str] = (),
-    notes: Mapping | None = None,
-    check: Check | None = None,
-) -> Incoming:
-    """Upsert `rows`, one per key, into the table or create it. The key must fix the partition.
-
-    Only the partitions that receive rows are read and rewritten. If the incoming rows are small
-    enough to broadcast, the stored rows go from file to file without any shuffle.
-    """
-    incoming = _measure(rows, table.current().partition_by)
-    touched = table.folders_of(incoming.partitions)
-    if not touched:
-        table.append(incoming.rows, notes=notes, check=check)
-        return incoming
-    small = incoming.fits_broadcast
-    merged = upsert(table.read(touched), incoming.rows, keys, version, broadcast=small)
-    table.append(merged, replacing=touched, notes=notes, check=check, rebalance=not small)
-    return incoming
-
-
-def insert_missing(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
-    """Add those `rows`, one per key, whose key is new. The key must fix the partition."""
-    incoming = _measure(rows, table.current().partition_by)
-    touched = table.folders_of(incoming.partitions)
-    new_rows = incoming.rows
-    if touched:
-        new_rows = unmatched(table.read(touched), new_rows, keys, incoming.fits_broadcast)
-    table.append(new_rows)
+    @classmethod
+    def prepare(cls, table: Table, rows: DataFrame) -> "Incoming":
+        """Compute `rows` once, because a merge reads them several times, and measure them."""
+        return cls.measure(table, stored_copy(rows))
+
+    @classmethod
+    def measure(cls, table: Table, stored_rows: DataFrame) -> "Incoming":
+        """Measure rows that are in storage already."""
+        partition_by = table.current().partition_by
+        sizes = {"row_count": "count(*)", "byte_count": total_bytes(stored_rows.schema)}
+        partitions = aggregate(stored_rows, partition_by, sizes).collect()
+        return cls(
+            table,
+            stored_rows,
+            row_count=sum(partition.row_count for partition in partitions),
+            partitions=[partition[: len(partition_by)] for partition in partitions],
+            fits_broadcast=sum(p.byte_count for p in partitions) <= broadcast_limit(stored_rows),
+        )
+
+    def merge(
+        self,
+        keys: Sequence[str],
+        *,
+        version: Sequence[str] = (),
+        notes: Mapping | None = None,
+        check: Check | None = None,
+    ) -> None:
+        """Update the stored rows that have an incoming key, and insert the other incoming rows.
+
+        If the incoming rows are small enough to broadcast, the stored ones go from file to file
+        without any shuffle.
+        """
+        touched = self.table.folders_of(self.partitions)
+        rows = self.rows
+        if touched:
+            rows = upsert(self.table.read(touched), rows, keys, version, self.fits_broadcast)
+        rebalance = not (touched and self.fits_broadcast)
+        self.table.append(rows, replacing=touched, notes=notes, check=check, rebalance=rebalance)
+
+    def insert_missing(self, keys: Sequence[str]) -> None:
+        """Add the incoming rows whose key is new, and rewrite nothing."""
+        touched = self.table.folders_of(self.partitions)
+        rows = self.rows
+        if touched:
+            rows = unmatched(self.table.read(touched), rows, keys, self.fits_broadcast)
+        self.table.append(rows)
 
 
 def files_by_partition(table: Table) -> dict[tuple, dict[str, list[int]]]:
@@ -88,8 +91,8 @@ def compact(
 ) -> None:
     """Rewrite each partition's folders of small files into files of about `target_bytes`.
 
-    Folders whose files average `small_bytes` or more stay where they are. The new files only
-    replace the old ones if every partition still has the same number of rows.
+    Nothing is shuffled, and folders whose files average `small_bytes` or more stay where they
+    are. The new files only replace the old ones if every partition keeps its number of rows.
     """
     replaced, packed = [], []
     for folders in files_by_partition(table).values():

@@ -8,7 +8,6 @@ from datetime import date, datetime
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from farehouse.errors import UnreadableMonthsError
@@ -79,10 +78,12 @@ class MonthlyFolders:
 
     def land(self, raw: DataFrame) -> None:
         """Store rows unchanged by their `file_month`, replacing just the months among them."""
-        year = F.lpad(F.year(FILE_MONTH).cast("string"), 4, "0").alias("year")
-        month = F.lpad(F.month(FILE_MONTH).cast("string"), 2, "0").alias("month")
-        writer = raw.select("*", year, month).drop(FILE_MONTH).write.partitionBy("year", "month")
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.root, mode="overwrite")
+        year = f"lpad(year({FILE_MONTH}), 4, '0') AS year"
+        month = f"lpad(month({FILE_MONTH}), 2, '0') AS month"
+        writer = raw.selectExpr("*", year, month).drop(FILE_MONTH).write.mode("overwrite")
+        writer.option("partitionOverwriteMode", "dynamic").parquet(
+            self.root, partitionBy=["year", "month"]
+        )
 
     def months(self) -> list[date]:
         """The months that have a folder, in order."""
@@ -120,8 +121,8 @@ class MonthlyFolders:
     def _scan(self, schema: StructType, months: list[date]) -> DataFrame:
         reader = self.spark.read.schema(schema).option("basePath", self.root)
         rows = reader.parquet(*(f"{self.root}/{folder_name(month)}" for month in months))
-        first_day = F.make_date("year", "month", F.lit(1))
-        return rows.withColumn(FILE_MONTH, first_day).drop("year", "month")
+        first_day = f"make_date(year, month, 1) AS {FILE_MONTH}"
+        return rows.drop(FILE_MONTH).selectExpr("*", first_day).drop("year", "month")
 
 
 def _root_cause(error: Exception) -> str:

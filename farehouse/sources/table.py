@@ -16,11 +16,10 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
-from farehouse.functions.casts import named
+from farehouse.functions.sql import quoted
 from farehouse.sources.storage import Journal, Storage
 
 # Looks at freshly written rows before they become visible, and raises to abandon the change.
@@ -88,12 +87,12 @@ class Table:
         wanted = {tuple(None if v is None else str(v) for v in values) for values in partitions}
         return [folder for folder in self.current().folders if partition_of(folder) in wanted]
 
-    def folders_where(self, condition: Column) -> list[str]:
-        """The live folders in which some row meets the condition."""
+    def folders_where(self, condition: str) -> list[str]:
+        """The live folders in which some row meets the SQL condition."""
         version = self.current()
-        levels = (F.col(name).cast("string") for name in (_WRITE, *version.partition_by))
+        levels = (f"string({quoted(name)})" for name in (_WRITE, *version.partition_by))
         matching = self._scan(version.schema, version.folders).where(condition)
-        found = {tuple(row) for row in matching.select(*levels).distinct().collect()}
+        found = {tuple(row) for row in matching.selectExpr(*levels).distinct().collect()}
         return [folder for folder in version.folders if _path_values(folder) in found]
 
     def file_sizes(self, folder: str) -> list[int]:
@@ -178,14 +177,13 @@ class Table:
         return self._data.names("/".join([write, *(f"{name}=*" for name in partition_by)]))
 
     def _rows(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
-        return self._scan(schema, folders).select(*map(named, schema.names))
+        return self._scan(schema, folders).to(schema)
 
     def _scan(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
-        fields = [*schema, StructField(_WRITE, StringType())]
+        with_write = StructType([*schema, StructField(_WRITE, StringType())])
         if not folders:
-            nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in fields)
-            return self.spark.range(0).select(*nulls)
-        reader = self.spark.read.schema(StructType(fields)).option("basePath", self._data.root)
+            return self.spark.range(0).select().to(with_write)
+        reader = self.spark.read.schema(with_write).option("basePath", self._data.root)
         return reader.parquet(*(f"{self._data.root}/{folder}" for folder in folders))
 
 

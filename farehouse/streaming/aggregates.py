@@ -5,7 +5,6 @@ dated years ahead would make Spark drop every honest trip after it.
 """
 
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,21 +12,29 @@ from pyspark.sql.streaming import StreamingQuery
 
 from farehouse.defaults import FIRST_PLAUSIBLE_YEAR
 from farehouse.functions.numbers import hundredths, money_sum
+from farehouse.functions.sql import literal
 from farehouse.gold.drilldown import with_pickup_zone
 from farehouse.gold.marts import HOURLY
 from farehouse.lake import Lake
-from farehouse.operators.frames import union_all
+from farehouse.operators.frames import aggregate, as_columns, union_all
 from farehouse.operators.joins import broadcast_if_small
 from farehouse.silver.quarantine import rejects
-from farehouse.silver.schema import TRIP_SCHEMA
-from farehouse.silver.transform import CLEANING_RULES, picked_up_since, to_silver, valid_trips
-from farehouse.sources.maintenance import merge_into
+from farehouse.silver.transform import (
+    CLEANING_RULES,
+    picked_up_since,
+    to_silver,
+    valid_trips,
+    with_verdicts,
+)
+from farehouse.sources.maintenance import Incoming
 from farehouse.sources.monthly_folders import FILE_MONTH
 from farehouse.sources.table import Table
 from farehouse.streaming.feed import TRIP_FILE, Batch, Feed
 
 ALLOWED_LATENESS_DAYS = 31
 
+_OUTCOME_KEYS = [FILE_MONTH, "outcome"]
+
 # The note of the daily totals that holds the first day that is still open.
 _OPEN_FROM = "open_from"
 
@@ -61,7 +68,7 @@ def start_district_windows(
     windows = (
         with_pickup_zone(trips, broadcast_if_small(zones.select("location_id", "district")))
         .groupBy(F.window("pickup_datetime", length, slide), "district")
-        .agg(F.count("*").alias("trip_count"), money_sum(F.col("fare_amount")).alias("fare_sum"))
+        .agg(*as_columns({"trip_count": "count(*)", "fare_sum": money_sum("fare_amount")}))
         .selectExpr(
             "window.start AS window_start",
             "window.end AS window_end",
@@ -74,7 +81,7 @@ def start_district_windows(
     table.create_if_absent(windows.schema)
 
     def apply(changed: Batch) -> None:
-        merge_into(table, changed.rows, ["window_start", "district"])
+        Incoming.prepare(table, changed.rows).merge(["window_start", "district"])
 
     return feed.start(windows, apply, "update")
 
@@ -90,15 +97,14 @@ def start_validation(lake: Lake, feed: Feed) -> StreamingQuery:
     raw = feed.read(lake.spark, TRIP_FILE)
 
     def outcomes(rows: DataFrame) -> DataFrame:
-        outcome = F.coalesce(CLEANING_RULES.first_failure(), F.lit("valid")).alias("outcome")
-        by_outcome = TRIP_SCHEMA.conform(rows, keep=[FILE_MONTH]).groupBy(FILE_MONTH, outcome)
-        return by_outcome.agg(F.count("*").alias("row_count"))
+        outcome = {"outcome": f"coalesce({CLEANING_RULES.first_failure}, 'valid')"}
+        return aggregate(with_verdicts(rows, outcome), _OUTCOME_KEYS, {"row_count": "count(*)"})
 
     def apply(batch: Batch) -> None:
         if batch.is_new_to(quarantine):
             quarantine.append(rejects(batch.rows), notes=batch.receipt)
         if batch.is_new_to(counts):
-            _add_up(counts, outcomes(batch.rows), [FILE_MONTH, "outcome"], batch.receipt)
+            _add_up(counts, outcomes(batch.rows), _OUTCOME_KEYS, batch.receipt)
 
     quarantine.create_if_absent(rejects(raw).schema)
     counts.create_if_absent(outcomes(raw).schema)
@@ -107,9 +113,9 @@ def start_validation(lake: Lake, feed: Feed) -> StreamingQuery:
 
 def validation_report(lake: Lake) -> DataFrame:
     """The running counts, next to the rows that the quarantine really holds for each."""
-    by_rule = lake.quarantine.read().groupBy(FILE_MONTH, F.col("first_rule").alias("outcome"))
-    held = by_rule.agg(F.count("*").alias("quarantined_rows"))
-    return outcome_counts_table(lake).read().join(held, [FILE_MONTH, "outcome"], "full").fillna(0)
+    rejected = lake.quarantine.read().withColumnRenamed("first_rule", "outcome")
+    held = aggregate(rejected, _OUTCOME_KEYS, {"quarantined_rows": "count(*)"})
+    return outcome_counts_table(lake).read().join(held, _OUTCOME_KEYS, "full").fillna(0)
 
 
 def daily_totals_table(lake: Lake) -> Table:
@@ -141,12 +147,13 @@ def start_daily_totals(
         if not batch.is_new_to(totals):
             return
         open_from = _open_from(totals)
-        cutoff = F.greatest(F.lit(open_from), F.date_sub(FILE_MONTH, lateness_days))
-        is_late = F.coalesce(F.col("pickup_datetime").cast("date") < cutoff, F.lit(False))
+        cutoff = f"greatest({open_from}, date_sub({FILE_MONTH}, {lateness_days}))"
+        is_late = f"(date(pickup_datetime) < {cutoff}) IS TRUE"
         if batch.is_new_to(late):
             late.append(batch.rows.where(is_late), notes=batch.receipt)
-        notes = {**batch.receipt, _OPEN_FROM: batch.rows.agg(F.max(cutoff)).first()[0] or open_from}
-        _add_up(totals, _by_day(batch.rows.where(~is_late)), ["pickup_date"], notes)
+        moved_to = batch.rows.selectExpr(f"coalesce(max({cutoff}), {open_from})").first()[0]
+        notes = {**batch.receipt, _OPEN_FROM: moved_to}
+        _add_up(totals, _by_day(batch.rows.where(f"NOT {is_late}")), ["pickup_date"], notes)
 
     return feed.start(trips, apply)
 
@@ -155,32 +162,30 @@ def daily_totals_report(lake: Lake) -> DataFrame:
     """Each day's totals, whether it is closed, and what arrived too late to be counted."""
     totals = daily_totals_table(lake)
     late = _by_day(late_trips_table(lake).read()).toDF("pickup_date", "late_trips", "late_cents")
-    is_closed = F.coalesce(F.col("pickup_date") < F.lit(_open_from(totals)), F.lit(False))
     days = totals.read().join(late, "pickup_date", "full").fillna(0)
-    return days.select(
+    return days.selectExpr(
         "pickup_date",
-        is_closed.alias("is_closed"),
+        f"(pickup_date < {_open_from(totals)}) IS TRUE AS is_closed",
         "trip_count",
-        (F.col("fare_cents") / 100).alias("fare_sum"),
+        "fare_cents / 100 AS fare_sum",
         "late_trips",
-        (F.col("late_cents") / 100).alias("late_fare_sum"),
+        "late_cents / 100 AS late_fare_sum",
     )
 
 
-def _open_from(totals: Table) -> date | None:
-    noted = totals.current().notes.get(_OPEN_FROM)
-    return date.fromisoformat(noted) if noted else None
+def _open_from(totals: Table) -> str:
+    return f"date({literal(totals.current().notes.get(_OPEN_FROM))})"
 
 
 def _by_day(trips: DataFrame) -> DataFrame:
-    days = trips.groupBy(F.col("pickup_datetime").cast("date").alias("pickup_date"))
-    cents = F.sum(hundredths(F.col("fare_amount")))
-    return days.agg(F.count("*").alias("trip_count"), cents.alias("fare_cents"))
+    sums = {"trip_count": "count(*)", "fare_cents": f"sum({hundredths('fare_amount')})"}
+    dated = trips.selectExpr("date(pickup_datetime) AS pickup_date", "fare_amount")
+    return aggregate(dated, ["pickup_date"], sums)
 
 
 def _add_up(table: Table, increments: DataFrame, keys: Sequence[str], notes: dict) -> None:
     """Add a batch's sums to those of a small table, in one commit with the notes."""
-    sums = (F.sum(name).alias(name) for name in increments.columns if name not in keys)
+    sums = {name: f"sum({name})" for name in increments.columns if name not in keys}
     folders = table.current().folders
-    totals = union_all([table.read(folders), increments]).groupBy(*keys).agg(*sums)
+    totals = aggregate(union_all([table.read(folders), increments]), keys, sums)
     table.append(totals, replacing=folders, notes=notes, rebalance=False)

@@ -4,13 +4,20 @@ from collections.abc import Sequence
 from itertools import combinations_with_replacement
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from farehouse.defaults import FIRST_HELD_OUT_MONTH, TARGET_YEAR
 from farehouse.functions import metrics
+from farehouse.functions.sql import literal
 from farehouse.gold.marts import HOURLY, LOCATION
-from farehouse.operators.frames import aggregate_by_grains, aggregate_to_rows
+from farehouse.operators.frames import (
+    aggregate,
+    aggregate_by_grains,
+    aggregate_to_rows,
+    named,
+    packed,
+    with_columns,
+)
 from farehouse.operators.joins import broadcast_if_small
 from farehouse.session import checkpointed
 from farehouse.silver.transform import picked_up_in
@@ -44,21 +51,21 @@ def mart_baselines(
     split = TimeSplit.of_year(silver, year, first_held_out_month)
     grains = {"hourly": HOURLY.keys, "location": LOCATION.keys}
     means = checkpointed(
-        aggregate_by_grains(split.train, {"overall": (), **grains}, {"mean": F.avg(LABEL)})
+        aggregate_by_grains(split.train, {"overall": (), **grains}, {"mean": f"avg({LABEL})"})
     )
-    overall_row = means.where(F.col("grain") == "overall").first()
-    overall = F.lit(overall_row.mean if overall_row else None).cast("double")
+    overall_row = means.where("grain = 'overall'").first()
+    overall = literal(overall_row.mean if overall_row else None)
 
-    scored = split.test.withColumn("overall", overall)
+    scored = split.test.selectExpr("*", f"double({overall}) AS overall")
     for grain, keys in grains.items():
-        known = means.where(F.col("grain") == grain).select(*keys, F.col("mean").alias(grain))
+        known = means.where(f"grain = {literal(grain)}").selectExpr(*keys, f"mean AS {grain}")
         scored = scored.join(broadcast_if_small(known), list(keys), "left")
     lines = (
         {
-            "baseline": F.lit(name),
-            "scored_rows": F.count("*"),
-            "fallback_rows": F.count_if(F.col(name).isNull() & F.lit(name in grains)),
-            **metrics.error_metrics(F.col(LABEL), F.coalesce(name, "overall")),
+            "baseline": literal(name),
+            "scored_rows": "count(*)",
+            "fallback_rows": f"count_if({name} IS NULL)" if name in grains else "0L",
+            **metrics.error_metrics(LABEL, f"coalesce({name}, overall)"),
         }
         for name in ("overall", *grains)
     )
@@ -78,39 +85,31 @@ def additive_effects(
     imaginary trips without effect pull thin levels towards 0. An update only needs sums, so the
     trips are reduced once to a cell per combination of levels, and the sweeps run on the cells.
     """
-    cells = checkpointed(
-        silver.where(picked_up_in(year))
-        .groupBy(*factors)
-        .agg(F.count("*").alias("trips"), F.sum(LABEL).alias("tips"))
-    )
-    mean = F.lit(cells.agg(F.sum("tips") / F.sum("trips")).first()[0]).cast("double")
+    sums = {"trips": "count(*)", "tips": f"sum({LABEL})"}
+    cells = checkpointed(aggregate(silver.where(picked_up_in(year)), factors, sums))
+    mean = f"double({literal(cells.selectExpr('sum(tips) / sum(trips)').first()[0])})"
     effects = {factor: f"{factor}_effect" for factor in factors}
-    updates = {}
-    for factor, effect in effects.items():
-        explained = sum((F.col(other) for other in effects.values() if other != effect), mean)
-        level = Window.partitionBy(factor)
-        unexplained = F.sum(F.col("tips") - F.col("trips") * explained).over(level)
-        updates[effect] = unexplained / (F.sum("trips").over(level) + shrinkage)
-
-    cells = cells.withColumns(dict.fromkeys(effects.values(), F.lit(0.0)))
+
+    def updated(factor: str) -> str:
+        explained = " + ".join([mean, *(effects[other] for other in factors if other != factor)])
+        level = f"OVER (PARTITION BY {factor})"
+        weight = f"sum(trips) {level} + {literal(shrinkage)}"
+        return f"sum(tips - trips * ({explained})) {level} / ({weight})"
+
+    cells = with_columns(cells, dict.fromkeys(effects.values(), "0D"))
     for _ in range(sweeps):
-        for effect, update in updates.items():
-            cells = cells.withColumn(effect, update)
+        for factor, effect in effects.items():
+            cells = with_columns(cells, {effect: updated(factor)})
         cells = checkpointed(cells)
 
-    levels = (
-        F.struct(
-            F.lit(factor).alias("factor"),
-            F.col(factor).alias("factor_level"),
-            F.col(effect).alias("effect"),
-        )
+    levels = packed(
+        {"factor": literal(factor), "factor_level": factor, "effect": effect}
         for factor, effect in effects.items()
     )
-    return (
-        cells.select("trips", F.inline(F.array(*levels)))
-        .groupBy("factor", "factor_level")
-        .agg(F.sum("trips").alias("trip_count"), F.max("effect").alias("effect"))
-        .withColumn("overall_mean", mean)
+    return aggregate(
+        cells.selectExpr("trips", f"inline({levels})"),
+        ["factor", "factor_level"],
+        {"trip_count": "sum(trips)", "effect": "max(effect)", "overall_mean": mean},
     )
 
 
@@ -119,16 +118,16 @@ def linear_baseline(
 ) -> DataFrame:
     """Ordinary least squares on the earlier months: a row per term, with the later months' RMSE."""
     split = TimeSplit.of_year(silver, year, first_held_out_month)
-    terms = [f"cast({formula} AS double) AS {name}" for name, formula in LINEAR_TERMS.items()]
+    terms = named({name: f"double({formula})" for name, formula in LINEAR_TERMS.items()})
     train_rows, coefficients = _least_squares(split.train.selectExpr(*terms, LABEL))
-    predicted = sum(F.col(name) * weight for name, weight in coefficients.items())
-    test = {"test_rows": F.count("*"), "test_rmse": metrics.rmse(F.col(LABEL), predicted)}
+    predicted = " + ".join(f"{name} * {literal(weight)}" for name, weight in coefficients.items())
     lines = (
         {
-            "term": F.lit(name),
-            "coefficient": F.lit(weight),
-            "train_rows": F.lit(train_rows).cast("bigint"),
-            **test,
+            "term": literal(name),
+            "coefficient": literal(weight),
+            "train_rows": f"bigint({train_rows})",
+            "test_rows": "count(*)",
+            "test_rmse": metrics.rmse(LABEL, predicted),
         }
         for name, weight in coefficients.items()
     )

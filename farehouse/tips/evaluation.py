@@ -5,11 +5,17 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from farehouse.functions import metrics
-from farehouse.operators.frames import aggregate_by_grains, aggregate_to_rows, aliased, report_frame
+from farehouse.functions.sql import literal
+from farehouse.operators.frames import (
+    aggregate,
+    aggregate_by_grains,
+    aggregate_to_rows,
+    report_frame,
+    with_columns,
+)
 from farehouse.operators.ranking import at_share, values_at_positions
 from farehouse.session import stored_copy
 from farehouse.tips.features import LABEL, PREDICTION, missing_features, require_features
@@ -17,102 +23,93 @@ from farehouse.tips.models import TipModel, TreeModel
 
 SEGMENTS = ("pickup_month", "pickup_hour", "payment_type", "pu_location_id")
 
-
-def lowest_rmse(*tie_breakers: Column | str) -> Column:
-    """True for the one candidate, in a table of a row per candidate, with the lowest known rmse."""
-    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("rmse"), *tie_breakers))
-    return (place == 1) & F.col("rmse").isNotNull()
+_ERRORS = {
+    "scored_rows": "count(*)",
+    "rmse": metrics.rmse(LABEL, PREDICTION),
+    "mae": metrics.mae(LABEL, PREDICTION),
+}
 
 
 def errors_by_segment(scored: DataFrame, dimensions: Sequence[str] = SEGMENTS) -> DataFrame:
     """The errors overall and for every value of each dimension, from one pass."""
-    actual, predicted = F.col(LABEL), F.col(PREDICTION)
     figures = {
-        "scored_rows": F.count("*"),
-        "rmse": metrics.rmse(actual, predicted),
-        "mae": metrics.mae(actual, predicted),
-        "bias": metrics.bias(actual, predicted),
-        "r2": metrics.r2(actual, predicted),
+        **_ERRORS,
+        "bias": metrics.bias(LABEL, PREDICTION),
+        "r2": metrics.r2(LABEL, PREDICTION),
     }
     grains = {"all": (), **{name: (name,) for name in dimensions}}
-    codes = scored.withColumns({name: F.col(name).cast("int") for name in dimensions})
-    return aggregate_by_grains(codes, grains, figures).select(
-        F.col("grain").alias("dimension"), F.coalesce(*dimensions).alias("segment"), *figures
+    codes = with_columns(scored, {name: f"int({name})" for name in dimensions})
+    return aggregate_by_grains(codes, grains, figures).selectExpr(
+        "grain AS dimension", f"coalesce({', '.join(dimensions)}) AS segment", *figures
     )
 
 
 def calibration(scored: DataFrame, band_width: int = 2) -> DataFrame:
     """Actual against predicted tips in bands of the prediction, and each band's exact p90 error."""
-    actual, predicted = F.col(LABEL), F.col(PREDICTION)
-    banded = stored_copy(scored.select(actual, predicted)).withColumns(
-        {
-            "band_start": (F.floor(predicted / band_width) * band_width).cast("int"),
-            "abs_error": F.abs(predicted - actual),
-        }
+    banded = stored_copy(scored.select(LABEL, PREDICTION)).selectExpr(
+        "*",
+        f"int(floor({PREDICTION} / {band_width}) * {band_width}) AS band_start",
+        f"abs({PREDICTION} - {LABEL}) AS abs_error",
     )
     sums = {
-        "avg_prediction": F.sum(predicted),
-        "avg_tip_pct": F.sum(actual),
-        "zero_tip_share": F.count_if(actual == 0),
+        "predicted": f"sum({PREDICTION})",
+        "actual": f"sum({LABEL})",
+        "zero_tips": f"count_if({LABEL} = 0)",
     }
     # Errors hardly ever repeat, so only narrow buckets keep their distinct values few.
     bands = values_at_positions(
         banded, ["band_start"], "abs_error", {"p90": at_share(9, 10)}, sums=sums, resolution=2**14
     )
-    return bands.select(
+    return bands.selectExpr(
         "band_start",
-        F.col("group_size").alias("scored_rows"),
-        *((F.col(name) / F.col("group_size")).alias(name) for name in sums),
-        F.col("p90").alias("p90_abs_error"),
+        "group_size AS scored_rows",
+        "predicted / group_size AS avg_prediction",
+        "actual / group_size AS avg_tip_pct",
+        "zero_tips / group_size AS zero_tip_share",
+        "p90 AS p90_abs_error",
     )
 
 
 def compare_models(models: Mapping[int, TipModel], feature_rows: DataFrame) -> DataFrame:
     """Score the same rows with every version in one pass, refusing those that lack features."""
     scored, lines = feature_rows, []
-    for version, model in models.items():
+    for index, (version, model) in enumerate(models.items()):
         missing = missing_features(model.features)
-        predicted = F.lit(None).cast("double")
+        predicted = "double(NULL)" if missing else f"prediction_{index}"
         if not missing:
-            scored = model.predict(scored).withColumnRenamed(PREDICTION, f"version {version}")
-            predicted = F.col(f"version {version}")
+            scored = model.predict(scored).withColumnRenamed(PREDICTION, predicted)
         lines.append(
             {
-                "model_version": F.lit(version),
-                "status": F.lit("refused" if missing else "scored"),
-                "missing_features": F.lit(",".join(missing) if missing else None).cast("string"),
-                "scored_rows": F.lit(0).cast("bigint") if missing else F.count("*"),
-                **metrics.error_metrics(F.col(LABEL), predicted),
+                "model_version": literal(version),
+                "status": literal("refused" if missing else "scored"),
+                "missing_features": literal(",".join(missing)) if missing else "string(NULL)",
+                "scored_rows": f"count({predicted})",
+                **metrics.error_metrics(LABEL, predicted),
             }
         )
-    compared = aggregate_to_rows(scored, [], lines)
-    return compared.withColumn("is_best", lowest_rmse(F.desc("model_version")))
+    return _with_best(aggregate_to_rows(scored, [], lines), ties="model_version DESC")
 
 
 def errors_by_tree_count(model: TreeModel, feature_rows: DataFrame) -> DataFrame:
     """The errors of the model's first k trees, for every k. Each tree is evaluated once per row."""
     require_features(model.features)
-    outputs = {f"tree_{k}": output for k, output in enumerate(model.tree_outputs(), start=1)}
-    partial = " + ".join(f"if(tree_count >= {k}, {name}, 0)" for k, name in enumerate(outputs, 1))
-    tree_counts = range(1, len(outputs) + 1)
-    actual, predicted = F.col(LABEL), F.col(PREDICTION)
-    errors = (
-        feature_rows.select(LABEL, *aliased(outputs))
-        .withColumn("tree_count", F.explode(F.sequence(F.lit(1), F.lit(len(outputs)))))
-        .withColumn(PREDICTION, F.expr(partial or "0D"))
-        .groupBy("tree_count")
-        .agg(
-            F.count("*").alias("scored_rows"),
-            metrics.rmse(actual, predicted).alias("rmse"),
-            metrics.mae(actual, predicted).alias("mae"),
-        )
-    )
-    return (
-        report_frame(feature_rows.sparkSession, [(k,) for k in tree_counts], "tree_count int")
-        .join(errors, "tree_count", "left")
-        .fillna(0, "scored_rows")
-        .withColumn("is_best", lowest_rmse("tree_count"))
+    tree_counts = range(1, len(model.trees) + 1)
+    outputs = (tree.alias(f"tree_{k}") for k, tree in enumerate(model.tree_outputs(), start=1))
+    partial = " + ".join(["0D", *(f"if(tree_count >= {k}, tree_{k}, 0)" for k in tree_counts)])
+    partial_scores = (
+        feature_rows.select(LABEL, *outputs)
+        .selectExpr("*", f"explode(sequence(1, {len(tree_counts)})) AS tree_count")
+        .selectExpr("tree_count", LABEL, f"{partial} AS {PREDICTION}")
     )
+    errors = aggregate(partial_scores, ["tree_count"], _ERRORS)
+    counts = report_frame(feature_rows.sparkSession, zip(tree_counts), "tree_count int")
+    curve = counts.join(errors, "tree_count", "left").fillna(0, "scored_rows")
+    return _with_best(curve, ties="tree_count")
+
+
+def _with_best(candidates: DataFrame, ties: str) -> DataFrame:
+    place = f"row_number() OVER (ORDER BY rmse NULLS LAST, {ties})"
+    return candidates.selectExpr("*", f"rmse IS NOT NULL AND {place} = 1 AS is_best")
 
 
 def feature_reliance(model: TreeModel, feature_rows: DataFrame) -> DataFrame:
@@ -123,15 +120,14 @@ def feature_reliance(model: TreeModel, feature_rows: DataFrame) -> DataFrame:
     require_features(model.features)
     splits = model.split_counts()
     variants = {name: number for number, name in enumerate(splits, start=1)}
-    means = feature_rows.agg(*(F.avg(name).alias(name) for name in model.features)).first()
+    means = aggregate(feature_rows, [], {name: f"avg({name})" for name in model.features}).first()
     blinded = {
-        name: F.when(F.col("variant") == number, F.lit(means[name])).otherwise(F.col(name))
+        name: f"if(variant = {number}, {literal(means[name])}, {name})"
         for name, number in variants.items()
     }
-    every_variant = F.explode(F.sequence(F.lit(0), F.lit(len(variants))))
-    scored = model.predict(feature_rows.withColumn("variant", every_variant).withColumns(blinded))
-    rmse = metrics.rmse(F.col(LABEL), F.col(PREDICTION))
-    errors = dict(scored.groupBy("variant").agg(rmse).collect())
+    copies = feature_rows.selectExpr("*", f"explode(sequence(0, {len(variants)})) AS variant")
+    scored = model.predict(with_columns(copies, blinded))
+    errors = dict(aggregate(scored, ["variant"], {"rmse": _ERRORS["rmse"]}).collect())
     return report_frame(
         feature_rows.sparkSession,
         [(f, splits[f], errors.get(0), errors.get(variants.get(f, 0))) for f in model.features],

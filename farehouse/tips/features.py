@@ -4,22 +4,23 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.defaults import FIRST_PLAUSIBLE_YEAR, TARGET_YEAR
 from farehouse.errors import MissingFeaturesError
+from farehouse.functions.sql import literal
 from farehouse.gold.marts import (
     HOURLY,
     LOCATION,
     MEAN_FARE,
     MEAN_TIP_PCT,
+    ROLLED_UP,
     TOTALS,
     build_together,
-    totals,
 )
 from farehouse.lake import Lake
-from farehouse.operators.frames import aggregate_by_grains, aggregate_to_rows
+from farehouse.operators.frames import aggregate, aggregate_by_grains, aggregate_to_rows, named
 from farehouse.operators.joins import broadcast_if_small
 from farehouse.session import checkpointed
 from farehouse.silver.transform import picked_up_between, picked_up_in
@@ -84,15 +85,10 @@ class Enricher:
     def from_marts(cls, hourly: DataFrame, location: DataFrame, by_month: bool = False):
         """Use marts that are stored or checkpointed; `by_month` if each month has its own rows."""
         month = ["pickup_month"] if by_month else []
-
-        def features(mart: DataFrame, keys: Sequence[str], names: dict[str, str]) -> DataFrame:
-            renamed = (f"{column} AS {feature}" for feature, column in names.items())
-            return mart.selectExpr(*month, *keys, *renamed)
-
         # A week has 168 hours, but the zones are whatever the meters send, so they are measured.
         return cls(
-            F.broadcast(features(hourly, HOURLY.keys, HOUR_FEATURES)),
-            broadcast_if_small(features(location, LOCATION.keys, ZONE_FEATURES)),
+            F.broadcast(hourly.selectExpr(*month, *HOURLY.keys, *named(HOUR_FEATURES))),
+            broadcast_if_small(location.selectExpr(*month, *LOCATION.keys, *named(ZONE_FEATURES))),
         )
 
     @classmethod
@@ -114,7 +110,7 @@ class Enricher:
         for mart, features in ((self.hours, HOUR_FEATURES), (self.zones, ZONE_FEATURES)):
             keys = [name for name in mart.columns if name not in features]
             enriched = enriched.join(mart, keys, "left")
-        doubles = (f"cast({name} AS double) AS {name}" for name in FEATURES)
+        doubles = named({name: f"double({name})" for name in FEATURES})
         return enriched.selectExpr("row_id", LABEL, *doubles, *keep)
 
 
@@ -127,20 +123,15 @@ def running_totals(
     its start. The trips are scanned once; only their monthly totals are added up again.
     """
     history = silver.where(picked_up_between(date(first_year, 1, 1), date(year + 1, 1, 1)))
-    first_use = F.when(picked_up_in(year), F.col("pickup_month") + (0 if own_month else 1))
-    grains = {mart.name: (*mart.keys, "first_use") for mart in (HOURLY, LOCATION)}
-    cells = aggregate_by_grains(
-        history.withColumn("first_use", first_use.otherwise(1)).where("first_use <= 12"),
-        grains,
-        totals(),
-    )
-    running = checkpointed(
-        cells.withColumn("pickup_month", F.explode(F.sequence("first_use", F.lit(12))))
-        .groupBy("grain", *HOURLY.keys, *LOCATION.keys, "pickup_month")
-        .agg(*(F.sum(name).alias(name) for name in TOTALS))
+    first_use = f"if({picked_up_in(year)}, pickup_month + {0 if own_month else 1}, 1)"
+    usable = history.selectExpr("*", f"{first_use} AS first_use").where("first_use <= 12")
+    grains = {"hours": (*HOURLY.keys, "first_use"), "zones": (*LOCATION.keys, "first_use")}
+    uses = aggregate_by_grains(usable, grains, TOTALS).selectExpr(
+        "*", "explode(sequence(first_use, 12)) AS pickup_month"
     )
-    grain = F.col("grain")
-    return running.where(grain == HOURLY.name), running.where(grain == LOCATION.name)
+    keys = ["grain", *HOURLY.keys, *LOCATION.keys, "pickup_month"]
+    running = checkpointed(aggregate(uses, keys, ROLLED_UP))
+    return running.where("grain = 'hours'"), running.where("grain = 'zones'")
 
 
 def prior_month_features(silver: DataFrame, year: int = TARGET_YEAR) -> DataFrame:
@@ -172,15 +163,15 @@ def prior_month_features(silver: DataFrame, year: int = TARGET_YEAR) -> DataFram
 def check_model_inputs(inputs: DataFrame, feature_rows: DataFrame) -> DataFrame:
     """For each input of each saved model: whether it is supplied, and in how many rows as null."""
     lines = (
-        {"feature_name": F.lit(name), "null_rows": F.count("*") - F.count(name)}
+        {"feature_name": literal(name), "null_rows": f"count(*) - count({name})"}
         for name in FEATURES
     )
-    supplied = F.col("null_rows").isNotNull()
-    return inputs.join(aggregate_to_rows(feature_rows, [], lines), "feature_name", "left").select(
+    supplied = aggregate_to_rows(feature_rows, [], lines)
+    return inputs.join(supplied, "feature_name", "left").selectExpr(
         "model_version",
         "feature_no",
         "feature_name",
-        supplied.alias("supplied"),
+        "null_rows IS NOT NULL AS supplied",
         "null_rows",
-        F.bool_and(supplied).over(Window.partitionBy("model_version")).alias("model_ready"),
+        "bool_and(null_rows IS NOT NULL) OVER (PARTITION BY model_version) AS model_ready",
     )

@@ -8,6 +8,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from farehouse.functions.sql import literal, quoted
 from farehouse.tips.features import PREDICTION, require_features
 
 # The `feature_no` that marks a leaf.
@@ -54,10 +55,10 @@ class TreeModel:
     def _branch(self, tree: Mapping[int, Row], node_no: int) -> str:
         node = tree[node_no]
         if node.feature_no == _LEAF:
-            return f"{node.tree_weight * node.leaf_value!r}D"
-        feature = self.inputs[node.feature_no].replace("`", "``")
+            return literal(node.tree_weight * node.leaf_value)
+        goes_left = f"{quoted(self.inputs[node.feature_no])} <= {literal(node.threshold)}"
         left, right = self._branch(tree, node.left_no), self._branch(tree, node.right_no)
-        return f"if(`{feature}` <= {node.threshold!r}D, {left}, {right})"
+        return f"if({goes_left}, {left}, {right})"
 
 
 def _balanced_sum(terms: Sequence[Column]) -> Column:
