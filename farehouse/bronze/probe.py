@@ -7,12 +7,14 @@ from dataclasses import dataclass
 from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
 from farehouse.bronze import profile
 from farehouse.bronze.jobs import layouts_or_empty
 from farehouse.lake import Lake
-from farehouse.operators.frames import aggregate, report_frame
-from farehouse.session import checkpointed, in_parallel
+from farehouse.operators.frames import report_frame
+from farehouse.scratch import checkpointed
+from farehouse.session import in_parallel
 from farehouse.sources.monthly_folders import FILE_MONTH, MonthlyFiles
 from farehouse.sources.storage import Storage
 
@@ -38,8 +40,7 @@ def probe_bronze(lake: Lake, months: Sequence[date] | None = None) -> Probe:
     A month that is missing, unreadable or empty is recorded with the reason and stops nothing.
     """
     probed_at = datetime.now(timezone.utc)
-    files = lake.bronze.read(lake.bronze.calendar() if months is None else months)
-    findings = checkpointed(_findings(lake, files))
+    findings = checkpointed(_findings(lake, lake.bronze.read(months)))
     report = _report(lake, probed_at, sorted(findings.collect(), key=lambda row: row[FILE_MONTH]))
     name = f"bronze_probe_{probed_at:%Y%m%dT%H%M%S_%f}.json"
     reports(lake).write_json(name, report)
@@ -64,20 +65,23 @@ def _findings(lake: Lake, files: MonthlyFiles) -> DataFrame:
 
 
 def _nested(lines: DataFrame, name: str) -> DataFrame:
-    line = ", ".join(column for column in lines.columns if column != FILE_MONTH)
-    return aggregate(lines, [FILE_MONTH], {name: f"sort_array(collect_list(struct({line})))"})
+    """Gather each month's lines, of which there is one per column of its file, in an array."""
+    line = F.struct(*(column for column in lines.columns if column != FILE_MONTH))
+    return lines.groupBy(FILE_MONTH).agg(F.sort_array(F.collect_list(line)).alias(name))
 
 
 def _headlines(findings: DataFrame) -> DataFrame:
-    return findings.selectExpr(
+    has_rows = F.col("row_count") > 0
+    null_cells = F.aggregate("fields.null_count", F.lit(0).cast("bigint"), lambda a, b: a + b)
+    return findings.select(
         FILE_MONTH,
-        "if(row_count > 0, 'ok', 'error') AS status",
+        F.when(has_rows, "ok").otherwise("error").alias("status"),
         "row_count",
-        "aggregate(fields.null_count, 0L, (total, nulls) -> total + nulls) AS null_cells",
+        null_cells.alias("null_cells"),
         *profile.NEGATIVE_COUNTS,
         *profile.TIME_RANGE,
-        "array_join(cast(vendors AS array<string>), ',', 'null') AS vendor_ids",
-        "if(row_count > 0, changes IS NOT NULL, NULL) AS has_drift",
+        F.array_join(F.col("vendors").cast("array<string>"), ",", "null").alias("vendor_ids"),
+        F.when(has_rows, F.col("changes").isNotNull()).alias("has_drift"),
     )
 
 

@@ -7,52 +7,51 @@ months, and only a row per month and task is shuffled.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField
 
 from farehouse.bronze.schema import CODE_COLUMNS, KEY_NUMERIC_COLUMNS, WIDE_SCHEMA
-from farehouse.functions.sql import literal, one_of, quoted
+from farehouse.functions.names import column_named
 from farehouse.operators.conform import TargetColumn, TargetSchema
-from farehouse.operators.frames import (
-    Formulas,
-    aggregate,
-    aggregate_to_rows,
-    union_all,
-    with_columns,
-)
-from farehouse.operators.joins import lookup_table
+from farehouse.operators.frames import NamedColumns, aggregate_to_rows, union_all
+from farehouse.scratch import checkpointed
 from farehouse.sources.monthly_folders import FILE_MONTH
 
+# The counts of negative values, and the column that each is about.
 NEGATIVE_COUNTS = {
-    "negative_fare_count": "count_if(fare_amount < 0)",
-    "negative_distance_count": "count_if(trip_distance < 0)",
+    "negative_fare_count": "fare_amount",
+    "negative_distance_count": "trip_distance",
 }
 
 # Each end of a time range: the aggregate function and the column.
 TIME_RANGE = {
-    "min_pickup": ("min", "tpep_pickup_datetime"),
-    "max_pickup": ("max", "tpep_pickup_datetime"),
-    "min_dropoff": ("min", "tpep_dropoff_datetime"),
-    "max_dropoff": ("max", "tpep_dropoff_datetime"),
+    "min_pickup": (F.min, "tpep_pickup_datetime"),
+    "max_pickup": (F.max, "tpep_pickup_datetime"),
+    "min_dropoff": (F.min, "tpep_dropoff_datetime"),
+    "max_dropoff": (F.max, "tpep_dropoff_datetime"),
 }
 
 
-def column_facts(field: StructField) -> Formulas:
+def column_facts(field: StructField) -> NamedColumns:
     """A column's name, type, rows and nulls, as a line for `aggregate_to_rows`."""
+    row_count = F.count("*")
     return {
-        "column_name": literal(field.name),
-        "data_type": literal(field.dataType.simpleString()),
-        "row_count": "count(*)",
-        "null_count": f"count(*) - count({quoted(field.name)})",
+        "column_name": F.lit(field.name),
+        "data_type": F.lit(field.dataType.simpleString()),
+        "row_count": row_count,
+        "null_count": row_count - F.count(column_named(field.name)),
     }
 
 
 def null_profile(layouts: Sequence[DataFrame]) -> DataFrame:
     """One row per month and column of its own file, with its type and its nulls."""
-    return union_all(
+    columns = union_all(
         aggregate_to_rows(rows, [FILE_MONTH], map(column_facts, _own_fields(rows)))
         for rows in layouts
-    ).selectExpr("*", "null_count / row_count AS null_share", "null_count > 0 AS has_nulls")
+    )
+    nulls = F.col("null_count")
+    return columns.withColumns({"null_share": nulls / F.col("row_count"), "has_nulls": nulls > 0})
 
 
 def _own_fields(rows: DataFrame) -> list[StructField]:
@@ -64,46 +63,45 @@ def numeric_profile(
 ) -> DataFrame:
     """Range, mean and spread per month of those `columns` that its file has. NaN is set apart."""
     doubles = TargetSchema(tuple(TargetColumn(name, DoubleType()) for name in columns))
+    lines = [_statistics(name) for name in columns]
 
     def profile(rows: DataFrame) -> DataFrame:
         present = [column.name for column in doubles.columns if column.find_in(rows.schema)]
         numbers = doubles.conform(rows, keep=[FILE_MONTH])
-        lines = aggregate_to_rows(numbers, [FILE_MONTH], map(_statistics, columns))
-        return lines.where(one_of("column_name", present))
+        statistics = aggregate_to_rows(numbers, [FILE_MONTH], lines)
+        return statistics.where(F.col("column_name").isin(present))
 
     return union_all(map(profile, layouts))
 
 
-def _statistics(name: str) -> Formulas:
-    number = f"nanvl({quoted(name)}, NULL)"
+def _statistics(name: str) -> NamedColumns:
+    value = column_named(name)
+    number = F.when(~F.isnan(value), value)
     return {
-        "column_name": literal(name),
-        "value_count": f"count({number})",
-        "nan_count": f"count({quoted(name)}) - count({number})",
-        "min_value": f"round(min({number}), 4)",
-        "max_value": f"round(max({number}), 4)",
-        "mean_value": f"round(avg({number}), 4)",
-        "stddev_value": f"round(stddev_samp({number}), 4)",
+        "column_name": F.lit(name),
+        "value_count": F.count(number),
+        "nan_count": F.count(value) - F.count(number),
+        "min_value": F.round(F.min(number), 4),
+        "max_value": F.round(F.max(number), 4),
+        "mean_value": F.round(F.avg(number), 4),
+        "stddev_value": F.round(F.stddev_samp(number), 4),
     }
 
 
 def monthly_overview(layouts: Sequence[DataFrame]) -> DataFrame:
     """One row per month: its rows, negative fares and distances, time ranges and vendors."""
-    counts = {"row_count": "count(*)", **NEGATIVE_COUNTS}
-    by_vendor = aggregate(
-        WIDE_SCHEMA.unite(layouts, keep=[FILE_MONTH]),
-        [FILE_MONTH, "vendorid"],
-        counts | {name: f"{end}({column})" for name, (end, column) in TIME_RANGE.items()},
+    wide = WIDE_SCHEMA.unite(layouts, keep=[FILE_MONTH])
+    by_vendor = wide.groupBy(FILE_MONTH, "vendorid").agg(
+        F.count("*").alias("row_count"),
+        *(F.count_if(F.col(column) < 0).alias(name) for name, column in NEGATIVE_COUNTS.items()),
+        *(end(column).alias(name) for name, (end, column) in TIME_RANGE.items()),
     )
-    return aggregate(
-        by_vendor,
-        [FILE_MONTH],
-        {
-            **{name: f"sum({name})" for name in counts},
-            **{name: f"{end}({name})" for name, (end, _) in TIME_RANGE.items()},
-            # Inside a struct, the null vendor survives collect_list and sorts first.
-            "vendors": "sort_array(collect_list(struct(vendorid))).vendorid",
-        },
+    # Inside a struct, the null vendor survives collect_list and sorts first.
+    vendors = F.sort_array(F.collect_list(F.struct("vendorid")))["vendorid"]
+    return by_vendor.groupBy(FILE_MONTH).agg(
+        *(F.sum(name).alias(name) for name in ("row_count", *NEGATIVE_COUNTS)),
+        *(end(name).alias(name) for name, (end, _) in TIME_RANGE.items()),
+        vendors.alias("vendors"),
     )
 
 
@@ -112,51 +110,46 @@ def drift_from_first_month(layouts: Sequence[DataFrame]) -> DataFrame:
 
     Names compare exactly; column order and nullability do not matter.
     """
-    both_types = "(name, old, new) -> struct(old AS baseline_type, new AS month_type)"
-    kind = """CASE WHEN change.baseline_type IS NULL THEN 'added'
-                   WHEN change.month_type IS NULL THEN 'removed' ELSE 'retyped' END"""
+
+    def side_by_side(_name: Column, old: Column, new: Column) -> Column:
+        return F.struct(old.alias("baseline_type"), new.alias("month_type"))
+
+    # The window runs over one row per month.
+    from_the_start = Window.orderBy(FILE_MONTH)
+    months = union_all(map(_schema_by_month, layouts)).withColumns(
+        {
+            "baseline_month": F.first(FILE_MONTH).over(from_the_start),
+            "baseline_types": F.first("types").over(from_the_start),
+        }
+    )
+    compared = F.explode(F.map_zip_with("baseline_types", "types", side_by_side))
+    old, new = F.col("change.baseline_type"), F.col("change.month_type")
+    kind = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("retyped")
     return (
-        union_all(map(_schema_by_month, layouts))
-        .selectExpr(
-            "*",
-            f"first({FILE_MONTH}) OVER (ORDER BY {FILE_MONTH}) AS baseline_month",
-            f"first(types) OVER (ORDER BY {FILE_MONTH}) AS baseline_types",
-        )
-        .selectExpr(
-            "*",
-            f"explode(map_zip_with(baseline_types, types, {both_types})) AS (column_name, change)",
-        )
-        .where("change.baseline_type IS DISTINCT FROM change.month_type")
-        .selectExpr(
-            FILE_MONTH, "baseline_month", "column_name", f"{kind} AS change_kind", "change.*"
-        )
+        months.select(FILE_MONTH, "baseline_month", compared.alias("column_name", "change"))
+        .where(~old.eqNullSafe(new))
+        .select(FILE_MONTH, "baseline_month", "column_name", kind.alias("change_kind"), old, new)
     )
 
 
 def _schema_by_month(rows: DataFrame) -> DataFrame:
-    entries = (
-        f"{literal(field.name)}, {literal(field.dataType.simpleString())}"
-        for field in _own_fields(rows)
-    )
-    return rows.select(FILE_MONTH).distinct().selectExpr("*", f"map({', '.join(entries)}) AS types")
+    pairs = ((field.name, field.dataType.simpleString()) for field in _own_fields(rows))
+    types = F.create_map(*(F.lit(text) for pair in pairs for text in pair))
+    return rows.select(FILE_MONTH).distinct().withColumn("types", types)
 
 
 def code_frequencies(raw: DataFrame, columns: Sequence[str] = CODE_COLUMNS) -> DataFrame:
     """How often each code occurs per month, and whether no earlier month had it."""
-    combinations = raw.groupBy(FILE_MONTH, *columns).count()
-    values = with_columns(combinations, {name: f"string({name})" for name in columns}).unpivot(
-        [FILE_MONTH, "count"], list(columns), "column_name", "code_value"
-    )
-    keys = [FILE_MONTH, "column_name", "code_value"]
-    month_sizes = lookup_table(aggregate(raw, [FILE_MONTH], {"month_rows": "count(*)"}))
-    first_seen = f"min({FILE_MONTH}) OVER (PARTITION BY column_name, code_value)"
+    combinations = checkpointed(raw.groupBy(FILE_MONTH, *columns).count())
+    month_sizes = combinations.groupBy(FILE_MONTH).agg(F.sum("count").alias("month_rows"))
+    first_seen = F.min(FILE_MONTH).over(Window.partitionBy("column_name", "code_value"))
     return (
-        aggregate(values, keys, {"row_count": "sum(count)"})
+        combinations.withColumns({name: F.col(name).cast("string") for name in columns})
+        .unpivot([FILE_MONTH, "count"], list(columns), "column_name", "code_value")
+        .groupBy(FILE_MONTH, "column_name", "code_value")
+        .agg(F.sum("count").alias("row_count"))
         .join(month_sizes, FILE_MONTH)
-        .selectExpr(
-            *keys,
-            "row_count",
-            "row_count / month_rows AS month_share",
-            f"{FILE_MONTH} = {first_seen} AS is_new",
-        )
+        .withColumn("month_share", F.col("row_count") / F.col("month_rows"))
+        .withColumn("is_new", F.col(FILE_MONTH) == first_seen)
+        .drop("month_rows")
     )

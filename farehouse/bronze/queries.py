@@ -24,7 +24,7 @@ def lake_with_bronze(
 def bronze_land_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the raw trips in monthly folders and confirm, by reading back, what each one holds."""
     lake = lake_with_bronze(spark, data_dir)
-    stored = jobs.inventory(lake, lake.bronze.read().require_all())
+    stored = jobs.inventory(lake, lake.bronze.read(lake.bronze.months()).require_all())
     return stored.select(FILE_MONTH, "folder", "row_count", "column_count", "fare_sum")
 
 

@@ -1,6 +1 @@
-"""Formulas over columns, as Spark SQL text.
-
-They use built-in functions only and ignore the session time zone. Arguments are SQL too: a column
-name or another formula. As text, a wide projection reaches Spark in one call instead of hundreds,
-which matters for streams and merge loops that build their plans again for every batch.
-"""
+"""Column functions. They use Spark's built-ins only and ignore the session time zone."""

@@ -1,5 +1,7 @@
 """Casts that never fail: a value that the target type cannot hold becomes null."""
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DataType,
     FractionalType,
@@ -9,8 +11,6 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
-from farehouse.functions.sql import literal
-
 # The only forms in which text counts as a number or a time. Spark's own casts accept more, such
 # as 'NaN', '1e3' or a date without a time, which in an export are signs of damage.
 _NUMBER = r"\A-?[0-9]+(\.[0-9]+)?\z"
@@ -18,34 +18,28 @@ _TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 _NON_ZERO_FRACTION = r"\.0*[1-9]"
 
 
-def safe_cast(value: str, source: DataType, target: DataType) -> str:
+def safe_cast(value: Column, source: DataType, target: DataType) -> Column:
     """Convert between types. Integers lose their fraction; NaN and overflow make them null."""
-
-    def cast(formula: str) -> str:
-        return f"try_cast({formula} AS {target.simpleString()})"
-
-    def if_written_as(pattern: str, formula: str) -> str:
-        return f"if({text} RLIKE {literal(pattern)}, {cast(formula)}, NULL)"
-
     if source == target:
         return value
+    target_name = target.simpleString()
     if not isinstance(source, StringType):
-        return cast(value)
-    text = f"trim({value})"
+        return value.try_cast(target_name)
+    text = F.trim(value)
     if isinstance(target, IntegralType):
-        return if_written_as(_NUMBER, f"substring_index({text}, '.', 1)")
+        return F.when(text.rlike(_NUMBER), F.substring_index(text, ".", 1).try_cast(target_name))
     if isinstance(target, NumericType):
-        return if_written_as(_NUMBER, text)
+        return F.when(text.rlike(_NUMBER), text.try_cast(target_name))
     if isinstance(target, TimestampNTZType):
-        return if_written_as(_TIME, text)
-    return cast(text)
+        return F.when(text.rlike(_TIME), text.try_cast(target_name))
+    return text.try_cast(target_name)
 
 
-def loses_fraction(value: str, source: DataType, target: DataType) -> str:
+def loses_fraction(value: Column, source: DataType, target: DataType) -> Column:
     """True where `safe_cast` arrives at an integer by cutting off a non-zero fraction."""
     if not (isinstance(target, IntegralType) and isinstance(source, StringType | FractionalType)):
-        return "false"
+        return F.lit(False)
     whole = safe_cast(value, source, target)
     if isinstance(source, StringType):
-        return f"({value} RLIKE {literal(_NON_ZERO_FRACTION)} AND {whole} IS NOT NULL)"
-    return f"({whole} != {value})"
+        return value.rlike(_NON_ZERO_FRACTION) & whole.isNotNull()
+    return whole != value

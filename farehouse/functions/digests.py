@@ -1,17 +1,20 @@
 """Keys made from several columns."""
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-def row_key(*parts: str) -> str:
+
+def row_key(*parts: Column) -> Column:
     """MD5 of the parts as text, joined by '|'. A null keeps its place as empty text."""
-    texts = ", ".join(f"coalesce(string({part}), '')" for part in parts)
-    return f"md5(concat_ws('|', {texts}))"
+    empty = F.lit("")
+    return F.md5(F.concat_ws("|", *(F.coalesce(part.cast("string"), empty) for part in parts)))
 
 
-def key_position(digest: str) -> str:
+def key_position(digest: Column) -> Column:
     """Place a hexadecimal digest evenly in [0, 1) by its first eight digits."""
-    return f"(bigint(conv(substring({digest}, 1, 8), 16, 10)) / {2**32})"
+    return F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint") / 2**32
 
 
-def fingerprint(*parts: str) -> str:
+def fingerprint(*names: str) -> Column:
     """A 64-bit hash that keeps (null, 7) apart from (7, null), which Spark's hashes do not."""
-    return f"xxhash64({', '.join(f'{part}, isnull({part})' for part in parts)})"
+    return F.xxhash64(*(part for name in names for part in (F.col(name), F.isnull(name))))

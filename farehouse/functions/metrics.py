@@ -1,36 +1,39 @@
 """Regression metrics as aggregates, so that one pass yields all of them for any grouping."""
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-def _mean_squared_error(actual: str, predicted: str) -> str:
-    return f"avg(pow({predicted} - {actual}, 2))"
 
+def _mean_squared_error(actual: Column, predicted: Column) -> Column:
+    error = predicted - actual
+    return F.avg(error * error)
 
-def rmse(actual: str, predicted: str) -> str:
+
+def rmse(actual: Column, predicted: Column) -> Column:
     """Root mean squared error."""
-    return f"sqrt({_mean_squared_error(actual, predicted)})"
+    return F.sqrt(_mean_squared_error(actual, predicted))
 
 
-def mae(actual: str, predicted: str) -> str:
+def mae(actual: Column, predicted: Column) -> Column:
     """Mean absolute error."""
-    return f"avg(abs({predicted} - {actual}))"
-
-
-def bias(actual: str, predicted: str) -> str:
-    """Mean error; positive if predictions are too high."""
-    return f"avg({predicted} - {actual})"
+    return F.avg(F.abs(predicted - actual))
 
 
-def r2(actual: str, predicted: str) -> str:
+def r2(actual: Column, predicted: Column) -> Column:
     """Share of the variance that is explained; null if the actual values do not vary."""
-    unexplained = f"try_divide({_mean_squared_error(actual, predicted)}, var_pop({actual}))"
-    return f"if(min({actual}) < max({actual}), 1 - {unexplained}, NULL)"
+    unexplained = F.try_divide(_mean_squared_error(actual, predicted), F.var_pop(actual))
+    return F.when(F.min(actual) < F.max(actual), 1 - unexplained)
 
 
-def error_metrics(actual: str, predicted: str) -> dict[str, str]:
+def error_metrics(actual: Column, predicted: Column) -> dict[str, Column]:
     """`rmse`, `mae` and `r2` by name. All are null without rows."""
-    return {metric.__name__: metric(actual, predicted) for metric in (rmse, mae, r2)}
+    return {
+        "rmse": rmse(actual, predicted),
+        "mae": mae(actual, predicted),
+        "r2": r2(actual, predicted),
+    }
 
 
-def standard_error(value: str) -> str:
+def standard_error(value: Column) -> Column:
     """The standard error of the mean of the values; null for fewer than two."""
-    return f"try_divide(stddev_samp({value}), sqrt(count({value})))"
+    return F.try_divide(F.stddev_samp(value), F.sqrt(F.count(value)))

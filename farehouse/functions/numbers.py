@@ -1,31 +1,42 @@
-"""Arithmetic on amounts that come in whole hundredths, such as money and distance."""
+"""Arithmetic on counts, and on amounts that come in whole hundredths, such as money."""
 
-from farehouse.functions.sql import literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 # Larger than the error of a few double operations, and smaller than the gap between a tie and
 # any other quotient of two amounts below ten million.
 _TIE_NUDGE = 1 + 2**-48
 
 
-def round_half_away(value: str, digits: int) -> str:
+def round_half_away(value: Column, digits: int) -> Column:
     """Round halves away from zero, also where binary arithmetic lands just short of the half.
 
     Unlike `round`, this builds no decimal object, so it is cheap enough for every row.
     """
     scale = 10**digits
-    return without_negative_zero(f"rint(({value}) * {literal(scale * _TIE_NUDGE)}) / {scale}")
+    return without_negative_zero(F.rint(value * (scale * _TIE_NUDGE)) / scale)
 
 
-def without_negative_zero(value: str) -> str:
+def without_negative_zero(value: Column) -> Column:
     """Turn -0.0 into 0.0 and leave every other double as it is."""
-    return f"({value} + 0D)"
+    return value + 0.0
 
 
-def hundredths(amount: str) -> str:
+def hundredths(amount: Column | str) -> Column:
     """The amount in whole hundredths, as a double: sums are exact up to 2^53 and never overflow."""
-    return f"rint(({amount}) * 100)"
+    return F.rint((F.col(amount) if isinstance(amount, str) else amount) * 100)
 
 
-def money_sum(amount: str) -> str:
+def money_sum(amount: Column | str) -> Column:
     """Sum to the exact cent, so that the result does not depend on the order of the rows."""
-    return f"(sum({hundredths(amount)}) / 100)"
+    return F.sum(hundredths(amount)) / 100
+
+
+def sum_or_zero(value: Column | str) -> Column:
+    """The sum, or 0 where `sum` gives null because there are no values."""
+    return F.coalesce(F.sum(value), F.lit(0))
+
+
+def sum_where(condition: Column, name: str) -> Column:
+    """The sum of a column over the rows that meet the condition; 0 if none does."""
+    return sum_or_zero(F.when(condition, F.col(name)))

@@ -2,26 +2,28 @@
 
 from datetime import date, datetime, timezone
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-def elapsed_seconds(start: str, end: str) -> str:
-    """Whole seconds between two wall-clock times; clock changes play no part."""
-    return f"(unix_timestamp({end}) - unix_timestamp({start}))"
 
+def wall_clock(moment: date | None) -> Column:
+    """A date or time as a constant without a zone, which `lit` would give the local one."""
+    return F.lit(moment.isoformat() if moment else None).cast("timestamp_ntz")
 
-def in_period(moment: str, start: date, end: date | None = None) -> str:
-    """Test `start <= moment < end`. A range reaches the scan, which `year(moment) = y` does not."""
-    before_end = f" AND {moment} < TIMESTAMP_NTZ '{end}'" if end else ""
-    return f"({moment} >= TIMESTAMP_NTZ '{start}'{before_end})"
 
+def elapsed_seconds(start: str, end: str) -> Column:
+    """Whole seconds between two columns of wall-clock times; clock changes play no part."""
+    return F.unix_timestamp(end) - F.unix_timestamp(start)
 
-def month_start(moment: str) -> str:
-    """The first day of the moment's month."""
-    return f"trunc(date({moment}), 'month')"
 
+def month_start(moment: str) -> Column:
+    """The first day of the month of each time in a column."""
+    return F.trunc(F.col(moment).cast("date"), "month")
 
-def month_number(moment: str) -> str:
+
+def month_number(moment: str) -> Column:
     """Number the calendar months so that neighbours differ by one, across a year's end too."""
-    return f"(year({moment}) * 12 + month({moment}))"
+    return F.year(moment) * 12 + F.month(moment)
 
 
 def next_month(month: date) -> date:

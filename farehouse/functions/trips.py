@@ -1,25 +1,27 @@
-"""What is derived from a single trip. Every formula is safe on uncleaned values."""
+"""What is derived from a single trip. Every function is safe on uncleaned values."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from farehouse.functions.numbers import round_half_away
-from farehouse.functions.sql import one_of
 
 # Rate codes of trips to or from an airport.
 AIRPORT_RATE_CODES = (2, 3)
 
-# Trips of at most this many seconds are too short for a meaningful speed.
-MIN_SECONDS_FOR_SPEED = 30
+# Trips of at most this many minutes are too short for a meaningful speed.
+MIN_MINUTES_FOR_SPEED = 0.5
 
 
-def speed_mph(miles: str, seconds: str) -> str:
+def speed_mph(miles: Column, minutes: Column) -> Column:
     """Miles per hour, or null for a trip too short to tell."""
-    return f"if({seconds} > {MIN_SECONDS_FOR_SPEED}, {miles} / ({seconds} / 60 / 60), NULL)"
+    return F.when(minutes > MIN_MINUTES_FOR_SPEED, miles / (minutes / 60))
 
 
-def tip_percentage(tip: str, fare: str) -> str:
+def tip_percentage(tip: Column, fare: Column) -> Column:
     """The tip as a percentage of the fare, to two decimals; 0 without a positive fare."""
-    return f"if({fare} > 0, {round_half_away(f'{tip} / {fare} * 100', 2)}, 0D)"
+    return F.when(fare > 0, round_half_away(tip / fare * 100, 2)).otherwise(0.0)
 
 
-def airport_flag(rate_code: str) -> str:
+def airport_flag(rate_code: Column) -> Column:
     """1 for an airport rate, 0 for any other and null for an unknown one."""
-    return f"int({one_of(rate_code, AIRPORT_RATE_CODES)})"
+    return rate_code.isin(*AIRPORT_RATE_CODES).cast("int")

@@ -1,9 +1,12 @@
-"""Feeds for the dashboard. Each reads a mart, with a row per hour, zone or month, never trips."""
+"""Feeds for the dashboard.
 
-from pyspark.sql import DataFrame
+Each reads a mart, never trips, so its windows run over one row per hour, zone or month.
+"""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from farehouse.gold.drilldown import with_pickup_zone
-from farehouse.operators.frames import aggregate
 
 # The weekdays in the order of `pickup_dayofweek`.
 WEEKDAYS = ("sun", "mon", "tue", "wed", "thu", "fri", "sat")
@@ -11,42 +14,47 @@ WEEKDAYS = ("sun", "mon", "tue", "wed", "thu", "fri", "sat")
 
 def fare_by_hour(hourly: DataFrame) -> DataFrame:
     """One row per hour: the mean fare weighted by trips, and a column for each weekday."""
-    figures = {
-        "trip_count": "sum(trip_count)",
-        "avg_fare": "sum(avg_fare * trip_count) / sum(trip_count)",
-    }
-    for number, name in enumerate(WEEKDAYS, start=1):
-        figures[f"fare_{name}"] = f"max(avg_fare) FILTER (WHERE pickup_dayofweek = {number})"
-    return aggregate(hourly, ["pickup_hour"], figures)
+    fare, trips = F.col("avg_fare"), F.col("trip_count")
+    weekdays = (
+        F.max(F.when(F.col("pickup_dayofweek") == number, fare)).alias(f"fare_{name}")
+        for number, name in enumerate(WEEKDAYS, start=1)
+    )
+    return hourly.groupBy("pickup_hour").agg(
+        F.sum(trips).alias("trip_count"),
+        (F.sum(fare * trips) / F.sum(trips)).alias("avg_fare"),
+        *weekdays,
+    )
 
 
 def zone_ranking(location: DataFrame, zones: DataFrame) -> DataFrame:
     """Pickup zones by volume, overall and within their district. Tied zones share their figures."""
-    all_trips = "sum(trip_count) OVER ()"
-    return with_pickup_zone(location, zones).selectExpr(
+    trips = F.col("trip_count")
+    busiest_first = Window.orderBy(trips.desc())
+    all_trips = F.sum(trips).over(Window.partitionBy())
+    return with_pickup_zone(location, zones).select(
         "pu_location_id",
         "zone_name",
         "district",
-        "trip_count",
-        "rank() OVER (ORDER BY trip_count DESC) AS overall_rank",
-        "rank() OVER (PARTITION BY district ORDER BY trip_count DESC) AS district_rank",
-        f"trip_count / {all_trips} AS trip_share",
-        f"sum(trip_count) OVER (ORDER BY trip_count DESC) / {all_trips} AS cumulative_share",
+        trips,
+        F.rank().over(busiest_first).alias("overall_rank"),
+        F.rank().over(busiest_first.partitionBy("district")).alias("district_rank"),
+        (trips / all_trips).alias("trip_share"),
+        (F.sum(trips).over(busiest_first) / all_trips).alias("cumulative_share"),
     )
 
 
 def monthly_trend(monthly: DataFrame) -> DataFrame:
     """Each month's revenue against the calendar month before, and the year's running totals."""
-    previous = """max(total_revenue) OVER (ORDER BY pickup_year * 12 + pickup_month
-                                           RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING)"""
-    year_so_far = "(PARTITION BY pickup_year ORDER BY pickup_month)"
-    return monthly.selectExpr(
+    calendar = Window.orderBy(F.col("pickup_year") * 12 + F.col("pickup_month"))
+    previous = F.max("total_revenue").over(calendar.rangeBetween(-1, -1))
+    year_so_far = Window.partitionBy("pickup_year").orderBy("pickup_month")
+    return monthly.select(
         "pickup_year",
         "pickup_month",
         "total_trips",
         "total_revenue",
-        f"{previous} AS previous_revenue",
-        f"try_divide(total_revenue, {previous}) AS revenue_ratio",
-        f"sum(total_trips) OVER {year_so_far} AS year_to_date_trips",
-        f"round(sum(total_revenue) OVER {year_so_far}, 2) AS year_to_date_revenue",
+        previous.alias("previous_revenue"),
+        F.try_divide("total_revenue", previous).alias("revenue_ratio"),
+        F.sum("total_trips").over(year_so_far).alias("year_to_date_trips"),
+        F.round(F.sum("total_revenue").over(year_so_far), 2).alias("year_to_date_revenue"),
     )

@@ -1,22 +1,24 @@
 """Marts at finer grains: every subtotal of month, district and payment, and routes."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farehouse.defaults import FIRST_PLAUSIBLE_YEAR
+from farehouse.functions.numbers import sum_or_zero
 from farehouse.functions.times import month_start
-from farehouse.gold.marts import MEAN_FARE, MEAN_TIP_PCT, REVENUE, ROLLED_UP, TIPS, TOTALS
-from farehouse.operators.frames import aggregate, as_columns, with_columns
+from farehouse.gold import marts
 from farehouse.operators.ranking import at_share, values_at_positions
-from farehouse.session import checkpointed
-from farehouse.silver.transform import TRIP_SECONDS, picked_up_since
+from farehouse.scratch import checkpointed
+from farehouse.silver.periods import picked_up_since
+from farehouse.silver.transform import trip_seconds
 
 ROUTE = ("pu_location_id", "do_location_id")
 
 
 def with_pickup_zone(rows: DataFrame, zones: DataFrame) -> DataFrame:
     """Add the zone list's columns for the pickup zone; null where it is unknown or unlisted."""
-    return rows.join(zones, F.expr("pu_location_id = location_id"), "left").drop("location_id")
+    is_pickup_zone = F.col("pu_location_id") == F.col("location_id")
+    return rows.join(zones, is_pickup_zone, "left").drop("location_id")
 
 
 def subtotals(
@@ -27,45 +29,44 @@ def subtotals(
     The `by_...` flags tell a subtotal from a group whose key is null. Trips are reduced to cells
     first, so neither the join nor the eightfold cube ever sees a single trip.
     """
+    month = month_start("pickup_datetime").alias("month_start")
     trips = silver.where(picked_up_since(first_year))
-    dated = with_columns(trips, {"month_start": month_start("pickup_datetime")})
-    cells = aggregate(dated, ["month_start", "pu_location_id", "payment_type"], TOTALS)
+    cells = trips.groupBy(month, "pu_location_id", "payment_type").agg(*marts.totals())
     keys = {"by_month": "month_start", "by_district": "district", "by_payment": "payment_type"}
-    flags = {flag: f"grouping({key}) = 0" for flag, key in keys.items()}
-    return (
-        with_pickup_zone(cells, zones)
-        .cube(*keys.values())
-        .agg(*as_columns(flags | ROLLED_UP))
-        .selectExpr(
-            *flags,
-            *keys.values(),
-            "trips AS trip_count",
-            f"{REVENUE} AS total_revenue",
-            f"{TIPS} AS total_tips",
-            f"{MEAN_TIP_PCT} AS avg_tip_pct",
-        )
+    flags = ((F.grouping(key) == 0).alias(flag) for flag, key in keys.items())
+    cube = with_pickup_zone(cells, zones).cube(*keys.values()).agg(*flags, *marts.rolled_up())
+    return cube.select(
+        *keys,
+        *keys.values(),
+        marts.TRIPS.alias("trip_count"),
+        marts.REVENUE.alias("total_revenue"),
+        marts.TIPS.alias("total_tips"),
+        marts.MEAN_TIP_PCT.alias("avg_tip_pct"),
     )
 
 
 def route_stats(silver: DataFrame) -> DataFrame:
     """Volume, fare, tip and exact median duration from each zone to each other, null included."""
     routes = values_at_positions(
-        with_columns(silver, {"seconds": TRIP_SECONDS}),
+        silver.withColumn("seconds", trip_seconds()),
         ROUTE,
         "seconds",
-        {"lower_middle": at_share(1, 2), "upper_middle": "group_size div 2 + 1"},
-        sums={name: TOTALS[name] for name in ("fare_cents", "tip_pct_hundredths")},
+        {"lower_middle": at_share(1, 2), "upper_middle": F.floor(F.col("group_size") / 2) + 1},
+        sums={name: F.expr(marts.TOTALS[name]) for name in ("fare_cents", "tip_pct_hundredths")},
         resolution=8,
     )
-    both_ways = "sum(trips) OVER (PARTITION BY sort_array(array(pu_location_id, do_location_id)))"
-    return routes.withColumnRenamed("group_size", "trips").selectExpr(
+    origin, destination = map(F.col, ROUTE)
+    trips = F.col("trips")
+    both_ways = F.sum(trips).over(Window.partitionBy(F.sort_array(F.array(origin, destination))))
+    back = F.when(origin.eqNullSafe(destination), trips).otherwise(both_ways - trips)
+    return routes.withColumnRenamed("group_size", "trips").select(
         *ROUTE,
-        "trips AS trip_count",
-        f"{MEAN_FARE} AS avg_fare",
-        f"{MEAN_TIP_PCT} AS avg_tip_pct",
-        "(lower_middle + upper_middle) / 2 / 60 AS median_minutes",
-        "trips / sum(trips) OVER (PARTITION BY pu_location_id) AS origin_share",
-        f"if(pu_location_id <=> do_location_id, trips, {both_ways} - trips) AS return_trips",
+        trips.alias("trip_count"),
+        marts.MEAN_FARE.alias("avg_fare"),
+        marts.MEAN_TIP_PCT.alias("avg_tip_pct"),
+        ((F.col("lower_middle") + F.col("upper_middle")) / 2 / 60).alias("median_minutes"),
+        (trips / F.sum(trips).over(Window.partitionBy(origin))).alias("origin_share"),
+        back.alias("return_trips"),
     )
 
 
@@ -75,8 +76,8 @@ def busy_routes(silver: DataFrame, one_in: int = 500) -> DataFrame:
     There are few enough pairs of zones to count them all inside each task, so the estimates are
     exact and cost no more than a sketch would.
     """
-    routes = checkpointed(aggregate(silver.dropna(subset=ROUTE), ROUTE, {"trips": "count(*)"}))
-    total = routes.selectExpr("sum(trips)").first()[0] or 0
-    return routes.where(f"trips * {one_in} >= {total}").selectExpr(
-        *ROUTE, "trips AS estimated_trips", f"bigint({total}) AS total_trips"
-    )
+    known = silver.dropna(subset=ROUTE)
+    routes = checkpointed(known.groupBy(*ROUTE).agg(F.count("*").alias("estimated_trips")))
+    total = routes.agg(sum_or_zero("estimated_trips")).first()[0]
+    busy = routes.where(F.col("estimated_trips") * one_in >= total)
+    return busy.withColumn("total_trips", F.lit(total).cast("bigint"))

@@ -4,17 +4,22 @@ import logging
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from farehouse.defaults import FIRST_PLAUSIBLE_YEAR
 from farehouse.errors import require_equal
-from farehouse.functions.sql import one_of
+from farehouse.functions.numbers import sum_or_zero
+from farehouse.functions.times import month_start
 from farehouse.gold.marts import HOURLY, LOCATION, MONTHLY, MONTHLY_ALL_YEARS, Mart, build_together
 from farehouse.lake import Lake
 from farehouse.operators.frames import report_frame
 from farehouse.session import in_parallel
 from farehouse.silver.merge import merge_updates
+from farehouse.silver.periods import picked_up_during
+from farehouse.silver.transform import valid_trips
 from farehouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -23,43 +28,30 @@ ALL_YEARS_MARTS = (HOURLY, LOCATION, MONTHLY_ALL_YEARS)
 PUBLISHED_MARTS = (HOURLY, LOCATION, MONTHLY)
 
 
-def rows_and_trips(mart: Mart, rows: DataFrame) -> tuple[int, int]:
-    """How many rows a copy of the mart has, and how many trips they stand for."""
-    row_count, trips = rows.selectExpr("count(*)", f"sum({mart.count_column})").first()
-    return row_count, trips or 0
+class MartSize(NamedTuple):
+    """How many rows a copy of a mart has, and how many silver rows they stand for."""
 
+    rows: int
+    trips: int
 
-def build_gold(lake: Lake, marts: Sequence[Mart] = ALL_YEARS_MARTS) -> dict[str, int]:
-    """Overwrite the marts from one scan of stored silver; return the stored rows of each."""
+
+def build_gold(lake: Lake, marts: Sequence[Mart] = ALL_YEARS_MARTS) -> dict[str, MartSize]:
+    """Overwrite the marts from one scan of stored silver; return the stored size of each."""
     built = zip(marts, build_together(lake.silver.read(), marts), strict=True)
-    row_counts = in_parallel(lake.spark, lambda pair: _store(lake, *pair), built)
-    return {mart.name: row_count for mart, row_count in zip(marts, row_counts, strict=True)}
+    sizes = in_parallel(lake.spark, lambda pair: _store(lake, *pair), built)
+    return {mart.name: size for mart, size in zip(marts, sizes, strict=True)}
 
 
-def build_monthly(lake: Lake, first_year: int = FIRST_PLAUSIBLE_YEAR) -> int:
-    """Overwrite the monthly mart without the years of broken clocks; return its stored rows."""
+def build_monthly(lake: Lake, first_year: int = FIRST_PLAUSIBLE_YEAR) -> MartSize:
+    """Overwrite the monthly mart without the years of broken clocks; return its stored size."""
     mart = replace(MONTHLY, first_year=first_year)
     return _store(lake, mart, mart.build(lake.silver.read()))
 
 
-def _store(lake: Lake, mart: Mart, rows: DataFrame) -> int:
-    table = mart.table(lake)
-    table.overwrite(rows)
-    row_count, trips = rows_and_trips(mart, table.read())
-    log.info("%s holds %d rows, made from %d silver rows.", mart.name, row_count, trips)
-    return row_count
-
-
-def in_months(months: Sequence[date]) -> str:
-    """The condition for rows whose `pickup_year` and `pickup_month` are among the months."""
-    partitions = one_of("pickup_month", sorted({month.month for month in months}))
-    return f"({partitions} AND {one_of('make_date(pickup_year, pickup_month, 1)', months)})"
-
-
 def refresh_months(lake: Lake, months: Sequence[date], mart: Mart = MONTHLY) -> None:
     """Recompute these months of the monthly mart from their silver partitions; keep the rest."""
     table = mart.table(lake)
-    rows = mart.build(mart.covered(lake.silver.read()).where(in_months(months)))
+    rows = mart.build(lake.silver.read().where(picked_up_during(months)))
     table.append(rows, replacing=table.folders_of((month.year, month.month) for month in months))
 
 
@@ -69,9 +61,9 @@ def merge_and_refresh(lake: Lake, updates: DataFrame, mart: Mart = MONTHLY) -> l
     The months follow from the delivery, not from what the merge changed, so repeating a run that
     stopped between the two steps still brings the mart up to date.
     """
-    winners = mart.covered(merge_updates(lake.silver, updates))
-    touched = winners.select("pickup_year", "pickup_month").distinct().collect()
-    months = sorted(date(year, month, 1) for year, month in touched)
+    merge_updates(lake.silver, updates)
+    touched = mart.covered(valid_trips(updates)).select(month_start("pickup_datetime")).distinct()
+    months = sorted(month for (month,) in touched.collect())
     refresh_months(lake, months, mart)
     return months
 
@@ -84,12 +76,12 @@ def publish(
 
     def load(mart: Mart) -> tuple:
         source = mart.table(lake).read()
-        sent = rows_and_trips(mart, source)
+        sent = _size(mart, source)
         target.replace(mart.name, source.hint("rebalance"))
         published = target.read(lake.spark, mart.name)
-        row_count, trips = rows_and_trips(mart, published)
-        require_equal(f"Rows and trips published as {mart.name}", (row_count, trips), sent)
-        return mart.name, sent[0], row_count, len(published.columns), trips
+        found = _size(mart, published)
+        require_equal(f"The published table {mart.name}", found, sent)
+        return mart.name, sent.rows, found.rows, len(published.columns), found.trips
 
     return report_frame(
         lake.spark,
@@ -97,3 +89,15 @@ def publish(
         "table_name string, source_rows bigint, published_rows bigint, "
         "column_count int, trips bigint",
     )
+
+
+def _store(lake: Lake, mart: Mart, rows: DataFrame) -> MartSize:
+    table = mart.table(lake)
+    table.overwrite(rows)
+    size = _size(mart, table.read())
+    log.info("%s holds %d rows, made from %d silver rows.", mart.name, size.rows, size.trips)
+    return size
+
+
+def _size(mart: Mart, rows: DataFrame) -> MartSize:
+    return MartSize(*rows.agg(F.count("*"), sum_or_zero(mart.count_column)).first())

@@ -5,26 +5,25 @@ figures can therefore come from one scan, and money is summed in whole cents, so
 depend on the order or the batching of its input.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from farehouse.defaults import FIRST_PLAUSIBLE_YEAR
-from farehouse.functions.numbers import hundredths
-from farehouse.functions.sql import literal
 from farehouse.lake import Lake
-from farehouse.operators.frames import Formulas, aggregate, aggregate_by_grains, named
-from farehouse.session import checkpointed
-from farehouse.silver.transform import picked_up_since, with_calendar
+from farehouse.operators.frames import aggregate_by_grains
+from farehouse.scratch import checkpointed
+from farehouse.silver.periods import picked_up_since, with_calendar
 from farehouse.sources.table import Table
 
-# The totals, as aggregates over silver rows. Spark drops those that no measure uses.
+# The totals, as SQL aggregates over silver rows. Spark drops those that no measure uses.
 TOTALS = {
     "trips": "count(*)",
-    "fare_cents": f"sum({hundredths('fare_amount')})",
-    "tip_cents": f"sum({hundredths('tip_amount')})",
-    "tip_pct_hundredths": f"sum({hundredths('tip_pct')})",
+    "fare_cents": "sum(rint(fare_amount * 100))",
+    "tip_cents": "sum(rint(tip_amount * 100))",
+    "tip_pct_hundredths": "sum(rint(tip_pct * 100))",
     "seconds": "sum(rint(trip_duration_minutes * 60))",
     "speed_sum": "sum(speed_mph)",
     "trips_with_speed": "count(speed_mph)",
@@ -32,26 +31,53 @@ TOTALS = {
     "trips_with_rate": "count(is_airport_trip)",
 }
 
-# The totals of a coarser group, as aggregates over the totals of its parts.
-ROLLED_UP = {name: f"sum({name})" for name in TOTALS}
 
-REVENUE = "fare_cents / 100"
-TIPS = "tip_cents / 100"
-MEAN_FARE = "try_divide(fare_cents, 100 * trips)"
-MEAN_TIP = "try_divide(tip_cents, 100 * trips)"
-MEAN_TIP_PCT = "try_divide(tip_pct_hundredths, 100 * trips)"
-MEAN_MINUTES = "try_divide(seconds, 60 * trips)"
-MEAN_SPEED = "try_divide(speed_sum, trips_with_speed)"
-AIRPORT_RATE = "try_divide(airport_trips, trips_with_rate)"
+def totals() -> list[Column]:
+    """The totals of a group of silver rows."""
+    return [F.expr(aggregate).alias(name) for name, aggregate in TOTALS.items()]
+
+
+def rolled_up() -> list[Column]:
+    """The totals of a coarser group, from the totals of its parts."""
+    return [F.sum(name).alias(name) for name in TOTALS]
+
+
+@dataclass(frozen=True)
+class Measure:
+    """A SQL formula over the totals, and the decimals that it is rounded to, if any."""
+
+    formula: str
+    digits: int | None = None
+
+    def rounded(self, digits: int) -> "Measure":
+        """The same measure, rounded half up."""
+        return replace(self, digits=digits)
+
+    def alias(self, name: str) -> Column:
+        """The measure as a column of that name."""
+        value = F.expr(self.formula)
+        return (value if self.digits is None else F.round(value, self.digits)).alias(name)
+
+
+# Revenue is the sum of the fares on the meter, not of the totals billed.
+REVENUE = Measure("fare_cents / 100")
+TIPS = Measure("tip_cents / 100")
+TRIPS = Measure("trips")
+MEAN_FARE = Measure("fare_cents / (100 * trips)")
+MEAN_TIP = Measure("tip_cents / (100 * trips)")
+MEAN_TIP_PCT = Measure("tip_pct_hundredths / (100 * trips)")
+MEAN_MINUTES = Measure("seconds / (60 * trips)")
+MEAN_SPEED = Measure("try_divide(speed_sum, trips_with_speed)")
+AIRPORT_RATE = Measure("try_divide(airport_trips, trips_with_rate)")
 
 
 @dataclass(frozen=True)
 class Mart:
-    """An aggregate table: its keys, and its measures as SQL formulas over the totals."""
+    """An aggregate table: its keys, then the number of trips, then its measures."""
 
     name: str
     keys: tuple[str, ...]
-    measures: Formulas
+    measures: Mapping[str, Measure]
     count_column: str = "trip_count"
     partition_by: tuple[str, ...] = ()
     first_year: int | None = None
@@ -60,30 +86,30 @@ class Mart:
         """Where the mart is stored."""
         return lake.table(f"gold/{self.name}", *self.partition_by)
 
-    def covered(self, silver: DataFrame) -> DataFrame:
-        """The silver rows that count for this mart."""
-        trips = with_calendar(silver)
-        return trips if self.first_year is None else trips.where(picked_up_since(self.first_year))
+    def covered(self, trips: DataFrame) -> DataFrame:
+        """The trips that count for this mart."""
+        dated = with_calendar(trips)
+        return dated if self.first_year is None else dated.where(picked_up_since(self.first_year))
 
     def build(self, silver: DataFrame) -> DataFrame:
         """Aggregate silver rows, from a table or a stream, into the mart."""
-        return self.from_totals(aggregate(self.covered(silver), self.keys, TOTALS))
+        return self.from_totals(self.covered(silver).groupBy(*self.keys).agg(*totals()))
 
     def from_totals(self, rows: DataFrame, *further_keys: str) -> DataFrame:
         """Turn rows of keys and totals into rows of the mart."""
-        figures = {self.count_column: "trips", **self.measures}
-        return rows.selectExpr(*further_keys, *self.keys, *named(figures))
+        measures = (measure.alias(name) for name, measure in self.measures.items())
+        return rows.select(*further_keys, *self.keys, TRIPS.alias(self.count_column), *measures)
 
 
 HOURLY = Mart(
     "gold_hourly_stats",
     keys=("pickup_hour", "pickup_dayofweek"),
     measures={
-        "avg_fare": f"round({MEAN_FARE}, 4)",
-        "avg_tip_pct": f"round({MEAN_TIP_PCT}, 4)",
-        "avg_trip_duration_minutes": f"round({MEAN_MINUTES}, 4)",
-        "avg_speed_mph": f"round({MEAN_SPEED}, 4)",
-        "avg_tip_amount": f"round({MEAN_TIP}, 4)",
+        "avg_fare": MEAN_FARE.rounded(4),
+        "avg_tip_pct": MEAN_TIP_PCT.rounded(4),
+        "avg_trip_duration_minutes": MEAN_MINUTES.rounded(4),
+        "avg_speed_mph": MEAN_SPEED.rounded(4),
+        "avg_tip_amount": MEAN_TIP.rounded(4),
     },
 )
 
@@ -91,25 +117,24 @@ LOCATION = Mart(
     "gold_location_stats",
     keys=("pu_location_id",),
     measures={
-        "avg_fare": f"round({MEAN_FARE}, 4)",
-        "avg_tip_pct": f"round({MEAN_TIP_PCT}, 4)",
-        "avg_trip_duration_minutes": f"round({MEAN_MINUTES}, 4)",
-        "avg_tip_amount": f"round({MEAN_TIP}, 4)",
-        "airport_trip_rate": f"round({AIRPORT_RATE}, 4)",
+        "avg_fare": MEAN_FARE.rounded(4),
+        "avg_tip_pct": MEAN_TIP_PCT.rounded(4),
+        "avg_trip_duration_minutes": MEAN_MINUTES.rounded(4),
+        "avg_tip_amount": MEAN_TIP.rounded(4),
+        "airport_trip_rate": AIRPORT_RATE.rounded(4),
     },
 )
 
-# Revenue is the sum of the fares on the meter, not of the totals billed.
 MONTHLY_ALL_YEARS = Mart(
     "gold_monthly_stats",
     keys=("pickup_year", "pickup_month"),
     measures={
         "total_revenue": REVENUE,
         "total_tips": TIPS,
-        "avg_fare": f"round({MEAN_FARE}, 4)",
-        "avg_tip_pct": f"round({MEAN_TIP_PCT}, 4)",
-        "avg_speed_mph": f"round({MEAN_SPEED}, 4)",
-        "avg_trip_duration_minutes": f"round({MEAN_MINUTES}, 4)",
+        "avg_fare": MEAN_FARE.rounded(4),
+        "avg_tip_pct": MEAN_TIP_PCT.rounded(4),
+        "avg_speed_mph": MEAN_SPEED.rounded(4),
+        "avg_trip_duration_minutes": MEAN_MINUTES.rounded(4),
     },
     count_column="total_trips",
     partition_by=("pickup_year", "pickup_month"),
@@ -118,7 +143,7 @@ MONTHLY_ALL_YEARS = Mart(
 # The monthly mart as it is published: no years of broken clocks, and the mean fare in cents.
 MONTHLY = replace(
     MONTHLY_ALL_YEARS,
-    measures={**MONTHLY_ALL_YEARS.measures, "avg_fare": f"round({MEAN_FARE}, 2)"},
+    measures={**MONTHLY_ALL_YEARS.measures, "avg_fare": MEAN_FARE.rounded(2)},
     first_year=FIRST_PLAUSIBLE_YEAR,
 )
 
@@ -126,14 +151,14 @@ MONTHLY = replace(
 def build_together(silver: DataFrame, marts: Sequence[Mart]) -> list[DataFrame]:
     """Compute several marts with a single scan of silver, and without caching it."""
     grains = {",".join(_grain(mart)): _grain(mart) for mart in marts}
-    stacked = checkpointed(aggregate_by_grains(with_calendar(silver), grains, TOTALS))
+    stacked = checkpointed(aggregate_by_grains(with_calendar(silver), grains, *totals()))
 
     def unstack(mart: Mart) -> DataFrame:
-        totals = stacked.where(f"grain = {literal(','.join(_grain(mart)))}")
+        rows = stacked.where(F.col("grain") == ",".join(_grain(mart)))
         if mart.first_year is not None:
-            covered = totals.where(f"pickup_year >= {mart.first_year}")
-            totals = aggregate(covered, mart.keys, ROLLED_UP)
-        return mart.from_totals(totals)
+            covered = rows.where(F.col("pickup_year") >= mart.first_year)
+            rows = covered.groupBy(*mart.keys).agg(*rolled_up())
+        return mart.from_totals(rows)
 
     return [unstack(mart) for mart in marts]
 

@@ -1,13 +1,14 @@
 """The gold jobs, marts and dashboard feeds, run on a folder of delivered tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from farehouse.functions.sql import literal
+from farehouse.functions.times import wall_clock
 from farehouse.gold import dashboards, drilldown, jobs, sketches
 from farehouse.gold.marts import HOURLY, LOCATION, MONTHLY, MONTHLY_ALL_YEARS
 from farehouse.gold.speeds import trimmed_speeds
 from farehouse.lake import Lake
-from farehouse.operators.frames import union_all
+from farehouse.operators.frames import union_labelled
 from farehouse.silver.merge import merge_updates
 from farehouse.silver.queries import lake_with_silver, silver_trips
 from farehouse.silver.transform import valid_trips
@@ -49,13 +50,11 @@ def gold_marts_build(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = lake_with_silver(spark, data_dir)
     jobs.build_gold(lake)
     marts = {"hourly": HOURLY, "location": LOCATION, "monthly": MONTHLY_ALL_YEARS}
-    stacked = union_all(
-        mart.table(lake)
-        .read()
-        .withColumnRenamed(mart.count_column, "trip_count")
-        .selectExpr("*", f"{literal(label)} AS mart")
+    stored = {
+        label: mart.table(lake).read().withColumnRenamed(mart.count_column, "trip_count")
         for label, mart in marts.items()
-    )
+    }
+    stacked = union_labelled("mart", stored)
     leading = ["mart", *(key for mart in marts.values() for key in mart.keys)]
     return stacked.select(*leading, *(name for name in stacked.columns if name not in leading))
 
@@ -64,12 +63,12 @@ def gold_refresh_after_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the newest delivery into an up-to-date lake and refresh only the months it touches."""
     lake = lake_with_silver(spark, data_dir)
     updates = read_dataset(spark, data_dir, "trip_updates")
-    latest = updates.selectExpr("string(max(delivered_at))").first()[0]
-    is_newest = f"delivered_at = cast({literal(latest)} AS timestamp_ntz)"
-    merge_updates(lake.silver, updates.where(f"NOT {is_newest}"))
+    is_newest = F.col("delivered_at") == wall_clock(updates.agg(F.max("delivered_at")).first()[0])
+    merge_updates(lake.silver, updates.where(~is_newest))
     jobs.build_monthly(lake)
     refreshed = jobs.merge_and_refresh(lake, updates.where(is_newest))
-    return MONTHLY.table(lake).read().selectExpr("*", f"{jobs.in_months(refreshed)} AS refreshed")
+    month = F.make_date("pickup_year", "pickup_month", F.lit(1))
+    return MONTHLY.table(lake).read().withColumn("refreshed", month.isin(refreshed))
 
 
 def warehouse_publish(spark: SparkSession, data_dir: str) -> DataFrame:

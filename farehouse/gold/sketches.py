@@ -1,23 +1,24 @@
-"""Estimates from small summaries, where exact answers would need every trip shuffled."""
+"""Estimates from small summaries, where exact answers would need every trip shuffled.
+
+Every scan task makes a sketch per month. They are merged in two steps, first within lots of tasks
+and then across the lots, so that no task has to merge all the sketches of a month.
+"""
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from farehouse.defaults import TARGET_YEAR
 from farehouse.functions.digests import fingerprint
-from farehouse.functions.sql import literal
 from farehouse.gold.drilldown import ROUTE
 from farehouse.lake import Lake
-from farehouse.operators.frames import Formulas, aggregate, as_columns, packed
+from farehouse.silver.periods import picked_up_in
 from farehouse.silver.schema import KEY_COLUMNS
-from farehouse.silver.transform import picked_up_in
-from farehouse.sources.maintenance import Incoming
+from farehouse.sources.merging import staged
 from farehouse.sources.monthly_folders import FILE_MONTH
 from farehouse.sources.table import Table
 
-# A quantile of n values is off by at most n / _QUANTILE_ACCURACY positions.
-_QUANTILE_ACCURACY = 2_500
 _SHARES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 _MEASURES = {
     "fare": "fare_amount",
@@ -26,24 +27,40 @@ _MEASURES = {
     "tip_pct": "tip_pct",
 }
 
+# A KLL sketch of this size takes about 200 KB and misses a rank by under 0.04% in 99 cases of 100.
+_QUANTILE_SKETCH_SIZE = 8192
+
 # HyperLogLog with 2^15 registers: at most 32 KB per sketch and a standard error of 0.6%.
 _REGISTER_BITS = 15
 
+_LOTS = 256
 
-def monthly_quantiles(silver: DataFrame, year: int = TARGET_YEAR) -> DataFrame:
-    """Median and tails of four measures per pickup month, and for the whole year as month 0."""
-    shares = ", ".join(map(literal, _SHARES.values()))
 
-    def line(measure: str) -> Formulas:
-        found = f"percentile_approx({_MEASURES[measure]}, array({shares}), {_QUANTILE_ACCURACY})"
-        quantiles = {name: f"{found}[{index}]" for index, name in enumerate(_SHARES)}
-        return {"measure": literal(measure), "trip_count": "count(*)", **quantiles}
+def _lot() -> Column:
+    return F.spark_partition_id() % _LOTS
+
 
+def monthly_quantiles(silver: DataFrame, year: int = TARGET_YEAR) -> DataFrame:
+    """Median and tails of four measures per pickup month, and for the whole year as month 0."""
+    size = _QUANTILE_SKETCH_SIZE
+    sketched = (F.kll_sketch_agg_double(col, size).alias(name) for name, col in _MEASURES.items())
+    merged = [F.kll_merge_agg_double(name, size).alias(name) for name in _MEASURES]
+    quantiles = (
+        F.kll_sketch_get_quantile_double("sketch", F.lit(share)).alias(name)
+        for name, share in _SHARES.items()
+    )
+    trips = silver.select("pickup_datetime", "pickup_month", *_MEASURES.values())
+    lots = trips.where(picked_up_in(year)).groupBy("pickup_month", _lot()).agg(*sketched)
     return (
-        silver.where(picked_up_in(year))
-        .rollup("pickup_month")
-        .agg(*as_columns({"lines": packed(map(line, _MEASURES))}))
-        .selectExpr("coalesce(pickup_month, 0) AS pickup_month", "inline(lines)")
+        lots.rollup("pickup_month")
+        .agg(*merged)
+        .unpivot("pickup_month", list(_MEASURES), "measure", "sketch")
+        .select(
+            F.coalesce("pickup_month", F.lit(0)).alias("pickup_month"),
+            "measure",
+            F.kll_sketch_get_n_double("sketch").alias("trip_count"),
+            *quantiles,
+        )
     )
 
 
@@ -54,24 +71,36 @@ def sketch_table(lake: Lake) -> Table:
 
 def store_distinct_sketches(table: Table, cleaned: DataFrame) -> None:
     """Sketch the trip keys and routes of each `file_month`, replacing that month's earlier row."""
-    summaries = {
-        "trip_count": "count(*)",
-        "key_sketch": f"hll_sketch_agg({fingerprint(*KEY_COLUMNS)}, {_REGISTER_BITS})",
-        "route_sketch": f"hll_sketch_agg({fingerprint(*ROUTE)}, {_REGISTER_BITS})",
-    }
-    Incoming.prepare(table, aggregate(cleaned, [FILE_MONTH], summaries)).merge([FILE_MONTH])
+    trips = cleaned.select(FILE_MONTH, *KEY_COLUMNS)
+    lots = trips.groupBy(FILE_MONTH, _lot()).agg(
+        F.count("*").alias("trip_count"),
+        F.hll_sketch_agg(fingerprint(*KEY_COLUMNS), _REGISTER_BITS).alias("key_sketch"),
+        F.hll_sketch_agg(fingerprint(*ROUTE), _REGISTER_BITS).alias("route_sketch"),
+    )
+    months = lots.groupBy(FILE_MONTH).agg(
+        F.sum("trip_count").alias("trip_count"),
+        F.hll_union_agg("key_sketch").alias("key_sketch"),
+        F.hll_union_agg("route_sketch").alias("route_sketch"),
+    )
+    with staged(table, months) as incoming:
+        incoming.merge(FILE_MONTH)
 
 
 def distinct_counts(
-    sketches: DataFrame, first: date = date.min, last: date = date.max
+    sketches: DataFrame, first: date | None = None, last: date | None = None
 ) -> DataFrame:
     """Distinct keys and routes in each month of a range and in the range up to that month."""
-    so_far = f"OVER (ORDER BY {FILE_MONTH})"
-    return sketches.where(f"{FILE_MONTH} BETWEEN {literal(first)} AND {literal(last)}").selectExpr(
+    if first is not None:
+        sketches = sketches.where(F.col(FILE_MONTH) >= first)
+    if last is not None:
+        sketches = sketches.where(F.col(FILE_MONTH) <= last)
+    # The window runs over one row per month.
+    so_far = Window.orderBy(FILE_MONTH)
+    return sketches.select(
         FILE_MONTH,
         "trip_count",
-        "hll_sketch_estimate(key_sketch) AS distinct_keys",
-        "hll_sketch_estimate(route_sketch) AS distinct_routes",
-        f"hll_sketch_estimate(hll_union_agg(key_sketch) {so_far}) AS keys_so_far",
-        f"hll_sketch_estimate(hll_union_agg(route_sketch) {so_far}) AS routes_so_far",
+        F.hll_sketch_estimate("key_sketch").alias("distinct_keys"),
+        F.hll_sketch_estimate("route_sketch").alias("distinct_routes"),
+        F.hll_sketch_estimate(F.hll_union_agg("key_sketch").over(so_far)).alias("keys_so_far"),
+        F.hll_sketch_estimate(F.hll_union_agg("route_sketch").over(so_far)).alias("routes_so_far"),
     )

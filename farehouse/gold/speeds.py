@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.functions.sql import literal
 from farehouse.gold.marts import HOURLY
-from farehouse.operators.frames import aggregate, union_all
-from farehouse.session import checkpointed, stored_copy
+from farehouse.operators.frames import union_labelled
+from farehouse.scratch import checkpointed, temporary_copy
 
 _SLOT = list(HOURLY.keys)
 
@@ -16,42 +15,43 @@ def trimmed_speeds(silver: DataFrame, deviations: float = 3.0, max_passes: int =
 
     In each pass a slot drops the speeds more than `deviations` sample standard deviations from
     the mean of what it has left, until nothing is dropped. What is left is always a range of
-    speeds, so the state is a row per slot and the trips are never shuffled or rewritten.
+    speeds, so the state is a row per slot, and a pass reads three columns and shuffles no trip.
     """
-    speeds = stored_copy(silver.select(*_SLOT, "speed_mph").dropna(subset="speed_mph"))
-    states = [_describe(speeds, passes=0)]
-    for passes in range(1, max_passes + 1):
-        ranges = _narrowed_ranges(states[-1], deviations)
-        if ranges.isEmpty():
-            break
-        # A week has 168 slots, so the ranges are always small enough to broadcast.
-        left = speeds.join(F.broadcast(ranges), _SLOT).where("speed_mph BETWEEN low AND high")
-        states.append(_describe(left, passes))
-    first_and_last = {
-        "trip_count": "max(trips)",
-        "kept_trips": "min(trips)",
-        "raw_avg_speed": "min_by(mean, passes)",
-        "trimmed_avg_speed": "max_by(mean, passes)",
-        "max_kept_speed": "min(fastest)",
-        "rounds": "max(passes)",
-    }
-    return aggregate(union_all(states), _SLOT, first_and_last)
-
-
-def _describe(speeds: DataFrame, passes: int) -> DataFrame:
-    state = {
-        "trips": "count(*)",
-        "mean": "avg(speed_mph)",
-        "spread": "stddev_samp(speed_mph)",
-        "slowest": "min(speed_mph)",
-        "fastest": "max(speed_mph)",
-    }
-    return checkpointed(aggregate(speeds, _SLOT, state)).selectExpr("*", f"{passes} AS passes")
+    in_range = F.col("speed_mph").between(F.col("low"), F.col("high"))
+    with temporary_copy(silver.select(*_SLOT, "speed_mph").dropna(subset="speed_mph")) as speeds:
+        states = [_describe(speeds)]
+        while len(states) <= max_passes:
+            ranges = _narrowed_ranges(states[-1], deviations)
+            if ranges.isEmpty():
+                break
+            # A week has 168 slots, so the ranges are always small enough to broadcast.
+            states.append(_describe(speeds.join(F.broadcast(ranges), _SLOT).where(in_range)))
+    history = union_labelled("passes", dict(enumerate(states)))
+    return history.groupBy(*_SLOT).agg(
+        F.max("trips").alias("trip_count"),
+        F.min("trips").alias("kept_trips"),
+        F.min_by("mean", "passes").alias("raw_avg_speed"),
+        F.max_by("mean", "passes").alias("trimmed_avg_speed"),
+        F.min("fastest").alias("max_kept_speed"),
+        F.max("passes").alias("rounds"),
+    )
+
+
+def _describe(speeds: DataFrame) -> DataFrame:
+    return checkpointed(
+        speeds.groupBy(*_SLOT).agg(
+            F.count("*").alias("trips"),
+            F.avg("speed_mph").alias("mean"),
+            F.stddev_samp("speed_mph").alias("spread"),
+            F.min("speed_mph").alias("slowest"),
+            F.max("speed_mph").alias("fastest"),
+        )
+    )
 
 
 def _narrowed_ranges(state: DataFrame, deviations: float) -> DataFrame:
     """The range of speeds to keep, for each slot that has something to drop."""
-    reach = f"{literal(deviations)} * spread"
-    low, high = f"greatest(slowest, mean - {reach})", f"least(fastest, mean + {reach})"
-    narrowed = state.where(f"slowest < fastest AND ({low} > slowest OR {high} < fastest)")
-    return narrowed.selectExpr(*_SLOT, f"{low} AS low", f"{high} AS high")
+    slowest, fastest, reach = F.col("slowest"), F.col("fastest"), deviations * F.col("spread")
+    low, high = F.greatest(slowest, F.col("mean") - reach), F.least(fastest, F.col("mean") + reach)
+    narrowed = state.where((slowest < fastest) & ((low > slowest) | (high < fastest)))
+    return narrowed.select(*_SLOT, low.alias("low"), high.alias("high"))

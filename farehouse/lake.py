@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-from farehouse.session import scratch_folder
+from farehouse.scratch import scratch_folder
 from farehouse.sources.monthly_folders import FILE_MONTH, MonthlyFolders
 from farehouse.sources.table import Table
 from farehouse.sources.warehouse import Warehouse
@@ -35,6 +35,11 @@ class Lake:
         """The raw trip files as they were delivered."""
         return MonthlyFolders(self.spark, self.path("bronze/trips"))
 
+    @property
+    def zones(self) -> Table:
+        """The list of zones with their names and districts."""
+        return self.table("bronze/zones")
+
     @property
     def silver(self) -> Table:
         """The valid trips."""

@@ -3,12 +3,13 @@
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
 from farehouse.functions.casts import loses_fraction, safe_cast
-from farehouse.functions.sql import literal, quoted
-from farehouse.operators.frames import Formulas, aggregate_to_rows, named, union_all
+from farehouse.functions.names import column_named
+from farehouse.operators.frames import NamedColumns, aggregate_to_rows, union_all
 
 
 @dataclass(frozen=True)
@@ -27,12 +28,12 @@ class TargetColumn:
             raise ValueError(f"Columns {[field.name for field in found]} all match {self.name}.")
         return found[0] if found else None
 
-    def read_from(self, schema: StructType) -> str:
-        """The formula for this column in rows of the given schema; null if they lack it."""
+    def read_from(self, schema: StructType) -> Column:
+        """This column's value in rows of the given schema; null if they lack it."""
         source = self.find_in(schema)
         if source is None:
-            return f"cast(NULL AS {self.data_type.simpleString()})"
-        return safe_cast(quoted(source.name), source.dataType, self.data_type)
+            return F.lit(None).cast(self.data_type.simpleString())
+        return safe_cast(column_named(source.name), source.dataType, self.data_type)
 
 
 @dataclass(frozen=True)
@@ -46,35 +47,38 @@ class TargetSchema:
         """The column names, in order."""
         return [column.name for column in self.columns]
 
-    def conform(self, rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    def conform(self, rows: DataFrame, keep: Sequence[str | Column] = ()) -> DataFrame:
         """Rename and cast, losing no row. Of the other columns, only what `keep` selects stays."""
-        formulas = {column.name: column.read_from(rows.schema) for column in self.columns}
-        return rows.selectExpr(*named(formulas), *keep)
+        values = (column.read_from(rows.schema).alias(column.name) for column in self.columns)
+        return rows.select(*values, *keep)
 
     def unite(self, layouts: Iterable[DataFrame], keep: Sequence[str] = ()) -> DataFrame:
         """Conform each frame by its own schema and stack the results."""
         return union_all(self.conform(rows, keep) for rows in layouts)
 
-    def losses(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    def losses(self, layouts: Iterable[DataFrame], keys: Sequence[str]) -> DataFrame:
         """Count, per group and target column, what conforming turns into null or cuts off."""
-        lines = (_loss_counts(column, rows.schema) for column in self.columns)
-        return aggregate_to_rows(rows, keys, lines)
+        return union_all(
+            aggregate_to_rows(rows, keys, (_losses(column, rows.schema) for column in self.columns))
+            for rows in layouts
+        )
 
 
-def _loss_counts(column: TargetColumn, schema: StructType) -> Formulas:
+def _losses(column: TargetColumn, schema: StructType) -> NamedColumns:
     source = column.find_in(schema)
-    known = lost = cut = "0L"
+    row_count = F.count("*")
+    known = lost = cut = F.lit(0).cast("bigint")
     if source is not None:
-        raw = quoted(source.name)
-        known = f"count({raw})"
+        raw = column_named(source.name)
+        known = F.count(raw)
         if source.dataType != column.data_type:
-            lost = f"{known} - count({column.read_from(schema)})"
-            cut = f"count_if({loses_fraction(raw, source.dataType, column.data_type)})"
+            lost = known - F.count(column.read_from(schema))
+            cut = F.count_if(loses_fraction(raw, source.dataType, column.data_type))
     return {
-        "column_name": literal(column.name),
-        "row_count": "count(*)",
-        "is_absent": literal(source is None),
-        "raw_nulls": f"count(*) - {known}",
+        "column_name": F.lit(column.name),
+        "row_count": row_count,
+        "is_absent": F.lit(source is None),
+        "raw_nulls": row_count - known,
         "lost_values": lost,
         "cut_values": cut,
     }

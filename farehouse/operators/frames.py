@@ -1,4 +1,4 @@
-"""Helpers for shaping DataFrames. `Formulas` map column names to SQL text."""
+"""Helpers for shaping DataFrames."""
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
@@ -6,51 +6,38 @@ from functools import reduce
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from farehouse.functions.sql import literal, quoted
+NamedColumns = Mapping[str, Column]
 
-Formulas = Mapping[str, str]
 
+def aliased(columns: NamedColumns) -> list[Column]:
+    """Give each expression its key as its name."""
+    return [column.alias(name) for name, column in columns.items()]
 
-def named(formulas: Formulas) -> list[str]:
-    """Each formula under its name, ready for `selectExpr`."""
-    return [f"{formula} AS {quoted(name)}" for name, formula in formulas.items()]
 
+def as_rows(lines: Iterable[NamedColumns]) -> Column:
+    """A generator of one row per line. All lines must have the same names."""
+    return F.inline(_packed(lines))
 
-def as_columns(formulas: Formulas) -> list[Column]:
-    """Each formula as a column under its name."""
-    return [F.expr(formula) for formula in named(formulas)]
 
-
-def with_columns(rows: DataFrame, formulas: Formulas) -> DataFrame:
-    """Add the columns, replacing any of the same name where they stand."""
-    return rows.withColumns({name: F.expr(formula) for name, formula in formulas.items()})
-
-
-def aggregate(rows: DataFrame, keys: Sequence[str], aggregates: Formulas) -> DataFrame:
-    """One row per group, with the keys and the aggregates."""
-    return rows.groupBy(*keys).agg(*as_columns(aggregates))
-
-
-def aggregate_to_rows(rows: DataFrame, keys: Sequence[str], lines: Iterable[Formulas]) -> DataFrame:
+def aggregate_to_rows(
+    rows: DataFrame, keys: Sequence[str], lines: Iterable[NamedColumns]
+) -> DataFrame:
     """Aggregate once and return several rows per group, one for each of the `lines`.
 
     All lines have the same names; their values are aggregates or constants. This is how a report
     with a row per column, rule or model comes out of a single scan that multiplies no input row.
     """
-    return aggregate(rows, keys, {"lines": packed(lines)}).selectExpr(*keys, "inline(lines)")
+    return rows.groupBy(*keys).agg(_packed(lines).alias("lines")).select(*keys, F.inline("lines"))
 
 
-def packed(lines: Iterable[Formulas]) -> str:
-    """An array with a struct per line, which `inline` turns into rows."""
-    structs = (f"struct({', '.join(named(line))})" for line in lines)
-    return f"array({', '.join(structs)})"
+def _packed(lines: Iterable[NamedColumns]) -> Column:
+    return F.array(*(F.struct(*aliased(line)) for line in lines))
 
 
 def aggregate_by_grains(
-    rows: DataFrame, grains: Mapping[str, Sequence[str]], aggregates: Formulas
+    rows: DataFrame, grains: Mapping[str, Sequence[str]], *aggregates: Column
 ) -> DataFrame:
     """Aggregate by several different sets of keys in one scan and one shuffle.
 
@@ -60,10 +47,9 @@ def aggregate_by_grains(
     labels = []
     for name, grain in grains.items():
         unused_keys = sum(1 << bit for bit, key in enumerate(reversed(keys)) if key not in grain)
-        labels.append(f"WHEN {unused_keys} THEN {literal(name)}")
-    label = f"CASE grouping_id() {' '.join(labels)} END"
+        labels.append(F.when(F.grouping_id() == unused_keys, name))
     grouped = rows.groupingSets([list(grain) for grain in grains.values()], *keys)
-    return grouped.agg(*as_columns({"grain": label, **aggregates}))
+    return grouped.agg(F.coalesce(*labels).alias("grain"), *aggregates)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -71,8 +57,13 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
+def union_labelled(label: str, frames: Mapping[int | str, DataFrame]) -> DataFrame:
+    """Stack frames behind a first column `label`, which holds the key of each."""
+    return union_all(rows.select(F.lit(key).alias(label), "*") for key, rows in frames.items())
+
+
 def report_frame(spark: SparkSession, lines: Iterable[Sequence], schema: str) -> DataFrame:
     """Turn the few lines of a job's report into a DataFrame, without starting Python workers."""
-    struct = StructType.fromDDL(schema)
-    records = [dict(zip(struct.names, line, strict=True)) for line in lines]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    struct, listed = StructType.fromDDL(schema), list(lines)
+    columns = {name: [line[index] for line in listed] for index, name in enumerate(struct.names)}
+    return spark.createDataFrame(pa.table(columns), struct)

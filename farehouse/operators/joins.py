@@ -1,47 +1,58 @@
-"""Joins that broadcast a side only after measuring it."""
+"""Joins that broadcast a side only after measuring it, and that spread hot keys otherwise."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, DataType, StringType, StructType
 
-from farehouse.functions.sql import quoted
-from farehouse.session import checkpointed
+from farehouse.functions.digests import fingerprint
+from farehouse.functions.names import column_named
+from farehouse.functions.numbers import sum_or_zero
+from farehouse.scratch import checkpointed
 
-# Session setting for the largest side that is broadcast, in bytes of uncompressed rows.
+# Session settings: the largest side that is broadcast, in bytes of uncompressed rows, and the
+# number of rows with one key beyond which a shuffled join splits them over several tasks.
 BROADCAST_LIMIT_SETTING = "spark.farehouse.broadcastLimitBytes"
-_DEFAULT_BROADCAST_LIMIT = 64 * 2**20
+HOT_KEY_SETTING = "spark.farehouse.hotKeyRows"
+_DEFAULTS = {BROADCAST_LIMIT_SETTING: 64 * 2**20, HOT_KEY_SETTING: 100_000}
 
 _BYTES_PER_FIELD = 8
+_MAX_SALTS = 100_000
 
 
-def total_bytes(schema: StructType) -> str:
+def _setting(spark: SparkSession, name: str) -> int:
+    return int(spark.conf.get(name, str(_DEFAULTS[name])))
+
+
+def total_bytes(schema: StructType) -> Column:
     """An aggregate for about the memory that rows of this schema take."""
     lengths = (
-        f"coalesce(sum(octet_length(string({quoted(field.name)}))), 0)"
+        sum_or_zero(F.octet_length(_as_bytes(field.name, field.dataType)))
         for field in schema
-        if _varies_in_length(field.dataType)
+        if isinstance(field.dataType, StringType | BinaryType)
+        or not isinstance(field.dataType, AtomicType)
     )
-    return " + ".join([f"count(*) * {_BYTES_PER_FIELD * (len(schema) + 1)}", *lengths])
+    return sum(lengths, F.count("*") * (_BYTES_PER_FIELD * (len(schema) + 1)))
 
 
-def _varies_in_length(data_type: DataType) -> bool:
-    return isinstance(data_type, StringType | BinaryType) or not isinstance(data_type, AtomicType)
+def _as_bytes(name: str, data_type: DataType) -> Column:
+    value = column_named(name)
+    return value if isinstance(data_type, AtomicType) else value.cast("string")
 
 
-def broadcast_limit(rows: DataFrame) -> int:
-    """The broadcast limit, in bytes, of the session that `rows` belongs to."""
-    return int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
+def fits_broadcast(spark: SparkSession, byte_count: int) -> bool:
+    """Whether rows with that many `total_bytes` are within the session's limit."""
+    return byte_count <= _setting(spark, BROADCAST_LIMIT_SETTING)
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Measure stored `rows` and mark them for broadcast if they are within the limit.
 
-    A larger side is joined by shuffle, where adaptive execution splits the hot keys.
+    A larger side is joined by shuffle, where adaptive execution splits the skewed partitions.
     """
-    size = rows.selectExpr(total_bytes(rows.schema)).first()[0]
-    return F.broadcast(rows) if size <= broadcast_limit(rows) else rows
+    byte_count = rows.agg(total_bytes(rows.schema)).first()[0]
+    return F.broadcast(rows) if fits_broadcast(rows.sparkSession, byte_count) else rows
 
 
 def lookup_table(rows: DataFrame) -> DataFrame:
@@ -53,6 +64,28 @@ def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """An inner or left equi-join in which null matches null. The keys appear once."""
-    renamed = {key: f"right_{key}" for key in keys}
-    match = " AND ".join(f"{quoted(key)} <=> {quoted(other)}" for key, other in renamed.items())
-    return left.join(right.withColumnsRenamed(renamed), F.expr(match), how).drop(*renamed.values())
+    renamed = {key: f"_right_{key}" for key in keys}
+    matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
+
+
+def left_join_salted(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """A shuffled left join in which no task gets all the `left` rows of a hot key.
+
+    The keys are counted first. Rows of a hot key are then dealt out by the input split they lie
+    in, and only that key's `right` rows are copied. `left` must be read straight from files, so
+    that a task that is retried deals its rows the same way again.
+    """
+    hot_rows = _setting(left.sparkSession, HOT_KEY_SETTING)
+    counts = left.groupBy(fingerprint(key).alias("_hash")).count().where(F.col("count") > hot_rows)
+    needed = F.least(F.ceil(F.col("count") / hot_rows), F.lit(_MAX_SALTS)).cast("int")
+    hot_keys = lookup_table(counts.select("_hash", needed.alias("_salts")))
+    salts = F.coalesce("_salts", F.lit(1))
+
+    def salted(rows: DataFrame, salt: Column) -> DataFrame:
+        marked = rows.join(hot_keys, fingerprint(key) == F.col("_hash"), "left")
+        return marked.select(*map(column_named, rows.columns), salt.alias("_salt"))
+
+    dealt = salted(left, F.spark_partition_id() % salts)
+    copied = salted(right, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return dealt.join(copied, [key, "_salt"], "left").drop("_salt")

@@ -1,33 +1,37 @@
 """Exact order statistics and top rows, without sorting a whole group in one task."""
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farehouse.operators.frames import Formulas, aggregate
+from farehouse.operators.frames import NamedColumns, aliased
 from farehouse.operators.joins import join_null_safe, lookup_table
 
+_LOTS_PER_PLACE = 16
 
-def at_share(numerator: int, denominator: int) -> str:
+
+def at_share(numerator: int, denominator: int) -> Column:
     """The position ceil(n * numerator / denominator) in a group of n values."""
-    return f"((group_size * {numerator} + {denominator - 1}) div {denominator})"
+    return F.ceil(F.col("group_size") * numerator / denominator)
 
 
 def values_at_positions(
     rows: DataFrame,
     keys: Sequence[str],
     value: str,
-    positions: Formulas,
+    positions: NamedColumns,
     *,
     weight: str | None = None,
-    sums: Formulas | None = None,
+    sums: NamedColumns | None = None,
     resolution: int = 64,
 ) -> DataFrame:
     """One row per group: `group_size`, the `sums` and the exact `value` at each position.
 
-    A position is a formula over `group_size` and counts from 1 in ascending order. Values must be
-    finite and not null; null keys form groups like any other. If `rows` is a histogram already,
+    A position is an expression over `group_size` and counts from 1 in ascending order. Values must
+    be finite and not null; null keys form groups like any other. If `rows` is a histogram already,
     `weight` names its count column. `sums` are further aggregates that add up across buckets.
 
     The first pass counts rows in buckets on a logarithmic scale, `resolution` of them for each
@@ -36,40 +40,70 @@ def values_at_positions(
     either the buckets of a group or the distinct values of a bucket, however large the group.
     """
     sums = sums or {}
-    counted = {"held": f"sum({weight})" if weight else "count(*)"}
-    bucket = f"floor(signum({value}) * log1p(abs({value})) * {resolution})"
-    bucketed = rows.selectExpr("*", f"{bucket} AS bucket")
+    held = (F.sum(weight) if weight else F.count("*")).alias("held")
+    bucket = F.floor(F.signum(value) * F.log1p(F.abs(value)) * resolution)
+    bucketed = rows.withColumn("bucket", bucket)
 
     group = Window.partitionBy(*keys)
-    buckets = aggregate(bucketed, [*keys, "bucket"], {**counted, **sums}).withColumns(
+    per_bucket = bucketed.groupBy(*keys, "bucket").agg(held, *aliased(sums))
+    buckets = per_bucket.withColumns(
         {
             "below": F.sum("held").over(group.orderBy("bucket")) - F.col("held"),
             "group_size": F.sum("held").over(group),
             **{name: F.sum(name).over(group) for name in sums},
         }
     )
-    hits = (f"({position}) - below BETWEEN 1 AND held" for position in positions.values())
-    targets = lookup_table(buckets.where(" OR ".join(hits)).drop("held"))
+    hits = ((at - F.col("below")).between(1, F.col("held")) for at in positions.values())
+    targets = lookup_table(buckets.where(reduce(operator.or_, hits)).drop("held"))
 
-    candidates = join_null_safe(bucketed, targets, [*keys, "bucket"])
     within_bucket = Window.partitionBy(*keys, "bucket").orderBy(value)
-    ranked = aggregate(candidates, [*targets.columns, value], counted).withColumn(
-        "reached", F.col("below") + F.sum("held").over(within_bucket)
+    found = {
+        name: F.min(F.when(F.col("reached") >= at, F.col(value))) for name, at in positions.items()
+    }
+    return (
+        join_null_safe(bucketed, targets, [*keys, "bucket"])
+        .groupBy(*targets.columns, value)
+        .agg(held)
+        .withColumn("reached", F.col("below") + F.sum("held").over(within_bucket))
+        .groupBy(*keys, "group_size", *sums)
+        .agg(*aliased(found))
     )
-    found = {name: f"min(if(reached >= {at}, {value}, NULL))" for name, at in positions.items()}
-    return aggregate(ranked, [*keys, "group_size", *sums], found)
 
 
-def top_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], places: int) -> DataFrame:
-    """The first rows of each group by the SQL sort terms in `order`, numbered from 1 in `place`.
+def top_rows(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], places: int
+) -> DataFrame:
+    """The first rows of each group in the given order, numbered from 1 in `place`.
 
     Spark applies a limit on a row number inside every map task as well, so a group sends only
     `places` rows per task through the shuffle, however hot it is.
     """
-    place = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)})"
-    return rows.selectExpr("*", f"{place} AS place").where(f"place <= {places}")
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("place", place).where(F.col("place") <= places)
 
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """One row per key: the first in the given order."""
     return top_rows(rows, keys, order, 1).drop("place")
+
+
+def top_contenders(
+    rows: DataFrame, keys: Sequence[str], measures: Sequence[str], places: int
+) -> DataFrame:
+    """Leave out rows that cannot be among the highest `places` of their group in any measure.
+
+    This spares `top_rows` from sorting all rows. A first pass hashes each group into lots and
+    takes their maxima. If `places` lots reach a value, that many rows do, so nothing below it can
+    win. Measures must not be null.
+    """
+    lot = F.pmod(F.hash(*measures), F.lit(_LOTS_PER_PLACE * places))
+    maxima = rows.groupBy(*keys, lot).agg(*(F.max(name).alias(name) for name in measures))
+    floors = {name: f"_floor_{name}" for name in measures}
+    needed_to_win = (
+        F.get(F.sort_array(F.collect_list(name), asc=False), places - 1).alias(floor)
+        for name, floor in floors.items()
+    )
+    bounds = lookup_table(maxima.groupBy(*keys).agg(*needed_to_win))
+    may_win = (F.isnull(floor) | (F.col(name) >= F.col(floor)) for name, floor in floors.items())
+    contenders = join_null_safe(rows, bounds, keys).where(reduce(operator.or_, may_win))
+    return contenders.drop(*floors.values())

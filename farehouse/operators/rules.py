@@ -1,11 +1,14 @@
 """Named row rules. One list filters the rows, explains each reject and counts the losses."""
 
+import operator
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from farehouse.functions.sql import literal
-from farehouse.operators.frames import Formulas, aggregate_to_rows
+from farehouse.functions.numbers import sum_where
+from farehouse.operators.frames import aggregate_to_rows
 
 
 @dataclass(frozen=True)
@@ -15,64 +18,57 @@ class Rule:
     name: str
     condition: str
 
-    @property
-    def fails(self) -> str:
+    def fails(self) -> Column:
         """True or false, never null."""
-        return f"(({self.condition}) IS NOT TRUE)"
+        return ~F.expr(self.condition).eqNullSafe(True)
 
 
 @dataclass(frozen=True)
 class RuleSet:
-    """Rules in the order in which they are applied. The verdicts are SQL formulas over a row."""
+    """Rules in the order in which they are applied."""
 
     rules: tuple[Rule, ...]
 
-    @property
-    def passes(self) -> str:
+    def passes(self) -> Column:
         """The plain conjunction of the rules, which Spark can push into the scan."""
-        return "(" + " AND ".join(f"({rule.condition})" for rule in self.rules) + ")"
+        return reduce(operator.and_, (F.expr(rule.condition) for rule in self.rules))
 
-    @property
-    def fails(self) -> str:
+    def fails(self) -> Column:
         """True for exactly the rows that a filter on `passes` drops."""
-        return f"({self.passes} IS NOT TRUE)"
+        return ~self.passes().eqNullSafe(True)
 
-    @property
-    def first_failure(self) -> str:
+    def first_failure(self) -> Column:
         """The name of the first rule that a row fails; null if it fails none."""
-        return f"coalesce({self._names_if_failed()})"
+        return F.coalesce(*self._names_if_failed())
 
-    @property
-    def all_failures(self) -> str:
+    def all_failures(self) -> Column:
         """The names of all the rules that a row fails, in order, joined by commas."""
-        return f"concat_ws(',', {self._names_if_failed()})"
+        return F.concat_ws(",", *self._names_if_failed())
 
-    def _names_if_failed(self) -> str:
-        return ", ".join(f"if({rule.fails}, {literal(rule.name)}, NULL)" for rule in self.rules)
+    def _names_if_failed(self) -> list[Column]:
+        return [F.when(rule.fails(), rule.name) for rule in self.rules]
 
     def funnel(self, rows: DataFrame) -> DataFrame:
         """One row per rule: the rows that reach it and that it drops, and all that fail it.
 
-        The scan only counts rows by their pattern of failures, a bit per rule. Every figure is a
-        sum over those few patterns.
+        The scan only counts rows by which rules they fail. Every figure is a sum over those few
+        combinations.
         """
-        bits = (f"if({rule.fails}, {1 << index}L, 0L)" for index, rule in enumerate(self.rules))
-        patterns = rows.selectExpr(f"{' | '.join(bits)} AS failures").groupBy("failures").count()
-        lines = (_funnel_step(index, rule) for index, rule in enumerate(self.rules))
-        return aggregate_to_rows(patterns, [], lines)
-
-
-def _funnel_step(index: int, rule: Rule) -> Formulas:
-    def rows_where(condition: str) -> str:
-        return f"coalesce(sum(count) FILTER (WHERE {condition}), 0)"
-
-    this, earlier = 1 << index, (1 << index) - 1
-    return {
-        "rule_no": literal(index + 1),
-        "rule_name": literal(rule.name),
-        "rows_in": rows_where(f"failures & {earlier} = 0"),
-        "rows_dropped": rows_where(f"failures & {earlier | this} = {this}"),
-        "rows_out": rows_where(f"failures & {earlier | this} = 0"),
-        "rows_failing": rows_where(f"failures & {this} = {this}"),
-        "rows_failing_only": rows_where(f"failures = {this}"),
-    }
+        combinations = rows.groupBy(*(rule.fails().alias(rule.name) for rule in self.rules)).count()
+        single_failure = sum(F.col(rule.name).cast("int") for rule in self.rules) == 1
+        lines, reached = [], F.lit(True)
+        for number, rule in enumerate(self.rules, start=1):
+            failed = F.col(rule.name)
+            lines.append(
+                {
+                    "rule_no": F.lit(number),
+                    "rule_name": F.lit(rule.name),
+                    "rows_in": sum_where(reached, "count"),
+                    "rows_dropped": sum_where(reached & failed, "count"),
+                    "rows_out": sum_where(reached & ~failed, "count"),
+                    "rows_failing": sum_where(failed, "count"),
+                    "rows_failing_only": sum_where(failed & single_failure, "count"),
+                }
+            )
+            reached &= ~failed
+        return aggregate_to_rows(combinations, [], lines)

@@ -3,10 +3,10 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from farehouse.functions.digests import key_position
-from farehouse.functions.sql import literal
-from farehouse.operators.frames import packed
+from farehouse.operators.frames import as_rows
 
 
 def share_to_keep(target_rows: int, total_rows: int) -> float:
@@ -30,13 +30,13 @@ def hash_samples(rows: DataFrame, digest: str, targets: Sequence[int]) -> DataFr
     go together, and every sample lies within each larger one.
     """
     total_rows = rows.count()
-    samples = packed(
-        {"target_rows": literal(target), "share": literal(share_to_keep(target, total_rows))}
+    samples = as_rows(
+        {"target_rows": F.lit(target), "_share": F.lit(share_to_keep(target, total_rows))}
         for target in targets
     )
     return (
-        rows.selectExpr("*", f"{key_position(digest)} AS key_position")
-        .selectExpr("*", f"inline({samples})")
-        .where("key_position < share")
+        rows.withColumn("_position", key_position(F.col(digest)))
+        .select("*", samples)
+        .where(F.col("_position") < F.col("_share"))
         .select("target_rows", *rows.columns)
     )

@@ -1,70 +1,70 @@
-"""Update matched rows and insert the rest, as joins."""
+"""Update matched rows and insert the rest, as joins on a key that is never null.
+
+Pass `broadcast` only after measuring the incoming rows. The stored rows then stay where they lie.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.functions.sql import quoted
-from farehouse.operators.frames import union_all
-from farehouse.operators.joins import join_null_safe
-
-
-def _hinted(rows: DataFrame, broadcast: bool) -> DataFrame:
-    return F.broadcast(rows) if broadcast else rows
+from farehouse.functions.names import column_named
+from farehouse.operators.joins import left_join_salted
 
 
 def unmatched(
-    stored: DataFrame, incoming: DataFrame, keys: Sequence[str], broadcast: bool = False
+    stored: DataFrame, incoming: DataFrame, key: str, *, broadcast: bool = False
 ) -> DataFrame:
-    """The incoming rows whose key is not stored yet.
-
-    Pass `broadcast` only after measuring `incoming`. The stored keys are then filtered where they
-    lie, and no more of them move than there are incoming rows.
-    """
-    known = stored.select(*keys)
-    if broadcast:
-        known = join_null_safe(known, F.broadcast(incoming.select(*keys)), keys, "left_semi")
-    return join_null_safe(incoming, _hinted(known.distinct(), broadcast), keys, "left_anti")
+    """The incoming rows whose key is not stored yet."""
+    if not broadcast:
+        return incoming.join(stored.select(key).distinct(), key, "left_anti")
+    found = stored.select(key).join(F.broadcast(incoming.select(key)), key, "left_semi").distinct()
+    # No more keys can be found than there are incoming rows.
+    return incoming.join(F.broadcast(found), key, "left_anti")
 
 
 def upsert(
     stored: DataFrame,
     incoming: DataFrame,
-    keys: Sequence[str],
+    key: str,
+    *,
     version: Sequence[str] = (),
     broadcast: bool = False,
 ) -> DataFrame:
     """The stored rows after merging in `incoming`, which must have one row per key.
 
     Every stored row with an incoming key takes all the incoming values, so repeats keep their
-    number; the other incoming rows are inserted. Null keys match each other. With `version`
-    columns, a stored row only yields to a higher version, and a null version is the lowest.
-    A column that one side lacks is null for its rows.
+    number; the other incoming rows are inserted. With `version` columns, a stored row only yields
+    to a higher version, and a null version is the lowest. A column that one side lacks is null
+    for its rows.
 
     This is a left join and an anti join, not one full join, because only those can broadcast a
-    small delivery and have a hot key split by adaptive execution.
+    small delivery and split a hot key.
     """
     stored, incoming = _widened(stored, incoming), _widened(incoming, stored)
-    values = [quoted(name) for name in stored.columns if name not in keys]
-    offers = incoming.selectExpr(*map(quoted, keys), f"struct({', '.join(values)}) AS offer")
-    accepted = "offer IS NOT NULL"
-    if version:
-        offered = ", ".join(f"offer.{quoted(name)}" for name in version)
-        accepted += f" AND struct({offered}) > struct({', '.join(map(quoted, version))})"
-    merged = (
-        f"if(accepted, offer.{name}, {name}) AS {name}" if name in values else name
-        for name in map(quoted, stored.columns)
-    )
+    values = [name for name in stored.columns if name != key]
+    offers = incoming.select(key, F.struct(*map(column_named, values)).alias("_offer"))
+    if broadcast:
+        offered = stored.join(F.broadcast(offers), key, "left")
+    else:
+        offered = left_join_salted(stored, offers, key)
+
+    offer, accepted = F.col("_offer"), F.col("_accepted")
     updated = (
-        join_null_safe(stored, _hinted(offers, broadcast), keys, "left")
-        .withColumn("accepted", F.expr(accepted))
-        .selectExpr(*merged)
+        offered.withColumn("_accepted", _supersedes(offer, version))
+        .withColumns({n: F.when(accepted, offer[n]).otherwise(column_named(n)) for n in values})
+        .select(*map(column_named, stored.columns))
     )
-    return union_all([updated, unmatched(stored, incoming, keys, broadcast)])
+    return updated.unionByName(unmatched(stored, incoming, key, broadcast=broadcast))
+
+
+def _supersedes(offer: Column, version: Sequence[str]) -> Column:
+    if not version:
+        return offer.isNotNull()
+    offered = F.struct(*(offer[name].alias(name) for name in version))
+    return offer.isNotNull() & (offered > F.struct(*version))
 
 
 def _widened(rows: DataFrame, other: DataFrame) -> DataFrame:
-    lacking = [field for field in other.schema if field.name not in rows.columns]
-    nulls = {field.name: F.lit(None).cast(field.dataType) for field in lacking}
-    return rows.withColumns(nulls) if nulls else rows
+    lacking = {name: data_type for name, data_type in other.dtypes if name not in rows.columns}
+    return rows.withColumns({name: F.lit(None).cast(kind) for name, kind in lacking.items()})

@@ -9,11 +9,10 @@ from typing import NoReturn
 
 from pyspark.sql import DataFrame
 
-from farehouse.functions.sql import literal
 from farehouse.lake import Lake
-from farehouse.operators.frames import union_all
+from farehouse.operators.frames import union_labelled
 from farehouse.plans.monthly import Stage, run_stages
-from farehouse.session import checkpointed
+from farehouse.scratch import checkpointed
 from farehouse.silver.merge import merge_updates
 from farehouse.silver.probes import partition_totals
 
@@ -29,23 +28,22 @@ def _fail(_: object) -> NoReturn:
 def interrupted_merge(lake: Lake, updates: DataFrame) -> DataFrame:
     """Stop a merge after it has written its files, then run it twice; read silver at each step."""
 
-    def seen_by_a_reader(phase: str) -> DataFrame:
-        totals = partition_totals(lake.silver.read(), "tip_amount", "tip_sum")
-        return checkpointed(totals).selectExpr(f"{literal(phase)} AS phase", "*")
+    def seen_by_a_reader() -> DataFrame:
+        return checkpointed(partition_totals(lake.silver.read(), "tip_amount", "tip_sum"))
 
-    phases = [seen_by_a_reader("before")]
+    phases = {"before": seen_by_a_reader()}
     try:
         merge_updates(lake.silver, updates, check=_fail)
     except DrillError:
-        phases.append(seen_by_a_reader("stopped"))
+        phases["stopped"] = seen_by_a_reader()
     for phase in ("resumed", "repeated"):
         merge_updates(lake.silver, updates)
-        phases.append(seen_by_a_reader(phase))
-    return union_all(phases)
+        phases[phase] = seen_by_a_reader()
+    return union_labelled("phase", phases)
 
 
 def interrupted_run(lake: Lake, stages: Sequence[Stage], failing: str) -> DataFrame:
     """Run the stages while one of them fails at every attempt, then resume without the fault."""
     faulty = [replace(stage, run=_fail) if stage.name == failing else stage for stage in stages]
-    runs = [run_stages(lake, faulty), run_stages(lake, stages, resume=True)]
-    return union_all(run.selectExpr(f"{no} AS run_no", "*") for no, run in enumerate(runs, 1))
+    runs = {1: run_stages(lake, faulty), 2: run_stages(lake, stages, resume=True)}
+    return union_labelled("run_no", runs)

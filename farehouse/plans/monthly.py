@@ -47,6 +47,9 @@ def monthly_stages(warehouse: Warehouse | None = None, year: int = TARGET_YEAR)
         report = reports(lake).read_json(probe_bronze(lake).report_name)
         return Outcome(row_count=report["summary"]["total_rows"])
 
+    def marts(lake: Lake) -> Outcome:
+        return Outcome(row_count=sum(size.rows for size in build_gold(lake).values()))
+
     def load_warehouse(lake: Lake) -> Outcome:
         tables = publish(lake, warehouse).collect()
         return Outcome(row_count=sum(table.published_rows for table in tables))
@@ -60,8 +63,8 @@ def monthly_stages(warehouse: Warehouse | None = None, year: int = TARGET_YEAR)
     return [
         Stage("bronze_probe", probe),
         Stage("silver", lambda lake: Outcome(row_count=sum(build_silver(lake).values()))),
-        Stage("gold", lambda lake: Outcome(row_count=sum(build_gold(lake).values()))),
-        Stage("gold_monthly", lambda lake: Outcome(row_count=build_monthly(lake))),
+        Stage("gold", marts),
+        Stage("gold_monthly", lambda lake: Outcome(row_count=build_monthly(lake).rows)),
         Stage("publish", load_warehouse),
         Stage("score", score),
     ]
@@ -82,7 +85,7 @@ def run_stages(
     """
     journal = Journal(lake.spark, lake.path("runs"))
     entry_no, earlier = journal.latest()
-    record = earlier if resume else {}
+    record = dict(earlier) if resume else {}
     journal.write(entry_no + 1, record)
 
     lines, blocked = [], False

@@ -1,17 +1,17 @@
 """Audits of the values that survive cleaning: outliers, drift and corrupt years."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farehouse.defaults import FIRST_PLAUSIBLE_YEAR, TARGET_YEAR
-from farehouse.functions.numbers import hundredths
-from farehouse.functions.sql import literal
+from farehouse.functions.numbers import hundredths, sum_where
 from farehouse.gold.marts import HOURLY, LOCATION
-from farehouse.operators.frames import Formulas, aggregate, aggregate_by_grains, named, with_columns
+from farehouse.operators.frames import NamedColumns, aggregate_by_grains, aliased
 from farehouse.operators.joins import join_null_safe, lookup_table
 from farehouse.operators.ranking import at_share, values_at_positions
-from farehouse.session import checkpointed
-from farehouse.silver.transform import TRIP_SECONDS, picked_up_in, picked_up_since
+from farehouse.scratch import checkpointed
+from farehouse.silver.periods import picked_up_in, picked_up_since
+from farehouse.silver.transform import trip_seconds
 
 # Outliers lie more than this many interquartile ranges beyond the quartiles.
 _FENCE_REACH = 1.5
@@ -20,37 +20,34 @@ _FENCE_REACH = 1.5
 _BIN_SMOOTHING = 0.5
 
 
-def _histogram(trips: DataFrame, key: str, measures: Formulas) -> DataFrame:
+def _histogram(trips: DataFrame, key: str, measures: NamedColumns) -> DataFrame:
     """Count the trips per key, measure and value: the only pass over the trips themselves."""
-    values = trips.selectExpr(key, *named(measures)).unpivot(key, None, "measure", "value")
-    return checkpointed(aggregate(values, [key, "measure", "value"], {"trips": "count(*)"}))
-
-
-def _trips_where(condition: str) -> str:
-    return f"sum(if({condition}, trips, 0))"
+    values = trips.select(key, *aliased(measures)).unpivot(key, None, "measure", "value")
+    return checkpointed(values.groupBy(key, "measure", "value").agg(F.count("*").alias("trips")))
 
 
 def outliers_by_zone(cleaned: DataFrame) -> DataFrame:
     """Per pickup zone and measure: the exact quartiles, and the trips beyond Tukey's fences."""
     measures = {
-        "fare_cents": f"bigint({hundredths('fare_amount')})",
-        "distance_hundredths": f"bigint({hundredths('trip_distance')})",
-        "seconds": TRIP_SECONDS,
+        "fare_cents": hundredths("fare_amount").cast("bigint"),
+        "distance_hundredths": hundredths("trip_distance").cast("bigint"),
+        "seconds": trip_seconds(),
     }
     histogram = _histogram(cleaned, "pu_location_id", measures)
     keys = ["pu_location_id", "measure"]
     positions = {"q1": at_share(1, 4), "q3": at_share(3, 4)}
     quartiles = values_at_positions(histogram, keys, "value", positions, weight="trips")
-    reach = f"{literal(_FENCE_REACH)} * (q3 - q1)"
-    return aggregate(
-        join_null_safe(histogram, lookup_table(quartiles), keys),
-        [*keys, "group_size", *positions],
-        {
-            "low_outliers": _trips_where(f"value < q1 - {reach}"),
-            "high_outliers": _trips_where(f"value > q3 + {reach}"),
-            "max_value": "max(value)",
-        },
-    ).withColumnRenamed("group_size", "trip_count")
+    value, q1, q3 = F.col("value"), F.col("q1"), F.col("q3")
+    reach = _FENCE_REACH * (q3 - q1)
+    return (
+        join_null_safe(histogram, lookup_table(quartiles), keys)
+        .groupBy(*keys, F.col("group_size").alias("trip_count"), q1, q3)
+        .agg(
+            sum_where(value < q1 - reach, "trips").alias("low_outliers"),
+            sum_where(value > q3 + reach, "trips").alias("high_outliers"),
+            F.max(value).alias("max_value"),
+        )
+    )
 
 
 def monthly_drift(
@@ -61,58 +58,61 @@ def monthly_drift(
     Bins are cut at the baseline's exact quantiles. Without baseline trips the index is null.
     """
     measures = {
-        "fare": "fare_amount",
-        "distance": "trip_distance",
-        "seconds": TRIP_SECONDS,
-        "tip_pct": "tip_pct",
+        "fare": F.col("fare_amount"),
+        "distance": F.col("trip_distance"),
+        "seconds": trip_seconds().cast("double"),
+        "tip_pct": F.col("tip_pct"),
     }
     histogram = _histogram(silver.where(picked_up_in(year)), "pickup_month", measures)
-    is_baseline = f"pickup_month = {baseline_month}"
+    is_baseline = F.col("pickup_month") == baseline_month
     positions = {f"cut_{k}": at_share(k, bins) for k in range(1, bins)}
     cuts = values_at_positions(
         histogram.where(is_baseline), ["measure"], "value", positions, weight="trips"
-    ).selectExpr("measure", f"array_distinct(array({', '.join(positions)})) AS cuts")
+    ).select("measure", F.array_distinct(F.array(*positions)).alias("cuts"))
 
     # There is one row of cuts for each of the four measures.
-    binned = histogram.join(F.broadcast(cuts), "measure", "left").selectExpr(
-        "*", "array_size(filter(cuts, cut -> value > cut)) AS bin", "array_size(cuts) + 1 AS bins"
+    binned = histogram.join(F.broadcast(cuts), "measure", "left").withColumns(
+        {
+            "bin": F.array_size(F.filter("cuts", lambda cut: F.col("value") > cut)),
+            "bins": F.array_size("cuts") + 1,
+        }
     )
-    per_month = {
-        "trip_count": "sum(trips)",
-        "mean_value": "sum(value * trips) / sum(trips)",
-        "counts": f"array({', '.join(_trips_where(f'bin = {index}') for index in range(bins))})",
-    }
-    extra = literal(_BIN_SMOOTHING)
-    share = f"n -> (n + {extra}) / (trip_count + {extra} * bins)"
-    baseline = f"max(if({is_baseline}, shares, NULL)) OVER (PARTITION BY measure)"
-    terms = "zip_with(shares, baseline, (p, q) -> (p - q) * ln(p / q))"
+    months = binned.groupBy("pickup_month", "measure", "bins").agg(
+        F.sum("trips").alias("trip_count"),
+        (F.sum(F.col("value") * F.col("trips")) / F.sum("trips")).alias("mean_value"),
+        F.array(*(sum_where(F.col("bin") == no, "trips") for no in range(bins))).alias("counts"),
+    )
+    smoothed_trips = F.col("trip_count") + _BIN_SMOOTHING * F.col("bins")
+    used_counts = F.slice("counts", 1, F.col("bins"))
+    shares = F.transform(used_counts, lambda count: (count + _BIN_SMOOTHING) / smoothed_trips)
+    baseline = F.max(F.when(is_baseline, F.col("shares"))).over(Window.partitionBy("measure"))
     return (
-        aggregate(binned, ["pickup_month", "measure", "bins"], per_month)
-        .selectExpr("*", f"transform(slice(counts, 1, bins), {share}) AS shares")
-        .selectExpr("*", f"{baseline} AS baseline")
-        .selectExpr(
-            "pickup_month",
-            "measure",
-            "trip_count",
-            "mean_value",
-            f"aggregate({terms}, 0D, (total, term) -> total + term) AS psi",
-        )
+        months.withColumn("shares", shares)
+        .withColumn("baseline", baseline)
+        .withColumn("psi", _stability_index("shares", "baseline"))
+        .select("pickup_month", "measure", "trip_count", "mean_value", "psi")
     )
 
 
+def _stability_index(shares: str, baseline_shares: str) -> Column:
+    terms = F.zip_with(shares, baseline_shares, lambda p, q: (p - q) * F.ln(p / q))
+    return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
+
+
 def corrupt_year_impact(silver: DataFrame, first_year: int = FIRST_PLAUSIBLE_YEAR) -> DataFrame:
     """The hourly and location mart rows that hold corrupt years, with and without those trips."""
+    kept = picked_up_since(first_year)
     figures = {
-        "trips_all": "count(*)",
-        "trips_kept": "count_if(kept)",
-        "avg_fare_all": "avg(fare_amount)",
-        "avg_fare_kept": "avg(fare_amount) FILTER (WHERE kept)",
-        "avg_tip_pct_all": "avg(tip_pct)",
-        "avg_tip_pct_kept": "avg(tip_pct) FILTER (WHERE kept)",
+        "trips_all": F.count("*"),
+        "trips_kept": F.count_if(kept),
+        "avg_fare_all": F.avg("fare_amount"),
+        "avg_fare_kept": F.avg(F.when(kept, F.col("fare_amount"))),
+        "avg_tip_pct_all": F.avg("tip_pct"),
+        "avg_tip_pct_kept": F.avg(F.when(kept, F.col("tip_pct"))),
     }
-    trips = with_columns(silver, {"kept": picked_up_since(first_year)})
+    grains = {"hourly": HOURLY.keys, "location": LOCATION.keys}
     return (
-        aggregate_by_grains(trips, {"hourly": HOURLY.keys, "location": LOCATION.keys}, figures)
-        .where("trips_kept < trips_all")
-        .selectExpr("grain AS mart", *HOURLY.keys, *LOCATION.keys, *figures)
+        aggregate_by_grains(silver, grains, *aliased(figures))
+        .where(F.col("trips_kept") < F.col("trips_all"))
+        .select(F.col("grain").alias("mart"), *HOURLY.keys, *LOCATION.keys, *figures)
     )

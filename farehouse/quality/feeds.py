@@ -3,15 +3,17 @@
 `conformed` is every raw row under the silver names, uncleaned and with its `file_month`.
 """
 
-from pyspark.sql import DataFrame
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from farehouse.defaults import FIRST_PLAUSIBLE_YEAR, TARGET_YEAR
-from farehouse.functions.numbers import hundredths
-from farehouse.functions.sql import literal
+from farehouse.functions.numbers import hundredths, sum_or_zero, sum_where
 from farehouse.functions.times import month_number
-from farehouse.operators.frames import aggregate, with_columns
+from farehouse.silver.periods import picked_up_in, picked_up_since
 from farehouse.silver.schema import KEY_COLUMNS
-from farehouse.silver.transform import CLEANING_RULES, picked_up_in, picked_up_since
+from farehouse.silver.transform import CLEANING_RULES
 from farehouse.sources.monthly_folders import FILE_MONTH
 
 # The amounts that `total_amount` should add up.
@@ -26,65 +28,69 @@ CHARGES = (
     "airport_fee",
 )
 
-# Audits report a vendor in the type that raw files use.
-_RAW_VENDOR = {"vendor_id": "bigint(vendor_id)"}
+
+def _raw_vendor() -> Column:
+    """The vendor, in the type that raw files use."""
+    return F.col("vendor_id").cast("bigint").alias("vendor_id")
 
 
 def timing_by_file(conformed: DataFrame, first_year: int = FIRST_PLAUSIBLE_YEAR) -> DataFrame:
     """Rows and valid trips per file by whether they are on time, late, early or undatable."""
-    months_late = f"{month_number(FILE_MONTH)} - {month_number('pickup_datetime')}"
-    timing = f"""CASE WHEN pickup_datetime IS NULL THEN 'no_pickup'
-                      WHEN NOT {picked_up_since(first_year)} THEN 'corrupt_year'
-                      WHEN months_late > 0 THEN 'late'
-                      WHEN months_late < 0 THEN 'future' ELSE 'on_time' END"""
-    return aggregate(
-        conformed.selectExpr("*", f"{months_late} AS months_late", f"{timing} AS timing"),
-        [FILE_MONTH, "timing"],
-        {
-            "row_count": "count(*)",
-            "valid_count": f"count_if({CLEANING_RULES.passes})",
-            "min_months_late": "min(months_late)",
-            "max_months_late": "max(months_late)",
-        },
+    months_late = F.col("months_late")
+    timing = (
+        F.when(F.isnull("pickup_datetime"), "no_pickup")
+        .when(~picked_up_since(first_year), "corrupt_year")
+        .when(months_late > 0, "late")
+        .when(months_late < 0, "future")
+        .otherwise("on_time")
+    )
+    lateness = month_number(FILE_MONTH) - month_number("pickup_datetime")
+    return (
+        conformed.withColumn("months_late", lateness)
+        .groupBy(FILE_MONTH, timing.alias("timing"))
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_if(CLEANING_RULES.passes()).alias("valid_count"),
+            F.min(months_late).alias("min_months_late"),
+            F.max(months_late).alias("max_months_late"),
+        )
     )
 
 
 def vendor_scorecard(conformed: DataFrame) -> DataFrame:
     """Per file and vendor: the valid share, also of the month before, and the commonest faults."""
-    distinct_rows = aggregate(conformed, conformed.columns, {"copies": "count(*)"})
-    figures = {
-        "row_count": "sum(copies)",
-        "valid_count": f"sum(if({CLEANING_RULES.passes}, copies, 0))",
-        "missing_passengers": "sum(if(passenger_count IS NULL, copies, 0))",
-        "negative_fares": "sum(if(fare_amount < 0, copies, 0))",
-        "surplus_copies": "sum(copies - 1)",
-    }
-    month_before = f"""(PARTITION BY vendor_id ORDER BY {month_number(FILE_MONTH)}
-                        RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING)"""
-    cards = aggregate(with_columns(distinct_rows, _RAW_VENDOR), [FILE_MONTH, "vendor_id"], figures)
-    return cards.selectExpr(
-        "*",
-        "valid_count / row_count AS valid_rate",
-        f"max(valid_count / row_count) OVER {month_before} AS previous_valid_rate",
+    distinct_rows = conformed.groupBy(*conformed.columns).agg(F.count("*").alias("copies"))
+    months = Window.partitionBy("vendor_id").orderBy(month_number(FILE_MONTH))
+    return (
+        distinct_rows.groupBy(FILE_MONTH, _raw_vendor())
+        .agg(
+            F.sum("copies").alias("row_count"),
+            sum_where(CLEANING_RULES.passes(), "copies").alias("valid_count"),
+            sum_where(F.isnull("passenger_count"), "copies").alias("missing_passengers"),
+            sum_where(F.col("fare_amount") < 0, "copies").alias("negative_fares"),
+            (F.sum("copies") - F.count("*")).alias("surplus_copies"),
+        )
+        .withColumn("valid_rate", F.col("valid_count") / F.col("row_count"))
+        .withColumn("previous_valid_rate", F.max("valid_rate").over(months.rangeBetween(-1, -1)))
     )
 
 
 def total_gaps(conformed: DataFrame) -> DataFrame:
     """Per file and vendor: how many totals differ from the sum of their charges, and how much."""
-    charges = " + ".join(hundredths(f"coalesce({name}, 0)") for name in CHARGES)
-    gap = f"bigint({hundredths('total_amount')} - ({charges}))"
-    return aggregate(
-        with_columns(conformed, {"gap": gap, **_RAW_VENDOR}),
-        [FILE_MONTH, "vendor_id"],
-        {
-            "row_count": "count(*)",
-            "no_total_rows": "count_if(gap IS NULL)",
-            "balanced_rows": "count_if(gap = 0)",
-            "over_rows": "count_if(gap > 0)",
-            "under_rows": "count_if(gap < 0)",
-            "net_gap_cents": "coalesce(sum(gap), 0)",
-            "max_gap_cents": "coalesce(max(abs(gap)), 0)",
-        },
+    charges = sum(hundredths(F.coalesce(name, F.lit(0.0))) for name in CHARGES)
+    gap = F.col("gap")
+    return (
+        conformed.withColumn("gap", (hundredths("total_amount") - charges).cast("bigint"))
+        .groupBy(FILE_MONTH, _raw_vendor())
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_if(gap.isNull()).alias("no_total_rows"),
+            F.count_if(gap == 0).alias("balanced_rows"),
+            F.count_if(gap > 0).alias("over_rows"),
+            F.count_if(gap < 0).alias("under_rows"),
+            sum_or_zero(gap).alias("net_gap_cents"),
+            F.coalesce(F.max(F.abs(gap)), F.lit(0)).alias("max_gap_cents"),
+        )
     )
 
 
@@ -93,36 +99,43 @@ def reversals(conformed: DataFrame) -> DataFrame:
 
     Both kinds are counted under the same key, so repeats on either side make no pairs.
     """
-    is_reversal = "fare_amount < 0 AND pickup_datetime IS NOT NULL AND dropoff_datetime IS NOT NULL"
-    both_kinds = with_columns(
-        conformed.where(f"{is_reversal} OR {CLEANING_RULES.passes}"),
-        {"reversed": "fare_amount < 0", "fare_amount": "abs(fare_amount)"},
-    )
-    counts = {"reversal_rows": "count_if(reversed)", "counterpart_rows": "count_if(NOT reversed)"}
+    times_known = F.isnotnull("pickup_datetime") & F.isnotnull("dropoff_datetime")
+    is_reversal = F.col("is_reversal")
+    cancelled = F.least("reversal_rows", "counterpart_rows")
     return (
-        aggregate(both_kinds, KEY_COLUMNS, counts)
-        .where("reversal_rows > 0")
-        .selectExpr(
-            "*",
-            "least(reversal_rows, counterpart_rows) AS cancelled_trips",
-            "cancelled_trips * fare_amount AS overstated_revenue",
+        conformed.withColumn("is_reversal", times_known & (F.col("fare_amount") < 0))
+        .where(is_reversal | CLEANING_RULES.passes())
+        .withColumn("fare_amount", F.abs("fare_amount"))
+        .groupBy(*KEY_COLUMNS)
+        .agg(
+            F.count_if(is_reversal).alias("reversal_rows"),
+            F.count_if(~is_reversal).alias("counterpart_rows"),
         )
+        .where(F.col("reversal_rows") > 0)
+        .withColumn("cancelled_trips", cancelled)
+        .withColumn("overstated_revenue", cancelled * F.col("fare_amount"))
     )
 
 
 def zone_usage(conformed: DataFrame, zones: DataFrame) -> DataFrame:
     """Pickups and dropoffs per zone id, marking the missing, unlisted and unused ones."""
-    ends = conformed.selectExpr(
-        "posexplode(array(bigint(pu_location_id), do_location_id)) AS (side, location_id)"
+    ends = F.posexplode(F.array("pu_location_id", "do_location_id")).alias("end", "zone")
+    is_pickup = F.col("end") == 0
+    used = (
+        conformed.select(ends)
+        .groupBy(F.col("zone").cast("bigint").alias("location_id"))
+        .agg(F.count_if(is_pickup).alias("pickups"), F.count_if(~is_pickup).alias("dropoffs"))
+    )
+    status = (
+        F.when(F.isnull("location_id"), "missing")
+        .when(F.isnull("listed"), "unlisted")
+        .when(F.isnull("pickups"), "unused")
+        .otherwise("ok")
     )
-    counts = {"pickups": "count_if(side = 0)", "dropoffs": "count_if(side = 1)"}
-    status = """CASE WHEN location_id IS NULL THEN 'missing' WHEN listed IS NULL THEN 'unlisted'
-                     WHEN pickups IS NULL THEN 'unused' ELSE 'ok' END"""
     return (
-        aggregate(ends, ["location_id"], counts)
-        .join(zones.selectExpr("location_id", "true AS listed"), "location_id", "full")
-        .selectExpr("location_id", f"{status} AS status", *counts)
-        .fillna(0, list(counts))
+        used.join(zones.select("location_id", F.lit(True).alias("listed")), "location_id", "full")
+        .select("location_id", status.alias("status"), "pickups", "dropoffs")
+        .fillna(0, ["pickups", "dropoffs"])
     )
 
 
@@ -130,20 +143,22 @@ def volume_gaps(
     cleaned: DataFrame, year: int = TARGET_YEAR, weeks: int = 4, gap_below: float = 0.5
 ) -> DataFrame:
     """Every vendor's trips on every day of the year, against the same weekday in earlier weeks."""
-    trips = cleaned.where(f"{picked_up_in(year)} AND vendor_id IS NOT NULL")
-    dated = with_columns(trips, {"day": "date(pickup_datetime)", **_RAW_VENDOR})
-    daily = aggregate(dated, ["vendor_id", "day"], {"trips": "count(*)"})
+    daily = (
+        cleaned.where(picked_up_in(year) & F.isnotnull("vendor_id"))
+        .groupBy(_raw_vendor(), F.col("pickup_datetime").cast("date").alias("day"))
+        .count()
+    )
     # A vendor's map has at most one entry for each day of the year.
-    by_day = {"trips_by_day": "map_from_entries(collect_list(struct(day, trips)))"}
-    every_day = f"explode(sequence(make_date({year}, 1, 1), make_date({year}, 12, 31)))"
-    earlier_weeks = f"""(PARTITION BY vendor_id, dayofweek(pickup_date) ORDER BY pickup_date
-                         ROWS BETWEEN {weeks} PRECEDING AND 1 PRECEDING)"""
+    trips_by_day = F.map_from_entries(F.collect_list(F.struct("day", "count")))
+    every_day = F.explode(F.sequence(F.lit(date(year, 1, 1)), F.lit(date(year, 12, 31))))
+    weekday = Window.partitionBy("vendor_id", F.dayofweek("pickup_date")).orderBy("pickup_date")
+    is_thin = F.col("trip_count") < gap_below * F.col("expected_trips")
     return (
-        aggregate(daily, ["vendor_id"], by_day)
-        .selectExpr("*", f"{every_day} AS pickup_date")
-        .selectExpr(
-            "vendor_id", "pickup_date", "coalesce(trips_by_day[pickup_date], 0) AS trip_count"
-        )
-        .selectExpr("*", f"avg(trip_count) OVER {earlier_weeks} AS expected_trips")
-        .selectExpr("*", f"(trip_count < {literal(gap_below)} * expected_trips) IS TRUE AS is_gap")
+        daily.groupBy("vendor_id")
+        .agg(trips_by_day.alias("days"))
+        .withColumn("pickup_date", every_day)
+        .withColumn("trip_count", F.coalesce(F.try_element_at("days", "pickup_date"), F.lit(0)))
+        .drop("days")
+        .withColumn("expected_trips", F.avg("trip_count").over(weekday.rowsBetween(-weeks, -1)))
+        .withColumn("is_gap", F.coalesce(is_thin, F.lit(False)))
     )

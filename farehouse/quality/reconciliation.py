@@ -2,16 +2,17 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from farehouse.defaults import FIRST_PLAUSIBLE_YEAR
 from farehouse.errors import require_equal
-from farehouse.functions.numbers import hundredths
-from farehouse.functions.sql import literal
-from farehouse.gold.marts import HOURLY, LOCATION, MONTHLY
+from farehouse.functions.numbers import hundredths, sum_or_zero
+from farehouse.gold.marts import HOURLY, LOCATION, MONTHLY, Mart
 from farehouse.lake import Lake
-from farehouse.operators.frames import Formulas, aggregate_to_rows, report_frame, union_all
-from farehouse.silver.transform import CLEANING_RULES, picked_up_since
+from farehouse.operators.frames import NamedColumns, aggregate_to_rows, report_frame, union_all
+from farehouse.silver.periods import picked_up_since
+from farehouse.silver.transform import CLEANING_RULES
 
 # For each layer: the layer it is made from, and the part of that which it leaves out.
 _MADE_FROM = {
@@ -35,8 +36,14 @@ def reconcile(
     `conformed` holds the raw rows that silver was built from; all else is read from storage.
     Merged corrections add trips that are in no bronze month, so run this after a full load.
     """
-    measured = _measure(lake, conformed, first_year).collect()
-    found = {row.layer: _Figures(row.trips, row.fare_cents) for row in measured}
+    layers = [
+        _rows_and_part(conformed, "bronze", "rejected", CLEANING_RULES.fails()),
+        _rows_and_part(lake.silver.read(), "silver", "bad_years", ~picked_up_since(first_year)),
+        _mart_totals(lake, HOURLY, "gold_hourly"),
+        _mart_totals(lake, LOCATION, "gold_location"),
+        _mart_totals(lake, MONTHLY, "gold_monthly", F.col("total_revenue")),
+    ]
+    found = {layer: _Figures(*figures) for layer, *figures in union_all(layers).collect()}
     expected_trips = {}
     for layer, (source_name, left_out_name) in _MADE_FROM.items():
         source, left_out = found[source_name], found.get(left_out_name, _Figures())
@@ -52,25 +59,18 @@ def reconcile(
     )
 
 
-def _measure(lake: Lake, conformed: DataFrame, first_year: int) -> DataFrame:
-    def rows_where(layer: str, condition: str = "true") -> Formulas:
-        return _line(layer, f"if({condition}, 1, 0)", f"if({condition}, fare_amount, 0)")
+def _rows_and_part(trips: DataFrame, layer: str, part: str, in_part: Column) -> DataFrame:
+    fare = F.col("fare_amount")
+    whole_line = _line(layer, F.count("*"), fare)
+    part_line = _line(part, F.count_if(in_part), F.when(in_part, fare))
+    return aggregate_to_rows(trips, [], [whole_line, part_line])
 
-    bad_year = f"NOT {picked_up_since(first_year)}"
-    scans = [
-        (conformed, [rows_where("bronze"), rows_where("rejected", CLEANING_RULES.fails)]),
-        (lake.silver.read(), [rows_where("silver"), rows_where("bad_years", bad_year)]),
-        (HOURLY.table(lake).read(), [_line("gold_hourly", "trip_count")]),
-        (LOCATION.table(lake).read(), [_line("gold_location", "trip_count")]),
-        (MONTHLY.table(lake).read(), [_line("gold_monthly", "total_trips", "total_revenue")]),
-    ]
-    return union_all(aggregate_to_rows(rows, [], lines) for rows, lines in scans)
+
+def _mart_totals(lake: Lake, mart: Mart, layer: str, fares: Column | None = None) -> DataFrame:
+    line = _line(layer, sum_or_zero(mart.count_column), fares)
+    return aggregate_to_rows(mart.table(lake).read(), [], [line])
 
 
-def _line(layer: str, trips: str, fares: str | None = None) -> Formulas:
-    cents = f"coalesce(sum({hundredths(fares)}), 0)" if fares else "NULL"
-    return {
-        "layer": literal(layer),
-        "trips": f"coalesce(sum({trips}), 0)",
-        "fare_cents": f"bigint({cents})",
-    }
+def _line(layer: str, trips: Column, fares: Column | None) -> NamedColumns:
+    cents = F.lit(None) if fares is None else sum_or_zero(hundredths(fares).cast("bigint"))
+    return {"layer": F.lit(layer), "trips": trips, "fare_cents": cents.cast("bigint")}

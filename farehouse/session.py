@@ -1,19 +1,19 @@
-"""The Spark session, and the shared folder that holds intermediate results."""
+"""The Spark session, and how to keep it busy with several small jobs at once."""
 
-import tempfile
-import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
+# No result depends on these, so the jobs also run in a session that was started elsewhere.
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A file can stay open for each of the twelve months, so partitioned writes need no sort.
+    "spark.sql.maxConcurrentOutputFileWriters": "13",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -33,39 +33,6 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """Return this application's folder under `spark.checkpoint.dir`, which all executors reach.
-
-    Only a session on a single machine may leave the setting out; it gets a temporary folder.
-    """
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if not configured and not context.master.startswith("local"):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="farehouse-"))
-    return context.getCheckpointDir()
-
-
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Name a folder in shared storage that nothing has used yet."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
-
-
-def checkpointed(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once, into a reliable checkpoint that outlives any executor."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
-
-
-def stored_copy(rows: DataFrame, *partition_by: str) -> DataFrame:
-    """Compute `rows` once, into Parquet, so that later passes can skip columns and partitions."""
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, "copy")
-    rows.write.partitionBy(*partition_by).parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder).select(*rows.columns)
-
-
 def in_parallel(spark: SparkSession, work: Callable[[T], R], items: Iterable[T]) -> list[R]:
     """Submit the independent Spark jobs of `work(item)` together; return the results in order."""
     with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:

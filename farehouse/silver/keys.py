@@ -1,40 +1,44 @@
-"""Rows that share a trip key: how they differ, and which one stands for the trip."""
+"""Rows that share a trip key: how they differ, and which one stands for the trip.
+
+Each task reduces its own rows first, so the copies of a hot key send one row per task.
+"""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from farehouse.operators.frames import aggregate
 from farehouse.operators.ranking import first_per_key
 from farehouse.silver.schema import KEY_COLUMNS, TRIP_COLUMNS, UPDATE_VERSION
-from farehouse.silver.transform import ROW_ID
+from farehouse.silver.transform import row_id
 
 
 def key_collisions(cleaned: DataFrame) -> DataFrame:
     """One row per key that several trips hold: a 'repeat' if they are alike, else a 'conflict'."""
     variants = cleaned.groupBy(*TRIP_COLUMNS).count()
-    figures = {
-        "row_count": "sum(count)",
-        "variant_count": "count(*)",
-        "min_tip": "min(tip_amount)",
-        "max_tip": "max(tip_amount)",
-    }
-    kind = "if(variant_count = 1, 'repeat', 'conflict')"
-    shared = aggregate(variants, KEY_COLUMNS, figures).where("row_count > 1")
-    return shared.selectExpr(f"{ROW_ID} AS row_id", "*", f"{kind} AS kind")
+    keys = variants.groupBy(*KEY_COLUMNS).agg(
+        F.sum("count").alias("row_count"),
+        F.count("*").alias("variant_count"),
+        F.min("tip_amount").alias("min_tip"),
+        F.max("tip_amount").alias("max_tip"),
+    )
+    kind = F.when(F.col("variant_count") == 1, "repeat").otherwise("conflict")
+    shared = keys.where(F.col("row_count") > 1)
+    return shared.select(row_id().alias("row_id"), "*", kind.alias("kind"))
 
 
 def one_per_key(cleaned: DataFrame) -> DataFrame:
     """Keep the lowest row of each key, comparing columns left to right with nulls first.
 
     The choice does not depend on the order of the input. `row_count` tells how many rows shared
-    the key. Each task reduces its own rows first, so a hot key sends one row per task.
+    the key.
     """
-    rest = ", ".join(name for name in cleaned.columns if name not in KEY_COLUMNS)
-    chosen = (name if name in KEY_COLUMNS else f"lowest.{name}" for name in cleaned.columns)
-    per_key = {"lowest": f"min(struct({rest}))", "row_count": "count(*)"}
-    return aggregate(cleaned, KEY_COLUMNS, per_key).selectExpr(*chosen, "row_count")
+    rest = [name for name in cleaned.columns if name not in KEY_COLUMNS]
+    keys = cleaned.groupBy(*KEY_COLUMNS).agg(
+        F.min(F.struct(*rest)).alias("lowest"), F.count("*").alias("row_count")
+    )
+    return keys.select("*", "lowest.*").select(*cleaned.columns, "row_count")
 
 
 def latest_per_key(cleaned_updates: DataFrame, *within: str) -> DataFrame:
     """Keep the newest correction of each trip, or of each trip `within` further columns."""
-    newest_first = [f"{name} DESC" for name in UPDATE_VERSION]
+    newest_first = [F.desc(name) for name in UPDATE_VERSION]
     return first_per_key(cleaned_updates, [*KEY_COLUMNS, *within], newest_first)

@@ -4,20 +4,35 @@
 delete nothing. The fare is part of a trip's key, so a corrected fare makes a new row.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
-from farehouse.functions.numbers import money_sum
-from farehouse.functions.sql import literal
-from farehouse.operators.frames import aggregate, report_frame, union_all
-from farehouse.operators.joins import broadcast_if_small, join_null_safe
-from farehouse.session import in_parallel, stored_copy
+from farehouse.functions.digests import fingerprint
+from farehouse.functions.numbers import hundredths, sum_or_zero
+from farehouse.operators.frames import report_frame, union_all
+from farehouse.scratch import temporary_copy
+from farehouse.session import in_parallel
 from farehouse.silver.keys import latest_per_key
-from farehouse.silver.schema import KEY_COLUMNS, TRIP_COLUMNS, TRIP_SCHEMA, UPDATE_VERSION
-from farehouse.silver.transform import CLEANING_RULES, finish, valid_trips, with_calendar
-from farehouse.sources.maintenance import Incoming
+from farehouse.silver.periods import with_calendar
+from farehouse.silver.schema import (
+    KEY_COLUMNS,
+    SILVER_COLUMNS,
+    TRIP_SCHEMA,
+    UPDATE_VERSION,
+    VALUE_COLUMNS,
+)
+from farehouse.silver.transform import CLEANING_RULES, finish, valid_trips
+from farehouse.sources.merging import Incoming, staged
 from farehouse.sources.monthly_folders import FILE_MONTH
 from farehouse.sources.table import Check, Table
 
+_DELIVERY_LOG = (
+    "delivered_at timestamp_ntz, received_rows bigint, valid_rows bigint, "
+    "inserted_rows bigint, updated_rows bigint, table_rows bigint, tip_sum double"
+)
+
 
 def tracked_columns(silver: Table) -> list[str]:
     """Which of the optional columns about a row's origin the stored table has."""
@@ -32,25 +47,18 @@ def merge_updates(
     track_versions: bool = False,
     loaded_at: str | None = None,
     check: Check | None = None,
-) -> DataFrame:
-    """Upsert the newest valid update of each trip by `row_id`, and return those winners.
+) -> None:
+    """Upsert the newest valid update of each trip by `row_id`.
 
     The table is created if there is none. With `track_versions` it remembers from then on which
     update each row came from, so that no older or replayed delivery overwrites a newer one.
     """
     tracked = tracked_columns(silver)
-    if track_versions:
-        tracked = list(dict.fromkeys([*tracked, *UPDATE_VERSION]))
-    untracked = [name for name in UPDATE_VERSION if name not in tracked]
-    winners = latest_per_key(valid_trips(updates, keep=[*tracked, *untracked]))
-    incoming = Incoming.prepare(silver, finish(winners.drop(*untracked), loaded_at))
-    _merge(incoming, check)
-    return incoming.rows
-
-
-def _merge(winners: Incoming, check: Check | None = None) -> None:
-    version = [name for name in UPDATE_VERSION if name in winners.rows.columns]
-    winners.merge(["row_id"], version=version, check=check)
+    winners = finish(latest_per_key(_valid_updates(updates, tracked)), loaded_at)
+    if not track_versions:
+        winners = winners.select(*SILVER_COLUMNS, *tracked)
+    with staged(silver, winners) as incoming:
+        _merge(incoming, check)
 
 
 def merge_deliveries(silver: Table, updates: DataFrame) -> DataFrame:
@@ -59,67 +67,74 @@ def merge_deliveries(silver: Table, updates: DataFrame) -> DataFrame:
     Only the merges themselves wait for one another. The winners of all deliveries are chosen in
     one job and stored by delivery, and the table's versions are counted together at the end.
     """
-    tracked = tracked_columns(silver)
-    untracked = [name for name in UPDATE_VERSION if name not in tracked]
-    label = "string(delivered_at)"
-    winners = latest_per_key(valid_trips(updates, keep=[*tracked, *untracked]), "delivered_at")
-    labelled = finish(winners).selectExpr("*", f"{label} AS delivery").drop(*untracked)
-    by_delivery = stored_copy(labelled.hint("rebalance", "delivery"), "delivery")
-    counts = {"label": label, "received": "count(*)", "valid": f"count_if({CLEANING_RULES.passes})"}
-    conformed = TRIP_SCHEMA.conform(updates, keep=["delivered_at"])
-    deliveries = sorted(aggregate(conformed, ["delivered_at"], counts).collect())
-
-    def winners_of(delivery: Row) -> Incoming:
-        rows = by_delivery.where(f"delivery = {literal(delivery.label)}").drop("delivery")
-        return Incoming.measure(silver, rows)
-
-    def rows_and_tips(table: DataFrame) -> Row:
-        return table.selectExpr("count(*)", f"coalesce({money_sum('tip_amount')}, 0)").first()
-
-    rows_before = silver.read().count() if silver.exists() else 0
-    arrivals = in_parallel(silver.spark, winners_of, deliveries)
-    versions = []
-    for incoming in arrivals:
-        _merge(incoming)
-        versions.append(silver.read())
+    spark, tracked = silver.spark, tracked_columns(silver)
+    label = F.col("delivered_at").cast("string").alias("label")
+    deliveries = sorted(
+        TRIP_SCHEMA.conform(updates, keep=["delivered_at"])
+        .groupBy("delivered_at")
+        .agg(label, F.count("*").alias("rows"), F.count_if(CLEANING_RULES.passes()).alias("valid"))
+        .collect()
+    )
+    winners = finish(latest_per_key(_valid_updates(updates, tracked), "delivered_at"))
+    labelled = winners.select(*SILVER_COLUMNS, *tracked, label).hint("rebalance", "label")
+
+    rows_before, versions = silver.read().count() if silver.exists() else 0, []
+    with temporary_copy(labelled, "label") as by_delivery:
+        lots = (by_delivery.where(F.col("label") == d.label).drop("label") for d in deliveries)
+        arrivals = in_parallel(spark, lambda lot: Incoming.measure(silver, lot), lots)
+        for incoming in arrivals:
+            _merge(incoming)
+            versions.append(silver.read())
 
     lines = []
-    totals = in_parallel(silver.spark, rows_and_tips, versions)
-    for delivery, incoming, (rows, tips) in zip(deliveries, arrivals, totals, strict=True):
+    totals = in_parallel(spark, _rows_and_tips, versions)
+    for sent, incoming, (rows, tips) in zip(deliveries, arrivals, totals, strict=True):
         inserted, rows_before = rows - rows_before, rows
-        merged = inserted, incoming.row_count - inserted
-        lines.append((delivery[0], delivery.received, delivery.valid, *merged, rows, tips))
-    return report_frame(
-        silver.spark,
-        lines,
-        "delivered_at timestamp_ntz, received_rows bigint, valid_rows bigint, "
-        "inserted_rows bigint, updated_rows bigint, table_rows bigint, tip_sum double",
-    )
+        updated = incoming.row_count - inserted
+        lines.append((sent.delivered_at, sent.rows, sent.valid, inserted, updated, rows, tips))
+    return report_frame(spark, lines, _DELIVERY_LOG)
 
 
 def preview_merge(stored: DataFrame, updates: DataFrame) -> DataFrame:
     """Count per pickup month the keys that a merge would insert, change, rewrite or not touch.
 
-    `stored` holds cleaned trips or silver rows. The table is not written.
+    `stored` holds cleaned trips or silver rows, and nothing is written. There is no join: both
+    sides meet in one aggregation that carries, beside the key, only a hash of the other values.
+    The odds that this overlooks a change are one in 2^64.
     """
-    values = f"struct({', '.join(name for name in TRIP_COLUMNS if name not in KEY_COLUMNS)})"
-    winners = stored_copy(latest_per_key(valid_trips(updates, keep=UPDATE_VERSION)))
-    offers = broadcast_if_small(winners).selectExpr(*KEY_COLUMNS, f"{values} AS offer")
-    compared = join_null_safe(stored, offers, KEY_COLUMNS, "left").selectExpr(
-        *KEY_COLUMNS, f"{values} <=> offer AS equals_offer"
+    values = fingerprint(*VALUE_COLUMNS)
+    winners = latest_per_key(_valid_updates(updates))
+    sides = (
+        stored.select(*KEY_COLUMNS, values.alias("held")),
+        winners.select(*KEY_COLUMNS, values.alias("offered")),
     )
-    offered = winners.selectExpr(*KEY_COLUMNS, "true AS offered")
-    action = """CASE WHEN count(offered) = 0 THEN 'untouched'
-                     WHEN count(equals_offer) = 0 THEN 'insert'
-                     WHEN bool_and(equals_offer) THEN 'same' ELSE 'change' END"""
-    per_key = {"action": action, "stored_rows": "count(equals_offer)"}
-    keys = aggregate(union_all([compared, offered]), KEY_COLUMNS, per_key)
-    return aggregate(
-        with_calendar(keys),
-        ["pickup_year", "pickup_month", "action"],
-        {
-            "key_count": "count(*)",
-            "rows_before": "sum(stored_rows)",
-            "rows_after": "sum(greatest(stored_rows, 1))",
-        },
+    copies, offered = F.count("held"), F.max("offered")
+    action = (
+        F.when(offered.isNull(), "untouched")
+        .when(copies == 0, "insert")
+        .when((F.min("held") == offered) & (F.max("held") == offered), "same")
+        .otherwise("change")
     )
+    keys = union_all(sides).groupBy(*KEY_COLUMNS).agg(action.alias("action"), copies.alias("rows"))
+    return (
+        with_calendar(keys)
+        .groupBy("pickup_year", "pickup_month", "action")
+        .agg(
+            F.count("*").alias("key_count"),
+            F.sum("rows").alias("rows_before"),
+            F.sum(F.greatest("rows", F.lit(1))).alias("rows_after"),
+        )
+    )
+
+
+def _valid_updates(updates: DataFrame, tracked: Sequence[str] = ()) -> DataFrame:
+    return valid_trips(updates, keep=list(dict.fromkeys([*tracked, *UPDATE_VERSION])))
+
+
+def _merge(winners: Incoming, check: Check | None = None) -> None:
+    version = [name for name in UPDATE_VERSION if name in winners.rows.columns]
+    winners.merge("row_id", version=version, check=check)
+
+
+def _rows_and_tips(silver: DataFrame) -> Row:
+    return silver.agg(F.count("*"), sum_or_zero(hundredths("tip_amount")) / 100).first()

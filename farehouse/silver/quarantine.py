@@ -1,6 +1,7 @@
 """Keep the raw trips that cleaning rejects, so that nothing disappears without a reason."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from farehouse.errors import require_equal
 from farehouse.silver.schema import TRIP_SCHEMA
@@ -11,19 +12,19 @@ from farehouse.sources.table import Table
 def rejects(raw: DataFrame) -> DataFrame:
     """The rejected rows, unchanged, with the first rule and all the rules that they fail."""
     verdicts = {
-        "rejected": CLEANING_RULES.fails,
-        "first_rule": CLEANING_RULES.first_failure,
-        "failed_rules": CLEANING_RULES.all_failures,
+        "_rejected": CLEANING_RULES.fails(),
+        "first_rule": CLEANING_RULES.first_failure(),
+        "failed_rules": CLEANING_RULES.all_failures(),
     }
-    return with_verdicts(raw, verdicts).where("rejected").drop("rejected")
+    return with_verdicts(raw, verdicts).where("_rejected").drop("_rejected")
 
 
 def write_quarantine(quarantine: Table, raw: DataFrame) -> None:
     """Replace the quarantine with the rejects of `raw`, if they and the kept rows add up."""
 
     def nothing_lost(written: DataFrame) -> None:
-        counts = "count(*)", f"count_if({CLEANING_RULES.passes})"
-        received, kept = TRIP_SCHEMA.conform(raw).selectExpr(*counts).first()
+        counts = F.count("*"), F.count_if(CLEANING_RULES.passes())
+        received, kept = TRIP_SCHEMA.conform(raw).agg(*counts).first()
         require_equal("Kept and quarantined rows", kept + written.count(), received)
 
     quarantine.overwrite(rejects(raw), check=nothing_lost)

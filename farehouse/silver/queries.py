@@ -8,22 +8,15 @@ from farehouse.bronze.jobs import land
 from farehouse.bronze.queries import lake_with_bronze
 from farehouse.defaults import PREVIEW_ROWS, SAMPLE_ROWS, SEED, TARGET_YEAR
 from farehouse.lake import Lake
-from farehouse.operators.frames import report_frame, union_all
+from farehouse.operators.frames import union_labelled
 from farehouse.operators.sampling import hash_samples, random_sample
+from farehouse.scratch import stored_copy
 from farehouse.silver import keys, load, merge, probes
+from farehouse.silver.periods import picked_up_in, with_calendar
 from farehouse.silver.quarantine import write_quarantine
-from farehouse.silver.schema import KEY_COLUMNS, TRIP_COLUMNS, TRIP_SCHEMA
-from farehouse.silver.transform import (
-    CLEANING_RULES,
-    DERIVED,
-    picked_up_in,
-    to_silver,
-    valid_trips,
-    with_calendar,
-    with_features,
-)
+from farehouse.silver.schema import DERIVED_COLUMNS, KEY_COLUMNS, TRIP_COLUMNS, TRIP_SCHEMA
+from farehouse.silver.transform import CLEANING_RULES, to_silver, valid_trips, with_features
 from farehouse.sources.datasets import TYPED_TRIP_TABLES, read_dataset, read_datasets
-from farehouse.sources.maintenance import compact, files_by_partition
 from farehouse.sources.monthly_folders import FILE_MONTH
 from farehouse.sources.table import Table
 
@@ -37,8 +30,8 @@ def silver_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lake_with_silver(spark: SparkSession, data_dir: str) -> Lake:
     """A scratch lake whose silver table holds the valid trips of the main raw table."""
-    lake = Lake.scratch(spark)
-    lake.silver.overwrite(silver_trips(spark, data_dir))
+    lake, raw = Lake.scratch(spark), read_dataset(spark, data_dir, "trips_raw")
+    lake.silver.overwrite(load.rows_to_store([raw]), rebalance=False)
     return lake
 
 
@@ -55,7 +48,7 @@ def conform_text_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 def cast_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What conforming loses per month and column: absent columns, values and fractions."""
     layouts = read_datasets(spark, data_dir, *TYPED_TRIP_TABLES, "trips_raw_text")
-    return union_all(TRIP_SCHEMA.losses(rows, [FILE_MONTH]) for rows in layouts)
+    return TRIP_SCHEMA.losses(layouts, [FILE_MONTH])
 
 
 def clean_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,35 +113,25 @@ def silver_load_new_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load incrementally three times: the main year, then newer and older months, then nothing."""
     lake = Lake.scratch(spark)
     arrivals = (["trips_raw"], ["trips_raw_new", "trips_raw_old"], [])
-    logs = []
+    logs = {}
     for run_no, tables in enumerate(arrivals, start=1):
         land(lake, read_datasets(spark, data_dir, *tables))
-        logs.append(load.load_new_months(lake).selectExpr(f"{run_no} AS run_no", "*"))
-    return union_all(logs)
+        logs[run_no] = load.load_new_months(lake)
+    return union_labelled("run_no", logs)
 
 
 def silver_compact_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load silver a month at a time, compact it, and report each partition's rows and files."""
     lake = lake_with_bronze(spark, data_dir, ["trips_raw"])
     silver = lake.silver
+    silver.create_if_absent(silver_trips(spark, data_dir).schema)
     for month in lake.bronze.months():
         load.append_months(silver, lake.bronze.read([month]).require_all())
-    before = _file_counts(silver)
-    compact(silver)
-    files = report_frame(
-        spark,
-        [(month, before[month], count) for month, count in _file_counts(silver).items()],
-        "pickup_month int, files_before int, files_after int",
-    )
+    files = load.compact_silver(lake)
     totals = probes.partition_totals(silver.read(), "fare_amount", "fare_sum")
     return totals.join(files, "pickup_month")
 
 
-def _file_counts(silver: Table) -> dict[int, int]:
-    partitions = files_by_partition(silver).items()
-    return {int(month): sum(map(len, folders.values())) for (month,), folders in partitions}
-
-
 def silver_table_probe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store silver, then describe its columns, partitioning and nulls from the path alone."""
     return probes.describe_table(Table(spark, lake_with_silver(spark, data_dir).silver.path))
@@ -161,7 +144,8 @@ def silver_tip_probe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_rows_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write silver and compare the rows sent with the rows stored, per month and year."""
-    return probes.overwrite_verified(Lake.scratch(spark).silver, silver_trips(spark, data_dir))
+    raw = read_dataset(spark, data_dir, "trips_raw")
+    return probes.overwrite_verified(Lake.scratch(spark).silver, raw)
 
 
 def row_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,7 +156,7 @@ def row_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     """One silver row per key, chosen the same way on every run, and how many rows had the key."""
     chosen = keys.one_per_key(valid_trips(read_dataset(spark, data_dir, "trips_raw")))
-    return with_features(chosen).select(*TRIP_COLUMNS, *DERIVED, "row_count")
+    return with_features(chosen).select(*TRIP_COLUMNS, *DERIVED_COLUMNS, "row_count")
 
 
 def extreme_trips_preview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -185,10 +169,8 @@ def sample_to_target(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two random samples of the target year's trips: one for scoring and one for a preview."""
     trips = silver_trips(spark, data_dir).where(picked_up_in(TARGET_YEAR)).select(*KEY_COLUMNS)
     total = trips.count()
-    samples = union_all(
-        random_sample(trips, target, SEED, total).select(F.lit(target).alias("target_rows"), "*")
-        for target in (SAMPLE_ROWS, PREVIEW_ROWS)
-    )
+    draws = {rows: random_sample(trips, rows, SEED, total) for rows in (SAMPLE_ROWS, PREVIEW_ROWS)}
+    samples = stored_copy(union_labelled("target_rows", draws).hint("rebalance"))
     sizes = dict(samples.groupBy("target_rows").count().collect())
     log.info("Trips drawn out of %d, by target: %s", total, sizes)
     return samples

@@ -40,8 +40,25 @@ KEY_COLUMNS = (
     "fare_amount",
 )
 
+# The trip columns that a correction can change.
+VALUE_COLUMNS = tuple(name for name in TRIP_COLUMNS if name not in KEY_COLUMNS)
+
+# The columns that silver derives from the trip columns.
+DERIVED_COLUMNS = (
+    "trip_duration_minutes",
+    "speed_mph",
+    "tip_pct",
+    "pickup_hour",
+    "pickup_dayofweek",
+    "pickup_month",
+    "is_airport_trip",
+    "row_id",
+)
+
 # The time of the run that inserted or last updated a row.
 LOADED_AT = "silver_loaded_utc"
 
+SILVER_COLUMNS = (*TRIP_COLUMNS, *DERIVED_COLUMNS, LOADED_AT)
+
 # Of several corrections for one trip, the one that is highest in these columns wins.
 UPDATE_VERSION = ("delivered_at", "update_id")

@@ -1,18 +1,17 @@
 """From raw rows to silver rows: conform, clean and derive. No step shuffles."""
 
 from collections.abc import Sequence
-from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from farehouse.functions.digests import row_key
 from farehouse.functions.numbers import without_negative_zero
-from farehouse.functions.sql import literal, one_of
-from farehouse.functions.times import elapsed_seconds, in_period, month_range, utc_stamp
+from farehouse.functions.times import elapsed_seconds, utc_stamp
 from farehouse.functions.trips import airport_flag, speed_mph, tip_percentage
-from farehouse.operators.frames import Formulas, named, with_columns
+from farehouse.operators.frames import NamedColumns, aliased
 from farehouse.operators.rules import Rule, RuleSet
-from farehouse.silver.schema import KEY_COLUMNS, LOADED_AT, TRIP_COLUMNS, TRIP_SCHEMA
+from farehouse.silver.schema import KEY_COLUMNS, LOADED_AT, SILVER_COLUMNS, TRIP_SCHEMA
 
 # What makes a conformed row a valid trip.
 CLEANING_RULES = RuleSet(
@@ -30,41 +29,47 @@ CLEANING_RULES = RuleSet(
 # Amounts that count as 0 in a valid trip when they are null or negative.
 NEVER_NEGATIVE = ("tip_amount", "total_amount")
 
-TRIP_SECONDS = elapsed_seconds("pickup_datetime", "dropoff_datetime")
 
-ROW_ID = row_key(*(without_negative_zero(c) if c == "fare_amount" else c for c in KEY_COLUMNS))
+def clean(conformed: DataFrame, rules: RuleSet = CLEANING_RULES) -> DataFrame:
+    """Keep the valid trips, repeats included, and raise their tips and totals to at least 0."""
+    floors = {name: F.greatest(F.lit(0.0), name) for name in NEVER_NEGATIVE}
+    return conformed.where(rules.passes()).withColumns(floors)
 
-# The columns that silver derives from the trip columns.
-DERIVED = {
-    "trip_duration_minutes": f"{TRIP_SECONDS} / 60",
-    "speed_mph": speed_mph("trip_distance", TRIP_SECONDS),
-    "tip_pct": tip_percentage("tip_amount", "fare_amount"),
-    "pickup_hour": "hour(pickup_datetime)",
-    "pickup_dayofweek": "dayofweek(pickup_datetime)",
-    "pickup_month": "month(pickup_datetime)",
-    "is_airport_trip": airport_flag("ratecode_id"),
-    "row_id": ROW_ID,
-}
 
-SILVER_COLUMNS = (*TRIP_COLUMNS, *DERIVED, LOADED_AT)
+def trip_seconds() -> Column:
+    """The seconds from pickup to dropoff."""
+    return elapsed_seconds("pickup_datetime", "dropoff_datetime")
 
 
-def clean(conformed: DataFrame, rules: RuleSet = CLEANING_RULES) -> DataFrame:
-    """Keep the valid trips, repeats included, and raise their tips and totals to at least 0."""
-    floors = {name: f"greatest(0D, {name})" for name in NEVER_NEGATIVE}
-    return with_columns(conformed.where(rules.passes), floors)
+def row_id() -> Column:
+    """The digest of a row's key columns."""
+    parts = {name: F.col(name) for name in KEY_COLUMNS}
+    parts["fare_amount"] = without_negative_zero(parts["fare_amount"])
+    return row_key(*parts.values())
 
 
 def with_features(conformed: DataFrame) -> DataFrame:
     """Add the derived columns, to cleaned or uncleaned rows. Spark skips those nobody reads."""
-    return conformed.selectExpr("*", *named(DERIVED))
+    minutes = trip_seconds() / 60
+    return conformed.withColumns(
+        {
+            "trip_duration_minutes": minutes,
+            "speed_mph": speed_mph(F.col("trip_distance"), minutes),
+            "tip_pct": tip_percentage(F.col("tip_amount"), F.col("fare_amount")),
+            "pickup_hour": F.hour("pickup_datetime"),
+            "pickup_dayofweek": F.dayofweek("pickup_datetime"),
+            "pickup_month": F.month("pickup_datetime"),
+            "is_airport_trip": airport_flag(F.col("ratecode_id")),
+            "row_id": row_id(),
+        }
+    )
 
 
 def finish(cleaned: DataFrame, loaded_at: str | None = None) -> DataFrame:
     """Make silver rows of cleaned trips. Any further columns follow the 28 silver columns."""
-    further = [name for name in cleaned.columns if name not in TRIP_COLUMNS]
-    added = {**DERIVED, LOADED_AT: literal(loaded_at or utc_stamp())}
-    return cleaned.selectExpr(*TRIP_COLUMNS, *named(added), *further)
+    further = [name for name in cleaned.columns if name not in SILVER_COLUMNS]
+    stamped = with_features(cleaned).withColumn(LOADED_AT, F.lit(loaded_at or utc_stamp()))
+    return stamped.select(*SILVER_COLUMNS, *further) if further else stamped
 
 
 def valid_trips(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -77,30 +82,7 @@ def to_silver(raw: DataFrame, keep: Sequence[str] = (), loaded_at: str | None =
     return finish(valid_trips(raw, keep), loaded_at)
 
 
-def with_verdicts(raw: DataFrame, verdicts: Formulas) -> DataFrame:
+def with_verdicts(raw: DataFrame, verdicts: NamedColumns) -> DataFrame:
     """Leave raw rows unchanged and add columns that are worked out from their conformed values."""
-    return TRIP_SCHEMA.conform(raw, keep=["struct(*) AS raw"]).selectExpr("raw.*", *named(verdicts))
-
-
-def with_calendar(trips: DataFrame) -> DataFrame:
-    """Add `pickup_year` and `pickup_month` where the rows do not have them yet."""
-    parts = {"pickup_year": "year(pickup_datetime)", "pickup_month": DERIVED["pickup_month"]}
-    lacking = {name: part for name, part in parts.items() if name not in trips.columns}
-    return trips.selectExpr("*", *named(lacking))
-
-
-def picked_up_since(year: int) -> str:
-    """The condition for pickups in that year or later."""
-    return in_period("pickup_datetime", date(year, 1, 1))
-
-
-def picked_up_between(start: date, end: date) -> str:
-    """The condition for silver rows picked up from `start` to before `end`; prunes partitions."""
-    within = in_period("pickup_datetime", start, end)
-    months = sorted({month.month for month in month_range(start, end) if month < end})
-    return within if len(months) == 12 else f"({within} AND {one_of('pickup_month', months)})"
-
-
-def picked_up_in(year: int) -> str:
-    """The condition for pickups in that year."""
-    return picked_up_between(date(year, 1, 1), date(year + 1, 1, 1))
+    conformed = TRIP_SCHEMA.conform(raw, keep=[F.struct("*").alias("raw")])
+    return conformed.select("raw.*", *aliased(verdicts))

@@ -8,6 +8,7 @@ from datetime import date, datetime
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from farehouse.errors import UnreadableMonthsError
@@ -78,12 +79,14 @@ class MonthlyFolders:
 
     def land(self, raw: DataFrame) -> None:
         """Store rows unchanged by their `file_month`, replacing just the months among them."""
-        year = f"lpad(year({FILE_MONTH}), 4, '0') AS year"
-        month = f"lpad(month({FILE_MONTH}), 2, '0') AS month"
-        writer = raw.selectExpr("*", year, month).drop(FILE_MONTH).write.mode("overwrite")
-        writer.option("partitionOverwriteMode", "dynamic").parquet(
-            self.root, partitionBy=["year", "month"]
-        )
+        if taken := [name for name in raw.columns if name.lower() in ("year", "month")]:
+            raise ValueError(f"Rename the columns {taken}; the folders use those names.")
+        levels = {
+            "year": F.lpad(F.year(FILE_MONTH), 4, "0"),
+            "month": F.lpad(F.month(FILE_MONTH), 2, "0"),
+        }
+        writer = raw.withColumns(levels).drop(FILE_MONTH).write.partitionBy(*levels)
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self.root, mode="overwrite")
 
     def months(self) -> list[date]:
         """The months that have a folder, in order."""
@@ -96,8 +99,8 @@ class MonthlyFolders:
         return month_range(months[0], months[-1]) if months else []
 
     def read(self, months: Sequence[date] | None = None) -> MonthlyFiles:
-        """Read the given months, or all that have a folder. A bad month is noted and left out."""
-        months = self.months() if months is None else sorted(set(months))
+        """Read the given months, or the whole `calendar`. A bad month is noted and left out."""
+        months = self.calendar() if months is None else sorted(set(months))
         statuses = in_parallel(self.spark, self._inspect, months)
         by_schema: dict[StructType, list[date]] = {}
         for status in statuses:
@@ -121,8 +124,8 @@ class MonthlyFolders:
     def _scan(self, schema: StructType, months: list[date]) -> DataFrame:
         reader = self.spark.read.schema(schema).option("basePath", self.root)
         rows = reader.parquet(*(f"{self.root}/{folder_name(month)}" for month in months))
-        first_day = f"make_date(year, month, 1) AS {FILE_MONTH}"
-        return rows.drop(FILE_MONTH).selectExpr("*", first_day).drop("year", "month")
+        first_day = F.make_date("year", "month", F.lit(1))
+        return rows.withColumn(FILE_MONTH, first_day).drop("year", "month")
 
 
 def _root_cause(error: Exception) -> str:

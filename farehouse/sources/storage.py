@@ -3,6 +3,7 @@
 import json
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -14,10 +15,10 @@ class Storage:
         self._new_path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._new_path(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def _path(self, name: str):
+    def _path(self, name: str) -> JavaObject:
         return self._new_path(f"{self.root}/{name}")
 
-    def _matches(self, pattern: str) -> list:
+    def _matches(self, pattern: str) -> list[JavaObject]:
         return list(self._files.globStatus(self._path(pattern)) or [])
 
     def exists(self, name: str) -> bool:
@@ -74,12 +75,23 @@ class Journal:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._storage = Storage(spark, folder)
+        self._seen: tuple[int, dict] = (0, {})
 
     def latest(self) -> tuple[int, dict]:
-        """The current number and document; 0 and an empty one before the first entry."""
-        name = self._storage.last_name("[0-9]*.json")
-        return (int(name.removesuffix(".json")), self._storage.read_json(name)) if name else (0, {})
+        """The current number and document, not to be modified; 0 and {} before the first entry.
+
+        Numbers have no gaps, so the folder is only listed again when the next one is there.
+        """
+        number = self._seen[0]
+        if number == 0 or self._storage.exists(_entry_name(number + 1)):
+            if name := self._storage.last_name("[0-9]*.json"):
+                self._seen = int(name.removesuffix(".json")), self._storage.read_json(name)
+        return self._seen
 
     def write(self, number: int, document: dict) -> None:
         """Add an entry. Raises FileExistsError if another writer took that number first."""
-        self._storage.write_json(f"{number:010d}.json", document)
+        self._storage.write_json(_entry_name(number), document)
+
+
+def _entry_name(number: int) -> str:
+    return f"{number:010d}.json"

@@ -1,56 +1,43 @@
-"""Streams that keep aggregates current.
+"""Streams that keep aggregates current in Spark's own state.
 
-Meter clocks cannot be trusted, so none of these has an event-time watermark: a single pickup
-dated years ahead would make Spark drop every honest trip after it.
+Meter clocks cannot be trusted, so neither has an event-time watermark: a single pickup dated years
+ahead would make Spark drop every honest trip after it. The state is as large as the result, which
+grows with the calendar and the districts but not with the trips.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from farehouse.defaults import FIRST_PLAUSIBLE_YEAR
-from farehouse.functions.numbers import hundredths, money_sum
-from farehouse.functions.sql import literal
+from farehouse.functions.numbers import money_sum
 from farehouse.gold.drilldown import with_pickup_zone
 from farehouse.gold.marts import HOURLY
 from farehouse.lake import Lake
-from farehouse.operators.frames import aggregate, as_columns, union_all
 from farehouse.operators.joins import broadcast_if_small
-from farehouse.silver.quarantine import rejects
-from farehouse.silver.transform import (
-    CLEANING_RULES,
-    picked_up_since,
-    to_silver,
-    valid_trips,
-    with_verdicts,
-)
-from farehouse.sources.maintenance import Incoming
-from farehouse.sources.monthly_folders import FILE_MONTH
+from farehouse.silver.periods import picked_up_since
+from farehouse.silver.transform import to_silver, valid_trips
+from farehouse.sources.merging import staged
 from farehouse.sources.table import Table
 from farehouse.streaming.feed import TRIP_FILE, Batch, Feed
 
-ALLOWED_LATENESS_DAYS = 31
-
-_OUTCOME_KEYS = [FILE_MONTH, "outcome"]
-
-# The note of the daily totals that holds the first day that is still open.
-_OPEN_FROM = "open_from"
-
 
 def start_hourly_mart(lake: Lake, feed: Feed) -> StreamingQuery:
-    """Rewrite the hourly mart after every batch. The stream's state is the mart's 168 rows."""
+    """Rewrite the hourly mart, which has at most 168 rows, after every batch."""
     table, mart = HOURLY.table(lake), HOURLY.build(to_silver(feed.read(lake.spark, TRIP_FILE)))
     table.create_if_absent(mart.schema)
     return feed.start(mart, lambda batch: table.overwrite(batch.rows), "complete")
 
 
-def district_windows_table(lake: Lake) -> Table:
-    """Pickups and fares per district and sliding window."""
+def _windows_table(lake: Lake) -> Table:
     return lake.table("gold/district_windows", "window_year")
 
 
+def district_windows(lake: Lake) -> DataFrame:
+    """The stored pickups and fares per district and sliding window."""
+    return _windows_table(lake).read().drop("window_key", "window_year")
+
+
 def start_district_windows(
     lake: Lake,
     feed: Feed,
@@ -59,133 +46,28 @@ def start_district_windows(
     slide: str = "30 minutes",
     first_year: int = FIRST_PLAUSIBLE_YEAR,
 ) -> StreamingQuery:
-    """Count pickups and fares per district in sliding windows; late trips correct stored windows.
-
-    The stream's state grows with the calendar and the districts, not with the trips.
-    """
-    table = district_windows_table(lake)
+    """Count pickups and fares per district in sliding windows; late trips correct stored ones."""
+    table = _windows_table(lake)
     trips = valid_trips(feed.read(lake.spark, TRIP_FILE)).where(picked_up_since(first_year))
     windows = (
         with_pickup_zone(trips, broadcast_if_small(zones.select("location_id", "district")))
         .groupBy(F.window("pickup_datetime", length, slide), "district")
-        .agg(*as_columns({"trip_count": "count(*)", "fare_sum": money_sum("fare_amount")}))
-        .selectExpr(
-            "window.start AS window_start",
-            "window.end AS window_end",
+        .agg(F.count("*").alias("trip_count"), money_sum("fare_amount").alias("fare_sum"))
+        .select(
+            F.col("window.start").alias("window_start"),
+            F.col("window.end").alias("window_end"),
             "district",
             "trip_count",
             "fare_sum",
-            "year(window.start) AS window_year",
+            # Spelled out as JSON, the merge key is not null even where the district is.
+            F.to_json(F.struct("window.start", "district")).alias("window_key"),
+            F.year("window.start").alias("window_year"),
         )
     )
     table.create_if_absent(windows.schema)
 
     def apply(changed: Batch) -> None:
-        Incoming.prepare(table, changed.rows).merge(["window_start", "district"])
+        with staged(table, changed.rows) as incoming:
+            incoming.merge("window_key")
 
     return feed.start(windows, apply, "update")
-
-
-def outcome_counts_table(lake: Lake) -> Table:
-    """The rows that have arrived, per monthly file and outcome of cleaning."""
-    return lake.table("gold/outcome_counts")
-
-
-def start_validation(lake: Lake, feed: Feed) -> StreamingQuery:
-    """Send rejects to the quarantine, and count all rows by the first rule that they fail."""
-    quarantine, counts = lake.quarantine, outcome_counts_table(lake)
-    raw = feed.read(lake.spark, TRIP_FILE)
-
-    def outcomes(rows: DataFrame) -> DataFrame:
-        outcome = {"outcome": f"coalesce({CLEANING_RULES.first_failure}, 'valid')"}
-        return aggregate(with_verdicts(rows, outcome), _OUTCOME_KEYS, {"row_count": "count(*)"})
-
-    def apply(batch: Batch) -> None:
-        if batch.is_new_to(quarantine):
-            quarantine.append(rejects(batch.rows), notes=batch.receipt)
-        if batch.is_new_to(counts):
-            _add_up(counts, outcomes(batch.rows), _OUTCOME_KEYS, batch.receipt)
-
-    quarantine.create_if_absent(rejects(raw).schema)
-    counts.create_if_absent(outcomes(raw).schema)
-    return feed.start(raw, apply)
-
-
-def validation_report(lake: Lake) -> DataFrame:
-    """The running counts, next to the rows that the quarantine really holds for each."""
-    rejected = lake.quarantine.read().withColumnRenamed("first_rule", "outcome")
-    held = aggregate(rejected, _OUTCOME_KEYS, {"quarantined_rows": "count(*)"})
-    return outcome_counts_table(lake).read().join(held, _OUTCOME_KEYS, "full").fillna(0)
-
-
-def daily_totals_table(lake: Lake) -> Table:
-    """Trips and fare cents per pickup day. The row of a closed day never changes again."""
-    return lake.table("gold/daily_totals")
-
-
-def late_trips_table(lake: Lake) -> Table:
-    """The valid trips that arrived after their day had been closed."""
-    return lake.table("silver/late_trips", FILE_MONTH)
-
-
-def start_daily_totals(
-    lake: Lake, feed: Feed, lateness_days: int = ALLOWED_LATENESS_DAYS
-) -> StreamingQuery:
-    """Total the valid trips per day, close old days, and divert trips that come after that.
-
-    Time is told by the deliveries, never by the meters: a month's file closes every day that lies
-    more than `lateness_days` before that month. A pickup dated in the future just opens its own
-    day. While months arrive in order, the outcome does not depend on the batching.
-    """
-    totals, late = daily_totals_table(lake), late_trips_table(lake)
-    trips = valid_trips(feed.read(lake.spark, TRIP_FILE), keep=[FILE_MONTH])
-    totals.create_if_absent(_by_day(trips).schema)
-    late.create_if_absent(trips.schema)
-
-    def apply(batch: Batch) -> None:
-        # The totals are committed last, so a replay finds the same days closed as the first try.
-        if not batch.is_new_to(totals):
-            return
-        open_from = _open_from(totals)
-        cutoff = f"greatest({open_from}, date_sub({FILE_MONTH}, {lateness_days}))"
-        is_late = f"(date(pickup_datetime) < {cutoff}) IS TRUE"
-        if batch.is_new_to(late):
-            late.append(batch.rows.where(is_late), notes=batch.receipt)
-        moved_to = batch.rows.selectExpr(f"coalesce(max({cutoff}), {open_from})").first()[0]
-        notes = {**batch.receipt, _OPEN_FROM: moved_to}
-        _add_up(totals, _by_day(batch.rows.where(f"NOT {is_late}")), ["pickup_date"], notes)
-
-    return feed.start(trips, apply)
-
-
-def daily_totals_report(lake: Lake) -> DataFrame:
-    """Each day's totals, whether it is closed, and what arrived too late to be counted."""
-    totals = daily_totals_table(lake)
-    late = _by_day(late_trips_table(lake).read()).toDF("pickup_date", "late_trips", "late_cents")
-    days = totals.read().join(late, "pickup_date", "full").fillna(0)
-    return days.selectExpr(
-        "pickup_date",
-        f"(pickup_date < {_open_from(totals)}) IS TRUE AS is_closed",
-        "trip_count",
-        "fare_cents / 100 AS fare_sum",
-        "late_trips",
-        "late_cents / 100 AS late_fare_sum",
-    )
-
-
-def _open_from(totals: Table) -> str:
-    return f"date({literal(totals.current().notes.get(_OPEN_FROM))})"
-
-
-def _by_day(trips: DataFrame) -> DataFrame:
-    sums = {"trip_count": "count(*)", "fare_cents": f"sum({hundredths('fare_amount')})"}
-    dated = trips.selectExpr("date(pickup_datetime) AS pickup_date", "fare_amount")
-    return aggregate(dated, ["pickup_date"], sums)
-
-
-def _add_up(table: Table, increments: DataFrame, keys: Sequence[str], notes: dict) -> None:
-    """Add a batch's sums to those of a small table, in one commit with the notes."""
-    sums = {name: f"sum({name})" for name in increments.columns if name not in keys}
-    folders = table.current().folders
-    totals = aggregate(union_all([table.read(folders), increments]), keys, sums)
-    table.append(totals, replacing=folders, notes=notes, rebalance=False)

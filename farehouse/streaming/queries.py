@@ -1,35 +1,42 @@
 """The streaming jobs, run by replaying a folder of delivered tables with a restart halfway."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from farehouse.gold.jobs import build_gold
 from farehouse.gold.marts import HOURLY
 from farehouse.lake import Lake
 from farehouse.operators.frames import union_all
 from farehouse.silver.queries import lake_with_silver
-from farehouse.silver.transform import SILVER_COLUMNS
+from farehouse.silver.schema import SILVER_COLUMNS
 from farehouse.sources.datasets import read_dataset, read_datasets
 from farehouse.sources.monthly_folders import FILE_MONTH
-from farehouse.streaming import aggregates, trips
+from farehouse.streaming import aggregates, cutoff, trips, validation
 from farehouse.streaming.replay import replay
 from farehouse.tips.queries import import_models
 
-# How replayed rows arrive: trip files a quarter at a time, corrections in three mixed-up lots.
-_BY_QUARTER = f"trunc({FILE_MONTH}, 'quarter')"
-_OUT_OF_ORDER = "pmod(xxhash64(update_id), 3)"
+
+def _by_quarter(day: Column | str = FILE_MONTH) -> Column:
+    """Let trip files arrive in order, a quarter at a time."""
+    return F.trunc(day, "quarter")
+
+
+def _out_of_order() -> Column:
+    """Let corrections arrive in three lots that have nothing to do with their age."""
+    return F.pmod(F.xxhash64("update_id"), F.lit(3))
 
 
 def stream_silver_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver table after the raw trips have been streamed into it."""
     lake, raw = Lake.scratch(spark), read_dataset(spark, data_dir, "trips_raw")
-    replay(raw, _BY_QUARTER, lambda feed: trips.start_ingest(lake, feed))
+    replay(raw, _by_quarter(), lambda feed: trips.start_ingest(lake, feed))
     return lake.silver.read()
 
 
 def stream_silver_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver table after the corrections have been streamed into it out of order."""
     lake, updates = lake_with_silver(spark, data_dir), read_dataset(spark, data_dir, "trip_updates")
-    replay(updates, _OUT_OF_ORDER, lambda feed: trips.start_merge(lake, feed))
+    replay(updates, _out_of_order(), lambda feed: trips.start_merge(lake, feed))
     return lake.silver.read().select(*SILVER_COLUMNS)
 
 
@@ -37,7 +44,7 @@ def stream_dedupe_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trip key once, from one stream of the monthly files and the later deliveries."""
     lake = Lake.scratch(spark)
     records = union_all(read_datasets(spark, data_dir, "trips_raw", "trip_updates"))
-    arrival = f"coalesce(trunc(date(delivered_at), 'quarter'), {_BY_QUARTER})"
+    arrival = _by_quarter(F.coalesce(F.col("delivered_at").cast("date"), FILE_MONTH))
     replay(records, arrival, lambda feed: trips.start_dedupe(lake, feed))
     return trips.unique_trips_table(lake).read().drop("month_start")
 
@@ -47,14 +54,14 @@ def stream_tip_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     lake, updates = lake_with_silver(spark, data_dir), read_dataset(spark, data_dir, "trip_updates")
     build_gold(lake)
     model = import_models(lake, data_dir).load()
-    replay(updates, _OUT_OF_ORDER, lambda feed: trips.start_scoring(lake, feed, model))
+    replay(updates, _out_of_order(), lambda feed: trips.start_scoring(lake, feed, model))
     return trips.delivery_scores_table(lake).read().drop("pickup_month")
 
 
 def stream_hourly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly mart, as a stream of raw trips has left it."""
     lake, raw = Lake.scratch(spark), read_dataset(spark, data_dir, "trips_raw")
-    replay(raw, _BY_QUARTER, lambda feed: aggregates.start_hourly_mart(lake, feed))
+    replay(raw, _by_quarter(), lambda feed: aggregates.start_hourly_mart(lake, feed))
     return HOURLY.table(lake).read()
 
 
@@ -62,19 +69,19 @@ def stream_district_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pickups and fares per district in one-hour windows that start every half hour."""
     lake = Lake.scratch(spark)
     raw, zones = read_datasets(spark, data_dir, "trips_raw", "trip_zones")
-    replay(raw, _BY_QUARTER, lambda feed: aggregates.start_district_windows(lake, feed, zones))
-    return aggregates.district_windows_table(lake).read().drop("window_year")
+    replay(raw, _by_quarter(), lambda feed: aggregates.start_district_windows(lake, feed, zones))
+    return aggregates.district_windows(lake)
 
 
 def stream_quality_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streamed rows per monthly file and outcome of cleaning, next to the quarantined ones."""
     lake, raw = Lake.scratch(spark), read_dataset(spark, data_dir, "trips_raw")
-    replay(raw, _BY_QUARTER, lambda feed: aggregates.start_validation(lake, feed))
-    return aggregates.validation_report(lake)
+    replay(raw, _by_quarter(), lambda feed: validation.start_validation(lake, feed))
+    return validation.validation_report(lake)
 
 
 def stream_late_trip_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily totals that close after the allowed lateness, next to the trips that came too late."""
     lake, raw = Lake.scratch(spark), read_dataset(spark, data_dir, "trips_raw")
-    replay(raw, _BY_QUARTER, lambda feed: aggregates.start_daily_totals(lake, feed))
-    return aggregates.daily_totals_report(lake)
+    replay(raw, _by_quarter(), lambda feed: cutoff.start_daily_totals(lake, feed))
+    return cutoff.daily_totals_report(lake)

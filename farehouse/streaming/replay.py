@@ -2,23 +2,23 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from farehouse.session import scratch_folder
+from farehouse.scratch import scratch_folder
 from farehouse.sources.storage import Storage
 from farehouse.streaming.feed import Feed
 
 
-def replay(rows: DataFrame, arrival: str, start: Callable[[Feed], StreamingQuery]) -> None:
+def replay(rows: DataFrame, arrival: Column, start: Callable[[Feed], StreamingQuery]) -> None:
     """Feed all `rows`, unchanged, to the job that `start` starts, and wait until it has them.
 
-    Rows for which the formula `arrival` is equal arrive together, in its order as text.
+    Rows for which `arrival` is equal arrive together, in its order as text.
     Halfway, the job is stopped and started again from its saved progress.
     """
     storage = Storage(rows.sparkSession, scratch_folder(rows.sparkSession, "replay"))
     feed = Feed(f"{storage.root}/inbox", f"{storage.root}/progress", keep_running=True)
-    waiting = rows.selectExpr("*", f"{arrival} AS arrival").write.partitionBy("arrival")
+    waiting = rows.withColumn("arrival", arrival).write.partitionBy("arrival")
     waiting.parquet(f"{storage.root}/waiting")
     storage.make_folder("inbox")
 

@@ -4,23 +4,17 @@ from collections.abc import Sequence
 from itertools import combinations_with_replacement
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from farehouse.defaults import FIRST_HELD_OUT_MONTH, TARGET_YEAR
 from farehouse.functions import metrics
-from farehouse.functions.sql import literal
+from farehouse.functions.numbers import sum_or_zero
 from farehouse.gold.marts import HOURLY, LOCATION
-from farehouse.operators.frames import (
-    aggregate,
-    aggregate_by_grains,
-    aggregate_to_rows,
-    named,
-    packed,
-    with_columns,
-)
+from farehouse.operators.frames import aggregate_by_grains, aggregate_to_rows, as_rows
 from farehouse.operators.joins import broadcast_if_small
-from farehouse.session import checkpointed
-from farehouse.silver.transform import picked_up_in
+from farehouse.scratch import checkpointed
+from farehouse.silver.periods import picked_up_in
 from farehouse.tips.features import LABEL
 from farehouse.tips.training import TimeSplit
 
@@ -51,21 +45,20 @@ def mart_baselines(
     split = TimeSplit.of_year(silver, year, first_held_out_month)
     grains = {"hourly": HOURLY.keys, "location": LOCATION.keys}
     means = checkpointed(
-        aggregate_by_grains(split.train, {"overall": (), **grains}, {"mean": f"avg({LABEL})"})
+        aggregate_by_grains(split.train, {"overall": (), **grains}, F.avg(LABEL).alias("mean"))
     )
-    overall_row = means.where("grain = 'overall'").first()
-    overall = literal(overall_row.mean if overall_row else None)
+    overall = means.where(F.col("grain") == "overall").first()
 
-    scored = split.test.selectExpr("*", f"double({overall}) AS overall")
+    scored = split.test.withColumn("overall", F.lit(overall and overall.mean).cast("double"))
     for grain, keys in grains.items():
-        known = means.where(f"grain = {literal(grain)}").selectExpr(*keys, f"mean AS {grain}")
+        known = means.where(F.col("grain") == grain).select(*keys, F.col("mean").alias(grain))
         scored = scored.join(broadcast_if_small(known), list(keys), "left")
     lines = (
         {
-            "baseline": literal(name),
-            "scored_rows": "count(*)",
-            "fallback_rows": f"count_if({name} IS NULL)" if name in grains else "0L",
-            **metrics.error_metrics(LABEL, f"coalesce({name}, overall)"),
+            "baseline": F.lit(name),
+            "scored_rows": F.count("*"),
+            "fallback_rows": F.count_if(F.isnull(name) & (name in grains)),
+            **metrics.error_metrics(F.col(LABEL), F.coalesce(name, "overall")),
         }
         for name in ("overall", *grains)
     )
@@ -83,33 +76,39 @@ def additive_effects(
 
     Backfitting updates one factor at a time from what the others leave unexplained; `shrinkage`
     imaginary trips without effect pull thin levels towards 0. An update only needs sums, so the
-    trips are reduced once to a cell per combination of levels, and the sweeps run on the cells.
+    trips are reduced once to a cell per combination of levels. The sweeps and their windows run
+    on the cells, where a level with a third of all trips is no larger than any other.
     """
-    sums = {"trips": "count(*)", "tips": f"sum({LABEL})"}
-    cells = checkpointed(aggregate(silver.where(picked_up_in(year)), factors, sums))
-    mean = f"double({literal(cells.selectExpr('sum(tips) / sum(trips)').first()[0])})"
+    trips, tips = F.col("trips"), F.col("tips")
+    cells = checkpointed(
+        silver.where(picked_up_in(year))
+        .groupBy(*factors)
+        .agg(F.count("*").alias("trips"), F.sum(LABEL).alias("tips"))
+    )
+    mean = F.lit(cells.agg(F.sum(tips) / F.sum(trips)).first()[0]).cast("double")
     effects = {factor: f"{factor}_effect" for factor in factors}
 
-    def updated(factor: str) -> str:
-        explained = " + ".join([mean, *(effects[other] for other in factors if other != factor)])
-        level = f"OVER (PARTITION BY {factor})"
-        weight = f"sum(trips) {level} + {literal(shrinkage)}"
-        return f"sum(tips - trips * ({explained})) {level} / ({weight})"
+    def updated(factor: str) -> Column:
+        explained = sum((F.col(effects[other]) for other in factors if other != factor), mean)
+        level = Window.partitionBy(factor)
+        return F.sum(tips - trips * explained).over(level) / (F.sum(trips).over(level) + shrinkage)
 
-    cells = with_columns(cells, dict.fromkeys(effects.values(), "0D"))
+    updates = {effect: updated(factor) for factor, effect in effects.items()}
+    cells = cells.withColumns(dict.fromkeys(updates, F.lit(0.0)))
     for _ in range(sweeps):
-        for factor, effect in effects.items():
-            cells = with_columns(cells, {effect: updated(factor)})
+        for effect, update in updates.items():
+            cells = cells.withColumn(effect, update)
         cells = checkpointed(cells)
 
-    levels = packed(
-        {"factor": literal(factor), "factor_level": factor, "effect": effect}
+    levels = as_rows(
+        {"factor": F.lit(factor), "factor_level": F.col(factor), "effect": F.col(effect)}
         for factor, effect in effects.items()
     )
-    return aggregate(
-        cells.selectExpr("trips", f"inline({levels})"),
-        ["factor", "factor_level"],
-        {"trip_count": "sum(trips)", "effect": "max(effect)", "overall_mean": mean},
+    return (
+        cells.select(trips, levels)
+        .groupBy("factor", "factor_level")
+        .agg(F.sum(trips).alias("trip_count"), F.max("effect").alias("effect"))
+        .withColumn("overall_mean", mean)
     )
 
 
@@ -118,20 +117,19 @@ def linear_baseline(
 ) -> DataFrame:
     """Ordinary least squares on the earlier months: a row per term, with the later months' RMSE."""
     split = TimeSplit.of_year(silver, year, first_held_out_month)
-    terms = named({name: f"double({formula})" for name, formula in LINEAR_TERMS.items()})
-    train_rows, coefficients = _least_squares(split.train.selectExpr(*terms, LABEL))
-    predicted = " + ".join(f"{name} * {literal(weight)}" for name, weight in coefficients.items())
+    terms = [F.expr(term).cast("double").alias(name) for name, term in LINEAR_TERMS.items()]
+    train_rows, coefficients = _least_squares(split.train.select(*terms, LABEL))
+    predicted = sum(F.col(name) * weight for name, weight in coefficients.items())
+    shared = {
+        "train_rows": F.lit(train_rows).cast("bigint"),
+        "test_rows": F.count("*"),
+        "test_rmse": metrics.rmse(F.col(LABEL), predicted),
+    }
     lines = (
-        {
-            "term": literal(name),
-            "coefficient": literal(weight),
-            "train_rows": f"bigint({train_rows})",
-            "test_rows": "count(*)",
-            "test_rmse": metrics.rmse(LABEL, predicted),
-        }
+        {"term": F.lit(name), "coefficient": F.lit(weight), **shared}
         for name, weight in coefficients.items()
     )
-    return aggregate_to_rows(split.test.selectExpr(*terms, LABEL), [], lines)
+    return aggregate_to_rows(split.test.select(*terms, LABEL), [], lines)
 
 
 def _least_squares(rows: DataFrame) -> tuple[int, dict[str, float]]:
@@ -141,8 +139,8 @@ def _least_squares(rows: DataFrame) -> tuple[int, dict[str, float]]:
     one per term, to be solved. They are scaled first, so that units do not affect the accuracy.
     """
     names = rows.columns
-    products = (f"coalesce(sum({a} * {b}), 0)" for a, b in combinations_with_replacement(names, 2))
-    row_count, *sums = rows.selectExpr("count(*)", *products).first()
+    pairs = combinations_with_replacement(map(F.col, names), 2)
+    row_count, *sums = rows.agg(F.count("*"), *(sum_or_zero(a * b) for a, b in pairs)).first()
     upper = np.zeros((len(names), len(names)))
     upper[np.triu_indices(len(names))] = sums
     moments = upper + np.triu(upper, 1).T

@@ -3,70 +3,71 @@
 `scored` holds rows with the label and a prediction; `feature_rows` comes from `Enricher`.
 """
 
+from collections import Counter
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from farehouse.functions import metrics
-from farehouse.functions.sql import literal
 from farehouse.operators.frames import (
-    aggregate,
+    NamedColumns,
     aggregate_by_grains,
     aggregate_to_rows,
+    aliased,
     report_frame,
-    with_columns,
 )
 from farehouse.operators.ranking import at_share, values_at_positions
-from farehouse.session import stored_copy
+from farehouse.scratch import stored_copy
 from farehouse.tips.features import LABEL, PREDICTION, missing_features, require_features
-from farehouse.tips.models import TipModel, TreeModel
+from farehouse.tips.models import TipModel, TreeModel, compiled_apart, sum_of_trees
 
 SEGMENTS = ("pickup_month", "pickup_hour", "payment_type", "pu_location_id")
 
-_ERRORS = {
-    "scored_rows": "count(*)",
-    "rmse": metrics.rmse(LABEL, PREDICTION),
-    "mae": metrics.mae(LABEL, PREDICTION),
-}
+
+def _errors() -> NamedColumns:
+    actual, predicted = F.col(LABEL), F.col(PREDICTION)
+    return {
+        "scored_rows": F.count("*"),
+        "rmse": metrics.rmse(actual, predicted),
+        "mae": metrics.mae(actual, predicted),
+    }
 
 
 def errors_by_segment(scored: DataFrame, dimensions: Sequence[str] = SEGMENTS) -> DataFrame:
     """The errors overall and for every value of each dimension, from one pass."""
-    figures = {
-        **_ERRORS,
-        "bias": metrics.bias(LABEL, PREDICTION),
-        "r2": metrics.r2(LABEL, PREDICTION),
-    }
+    actual, predicted = F.col(LABEL), F.col(PREDICTION)
+    figures = {**_errors(), "bias": F.avg(predicted - actual), "r2": metrics.r2(actual, predicted)}
     grains = {"all": (), **{name: (name,) for name in dimensions}}
-    codes = with_columns(scored, {name: f"int({name})" for name in dimensions})
-    return aggregate_by_grains(codes, grains, figures).selectExpr(
-        "grain AS dimension", f"coalesce({', '.join(dimensions)}) AS segment", *figures
+    codes = scored.withColumns({name: F.col(name).cast("int") for name in dimensions})
+    return aggregate_by_grains(codes, grains, *aliased(figures)).select(
+        F.col("grain").alias("dimension"), F.coalesce(*dimensions).alias("segment"), *figures
     )
 
 
 def calibration(scored: DataFrame, band_width: int = 2) -> DataFrame:
     """Actual against predicted tips in bands of the prediction, and each band's exact p90 error."""
-    banded = stored_copy(scored.select(LABEL, PREDICTION)).selectExpr(
-        "*",
-        f"int(floor({PREDICTION} / {band_width}) * {band_width}) AS band_start",
-        f"abs({PREDICTION} - {LABEL}) AS abs_error",
+    actual, predicted = F.col(LABEL), F.col(PREDICTION)
+    banded = stored_copy(scored.select(actual, predicted)).withColumns(
+        {
+            "band_start": (F.floor(predicted / band_width) * band_width).cast("int"),
+            "abs_error": F.abs(predicted - actual),
+        }
     )
-    sums = {
-        "predicted": f"sum({PREDICTION})",
-        "actual": f"sum({LABEL})",
-        "zero_tips": f"count_if({LABEL} = 0)",
-    }
+    sums = {"predicted": F.sum(predicted), "tips": F.sum(actual), "zeros": F.count_if(actual == 0)}
     # Errors hardly ever repeat, so only narrow buckets keep their distinct values few.
     bands = values_at_positions(
         banded, ["band_start"], "abs_error", {"p90": at_share(9, 10)}, sums=sums, resolution=2**14
     )
-    return bands.selectExpr(
+    size = F.col("group_size")
+    return bands.select(
         "band_start",
-        "group_size AS scored_rows",
-        "predicted / group_size AS avg_prediction",
-        "actual / group_size AS avg_tip_pct",
-        "zero_tips / group_size AS zero_tip_share",
-        "p90 AS p90_abs_error",
+        size.alias("scored_rows"),
+        (F.col("predicted") / size).alias("avg_prediction"),
+        (F.col("tips") / size).alias("avg_tip_pct"),
+        (F.col("zeros") / size).alias("zero_tip_share"),
+        F.col("p90").alias("p90_abs_error"),
     )
 
 
@@ -74,62 +75,78 @@ def compare_models(models: Mapping[int, TipModel], feature_rows: DataFrame) -> D
     """Score the same rows with every version in one pass, refusing those that lack features."""
     scored, lines = feature_rows, []
     for index, (version, model) in enumerate(models.items()):
-        missing = missing_features(model.features)
-        predicted = "double(NULL)" if missing else f"prediction_{index}"
-        if not missing:
-            scored = model.predict(scored).withColumnRenamed(PREDICTION, predicted)
+        missing, name = missing_features(model.features), f"prediction_{index}"
+        if missing:
+            scored = scored.withColumn(name, F.lit(None).cast("double"))
+        else:
+            scored = model.predict(scored).withColumnRenamed(PREDICTION, name)
         lines.append(
             {
-                "model_version": literal(version),
-                "status": literal("refused" if missing else "scored"),
-                "missing_features": literal(",".join(missing)) if missing else "string(NULL)",
-                "scored_rows": f"count({predicted})",
-                **metrics.error_metrics(LABEL, predicted),
+                "model_version": F.lit(version),
+                "status": F.lit("refused" if missing else "scored"),
+                "missing_features": F.lit(",".join(missing) if missing else None).cast("string"),
+                "scored_rows": F.count(name),
+                **metrics.error_metrics(F.col(LABEL), F.col(name)),
             }
         )
-    return _with_best(aggregate_to_rows(scored, [], lines), ties="model_version DESC")
+    return _with_best(aggregate_to_rows(scored, [], lines), ties=F.desc("model_version"))
 
 
 def errors_by_tree_count(model: TreeModel, feature_rows: DataFrame) -> DataFrame:
     """The errors of the model's first k trees, for every k. Each tree is evaluated once per row."""
     require_features(model.features)
-    tree_counts = range(1, len(model.trees) + 1)
-    outputs = (tree.alias(f"tree_{k}") for k, tree in enumerate(model.tree_outputs(), start=1))
-    partial = " + ".join(["0D", *(f"if(tree_count >= {k}, tree_{k}, 0)" for k in tree_counts)])
-    partial_scores = (
-        feature_rows.select(LABEL, *outputs)
-        .selectExpr("*", f"explode(sequence(1, {len(tree_counts)})) AS tree_count")
-        .selectExpr("tree_count", LABEL, f"{partial} AS {PREDICTION}")
+    outputs = {f"tree_{no}": compiled_apart(tree.output()) for no, tree in enumerate(model.trees)}
+    running_sums = F.array(*accumulate(map(F.col, outputs), initial=F.lit(0.0)))
+    errors = (
+        feature_rows.select(LABEL, *aliased(outputs))
+        .select(LABEL, running_sums.alias("sums"))
+        .select(LABEL, F.posexplode_outer("sums").alias("tree_count", PREDICTION))
+        .groupBy("tree_count")
+        .agg(*aliased(_errors()))
     )
-    errors = aggregate(partial_scores, ["tree_count"], _ERRORS)
-    counts = report_frame(feature_rows.sparkSession, zip(tree_counts), "tree_count int")
-    curve = counts.join(errors, "tree_count", "left").fillna(0, "scored_rows")
-    return _with_best(curve, ties="tree_count")
+    tree_counts = [(count,) for count in range(1, len(model.trees) + 1)]
+    curve = report_frame(feature_rows.sparkSession, tree_counts, "tree_count int")
+    curve = curve.join(errors, "tree_count", "left").fillna(0, "scored_rows")
+    return _with_best(curve, ties=F.asc("tree_count"))
 
 
-def _with_best(candidates: DataFrame, ties: str) -> DataFrame:
-    place = f"row_number() OVER (ORDER BY rmse NULLS LAST, {ties})"
-    return candidates.selectExpr("*", f"rmse IS NOT NULL AND {place} = 1 AS is_best")
+def _with_best(candidates: DataFrame, ties: Column) -> DataFrame:
+    """Mark the lowest error. The window runs over one row per candidate."""
+    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("rmse"), ties))
+    return candidates.withColumn("is_best", F.isnotnull("rmse") & (place == 1))
 
 
 def feature_reliance(model: TreeModel, feature_rows: DataFrame) -> DataFrame:
-    """For each feature, the model's error when that feature is replaced by its mean.
-
-    Every row is scored once as it is and once per tested feature, all inside its own task.
-    """
+    """For each feature, the model's error when that feature is replaced by its mean."""
     require_features(model.features)
-    splits = model.split_counts()
-    variants = {name: number for number, name in enumerate(splits, start=1)}
-    means = aggregate(feature_rows, [], {name: f"avg({name})" for name in model.features}).first()
-    blinded = {
-        name: f"if(variant = {number}, {literal(means[name])}, {name})"
-        for name, number in variants.items()
-    }
-    copies = feature_rows.selectExpr("*", f"explode(sequence(0, {len(variants)})) AS variant")
-    scored = model.predict(with_columns(copies, blinded))
-    errors = dict(aggregate(scored, ["variant"], {"rmse": _ERRORS["rmse"]}).collect())
+    splits = Counter(name for tree in model.trees for name in tree.tested_features())
+    bits = {name: 1 << index for index, name in enumerate(splits)}
+    scored = _blinded_scores(model, feature_rows, bits)
+    errors = dict(scored.groupBy("blinded").agg(_errors()["rmse"]).collect())
     return report_frame(
         feature_rows.sparkSession,
-        [(f, splits[f], errors.get(0), errors.get(variants.get(f, 0))) for f in model.features],
+        [(f, splits[f], errors.get(0), errors.get(bits.get(f, 0))) for f in model.features],
         "feature_name string, split_count bigint, base_rmse double, blinded_rmse double",
     )
+
+
+def _blinded_scores(model: TreeModel, rows: DataFrame, bits: Mapping[str, int]) -> DataFrame:
+    """Score each row as it is (`blinded` 0), and once with each feature's bit, inside its task.
+
+    A tree is only walked again if the row's path through it tests the blinded feature.
+    """
+    means = rows.agg(*(F.avg(name).alias(name) for name in model.features)).first()
+    blinded = F.col("blinded")
+    as_is, outputs = {}, []
+    for no, tree in enumerate(model.trees):
+        as_is[f"output_{no}"] = compiled_apart(tree.output())
+        as_is[f"path_{no}"] = compiled_apart(tree.path_mask(bits))
+        unaffected = F.col(f"path_{no}").bitwiseAND(blinded) == 0
+        outputs.append(F.when(unaffected, F.col(f"output_{no}")).otherwise(tree.output()))
+    replaced = {f: F.when(blinded == bit, means[f]).otherwise(F.col(f)) for f, bit in bits.items()}
+    return (
+        rows.select(LABEL, *bits, *aliased(as_is))
+        .withColumn("blinded", F.explode(F.lit([0, *bits.values()])))
+        .withColumns(replaced)
+        .select(blinded, LABEL, sum_of_trees(outputs).alias(PREDICTION))
+    )

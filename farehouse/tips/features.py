@@ -1,29 +1,21 @@
 """The tip model's features: a trip's own values, and mart averages for its hour and zone."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farehouse.defaults import FIRST_PLAUSIBLE_YEAR, TARGET_YEAR
 from farehouse.errors import MissingFeaturesError
-from farehouse.functions.sql import literal
-from farehouse.gold.marts import (
-    HOURLY,
-    LOCATION,
-    MEAN_FARE,
-    MEAN_TIP_PCT,
-    ROLLED_UP,
-    TOTALS,
-    build_together,
-)
+from farehouse.gold import marts
+from farehouse.gold.marts import HOURLY, LOCATION
 from farehouse.lake import Lake
-from farehouse.operators.frames import aggregate, aggregate_by_grains, aggregate_to_rows, named
+from farehouse.operators.frames import aggregate_by_grains, aggregate_to_rows
 from farehouse.operators.joins import broadcast_if_small
-from farehouse.session import checkpointed
-from farehouse.silver.transform import picked_up_between, picked_up_in
+from farehouse.scratch import checkpointed
+from farehouse.silver.periods import picked_up_between, picked_up_in
 
 LABEL = "tip_pct"
 PREDICTION = "prediction"
@@ -82,24 +74,26 @@ class Enricher:
     zones: DataFrame
 
     @classmethod
-    def from_marts(cls, hourly: DataFrame, location: DataFrame, by_month: bool = False):
+    def from_marts(
+        cls, hourly: DataFrame, location: DataFrame, by_month: bool = False
+    ) -> "Enricher":
         """Use marts that are stored or checkpointed; `by_month` if each month has its own rows."""
         month = ["pickup_month"] if by_month else []
         # A week has 168 hours, but the zones are whatever the meters send, so they are measured.
         return cls(
-            F.broadcast(hourly.selectExpr(*month, *HOURLY.keys, *named(HOUR_FEATURES))),
-            broadcast_if_small(location.selectExpr(*month, *LOCATION.keys, *named(ZONE_FEATURES))),
+            F.broadcast(hourly.select(*month, *HOURLY.keys, *_renamed(HOUR_FEATURES))),
+            broadcast_if_small(location.select(*month, *LOCATION.keys, *_renamed(ZONE_FEATURES))),
         )
 
     @classmethod
-    def from_lake(cls, lake: Lake):
+    def from_lake(cls, lake: Lake) -> "Enricher":
         """Use the marts that the gold job has stored."""
         return cls.from_marts(HOURLY.table(lake).read(), LOCATION.table(lake).read())
 
     @classmethod
-    def from_trips(cls, silver: DataFrame):
+    def from_trips(cls, silver: DataFrame) -> "Enricher":
         """Build both marts over just these silver rows."""
-        return cls.from_marts(*build_together(silver, [HOURLY, LOCATION]))
+        return cls.from_marts(*marts.build_together(silver, [HOURLY, LOCATION]))
 
     def feature_rows(self, silver: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """One row per trip: `row_id`, the label, the features as doubles, and the `keep` columns.
@@ -110,8 +104,12 @@ class Enricher:
         for mart, features in ((self.hours, HOUR_FEATURES), (self.zones, ZONE_FEATURES)):
             keys = [name for name in mart.columns if name not in features]
             enriched = enriched.join(mart, keys, "left")
-        doubles = named({name: f"double({name})" for name in FEATURES})
-        return enriched.selectExpr("row_id", LABEL, *doubles, *keep)
+        doubles = (F.col(name).cast("double") for name in FEATURES)
+        return enriched.select("row_id", LABEL, *doubles, *keep)
+
+
+def _renamed(features: Mapping[str, str]) -> list[Column]:
+    return [F.col(column).alias(feature) for feature, column in features.items()]
 
 
 def running_totals(
@@ -122,16 +120,20 @@ def running_totals(
     A month's rows cover all trips since `first_year` up to its end or, without `own_month`, up to
     its start. The trips are scanned once; only their monthly totals are added up again.
     """
-    history = silver.where(picked_up_between(date(first_year, 1, 1), date(year + 1, 1, 1)))
-    first_use = f"if({picked_up_in(year)}, pickup_month + {0 if own_month else 1}, 1)"
-    usable = history.selectExpr("*", f"{first_use} AS first_use").where("first_use <= 12")
+    own_or_next = F.col("pickup_month") + (0 if own_month else 1)
+    history = (
+        silver.where(picked_up_between(date(first_year, 1, 1), date(year + 1, 1, 1)))
+        .withColumn("first_use", F.when(picked_up_in(year), own_or_next).otherwise(1))
+        .where(F.col("first_use") <= 12)
+    )
     grains = {"hours": (*HOURLY.keys, "first_use"), "zones": (*LOCATION.keys, "first_use")}
-    uses = aggregate_by_grains(usable, grains, TOTALS).selectExpr(
-        "*", "explode(sequence(first_use, 12)) AS pickup_month"
+    running = checkpointed(
+        aggregate_by_grains(history, grains, *marts.totals())
+        .withColumn("pickup_month", F.explode(F.sequence("first_use", F.lit(12))))
+        .groupBy("grain", *HOURLY.keys, *LOCATION.keys, "pickup_month")
+        .agg(*marts.rolled_up())
     )
-    keys = ["grain", *HOURLY.keys, *LOCATION.keys, "pickup_month"]
-    running = checkpointed(aggregate(uses, keys, ROLLED_UP))
-    return running.where("grain = 'hours'"), running.where("grain = 'zones'")
+    return running.where(F.col("grain") == "hours"), running.where(F.col("grain") == "zones")
 
 
 def prior_month_features(silver: DataFrame, year: int = TARGET_YEAR) -> DataFrame:
@@ -139,39 +141,35 @@ def prior_month_features(silver: DataFrame, year: int = TARGET_YEAR) -> DataFram
 
     The stored marts include a trip's own tip, which flatters any model; these features do not.
     """
-    trips = silver.where(picked_up_in(year))
     hours, zones = running_totals(silver, year, own_month=False)
-
-    def averages(rows: DataFrame, keys: Sequence[str], count: str, suffix: str) -> DataFrame:
-        return rows.selectExpr(
+    trips = enriched = silver.where(picked_up_in(year))
+    for totals, mart, count, suffix in (
+        (hours, HOURLY, "hour_trips", "hour"),
+        (zones, LOCATION, "zone_trips", "loc"),
+    ):
+        keys = ["pickup_month", *mart.keys]
+        averages = totals.select(
             *keys,
-            f"trips AS {count}",
-            f"{MEAN_FARE} AS g_avg_fare_{suffix}",
-            f"{MEAN_TIP_PCT} AS g_avg_tip_pct_{suffix}",
+            marts.TRIPS.alias(count),
+            marts.MEAN_FARE.alias(f"g_avg_fare_{suffix}"),
+            marts.MEAN_TIP_PCT.alias(f"g_avg_tip_pct_{suffix}"),
         )
-
-    hour_keys, zone_keys = ["pickup_month", *HOURLY.keys], ["pickup_month", *LOCATION.keys]
-    by_hour = broadcast_if_small(averages(hours, hour_keys, "hour_trips", "hour"))
-    by_zone = broadcast_if_small(averages(zones, zone_keys, "zone_trips", "loc"))
-    enriched = trips.join(by_hour, hour_keys, "left").join(by_zone, zone_keys, "left")
+        enriched = enriched.join(broadcast_if_small(averages), keys, "left").fillna(0, count)
     added = [name for name in enriched.columns if name not in trips.columns]
-    return enriched.select("row_id", LABEL, "is_airport_trip", *added).fillna(
-        0, ["hour_trips", "zone_trips"]
-    )
+    return enriched.select("row_id", LABEL, "is_airport_trip", *added)
 
 
 def check_model_inputs(inputs: DataFrame, feature_rows: DataFrame) -> DataFrame:
     """For each input of each saved model: whether it is supplied, and in how many rows as null."""
     lines = (
-        {"feature_name": literal(name), "null_rows": f"count(*) - count({name})"}
-        for name in FEATURES
+        {"feature_name": F.lit(name), "null_rows": F.count_if(F.isnull(name))} for name in FEATURES
     )
-    supplied = aggregate_to_rows(feature_rows, [], lines)
-    return inputs.join(supplied, "feature_name", "left").selectExpr(
+    supplied = F.isnotnull("null_rows")
+    return inputs.join(aggregate_to_rows(feature_rows, [], lines), "feature_name", "left").select(
         "model_version",
         "feature_no",
         "feature_name",
-        "null_rows IS NOT NULL AS supplied",
+        supplied.alias("supplied"),
         "null_rows",
-        "bool_and(null_rows IS NOT NULL) OVER (PARTITION BY model_version) AS model_ready",
+        F.bool_and(supplied).over(Window.partitionBy("model_version")).alias("model_ready"),
     )

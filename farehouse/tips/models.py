@@ -1,14 +1,16 @@
 """The two forms in which tip models are saved: tables of tree nodes, and Spark ML pipelines."""
 
+import math
 from collections import Counter, defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from farehouse.functions.sql import literal, quoted
+from farehouse.functions.names import quoted
 from farehouse.tips.features import PREDICTION, require_features
 
 # The `feature_no` that marks a leaf.
@@ -16,55 +18,77 @@ _LEAF = -1
 
 
 @dataclass(frozen=True)
-class TreeModel:
-    """A sum of regression trees that Spark evaluates as one SQL expression, without a shuffle.
+class Tree:
+    """A regression tree. Values up to the threshold go left; others, and null, go right.
 
-    `inputs` maps each `feature_no` to its name; a tree maps each `node_no` to its row of the
-    node table. A value goes left if it is at most the threshold, else right, as null does.
+    `nodes` maps each `node_no` to its row of the node table, and `inputs` each `feature_no` to
+    its name. A tree becomes one nested condition, which Spark compiles: no UDF, join or shuffle.
     """
 
+    nodes: Mapping[int, Row]
     inputs: Mapping[int, str]
-    trees: Sequence[Mapping[int, Row]]
 
-    @property
-    def features(self) -> list[str]:
-        """The names of the expected features, in order."""
-        return [name for _, name in sorted(self.inputs.items())]
+    def tested_features(self) -> list[str]:
+        """The feature of every node that is not a leaf."""
+        numbers = (node.feature_no for node in self.nodes.values())
+        return [self.inputs[number] for number in numbers if number != _LEAF]
+
+    def output(self) -> Column:
+        """The weighted value of the leaf that a row reaches."""
+        return F.expr(self._walk(lambda leaf, _: _double(leaf.tree_weight * leaf.leaf_value)))
+
+    def path_mask(self, bits: Mapping[str, int]) -> Column:
+        """The sum of the `bits` of the features that are tested on a row's way to its leaf."""
+        return F.expr(self._walk(lambda _, tested: f"{sum(bits[name] for name in tested)}L"))
+
+    def _walk(
+        self,
+        at_leaf: Callable[[Row, frozenset[str]], str],
+        node_no: int = 0,
+        tested: frozenset[str] = frozenset(),
+    ) -> str:
+        """A subtree as SQL text, which reaches Spark in one call instead of several per node."""
+        node = self.nodes[node_no]
+        if node.feature_no == _LEAF:
+            return at_leaf(node, tested)
+        name = self.inputs[node.feature_no]
+        left = self._walk(at_leaf, node.left_no, tested | {name})
+        right = self._walk(at_leaf, node.right_no, tested | {name})
+        return f"if({quoted(name)} <= {_double(node.threshold)}, {left}, {right})"
 
-    def split_counts(self) -> Counter:
-        """How many nodes test each feature."""
-        tested = (node.feature_no for tree in self.trees for node in tree.values())
-        return Counter(self.inputs[number] for number in tested if number != _LEAF)
 
-    def tree_outputs(self) -> list[Column]:
-        """The weighted leaf value that a row reaches in each tree."""
-        outputs = (F.expr(self._branch(tree, 0)) for tree in self.trees)
-        # Spark evaluates a repeated expression once, in a method of its own. Inlined, the trees
-        # would form one method too large for the JVM to compile, and run five times slower.
-        return [F.greatest(output, output) for output in outputs]
+def _double(value: float) -> str:
+    return f"{value!r}D" if math.isfinite(value) else f"double('{value}')"
 
-    def prediction(self) -> Column:
-        """The sum over all trees."""
-        return _balanced_sum(self.tree_outputs() or [F.lit(0.0)])
 
-    def predict(self, rows: DataFrame) -> DataFrame:
-        """Add the column `prediction`."""
-        require_features(self.features, rows.columns)
-        return rows.withColumn(PREDICTION, self.prediction())
+def compiled_apart(value: Column) -> Column:
+    """The same value, which Spark computes in a method of its own because it occurs twice.
 
-    def _branch(self, tree: Mapping[int, Row], node_no: int) -> str:
-        node = tree[node_no]
-        if node.feature_no == _LEAF:
-            return literal(node.tree_weight * node.leaf_value)
-        goes_left = f"{quoted(self.inputs[node.feature_no])} <= {literal(node.threshold)}"
-        left, right = self._branch(tree, node.left_no), self._branch(tree, node.right_no)
-        return f"if({goes_left}, {left}, {right})"
+    Inlined, many trees would form one method too large for the JVM to optimise, and scoring would
+    be several times slower.
+    """
+    return F.greatest(value, value)
 
 
-def _balanced_sum(terms: Sequence[Column]) -> Column:
-    """Add by halves, which keeps the expression shallow however many terms there are."""
-    middle = len(terms) // 2
-    return _balanced_sum(terms[:middle]) + _balanced_sum(terms[middle:]) if middle else terms[0]
+def sum_of_trees(outputs: Sequence[Column]) -> Column:
+    """Add by halves, which keeps the expression shallow however many trees there are."""
+    if len(outputs) <= 1:
+        return compiled_apart(outputs[0]) if outputs else F.lit(0.0)
+    middle = len(outputs) // 2
+    return sum_of_trees(outputs[:middle]) + sum_of_trees(outputs[middle:])
+
+
+@dataclass(frozen=True)
+class TreeModel:
+    """A sum of regression trees, and the names of the features it expects, in order."""
+
+    features: Sequence[str]
+    trees: Sequence[Tree]
+
+    def predict(self, rows: DataFrame) -> DataFrame:
+        """Add the column `prediction`."""
+        require_features(self.features, rows.columns)
+        return rows.withColumn(PREDICTION, sum_of_trees([tree.output() for tree in self.trees]))
 
 
 def load_tree_models(inputs: DataFrame, nodes: DataFrame) -> dict[int, TreeModel]:
@@ -76,8 +100,11 @@ def load_tree_models(inputs: DataFrame, nodes: DataFrame) -> dict[int, TreeModel
     for row in nodes.collect():
         trees[row.model_version][row.tree_no][row.node_no] = row
     return {
-        version: TreeModel(names[version], [trees[version][no] for no in sorted(trees[version])])
-        for version in sorted(names)
+        version: TreeModel(
+            [name for _, name in sorted(by_number.items())],
+            [Tree(trees[version][tree_no], by_number) for tree_no in sorted(trees[version])],
+        )
+        for version, by_number in sorted(names.items())
     }
 
 
@@ -96,8 +123,17 @@ class FittedModel:
 
     pipeline: PipelineModel
 
+    @classmethod
+    def load(cls, path: str) -> "FittedModel":
+        """Read a pipeline that any Spark job has saved. It will keep rows with null features."""
+        pipeline = PipelineModel.load(path)
+        if not isinstance(pipeline.stages[0], VectorAssembler):
+            raise ValueError(f"The first stage of the model at {path} is no VectorAssembler.")
+        pipeline.stages[0].setHandleInvalid("keep")
+        return cls(pipeline)
+
     @property
-    def features(self) -> list[str]:
+    def features(self) -> Sequence[str]:
         """The names of the expected features, in order."""
         return list(self.pipeline.stages[0].getInputCols())
 

@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from farehouse.defaults import MODEL_IN_USE, TARGET_YEAR
 from farehouse.gold.jobs import build_gold
 from farehouse.lake import Lake
+from farehouse.silver.periods import picked_up_in
 from farehouse.silver.queries import lake_with_silver, silver_trips
-from farehouse.silver.transform import picked_up_in
 from farehouse.sources.datasets import read_dataset, read_datasets
 from farehouse.tips import baselines, evaluation, features, scoring, training
 from farehouse.tips.models import TreeModel, load_tree_model, load_tree_models

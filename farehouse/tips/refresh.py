@@ -8,16 +8,16 @@ from collections.abc import Iterable
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
 from farehouse.defaults import SAMPLE_ROWS, TARGET_YEAR
 from farehouse.functions.digests import key_position
 from farehouse.functions.metrics import standard_error
-from farehouse.functions.sql import literal
 from farehouse.gold.marts import HOURLY, LOCATION
-from farehouse.operators.frames import aggregate, report_frame
+from farehouse.operators.frames import report_frame
 from farehouse.operators.sampling import random_sample
-from farehouse.session import stored_copy
-from farehouse.silver.transform import picked_up_in
+from farehouse.scratch import stored_copy
+from farehouse.silver.periods import picked_up_in
 from farehouse.tips.features import LABEL, PREDICTION, Enricher, running_totals
 from farehouse.tips.models import FittedModel, TipModel
 from farehouse.tips.registry import ModelRegistry
@@ -63,7 +63,7 @@ def watch_model(
     later month, and the state lives in the registry, so a call per month gives the same results.
     """
     months = sorted(months)
-    needed = f"pickup_month > {months[0] - policy.training_months} AND pickup_month <= {months[-1]}"
+    needed = F.col("pickup_month").between(months[0] - policy.training_months + 1, months[-1])
     rows = stored_copy(_features_at_the_time(silver, year, policy).where(needed), "pickup_month")
     champion = registry.load()
     errors = _monthly_errors(champion, rows)
@@ -81,7 +81,7 @@ def watch_model(
             if challenger:
                 registry.promote(registry.register(challenger, asdict(policy.settings)), duel[-1])
                 champion = challenger
-                errors = _monthly_errors(champion, rows.where(f"pickup_month > {month}"))
+                errors = _monthly_errors(champion, rows.where(F.col("pickup_month") > month))
         lines.append(
             (month, version, seen.trips, seen.mae, accepted, action, *duel, registry.in_use())
         )
@@ -90,9 +90,8 @@ def watch_model(
 
 def _features_at_the_time(silver: DataFrame, year: int, policy: RefreshPolicy) -> DataFrame:
     """The year's feature rows, each from the marts as they stood at the end of its month."""
-    is_test = f"{key_position('row_id')} < {literal(policy.test_share)}"
-    trips = silver.selectExpr("*", f"{is_test} AS is_test")
-    hours, zones = running_totals(trips.where("NOT is_test"), year, own_month=True)
+    trips = silver.withColumn("is_test", key_position(F.col("row_id")) < policy.test_share)
+    hours, zones = running_totals(trips.where(~F.col("is_test")), year, own_month=True)
     marts = HOURLY.from_totals(hours, "pickup_month"), LOCATION.from_totals(zones, "pickup_month")
     enricher = Enricher.from_marts(*marts, by_month=True)
     keep = ["pickup_month", "is_test"]
@@ -100,8 +99,8 @@ def _features_at_the_time(silver: DataFrame, year: int, policy: RefreshPolicy) -
 
 
 def _with_error(model: TipModel, rows: DataFrame, name: str) -> DataFrame:
-    error = f"abs({PREDICTION} - {LABEL}) AS {name}"
-    return model.predict(rows).selectExpr("*", error).drop(PREDICTION)
+    error = F.abs(F.col(PREDICTION) - F.col(LABEL))
+    return model.predict(rows).withColumn(name, error).drop(PREDICTION)
 
 
 def _clearly_above(mean: float, limit: float, noise: float | None, policy: RefreshPolicy) -> bool:
@@ -109,8 +108,10 @@ def _clearly_above(mean: float, limit: float, noise: float | None, policy: Refre
 
 
 def _monthly_errors(model: TipModel, rows: DataFrame) -> dict[int, Row]:
-    figures = {"trips": "count(*)", "mae": "avg(error)", "noise": standard_error("error")}
-    months = aggregate(_with_error(model, rows, "error"), ["pickup_month"], figures)
+    error, scored = F.col("error"), _with_error(model, rows, "error")
+    months = scored.groupBy("pickup_month").agg(
+        F.count("*").alias("trips"), F.avg(error).alias("mae"), standard_error(error).alias("noise")
+    )
     return {row.pickup_month: row for row in months.collect()}
 
 
@@ -119,16 +120,16 @@ def _challenge(
 ) -> tuple[FittedModel | None, tuple]:
     """Train a challenger. Return it if it wins, and the test rows and both models' errors."""
     first_month = month - policy.training_months + 1
-    pool = rows.where(f"pickup_month BETWEEN {first_month} AND {month} AND NOT is_test")
+    pool = rows.where(F.col("pickup_month").between(first_month, month) & ~F.col("is_test"))
     pool_rows = pool.count()
     if pool_rows == 0:
         return None, (None, None, None)
     sample = random_sample(pool, policy.sample_rows, policy.settings.seed, pool_rows)
     challenger = fit(training_set(sample), policy.settings)
 
-    test = rows.where(f"pickup_month = {month} AND is_test")
+    test = rows.where((F.col("pickup_month") == month) & F.col("is_test"))
     both = _with_error(challenger, _with_error(champion, test, "old"), "new")
-    figures = "count(*)", "avg(old)", "avg(new)", standard_error("old - new")
-    test_rows, old_mae, new_mae, noise = both.selectExpr(*figures).first()
+    figures = F.count("*"), F.avg("old"), F.avg("new"), standard_error(F.col("old") - F.col("new"))
+    test_rows, old_mae, new_mae, noise = both.agg(*figures).first()
     wins = _clearly_above(old_mae, new_mae, noise, policy)
     return challenger if wins else None, (test_rows, old_mae, new_mae)

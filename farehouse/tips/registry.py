@@ -3,7 +3,6 @@
 import uuid
 from collections.abc import Mapping
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 
 from farehouse.lake import Lake
@@ -82,7 +81,7 @@ class ModelRegistry:
         entry = self._entry(version)
         folder = f"{self._root}/{entry['folder']}"
         if entry["kind"] == "fitted":
-            return FittedModel(PipelineModel.load(folder))
+            return FittedModel.load(folder)
         inputs, nodes = (self._spark.read.parquet(f"{folder}/{t}") for t in ("inputs", "nodes"))
         return load_tree_model(inputs, nodes, version)
 
