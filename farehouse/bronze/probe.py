@@ -49,25 +49,20 @@ def probe_bronze(lake: Lake, months: Sequence[date] | None = None) -> Probe:
 
 
 def _findings(lake: Lake, files: MonthlyFiles) -> DataFrame:
-    """One row per month, with the lines of each profile nested in an array."""
+    """One row per month: its profile, its vendors and its `changes` against the first month."""
     layouts = layouts_or_empty(lake, files)
-    profiles = (
-        lambda: profile.monthly_overview(layouts),
-        lambda: _nested(profile.null_profile(layouts), "fields"),
-        lambda: _nested(profile.numeric_profile(layouts), "numbers"),
-        lambda: _nested(profile.drift_from_first_month(layouts), "changes"),
-    )
+    passes = (profile.full_profile, profile.vendors_by_month)
+    profiles, vendors = in_parallel(lake.spark, lambda build: checkpointed(build(layouts)), passes)
+    types = F.map_from_arrays("fields.column_name", "fields.data_type")
+    drift = profile.schema_changes(profiles.select(FILE_MONTH, types.alias("types")))
+    changes = F.sort_array(F.collect_list(F.struct(*drift.drop(FILE_MONTH).columns)))
     reasons = [(status.month, status.reason) for status in files.statuses]
-    findings = report_frame(lake.spark, reasons, "file_month date, reason string")
-    for by_month in in_parallel(lake.spark, lambda build: checkpointed(build()), profiles):
-        findings = findings.join(by_month, FILE_MONTH, "left")
-    return findings
-
-
-def _nested(lines: DataFrame, name: str) -> DataFrame:
-    """Gather each month's lines, of which there is one per column of its file, in an array."""
-    line = F.struct(*(column for column in lines.columns if column != FILE_MONTH))
-    return lines.groupBy(FILE_MONTH).agg(F.sort_array(F.collect_list(line)).alias(name))
+    return (
+        report_frame(lake.spark, reasons, "file_month date, reason string")
+        .join(profiles, FILE_MONTH, "left")
+        .join(vendors, FILE_MONTH, "left")
+        .join(drift.groupBy(FILE_MONTH).agg(changes.alias("changes")), FILE_MONTH, "left")
+    )
 
 
 def _headlines(findings: DataFrame) -> DataFrame:
@@ -109,7 +104,11 @@ def _month_entry(month: Row) -> dict:
         "row_count": month.row_count,
         "schema": {field.column_name: field.data_type for field in month.fields},
         "null_counts": {field.column_name: field.null_count for field in month.fields},
-        "null_shares": {f.column_name: f.null_share for f in month.fields if f.has_nulls},
+        "null_shares": {
+            field.column_name: field.null_count / month.row_count
+            for field in month.fields
+            if field.null_count
+        },
         "numeric_stats": {line.column_name: _figures(line) for line in month.numbers or []},
         **{name: month[name] for name in profile.NEGATIVE_COUNTS},
         "timestamp_range": {name: month[name] for name in profile.TIME_RANGE},

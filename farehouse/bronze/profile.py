@@ -2,19 +2,22 @@
 
 `layouts` is a list of DataFrames with a `file_month` column, one per raw schema, such as
 `MonthlyFolders.read` returns. Every profile is one aggregation per layout, whatever the number of
-months, and only a row per month and task is shuffled.
+months, and only a row per month and task is shuffled. Layouts share most of their columns, so
+the expressions for a column are built once.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField
 
 from farehouse.bronze.schema import CODE_COLUMNS, KEY_NUMERIC_COLUMNS, WIDE_SCHEMA
+from farehouse.functions.casts import safe_cast
 from farehouse.functions.names import column_named
-from farehouse.operators.conform import TargetColumn, TargetSchema
-from farehouse.operators.frames import NamedColumns, aggregate_to_rows, union_all
+from farehouse.operators.conform import TargetColumn
+from farehouse.operators.frames import NamedColumns, aliased, packed, union_all
 from farehouse.scratch import checkpointed
 from farehouse.sources.monthly_folders import FILE_MONTH
 
@@ -33,6 +36,7 @@ TIME_RANGE = {
 }
 
 
+@lru_cache(maxsize=256)
 def column_facts(field: StructField) -> NamedColumns:
     """A column's name, type, rows and nulls, as a line for `aggregate_to_rows`."""
     row_count = F.count("*")
@@ -46,63 +50,86 @@ def column_facts(field: StructField) -> NamedColumns:
 
 def null_profile(layouts: Sequence[DataFrame]) -> DataFrame:
     """One row per month and column of its own file, with its type and its nulls."""
-    columns = union_all(
-        aggregate_to_rows(rows, [FILE_MONTH], map(column_facts, _own_fields(rows)))
-        for rows in layouts
-    )
+    months = _by_month(layouts, lambda rows: {"fields": _fields(rows)})
     nulls = F.col("null_count")
-    return columns.withColumns({"null_share": nulls / F.col("row_count"), "has_nulls": nulls > 0})
-
-
-def _own_fields(rows: DataFrame) -> list[StructField]:
-    return [field for field in rows.schema if field.name != FILE_MONTH]
+    shares = {"null_share": nulls / F.col("row_count"), "has_nulls": nulls > 0}
+    return months.select(FILE_MONTH, F.inline("fields")).withColumns(shares)
 
 
 def numeric_profile(
     layouts: Sequence[DataFrame], columns: Sequence[str] = KEY_NUMERIC_COLUMNS
 ) -> DataFrame:
     """Range, mean and spread per month of those `columns` that its file has. NaN is set apart."""
-    doubles = TargetSchema(tuple(TargetColumn(name, DoubleType()) for name in columns))
-    lines = [_statistics(name) for name in columns]
+    months = _by_month(layouts, lambda rows: {"numbers": _numbers(rows, columns)})
+    return months.select(FILE_MONTH, F.inline("numbers"))
+
+
+def full_profile(layouts: Sequence[DataFrame]) -> DataFrame:
+    """One row per month from a single pass: rows, negative counts, time ranges and both profiles.
+
+    The lines of `null_profile` and `numeric_profile` are in the arrays `fields` and `numbers`.
+    """
+
+    def figures(rows: DataFrame) -> NamedColumns:
+        def wide(name: str) -> Column:
+            return WIDE_SCHEMA[name].read_from(rows.schema)
+
+        return {
+            "row_count": F.count("*"),
+            **{name: F.count_if(wide(column) < 0) for name, column in NEGATIVE_COUNTS.items()},
+            **{name: end(wide(column)) for name, (end, column) in TIME_RANGE.items()},
+            "fields": _fields(rows),
+            "numbers": _numbers(rows, KEY_NUMERIC_COLUMNS),
+        }
+
+    return _by_month(layouts, figures)
 
-    def profile(rows: DataFrame) -> DataFrame:
-        present = [column.name for column in doubles.columns if column.find_in(rows.schema)]
-        numbers = doubles.conform(rows, keep=[FILE_MONTH])
-        statistics = aggregate_to_rows(numbers, [FILE_MONTH], lines)
-        return statistics.where(F.col("column_name").isin(present))
 
-    return union_all(map(profile, layouts))
+def _by_month(
+    layouts: Sequence[DataFrame], figures: Callable[[DataFrame], NamedColumns]
+) -> DataFrame:
+    return union_all(rows.groupBy(FILE_MONTH).agg(*aliased(figures(rows))) for rows in layouts)
+
+
+def _own_fields(rows: DataFrame) -> list[StructField]:
+    return [field for field in rows.schema if field.name != FILE_MONTH]
+
+
+def _fields(rows: DataFrame) -> Column:
+    return packed(map(column_facts, _own_fields(rows)))
 
 
-def _statistics(name: str) -> NamedColumns:
-    value = column_named(name)
+def _numbers(rows: DataFrame, columns: Sequence[str]) -> Column:
+    sources = {name: TargetColumn(name, DoubleType()).find_in(rows.schema) for name in columns}
+    lines = packed(_statistics(name, source) for name, source in sources.items())
+    present = [name for name, source in sources.items() if source]
+    return F.filter(lines, lambda line: line["column_name"].isin(present))
+
+
+@lru_cache(maxsize=256)
+def _statistics(name: str, source: StructField | None) -> NamedColumns:
+    value = F.lit(None).cast("double")
+    if source:
+        value = safe_cast(column_named(source.name), source.dataType, DoubleType())
     number = F.when(~F.isnan(value), value)
+    numbers = F.count(number)
     return {
         "column_name": F.lit(name),
-        "value_count": F.count(number),
-        "nan_count": F.count(value) - F.count(number),
+        "value_count": numbers,
+        "nan_count": F.count(value) - numbers,
         "min_value": F.round(F.min(number), 4),
         "max_value": F.round(F.max(number), 4),
-        "mean_value": F.round(F.avg(number), 4),
+        "mean_value": F.round(F.try_divide(F.sum(number), numbers), 4),
         "stddev_value": F.round(F.stddev_samp(number), 4),
     }
 
 
-def monthly_overview(layouts: Sequence[DataFrame]) -> DataFrame:
-    """One row per month: its rows, negative fares and distances, time ranges and vendors."""
-    wide = WIDE_SCHEMA.unite(layouts, keep=[FILE_MONTH])
-    by_vendor = wide.groupBy(FILE_MONTH, "vendorid").agg(
-        F.count("*").alias("row_count"),
-        *(F.count_if(F.col(column) < 0).alias(name) for name, column in NEGATIVE_COUNTS.items()),
-        *(end(column).alias(name) for name, (end, column) in TIME_RANGE.items()),
-    )
-    # Inside a struct, the null vendor survives collect_list and sorts first.
+def vendors_by_month(layouts: Sequence[DataFrame]) -> DataFrame:
+    """One row per month with the sorted array of its few `vendors`, null first if a row has none."""
+    seen = WIDE_SCHEMA.unite(layouts, keep=[FILE_MONTH]).select(FILE_MONTH, "vendorid").distinct()
+    # Inside a struct, the null vendor survives collect_list.
     vendors = F.sort_array(F.collect_list(F.struct("vendorid")))["vendorid"]
-    return by_vendor.groupBy(FILE_MONTH).agg(
-        *(F.sum(name).alias(name) for name in ("row_count", *NEGATIVE_COUNTS)),
-        *(end(name).alias(name) for name, (end, _) in TIME_RANGE.items()),
-        vendors.alias("vendors"),
-    )
+    return seen.groupBy(FILE_MONTH).agg(vendors.alias("vendors"))
 
 
 def drift_from_first_month(layouts: Sequence[DataFrame]) -> DataFrame:
@@ -110,13 +137,18 @@ def drift_from_first_month(layouts: Sequence[DataFrame]) -> DataFrame:
 
     Names compare exactly; column order and nullability do not matter.
     """
+    return schema_changes(union_all(map(_schema_by_month, layouts)))
+
+
+def schema_changes(schemas: DataFrame) -> DataFrame:
+    """The drift among rows of a `file_month` and a map `types` from its columns to their types."""
 
     def side_by_side(_name: Column, old: Column, new: Column) -> Column:
         return F.struct(old.alias("baseline_type"), new.alias("month_type"))
 
     # The window runs over one row per month.
     from_the_start = Window.orderBy(FILE_MONTH)
-    months = union_all(map(_schema_by_month, layouts)).withColumns(
+    months = schemas.withColumns(
         {
             "baseline_month": F.first(FILE_MONTH).over(from_the_start),
             "baseline_types": F.first("types").over(from_the_start),

@@ -1,15 +1,19 @@
 """The failures that jobs raise on purpose."""
 
 
-class UnreadableMonthsError(RuntimeError):
+class JobError(RuntimeError):
+    """A job cannot go on, for a reason that its message explains to whoever runs it."""
+
+
+class UnreadableMonthsError(JobError):
     """Bronze months that a job cannot do without are missing or damaged."""
 
 
-class MissingFeaturesError(ValueError):
+class MissingFeaturesError(JobError):
     """A model expects features that the rows to be scored do not have."""
 
 
-class ImbalanceError(RuntimeError):
+class ImbalanceError(JobError):
     """Two counts that must agree do not, so rows were lost or doubled on the way."""
 
 

@@ -37,7 +37,12 @@ class MartSize(NamedTuple):
 
 def build_gold(lake: Lake, marts: Sequence[Mart] = ALL_YEARS_MARTS) -> dict[str, MartSize]:
     """Overwrite the marts from one scan of stored silver; return the stored size of each."""
-    built = zip(marts, build_together(lake.silver.read(), marts), strict=True)
+    return store_marts(lake, lake.silver.read(), marts)
+
+
+def store_marts(lake: Lake, silver: DataFrame, marts: Sequence[Mart]) -> dict[str, MartSize]:
+    """Overwrite the marts from one pass over any silver rows; return the stored size of each."""
+    built = zip(marts, build_together(silver, marts), strict=True)
     sizes = in_parallel(lake.spark, lambda pair: _store(lake, *pair), built)
     return {mart.name: size for mart, size in zip(marts, sizes, strict=True)}
 

@@ -1,11 +1,13 @@
 """The gold jobs, marts and dashboard feeds, run on a folder of delivered tables."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farehouse.functions.times import wall_clock
 from farehouse.gold import dashboards, drilldown, jobs, sketches
-from farehouse.gold.marts import HOURLY, LOCATION, MONTHLY, MONTHLY_ALL_YEARS
+from farehouse.gold.marts import HOURLY, LOCATION, MONTHLY, MONTHLY_ALL_YEARS, Mart
 from farehouse.gold.speeds import trimmed_speeds
 from farehouse.lake import Lake
 from farehouse.operators.frames import union_labelled
@@ -16,10 +18,10 @@ from farehouse.sources.datasets import read_dataset
 from farehouse.sources.monthly_folders import FILE_MONTH
 
 
-def lake_with_gold(spark: SparkSession, data_dir: str) -> Lake:
-    """A scratch lake with silver and the three marts as they are published."""
-    lake = lake_with_silver(spark, data_dir)
-    jobs.build_gold(lake, jobs.PUBLISHED_MARTS)
+def lake_with_marts(spark: SparkSession, data_dir: str, marts: Sequence[Mart]) -> Lake:
+    """A scratch lake with these marts over the main raw table, and no silver table."""
+    lake = Lake.scratch(spark)
+    jobs.store_marts(lake, silver_trips(spark, data_dir), marts)
     return lake
 
 
@@ -73,7 +75,7 @@ def gold_refresh_after_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warehouse_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the stored marts, publish them again over those copies, and confirm each load."""
-    lake = lake_with_gold(spark, data_dir)
+    lake = lake_with_marts(spark, data_dir, jobs.PUBLISHED_MARTS)
     jobs.publish(lake)
     return jobs.publish(lake)
 

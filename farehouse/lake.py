@@ -12,10 +12,14 @@ from farehouse.sources.warehouse import Warehouse
 
 @dataclass(frozen=True)
 class Lake:
-    """A storage root, on any file system that Spark can reach, and the session that works on it."""
+    """A storage root, on any file system that Spark can reach, and the session that works on it.
+
+    `bronze_root` points at monthly folders that already lie somewhere else.
+    """
 
     spark: SparkSession
     root: str
+    bronze_root: str | None = None
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Lake":
@@ -33,7 +37,7 @@ class Lake:
     @property
     def bronze(self) -> MonthlyFolders:
         """The raw trip files as they were delivered."""
-        return MonthlyFolders(self.spark, self.path("bronze/trips"))
+        return MonthlyFolders(self.spark, self.bronze_root or self.path("bronze/trips"))
 
     @property
     def zones(self) -> Table:

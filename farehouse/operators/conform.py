@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from pyspark.sql.types import DataType, StructField, StructType
 
 from farehouse.functions.casts import loses_fraction, safe_cast
 from farehouse.functions.names import column_named
-from farehouse.operators.frames import NamedColumns, aggregate_to_rows, union_all
+from farehouse.operators.frames import NamedColumns, packed, union_all
 
 
 @dataclass(frozen=True)
@@ -47,10 +48,12 @@ class TargetSchema:
         """The column names, in order."""
         return [column.name for column in self.columns]
 
+    def __getitem__(self, name: str) -> TargetColumn:
+        return self.columns[self.names.index(name)]
+
     def conform(self, rows: DataFrame, keep: Sequence[str | Column] = ()) -> DataFrame:
         """Rename and cast, losing no row. Of the other columns, only what `keep` selects stays."""
-        values = (column.read_from(rows.schema).alias(column.name) for column in self.columns)
-        return rows.select(*values, *keep)
+        return rows.select(*_projection(self, rows.schema), *keep)
 
     def unite(self, layouts: Iterable[DataFrame], keep: Sequence[str] = ()) -> DataFrame:
         """Conform each frame by its own schema and stack the results."""
@@ -58,27 +61,39 @@ class TargetSchema:
 
     def losses(self, layouts: Iterable[DataFrame], keys: Sequence[str]) -> DataFrame:
         """Count, per group and target column, what conforming turns into null or cuts off."""
-        return union_all(
-            aggregate_to_rows(rows, keys, (_losses(column, rows.schema) for column in self.columns))
-            for rows in layouts
+
+        def counted(rows: DataFrame) -> DataFrame:
+            lines = packed(_value_counts(column, rows.schema) for column in self.columns)
+            return rows.groupBy(*keys).agg(F.count("*").alias("row_count"), lines.alias("lines"))
+
+        known = F.coalesce("known", F.lit(0))
+        columns = union_all(map(counted, layouts)).select(*keys, "row_count", F.inline("lines"))
+        return columns.select(
+            *keys,
+            "column_name",
+            "row_count",
+            F.isnull("known").alias("is_absent"),
+            (F.col("row_count") - known).alias("raw_nulls"),
+            (known - F.col("kept")).alias("lost_values"),
+            F.col("cut").alias("cut_values"),
         )
 
 
-def _losses(column: TargetColumn, schema: StructType) -> NamedColumns:
+@lru_cache(maxsize=64)
+def _projection(target: TargetSchema, schema: StructType) -> tuple[Column, ...]:
+    """Built once per layout, since each expression costs several calls into the JVM."""
+    return tuple(column.read_from(schema).alias(column.name) for column in target.columns)
+
+
+def _value_counts(column: TargetColumn, schema: StructType) -> NamedColumns:
+    """The source values that are `known` (null without a source), `kept`, and kept but `cut`."""
     source = column.find_in(schema)
-    row_count = F.count("*")
-    known = lost = cut = F.lit(0).cast("bigint")
+    known, kept = F.expr("bigint(null)"), F.expr("0L")
+    cut = kept
     if source is not None:
         raw = column_named(source.name)
-        known = F.count(raw)
+        known = kept = F.count(raw)
         if source.dataType != column.data_type:
-            lost = known - F.count(column.read_from(schema))
+            kept = F.count(column.read_from(schema))
             cut = F.count_if(loses_fraction(raw, source.dataType, column.data_type))
-    return {
-        "column_name": F.lit(column.name),
-        "row_count": row_count,
-        "is_absent": F.lit(source is None),
-        "raw_nulls": row_count - known,
-        "lost_values": lost,
-        "cut_values": cut,
-    }
+    return {"column_name": F.lit(column.name), "known": known, "kept": kept, "cut": cut}

@@ -16,9 +16,14 @@ def aliased(columns: NamedColumns) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
 
 
+def packed(lines: Iterable[NamedColumns]) -> Column:
+    """An array with one struct per line. All lines must have the same names."""
+    return F.array(*(F.struct(*aliased(line)) for line in lines))
+
+
 def as_rows(lines: Iterable[NamedColumns]) -> Column:
     """A generator of one row per line. All lines must have the same names."""
-    return F.inline(_packed(lines))
+    return F.inline(packed(lines))
 
 
 def aggregate_to_rows(
@@ -29,11 +34,7 @@ def aggregate_to_rows(
     All lines have the same names; their values are aggregates or constants. This is how a report
     with a row per column, rule or model comes out of a single scan that multiplies no input row.
     """
-    return rows.groupBy(*keys).agg(_packed(lines).alias("lines")).select(*keys, F.inline("lines"))
-
-
-def _packed(lines: Iterable[NamedColumns]) -> Column:
-    return F.array(*(F.struct(*aliased(line)) for line in lines))
+    return rows.groupBy(*keys).agg(packed(lines).alias("lines")).select(*keys, F.inline("lines"))
 
 
 def aggregate_by_grains(

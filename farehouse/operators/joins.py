@@ -9,22 +9,13 @@ from pyspark.sql.types import AtomicType, BinaryType, DataType, StringType, Stru
 from farehouse.functions.digests import fingerprint
 from farehouse.functions.names import column_named
 from farehouse.functions.numbers import sum_or_zero
+from farehouse.limits import BROADCAST_BYTES, HOT_KEY_ROWS
 from farehouse.scratch import checkpointed
 
-# Session settings: the largest side that is broadcast, in bytes of uncompressed rows, and the
-# number of rows with one key beyond which a shuffled join splits them over several tasks.
-BROADCAST_LIMIT_SETTING = "spark.farehouse.broadcastLimitBytes"
-HOT_KEY_SETTING = "spark.farehouse.hotKeyRows"
-_DEFAULTS = {BROADCAST_LIMIT_SETTING: 64 * 2**20, HOT_KEY_SETTING: 100_000}
-
 _BYTES_PER_FIELD = 8
 _MAX_SALTS = 100_000
 
 
-def _setting(spark: SparkSession, name: str) -> int:
-    return int(spark.conf.get(name, str(_DEFAULTS[name])))
-
-
 def total_bytes(schema: StructType) -> Column:
     """An aggregate for about the memory that rows of this schema take."""
     lengths = (
@@ -43,7 +34,7 @@ def _as_bytes(name: str, data_type: DataType) -> Column:
 
 def fits_broadcast(spark: SparkSession, byte_count: int) -> bool:
     """Whether rows with that many `total_bytes` are within the session's limit."""
-    return byte_count <= _setting(spark, BROADCAST_LIMIT_SETTING)
+    return byte_count <= BROADCAST_BYTES.of(spark)
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -76,7 +67,7 @@ def left_join_salted(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     in, and only that key's `right` rows are copied. `left` must be read straight from files, so
     that a task that is retried deals its rows the same way again.
     """
-    hot_rows = _setting(left.sparkSession, HOT_KEY_SETTING)
+    hot_rows = HOT_KEY_ROWS.of(left.sparkSession)
     counts = left.groupBy(fingerprint(key).alias("_hash")).count().where(F.col("count") > hot_rows)
     needed = F.least(F.ceil(F.col("count") / hot_rows), F.lit(_MAX_SALTS)).cast("int")
     hot_keys = lookup_table(counts.select("_hash", needed.alias("_salts")))

@@ -1,6 +1,8 @@
-"""Update matched rows and insert the rest, as joins on a key that is never null.
+"""The two halves of an upsert, as joins on a key that is never null.
 
-Pass `broadcast` only after measuring the incoming rows. The stored rows then stay where they lie.
+They are a left join and an anti join, not one full join, because only those can broadcast a small
+delivery and split a hot key. Pass `broadcast` only after measuring the incoming rows; the stored
+rows then stay where they lie.
 """
 
 from collections.abc import Sequence
@@ -23,7 +25,7 @@ def unmatched(
     return incoming.join(F.broadcast(found), key, "left_anti")
 
 
-def upsert(
+def updated(
     stored: DataFrame,
     incoming: DataFrame,
     key: str,
@@ -31,15 +33,11 @@ def upsert(
     version: Sequence[str] = (),
     broadcast: bool = False,
 ) -> DataFrame:
-    """The stored rows after merging in `incoming`, which must have one row per key.
+    """The stored rows, where each one with an incoming key has taken all the incoming values.
 
-    Every stored row with an incoming key takes all the incoming values, so repeats keep their
-    number; the other incoming rows are inserted. With `version` columns, a stored row only yields
-    to a higher version, and a null version is the lowest. A column that one side lacks is null
-    for its rows.
-
-    This is a left join and an anti join, not one full join, because only those can broadcast a
-    small delivery and split a hot key.
+    `incoming` must have one row per key, and stored repeats keep their number. With `version`
+    columns, a stored row only yields to a higher version, and a null version is the lowest. A
+    column that one side lacks is null for its rows.
     """
     stored, incoming = _widened(stored, incoming), _widened(incoming, stored)
     values = [name for name in stored.columns if name != key]
@@ -50,12 +48,11 @@ def upsert(
         offered = left_join_salted(stored, offers, key)
 
     offer, accepted = F.col("_offer"), F.col("_accepted")
-    updated = (
+    return (
         offered.withColumn("_accepted", _supersedes(offer, version))
         .withColumns({n: F.when(accepted, offer[n]).otherwise(column_named(n)) for n in values})
         .select(*map(column_named, stored.columns))
     )
-    return updated.unionByName(unmatched(stored, incoming, key, broadcast=broadcast))
 
 
 def _supersedes(offer: Column, version: Sequence[str]) -> Column:

@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farehouse.gold.queries import lake_with_gold
+from farehouse.gold.jobs import PUBLISHED_MARTS, build_gold
 from farehouse.quality import distributions, feeds
 from farehouse.quality.reconciliation import reconcile
-from farehouse.silver.queries import silver_trips
+from farehouse.silver.queries import lake_with_silver, silver_trips
 from farehouse.silver.schema import TRIP_SCHEMA
 from farehouse.sources.datasets import read_dataset
 from farehouse.sources.monthly_folders import FILE_MONTH
@@ -17,7 +17,9 @@ def _conformed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store silver and the marts, and check that their trips and fares balance with bronze."""
-    return reconcile(lake_with_gold(spark, data_dir), _conformed(spark, data_dir))
+    lake = lake_with_silver(spark, data_dir)
+    build_gold(lake, PUBLISHED_MARTS)
+    return reconcile(lake, _conformed(spark, data_dir))
 
 
 def misfiled_trips(spark: SparkSession, data_dir: str) -> DataFrame:

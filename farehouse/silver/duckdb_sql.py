@@ -152,10 +152,22 @@ SELECT row_id, {KEY}, count(*) AS row_count, count(DISTINCT ({_TRIP})) AS varian
 FROM ({SILVER}) GROUP BY row_id, {KEY} HAVING row_count > 1
 """
 
+_IS_LOWEST_OF_KEY = f"""row_number() OVER (
+    PARTITION BY row_id ORDER BY {", ".join(f"{name} NULLS FIRST" for name in TRIP_COLUMNS)}) = 1"""
+
 ONE_ROW_PER_KEY = f"""
 SELECT *, count(*) OVER (PARTITION BY row_id) AS row_count FROM ({SILVER})
-QUALIFY row_number() OVER (
-    PARTITION BY row_id ORDER BY {", ".join(f"{name} NULLS FIRST" for name in TRIP_COLUMNS)}) = 1
+QUALIFY {_IS_LOWEST_OF_KEY}
+"""
+
+TOTALS_AFTER_MERGING_MONTHS = f"""
+WITH winners AS (
+    FROM ({SILVER_OF_ALL_LAYOUTS} UNION ALL {silver_of("trips_raw_text", casts=_FROM_TEXT)})
+    QUALIFY {_IS_LOWEST_OF_KEY}
+)
+SELECT pickup_month, count(*) AS row_count, count(DISTINCT row_id) AS distinct_keys,
+       round(sum(tip_amount), 2) AS tip_sum
+FROM winners LEFT JOIN (SELECT row_id FROM ({SILVER})) USING (row_id) GROUP BY pickup_month
 """
 
 MERGE_PREVIEW = f"""

@@ -16,7 +16,12 @@ from farehouse.silver.periods import picked_up_in, with_calendar
 from farehouse.silver.quarantine import write_quarantine
 from farehouse.silver.schema import DERIVED_COLUMNS, KEY_COLUMNS, TRIP_COLUMNS, TRIP_SCHEMA
 from farehouse.silver.transform import CLEANING_RULES, to_silver, valid_trips, with_features
-from farehouse.sources.datasets import TYPED_TRIP_TABLES, read_dataset, read_datasets
+from farehouse.sources.datasets import (
+    TEXT_TRIP_TABLE,
+    TYPED_TRIP_TABLES,
+    read_dataset,
+    read_datasets,
+)
 from farehouse.sources.monthly_folders import FILE_MONTH
 from farehouse.sources.table import Table
 
@@ -42,12 +47,12 @@ def conform_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conform_text_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The month exported as text under the silver names and types; unreadable values are null."""
-    return TRIP_SCHEMA.conform(read_dataset(spark, data_dir, "trips_raw_text"))
+    return TRIP_SCHEMA.conform(read_dataset(spark, data_dir, TEXT_TRIP_TABLE))
 
 
 def cast_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What conforming loses per month and column: absent columns, values and fractions."""
-    layouts = read_datasets(spark, data_dir, *TYPED_TRIP_TABLES, "trips_raw_text")
+    layouts = read_datasets(spark, data_dir, *TYPED_TRIP_TABLES, TEXT_TRIP_TABLE)
     return TRIP_SCHEMA.losses(layouts, [FILE_MONTH])
 
 
@@ -97,6 +102,14 @@ def silver_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.silver.read()
 
 
+def silver_merge_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the bronze months of every layout into stored silver, and total each partition."""
+    lake = lake_with_silver(spark, data_dir)
+    land(lake, read_datasets(spark, data_dir, *TYPED_TRIP_TABLES, TEXT_TRIP_TABLE))
+    load.build_silver(lake, "merge")
+    return probes.partition_totals(lake.silver.read(), "tip_amount", "tip_sum")
+
+
 def silver_merge_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start without a table, merge delivery after delivery, and log what each merge did."""
     updates = read_dataset(spark, data_dir, "trip_updates")

@@ -1,6 +1,7 @@
 """From raw rows to silver rows: conform, clean and derive. No step shuffles."""
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -50,19 +51,23 @@ def row_id() -> Column:
 
 def with_features(conformed: DataFrame) -> DataFrame:
     """Add the derived columns, to cleaned or uncleaned rows. Spark skips those nobody reads."""
+    return conformed.withColumns(_features())
+
+
+@cache
+def _features() -> dict[str, Column]:
+    """Built once, since each expression costs several calls into the JVM."""
     minutes = trip_seconds() / 60
-    return conformed.withColumns(
-        {
-            "trip_duration_minutes": minutes,
-            "speed_mph": speed_mph(F.col("trip_distance"), minutes),
-            "tip_pct": tip_percentage(F.col("tip_amount"), F.col("fare_amount")),
-            "pickup_hour": F.hour("pickup_datetime"),
-            "pickup_dayofweek": F.dayofweek("pickup_datetime"),
-            "pickup_month": F.month("pickup_datetime"),
-            "is_airport_trip": airport_flag(F.col("ratecode_id")),
-            "row_id": row_id(),
-        }
-    )
+    return {
+        "trip_duration_minutes": minutes,
+        "speed_mph": speed_mph(F.col("trip_distance"), minutes),
+        "tip_pct": tip_percentage(F.col("tip_amount"), F.col("fare_amount")),
+        "pickup_hour": F.hour("pickup_datetime"),
+        "pickup_dayofweek": F.dayofweek("pickup_datetime"),
+        "pickup_month": F.month("pickup_datetime"),
+        "is_airport_trip": airport_flag(F.col("ratecode_id")),
+        "row_id": row_id(),
+    }
 
 
 def finish(cleaned: DataFrame, loaded_at: str | None = None) -> DataFrame:

@@ -7,6 +7,9 @@ from farehouse.session import in_parallel
 # The raw trip tables with typed columns. Each has its own layout and its own months.
 TYPED_TRIP_TABLES = ("trips_raw_old", "trips_raw", "trips_raw_new")
 
+# The raw trip table that was exported with every trip column as text.
+TEXT_TRIP_TABLE = "trips_raw_text"
+
 
 def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read the table `name` with the schema that it was stored in."""

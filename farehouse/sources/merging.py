@@ -1,4 +1,4 @@
-"""Merge rows into a stored table, reading and rewriting only the partitions that receive some."""
+"""Merge rows into a stored table, leaving as much of it as possible unread and unwritten."""
 
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -7,10 +7,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farehouse.limits import SMALL_FOLDER_BYTES
 from farehouse.operators.joins import fits_broadcast, total_bytes
-from farehouse.operators.upsert import unmatched, upsert
+from farehouse.operators.upsert import unmatched, updated
 from farehouse.scratch import temporary_copy
-from farehouse.sources.table import Check, Table
+from farehouse.sources.table import LOCATION, Check, Table
 
 
 @dataclass(frozen=True)
@@ -53,20 +54,42 @@ class Incoming:
         If the incoming rows are small enough to broadcast, the stored ones go from file to file
         without any shuffle. Otherwise they are shuffled once, with hot keys split.
         """
-        touched = self.table.folders_of(self.partitions)
-        rows = self.rows
-        if touched:
-            stored = self.table.read(touched)
-            rows = upsert(stored, rows, key, version=version, broadcast=self.is_small)
-        self.table.append(rows, replacing=touched, notes=notes, check=check, rebalance=not touched)
+        rewritten = self._folders_to_rewrite(key)
+        rows = self._not_in(rewritten, key).hint("rebalance", *self.table.current().partition_by)
+        if rewritten:
+            stored = self.table.read(rewritten)
+            kept = updated(stored, self.rows, key, version=version, broadcast=self.is_small)
+            rows = kept.unionByName(rows, allowMissingColumns=True)
+        self.table.append(rows, replacing=rewritten, notes=notes, check=check, rebalance=False)
 
     def insert_missing(self, key: str) -> None:
         """Add the incoming rows whose key is new, and rewrite nothing."""
-        touched = self.table.folders_of(self.partitions)
-        rows = self.rows
-        if touched:
-            rows = unmatched(self.table.read(touched), rows, key, broadcast=self.is_small)
-        self.table.append(rows)
+        self.table.append(self._not_in(self.table.folders_of(self.partitions), key))
+
+    def _not_in(self, folders: Sequence[str], key: str) -> DataFrame:
+        if not folders:
+            return self.rows
+        return unmatched(self.table.read(folders), self.rows, key, broadcast=self.is_small)
+
+    def _folders_to_rewrite(self, key: str) -> list[str]:
+        """In the receiving partitions: all small folders, and the large ones with an incoming key.
+
+        Without this search, a new month with a few late trips would rewrite every partition. It
+        compares hashes of the keys, because a false match only costs a needless rewrite.
+        """
+        table, limit = self.table, SMALL_FOLDER_BYTES.of(self.table.spark)
+        sizes = {folder: table.size_of(folder).bytes for folder in table.folders_of(self.partitions)}
+        small = [folder for folder, size in sizes.items() if size <= limit]
+        large = [folder for folder, size in sizes.items() if size > limit]
+        if not large:
+            return small
+        digest = F.xxhash64(key).alias("_hash")
+        held, offered = table.located(large).select(digest, LOCATION), self.rows.select(digest)
+        if self.is_small:
+            matches = held.join(F.broadcast(offered), "_hash", "left_semi")
+        else:
+            matches = held.distinct().join(offered, "_hash", "left_semi")
+        return small + table.folders_holding(matches)
 
 
 @contextmanager

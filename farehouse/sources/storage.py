@@ -2,11 +2,19 @@
 
 import json
 import uuid
+from typing import NamedTuple
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+class FolderSize(NamedTuple):
+    """A number of files and their bytes together."""
+
+    files: int
+    bytes: int
+
+
 class Storage:
     """The Hadoop file system that holds `root`. All names are relative to that folder."""
 
@@ -18,9 +26,6 @@ class Storage:
     def _path(self, name: str) -> JavaObject:
         return self._new_path(f"{self.root}/{name}")
 
-    def _matches(self, pattern: str) -> list[JavaObject]:
-        return list(self._files.globStatus(self._path(pattern)) or [])
-
     def exists(self, name: str) -> bool:
         """Whether there is such a file or folder."""
         return self._files.exists(self._path(name))
@@ -28,7 +33,8 @@ class Storage:
     def names(self, pattern: str) -> list[str]:
         """The sorted names that match a glob pattern, such as 'year=*/month=*'."""
         depth = pattern.count("/") + 1
-        paths = (status.getPath().toString() for status in self._matches(pattern))
+        matches = self._files.globStatus(self._path(pattern)) or []
+        paths = (status.getPath().toString() for status in matches)
         return sorted("/".join(path.split("/")[-depth:]) for path in paths)
 
     def last_name(self, pattern: str) -> str | None:
@@ -36,9 +42,10 @@ class Storage:
         sorted_matches = self._files.globStatus(self._path(pattern))
         return sorted_matches[-1].getPath().getName() if sorted_matches else None
 
-    def sizes(self, pattern: str) -> list[int]:
-        """The size in bytes of each file that matches a glob pattern."""
-        return [status.getLen() for status in self._matches(pattern)]
+    def size(self, name: str) -> FolderSize:
+        """What a folder holds, its subfolders included."""
+        summary = self._files.getContentSummary(self._path(name))
+        return FolderSize(summary.getFileCount(), summary.getLength())
 
     def make_folder(self, name: str) -> None:
         """Create a folder and its parents, unless it exists."""

@@ -20,11 +20,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from farehouse.sources.storage import Journal, Storage
+from farehouse.sources.storage import FolderSize, Journal, Storage
 
 # Looks at freshly written rows before they become visible, and raises to abandon the change.
 Check = Callable[[DataFrame], None]
 
+LOCATION = "_location"
+
 _WRITE = "write"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -87,17 +89,21 @@ class Table:
         wanted = {tuple(None if v is None else str(v) for v in values) for values in partitions}
         return [folder for folder in self.current().folders if partition_of(folder) in wanted]
 
-    def folders_where(self, condition: Column) -> list[str]:
-        """The live folders in which some row meets the condition."""
+    def located(self, folders: Sequence[str] | None = None) -> DataFrame:
+        """Like `read`, with a further column `LOCATION` that says where each row is stored."""
         version = self.current()
+        rows = self._scan(version.schema, version.folders if folders is None else folders)
         levels = (F.col(name).cast("string") for name in (_WRITE, *version.partition_by))
-        matching = self._scan(version.schema, version.folders).where(condition)
-        found = {tuple(row) for row in matching.select(*levels).distinct().collect()}
-        return [folder for folder in version.folders if _path_values(folder) in found]
+        return rows.withColumn(LOCATION, F.struct(*levels)).drop(_WRITE)
+
+    def folders_holding(self, located: DataFrame) -> list[str]:
+        """The live folders in which some of these rows, selected from `located`, are stored."""
+        found = {tuple(place) for (place,) in located.select(LOCATION).distinct().collect()}
+        return [folder for folder in self.current().folders if _path_values(folder) in found]
 
-    def file_sizes(self, folder: str) -> list[int]:
-        """The size in bytes of each data file in a folder."""
-        return self._data.sizes(f"{folder}/*.parquet")
+    def size_of(self, folder: str) -> FolderSize:
+        """The data files in a folder and their bytes."""
+        return self._data.size(folder)
 
     def superseded_paths(self) -> list[str]:
         """Folders that the current version does not use, for a retention policy to act on."""
@@ -156,7 +162,8 @@ class Table:
         schema = _extended(base.schema, rows.schema)
         write = f"{_WRITE}={uuid.uuid4().hex}"
         arranged = rows.hint("rebalance", *base.partition_by) if rebalance else rows
-        arranged.write.partitionBy(*base.partition_by).parquet(f"{self._data.root}/{write}")
+        writer = arranged.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+        writer.partitionBy(*base.partition_by).parquet(f"{self._data.root}/{write}")
         written = self._folders(write, base.partition_by)
         if check:
             check(self._rows(schema, written))

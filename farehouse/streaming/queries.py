@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farehouse.gold.jobs import build_gold
-from farehouse.gold.marts import HOURLY
+from farehouse.gold.marts import HOURLY, LOCATION
+from farehouse.gold.queries import lake_with_marts
 from farehouse.lake import Lake
 from farehouse.operators.frames import union_all
 from farehouse.silver.queries import lake_with_silver
@@ -13,7 +13,7 @@ from farehouse.sources.datasets import read_dataset, read_datasets
 from farehouse.sources.monthly_folders import FILE_MONTH
 from farehouse.streaming import aggregates, cutoff, trips, validation
 from farehouse.streaming.replay import replay
-from farehouse.tips.queries import import_models
+from farehouse.tips.queries import saved_model
 
 
 def _by_quarter(day: Column | str = FILE_MONTH) -> Column:
@@ -51,9 +51,8 @@ def stream_dedupe_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_tip_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """A score for each delivered record, from the saved model and the stored marts."""
-    lake, updates = lake_with_silver(spark, data_dir), read_dataset(spark, data_dir, "trip_updates")
-    build_gold(lake)
-    model = import_models(lake, data_dir).load()
+    lake = lake_with_marts(spark, data_dir, [HOURLY, LOCATION])
+    model, updates = saved_model(spark, data_dir), read_dataset(spark, data_dir, "trip_updates")
     replay(updates, _out_of_order(), lambda feed: trips.start_scoring(lake, feed, model))
     return trips.delivery_scores_table(lake).read().drop("pickup_month")
 

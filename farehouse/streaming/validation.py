@@ -21,9 +21,14 @@ def outcome_counts_table(lake: Lake) -> Table:
     return lake.table("gold/outcome_counts")
 
 
+def arrival_quarantine_table(lake: Lake) -> Table:
+    """The rejects of the stream, apart from the quarantine that the batch job overwrites."""
+    return lake.table("silver/arrival_quarantine", FILE_MONTH)
+
+
 def start_validation(lake: Lake, feed: Feed) -> StreamingQuery:
     """Send rejects to the quarantine, and count all rows by the first rule that they fail."""
-    quarantine, counts = lake.quarantine, outcome_counts_table(lake)
+    quarantine, counts = arrival_quarantine_table(lake), outcome_counts_table(lake)
     raw = feed.read(lake.spark, TRIP_FILE)
     quarantine.create_if_absent(rejects(raw).schema)
     counts.create_if_absent(_outcomes(raw).schema)
@@ -39,7 +44,7 @@ def start_validation(lake: Lake, feed: Feed) -> StreamingQuery:
 
 def validation_report(lake: Lake) -> DataFrame:
     """The running counts, next to the rows that the quarantine really holds for each."""
-    rejected = lake.quarantine.read().withColumnRenamed("first_rule", "outcome")
+    rejected = arrival_quarantine_table(lake).read().withColumnRenamed("first_rule", "outcome")
     held = rejected.groupBy(*_KEYS).agg(F.count("*").alias("quarantined_rows"))
     return outcome_counts_table(lake).read().join(held, _KEYS, "full").fillna(0)
 

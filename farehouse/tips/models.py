@@ -1,22 +1,36 @@
 """The two forms in which tip models are saved: tables of tree nodes, and Spark ML pipelines."""
 
 import math
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from farehouse.functions.names import quoted
+from farehouse.operators.frames import report_frame
 from farehouse.tips.features import PREDICTION, require_features
 
 # The `feature_no` that marks a leaf.
 _LEAF = -1
 
 
+class Turn(NamedTuple):
+    """One test on the way to a leaf, and the side that was taken."""
+
+    feature: str
+    threshold: float
+    is_left: bool
+
+    def suits(self, value: float | None) -> bool:
+        """Whether a row with this value of the feature takes the same side."""
+        return (value is not None and value <= self.threshold) == self.is_left
+
+
 @dataclass(frozen=True)
 class Tree:
     """A regression tree. Values up to the threshold go left; others, and null, go right.
@@ -37,23 +51,28 @@ class Tree:
         """The weighted value of the leaf that a row reaches."""
         return F.expr(self._walk(lambda leaf, _: _double(leaf.tree_weight * leaf.leaf_value)))
 
-    def path_mask(self, bits: Mapping[str, int]) -> Column:
-        """The sum of the `bits` of the features that are tested on a row's way to its leaf."""
-        return F.expr(self._walk(lambda _, tested: f"{sum(bits[name] for name in tested)}L"))
+    def sensitivity(self, stand_ins: Mapping[str, float | None], bits: Mapping[str, int]) -> Column:
+        """The sum of the `bits` of the features whose stand-in would send a row another way."""
+
+        def mask(_leaf: Row, path: Sequence[Turn]) -> str:
+            diverted = {turn.feature for turn in path if not turn.suits(stand_ins[turn.feature])}
+            return f"{sum(bits[name] for name in diverted)}L"
+
+        return F.expr(self._walk(mask))
 
     def _walk(
         self,
-        at_leaf: Callable[[Row, frozenset[str]], str],
+        at_leaf: Callable[[Row, Sequence[Turn]], str],
         node_no: int = 0,
-        tested: frozenset[str] = frozenset(),
+        path: Sequence[Turn] = (),
     ) -> str:
         """A subtree as SQL text, which reaches Spark in one call instead of several per node."""
         node = self.nodes[node_no]
         if node.feature_no == _LEAF:
-            return at_leaf(node, tested)
+            return at_leaf(node, path)
         name = self.inputs[node.feature_no]
-        left = self._walk(at_leaf, node.left_no, tested | {name})
-        right = self._walk(at_leaf, node.right_no, tested | {name})
+        left = self._walk(at_leaf, node.left_no, (*path, Turn(name, node.threshold, True)))
+        right = self._walk(at_leaf, node.right_no, (*path, Turn(name, node.threshold, False)))
         return f"if({quoted(name)} <= {_double(node.threshold)}, {left}, {right})"
 
 
@@ -142,5 +161,11 @@ class FittedModel:
         require_features(self.features, rows.columns)
         return self.pipeline.transform(rows).select(*rows.columns, PREDICTION)
 
+    def importances(self, spark: SparkSession) -> DataFrame:
+        """One row per expected feature, with its share of what the splits of the trees gain."""
+        shares = self.pipeline.stages[-1].featureImportances.toArray().tolist()
+        lines = zip(range(len(shares)), self.features, shares, strict=True)
+        return report_frame(spark, lines, "feature_no int, feature_name string, importance double")
+
 
 TipModel = TreeModel | FittedModel

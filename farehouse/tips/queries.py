@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farehouse.defaults import MODEL_IN_USE, TARGET_YEAR
 from farehouse.gold.jobs import build_gold
+from farehouse.gold.marts import HOURLY, LOCATION
 from farehouse.lake import Lake
 from farehouse.silver.periods import picked_up_in
 from farehouse.silver.queries import lake_with_silver, silver_trips
@@ -26,7 +27,8 @@ def import_models(lake: Lake, data_dir: str, in_use: int = MODEL_IN_USE) -> Mode
     return registry
 
 
-def _saved_model(spark: SparkSession, data_dir: str) -> TreeModel:
+def saved_model(spark: SparkSession, data_dir: str) -> TreeModel:
+    """The delivered model that is in use."""
     return load_tree_model(*_model_tables(spark, data_dir), MODEL_IN_USE)
 
 
@@ -55,7 +57,7 @@ def model_feature_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def tip_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the scoring job on stored silver, marts and model, and return the stored metrics."""
     lake = lake_with_silver(spark, data_dir)
-    build_gold(lake)
+    build_gold(lake, [HOURLY, LOCATION])
     import_models(lake, data_dir)
     return scoring.score_sample(lake).metrics
 
@@ -63,18 +65,18 @@ def tip_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_all_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every trip of the target year with the saved model, and read the scores back."""
     path = Lake.scratch(spark).path(scoring.ALL_SCORES)
-    return scoring.store_scores(_saved_model(spark, data_dir), _feature_rows(spark, data_dir), path)
+    return scoring.store_scores(saved_model(spark, data_dir), _feature_rows(spark, data_dir), path)
 
 
 def score_errors_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved model's errors overall and by month, hour, payment type and pickup zone."""
     rows = _feature_rows(spark, data_dir, "pickup_month")
-    return evaluation.errors_by_segment(_saved_model(spark, data_dir).predict(rows))
+    return evaluation.errors_by_segment(saved_model(spark, data_dir).predict(rows))
 
 
 def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Actual against predicted tip percentage, in bands of the saved model's prediction."""
-    scored = _saved_model(spark, data_dir).predict(_feature_rows(spark, data_dir))
+    scored = saved_model(spark, data_dir).predict(_feature_rows(spark, data_dir))
     return evaluation.calibration(scored)
 
 
@@ -86,13 +88,13 @@ def saved_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_error_by_tree_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved model's error after each added tree."""
-    model = _saved_model(spark, data_dir)
+    model = saved_model(spark, data_dir)
     return evaluation.errors_by_tree_count(model, _feature_rows(spark, data_dir))
 
 
 def saved_model_feature_reliance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved model's error when each feature in turn carries no information."""
-    model = _saved_model(spark, data_dir)
+    model = saved_model(spark, data_dir)
     return evaluation.feature_reliance(model, _feature_rows(spark, data_dir))
 
 
@@ -117,6 +119,23 @@ def tip_model_train(spark: SparkSession, data_dir: str) -> DataFrame:
     return held_out
 
 
+def fitted_model_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and save a pipeline; list the features that the saved copy expects and relies on."""
+    registry = ModelRegistry(Lake.scratch(spark))
+    version, _ = training.train(silver_trips(spark, data_dir), registry)
+    return registry.load(version).importances(spark)
+
+
+def fitted_model_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train a pipeline on stored silver, promote it, run the scoring job and return its metrics."""
+    lake = lake_with_silver(spark, data_dir)
+    build_gold(lake, [HOURLY, LOCATION])
+    registry = ModelRegistry(lake)
+    version, _ = training.train(lake.silver.read(), registry)
+    registry.promote(version)
+    return scoring.score_sample(lake).metrics
+
+
 def tip_model_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare depths and numbers of trees on the held-out months, and save the winner."""
     return training.tune(silver_trips(spark, data_dir), ModelRegistry(Lake.scratch(spark)))

@@ -1,5 +1,6 @@
 """The saved tip models of a lake, and which of them is in use."""
 
+import logging
 import uuid
 from collections.abc import Mapping
 
@@ -11,6 +12,8 @@ from farehouse.sources.storage import Journal
 from farehouse.tips.features import require_features
 from farehouse.tips.models import FittedModel, TipModel, load_tree_model, load_tree_models
 
+log = logging.getLogger(__name__)
+
 
 class ModelRegistry:
     """Numbered model versions that never change. A model is listed only once it is fully saved."""
@@ -68,6 +71,7 @@ class ModelRegistry:
         version = max(versions, default=0) + 1
         entry = {"kind": "fitted", "folder": folder, "features": model.features}
         self._record(versions=versions | {version: entry | {"settings": dict(settings or {})}})
+        log.info("Registered version %d of the tip model.", version)
         return version
 
     def promote(self, version: int, accepted_mae: float | None = None) -> None:
