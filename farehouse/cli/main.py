@@ -18,7 +18,7 @@ def parser() -> argparse.ArgumentParser:
     shared.add_argument("--root", required=True, help="the storage root of the lake")
     shared.add_argument("--bronze", help="monthly folders to use instead of ROOT/bronze/trips")
     shared.add_argument("--output", help="store the result in this new Parquet folder")
-    shared.add_argument("--show", type=int, default=50, help="result rows to print otherwise")
+    shared.add_argument("--show", type=int, default=300, help="result rows to print otherwise")
 
     top = argparse.ArgumentParser(prog="farehouse", description="Run a job on a lake of cab trips.")
     choices = top.add_subparsers(dest="command", required=True, metavar="COMMAND")
@@ -44,5 +44,5 @@ def main(arguments: Sequence[str] | None = None) -> int:
     if result is not None and args.output:
         result.write.parquet(args.output)
     elif result is not None:
-        result.show(args.show, truncate=60)
+        result.limit(args.show + 1).orderBy(result.columns[:3]).show(args.show, truncate=60)
     return 0

@@ -11,6 +11,7 @@ from farehouse.errors import JobError
 from farehouse.gold import dashboards, drilldown, sketches, speeds
 from farehouse.gold.marts import HOURLY, LOCATION, MONTHLY, Mart
 from farehouse.lake import Lake
+from farehouse.operators.frames import report_frame
 from farehouse.quality import distributions, feeds, reconciliation
 from farehouse.silver import keys, probes
 from farehouse.silver.periods import picked_up_in
@@ -46,13 +47,18 @@ class LakeReader:
         """The stored valid trips."""
         return self.lake.silver.read()
 
+    def unused_folders(self) -> DataFrame:
+        """The folders of silver that only earlier versions or abandoned writes refer to."""
+        paths = self.lake.silver.superseded_paths()
+        return report_frame(self.lake.spark, [(path,) for path in paths], "path string")
+
     def zones(self) -> DataFrame:
         """The stored list of zones."""
         return self.lake.zones.read()
 
     def mart(self, mart: Mart) -> DataFrame:
-        """A stored mart."""
-        return mart.table(self.lake).read()
+        """A stored mart, with the keys that order it in front."""
+        return mart.table(self.lake).read().select(*mart.order, mart.count_column, *mart.measures)
 
     def features(self) -> DataFrame:
         """The year's feature rows, from the stored marts."""
@@ -105,7 +111,11 @@ REPORTS: dict[str, Callable[[LakeReader], DataFrame]] = {
     "drift": lambda read: distributions.monthly_drift(read.silver(), read.year),
     "corrupt-years": lambda read: distributions.corrupt_year_impact(read.silver()),
     "reconciliation": lambda read: reconciliation.reconcile(read.lake, read.conformed()),
+    "unused-folders": LakeReader.unused_folders,
     # Gold
+    "hourly-mart": lambda read: read.mart(HOURLY),
+    "location-mart": lambda read: read.mart(LOCATION),
+    "monthly-mart": lambda read: read.mart(MONTHLY),
     "fare-by-hour": lambda read: dashboards.fare_by_hour(read.mart(HOURLY)),
     "zone-ranking": lambda read: dashboards.zone_ranking(read.mart(LOCATION), read.zones()),
     "monthly-trend": lambda read: dashboards.monthly_trend(read.mart(MONTHLY)),

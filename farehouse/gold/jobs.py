@@ -98,7 +98,8 @@ def publish(
 
 def _store(lake: Lake, mart: Mart, rows: DataFrame) -> MartSize:
     table = mart.table(lake)
-    table.overwrite(rows)
+    ordered = rows.hint("rebalance", *mart.partition_by).sortWithinPartitions(mart.order)
+    table.overwrite(ordered, rebalance=False)
     size = _size(mart, table.read())
     log.info("%s holds %d rows, made from %d silver rows.", mart.name, size.rows, size.trips)
     return size

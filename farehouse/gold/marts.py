@@ -81,6 +81,12 @@ class Mart:
     count_column: str = "trip_count"
     partition_by: tuple[str, ...] = ()
     first_year: int | None = None
+    leading_keys: tuple[str, ...] = ()
+
+    @property
+    def order(self) -> list[str]:
+        """The keys by which the rows are stored and shown: the leading ones, then the others."""
+        return list(dict.fromkeys([*self.leading_keys, *self.keys]))
 
     def table(self, lake: Lake) -> Table:
         """Where the mart is stored."""
@@ -111,6 +117,7 @@ HOURLY = Mart(
         "avg_speed_mph": MEAN_SPEED.rounded(4),
         "avg_tip_amount": MEAN_TIP.rounded(4),
     },
+    leading_keys=("pickup_dayofweek",),
 )
 
 LOCATION = Mart(

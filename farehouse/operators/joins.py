@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, DataType, StringType, StructType
 
@@ -32,18 +32,13 @@ def _as_bytes(name: str, data_type: DataType) -> Column:
     return value if isinstance(data_type, AtomicType) else value.cast("string")
 
 
-def fits_broadcast(spark: SparkSession, byte_count: int) -> bool:
-    """Whether rows with that many `total_bytes` are within the session's limit."""
-    return byte_count <= BROADCAST_BYTES.of(spark)
-
-
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Measure stored `rows` and mark them for broadcast if they are within the limit.
 
     A larger side is joined by shuffle, where adaptive execution splits the skewed partitions.
     """
     byte_count = rows.agg(total_bytes(rows.schema)).first()[0]
-    return F.broadcast(rows) if fits_broadcast(rows.sparkSession, byte_count) else rows
+    return F.broadcast(rows) if byte_count <= BROADCAST_BYTES.of(rows.sparkSession) else rows
 
 
 def lookup_table(rows: DataFrame) -> DataFrame:
@@ -63,9 +58,9 @@ def join_null_safe(
 def left_join_salted(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """A shuffled left join in which no task gets all the `left` rows of a hot key.
 
-    The keys are counted first. Rows of a hot key are then dealt out by the input split they lie
-    in, and only that key's `right` rows are copied. `left` must be read straight from files, so
-    that a task that is retried deals its rows the same way again.
+    The keys are counted first. Rows of a hot key are then dealt out in turn, and only that key's
+    `right` rows are copied. `left` must be read straight from files, so that a task that is
+    retried meets its rows in the same order and deals them the same way again.
     """
     hot_rows = HOT_KEY_ROWS.of(left.sparkSession)
     counts = left.groupBy(fingerprint(key).alias("_hash")).count().where(F.col("count") > hot_rows)
@@ -77,6 +72,6 @@ def left_join_salted(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
         marked = rows.join(hot_keys, fingerprint(key) == F.col("_hash"), "left")
         return marked.select(*map(column_named, rows.columns), salt.alias("_salt"))
 
-    dealt = salted(left, F.spark_partition_id() % salts)
+    dealt = salted(left, F.monotonically_increasing_id() % salts)
     copied = salted(right, F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.join(copied, [key, "_salt"], "left").drop("_salt")

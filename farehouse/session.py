@@ -14,6 +14,9 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A file can stay open for each of the twelve months, so partitioned writes need no sort.
     "spark.sql.maxConcurrentOutputFileWriters": "13",
+    # Jobs and stream batches repeat their plans, so they share compiled code and keep more of it.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

@@ -138,8 +138,8 @@ def silver_compact_files(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = lake_with_bronze(spark, data_dir, ["trips_raw"])
     silver = lake.silver
     silver.create_if_absent(silver_trips(spark, data_dir).schema)
-    for month in lake.bronze.months():
-        load.append_months(silver, lake.bronze.read([month]).require_all())
+    if months := lake.bronze.months():
+        load.append_month_by_month(silver, lake.bronze.read(months).require_all())
     files = load.compact_silver(lake)
     totals = probes.partition_totals(silver.read(), "fare_amount", "fare_sum")
     return totals.join(files, "pickup_month")

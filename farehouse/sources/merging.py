@@ -1,84 +1,46 @@
-"""Merge rows into a stored table, leaving as much of it as possible unread and unwritten."""
+"""Merge rows into a stored table, leaving as much of it as possible unread and unwritten.
+
+Only the partitions that receive rows are read. Where these rows are few enough to broadcast, the
+stored ones go from file to file; the other partitions are shuffled once, with hot keys split. A
+large delivery for one month with stragglers for all the others thus shuffles only that month.
+"""
 
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.limits import SMALL_FOLDER_BYTES
-from farehouse.operators.joins import fits_broadcast, total_bytes
+from farehouse.limits import BROADCAST_BYTES, SMALL_FOLDER_BYTES
+from farehouse.operators.frames import union_all
+from farehouse.operators.joins import total_bytes
 from farehouse.operators.upsert import unmatched, updated
 from farehouse.scratch import temporary_copy
 from farehouse.sources.table import LOCATION, Check, Table
 
 
 @dataclass(frozen=True)
-class Incoming:
-    """Rows on their way into a table, one per key, and what is known about their size.
-
-    The key is never null, and it must fix the partition that its row lies in.
-    """
+class _Share:
+    """The incoming rows for some partitions, and whether they are small enough to broadcast."""
 
     table: Table
     rows: DataFrame
-    row_count: int
-    partitions: list[tuple]
+    partitions: Sequence[Sequence]
     is_small: bool
 
-    @classmethod
-    def measure(cls, table: Table, stored_rows: DataFrame) -> "Incoming":
-        """Measure rows that are in storage already."""
-        partition_by = table.current().partition_by
-        sizes = F.count("*").alias("row_count"), total_bytes(stored_rows.schema).alias("byte_count")
-        partitions = stored_rows.groupBy(*partition_by).agg(*sizes).collect()
-        return cls(
-            table,
-            stored_rows,
-            row_count=sum(partition.row_count for partition in partitions),
-            partitions=[partition[: len(partition_by)] for partition in partitions],
-            is_small=fits_broadcast(table.spark, sum(part.byte_count for part in partitions)),
-        )
-
-    def merge(
-        self,
-        key: str,
-        *,
-        version: Sequence[str] = (),
-        notes: Mapping | None = None,
-        check: Check | None = None,
-    ) -> None:
-        """Update the stored rows that have an incoming key, and insert the other incoming rows.
-
-        If the incoming rows are small enough to broadcast, the stored ones go from file to file
-        without any shuffle. Otherwise they are shuffled once, with hot keys split.
-        """
-        rewritten = self._folders_to_rewrite(key)
-        rows = self._not_in(rewritten, key).hint("rebalance", *self.table.current().partition_by)
-        if rewritten:
-            stored = self.table.read(rewritten)
-            kept = updated(stored, self.rows, key, version=version, broadcast=self.is_small)
-            rows = kept.unionByName(rows, allowMissingColumns=True)
-        self.table.append(rows, replacing=rewritten, notes=notes, check=check, rebalance=False)
-
-    def insert_missing(self, key: str) -> None:
-        """Add the incoming rows whose key is new, and rewrite nothing."""
-        self.table.append(self._not_in(self.table.folders_of(self.partitions), key))
-
-    def _not_in(self, folders: Sequence[str], key: str) -> DataFrame:
-        if not folders:
-            return self.rows
-        return unmatched(self.table.read(folders), self.rows, key, broadcast=self.is_small)
+    def folders(self) -> list[str]:
+        return self.table.folders_of(self.partitions)
 
-    def _folders_to_rewrite(self, key: str) -> list[str]:
-        """In the receiving partitions: all small folders, and the large ones with an incoming key.
+    def folders_to_rewrite(self, key: str) -> list[str]:
+        """All small folders of the partitions, and the large ones that hold an incoming key.
 
         Without this search, a new month with a few late trips would rewrite every partition. It
         compares hashes of the keys, because a false match only costs a needless rewrite.
         """
         table, limit = self.table, SMALL_FOLDER_BYTES.of(self.table.spark)
-        sizes = {folder: table.size_of(folder).bytes for folder in table.folders_of(self.partitions)}
+        sizes = {folder: table.size_of(folder).bytes for folder in self.folders()}
         small = [folder for folder, size in sizes.items() if size <= limit]
         large = [folder for folder, size in sizes.items() if size > limit]
         if not large:
@@ -91,6 +53,74 @@ class Incoming:
             matches = held.distinct().join(offered, "_hash", "left_semi")
         return small + table.folders_holding(matches)
 
+    def applied_to(self, folders: Sequence[str], key: str, version: Sequence[str]) -> DataFrame:
+        stored = self.table.read(folders)
+        return updated(stored, self.rows, key, version=version, broadcast=self.is_small)
+
+    def missing_from(self, folders: Sequence[str], key: str) -> DataFrame:
+        if not folders:
+            return self.rows
+        return unmatched(self.table.read(folders), self.rows, key, broadcast=self.is_small)
+
+
+@dataclass(frozen=True)
+class Incoming:
+    """Rows on their way into a table, one per key.
+
+    The key is never null, and it must fix the partition that its row lies in.
+    """
+
+    table: Table
+    columns: Sequence[str]
+    row_count: int
+    shares: Sequence[_Share]
+
+    @classmethod
+    def measure(cls, table: Table, stored_rows: DataFrame) -> "Incoming":
+        """Measure rows that are in storage already, and decide which of them to broadcast."""
+        values = (F.col(name).cast("string") for name in table.current().partition_by)
+        partition = F.array(*values).cast("array<string>")
+        figures = F.count("*").alias("rows"), total_bytes(stored_rows.schema).alias("bytes")
+        sizes = stored_rows.groupBy(partition.alias("partition")).agg(*figures).collect()
+        sizes.sort(key=lambda size: size.bytes)
+
+        limit = BROADCAST_BYTES.of(table.spark)
+        fitting = sum(total <= limit for total in accumulate(size.bytes for size in sizes))
+        partitions = [size.partition for size in sizes]
+        light, heavy = partitions[:fitting], partitions[fitting:]
+        shares = [_Share(table, stored_rows, partitions, is_small=not heavy)]
+        if light and heavy:
+            is_heavy = partition.isin([F.lit(one).cast("array<string>") for one in heavy])
+            shares = [
+                _Share(table, stored_rows.where(~is_heavy), light, is_small=True),
+                _Share(table, stored_rows.where(is_heavy), heavy, is_small=False),
+            ]
+        return cls(table, stored_rows.columns, sum(size.rows for size in sizes), shares)
+
+    def merge(
+        self,
+        key: str,
+        *,
+        version: Sequence[str] = (),
+        notes: Mapping | None = None,
+        check: Check | None = None,
+    ) -> None:
+        """Update the stored rows that have an incoming key, and insert the other incoming rows."""
+        replaced, rewritten, inserted = [], [], []
+        for share in self.shares:
+            folders = share.folders_to_rewrite(key)
+            inserted.append(share.missing_from(folders, key))
+            if folders:
+                replaced += folders
+                rewritten.append(share.applied_to(folders, key, version))
+        new_rows = union_all(inserted).hint("rebalance", *self.table.current().partition_by)
+        rows = union_all([*rewritten, new_rows])
+        self.table.append(rows, replacing=replaced, notes=notes, check=check, rebalance=False)
+
+    def insert_missing(self, key: str) -> None:
+        """Add the incoming rows whose key is new, and rewrite nothing."""
+        self.table.append(union_all(s.missing_from(s.folders(), key) for s in self.shares))
+
 
 @contextmanager
 def staged(table: Table, rows: DataFrame) -> Iterator[Incoming]:

@@ -14,12 +14,15 @@ ever deleted, so a reader keeps the version it started with. A table has one wri
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
+from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from farehouse.session import in_parallel
 from farehouse.sources.storage import FolderSize, Journal, Storage
 
 # Looks at freshly written rows before they become visible, and raises to abandon the change.
@@ -42,6 +45,13 @@ class Version:
     notes: Mapping = field(default_factory=dict)
 
 
+class Draft(NamedTuple):
+    """Folders that have been written, but that no version lists yet."""
+
+    schema: StructType
+    folders: list[str]
+
+
 def partition_of(folder: str) -> tuple[str | None, ...]:
     """The partition values of a folder, as text."""
     return _path_values(folder)[1:]
@@ -131,7 +141,7 @@ class Table:
     ) -> None:
         """Replace all earlier rows, partitions, notes and the schema."""
         emptied = Version(self.current().number, partition_by=self._partition_by)
-        self._commit(emptied, (), rows, notes, check, rebalance)
+        self._commit(emptied, [self._draft(emptied, rows, rebalance)], (), notes, check)
 
     def append(
         self,
@@ -146,25 +156,45 @@ class Table:
 
         New columns are added to the schema and are null in earlier rows.
         """
-        self._commit(self.current(), replacing, rows, notes, check, rebalance)
+        base = self.current()
+        self._commit(base, [self._draft(base, rows, rebalance)], replacing, notes, check)
+
+    def draft_each(self, lots: Iterable[DataFrame]) -> list[Draft]:
+        """Write lots of rows side by side and as they are laid out, for `commit` to add later."""
+        base = self.current()
+        return in_parallel(self.spark, lambda rows: self._draft(base, rows, rebalance=False), lots)
+
+    def commit(
+        self,
+        drafts: Sequence[Draft],
+        *,
+        replacing: Sequence[str] = (),
+        notes: Mapping | None = None,
+        check: Check | None = None,
+    ) -> None:
+        """Make drafts visible in one step, like an `append` of their rows."""
+        self._commit(self.current(), drafts, replacing, notes, check)
+
+    def _draft(self, base: Version, rows: DataFrame, rebalance: bool) -> Draft:
+        schema = _extended(base.schema, rows.schema)
+        write = f"{_WRITE}={uuid.uuid4().hex}"
+        arranged = rows.hint("rebalance", *base.partition_by) if rebalance else rows
+        writer = arranged.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+        writer.partitionBy(*base.partition_by).parquet(f"{self._data.root}/{write}")
+        return Draft(schema, self._folders(write, base.partition_by))
 
     def _commit(
         self,
         base: Version,
+        drafts: Sequence[Draft],
         replacing: Sequence[str],
-        rows: DataFrame,
         notes: Mapping | None,
         check: Check | None,
-        rebalance: bool,
     ) -> None:
         if not set(replacing) <= set(base.folders):
             raise RuntimeError(f"Another writer has changed {self.path}; run the job again.")
-        schema = _extended(base.schema, rows.schema)
-        write = f"{_WRITE}={uuid.uuid4().hex}"
-        arranged = rows.hint("rebalance", *base.partition_by) if rebalance else rows
-        writer = arranged.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-        writer.partitionBy(*base.partition_by).parquet(f"{self._data.root}/{write}")
-        written = self._folders(write, base.partition_by)
+        schema = reduce(_extended, (draft.schema for draft in drafts), base.schema)
+        written = [folder for draft in drafts for folder in draft.folders]
         if check:
             check(self._rows(schema, written))
         folders = sorted(set(base.folders) - set(replacing)) + written

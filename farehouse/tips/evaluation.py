@@ -3,7 +3,6 @@
 `scored` holds rows with the label and a prediction; `feature_rows` comes from `Enricher`.
 """
 
-import math
 from collections import Counter
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
@@ -22,7 +21,7 @@ from farehouse.operators.frames import (
 from farehouse.operators.ranking import at_share, values_at_positions
 from farehouse.scratch import stored_copy
 from farehouse.tips.features import LABEL, PREDICTION, missing_features, require_features
-from farehouse.tips.models import TipModel, TreeModel, compiled_apart, sum_of_trees
+from farehouse.tips.models import TipModel, TreeModel, compiled_apart
 
 SEGMENTS = ("pickup_month", "pickup_hour", "payment_type", "pu_location_id")
 
@@ -118,56 +117,23 @@ def _with_best(candidates: DataFrame, ties: Column) -> DataFrame:
 
 
 def feature_reliance(model: TreeModel, feature_rows: DataFrame) -> DataFrame:
-    """For each feature, the model's error when that feature is replaced by its mean."""
+    """For each feature, the model's error when that feature is replaced by its mean.
+
+    Every row is scored as it is and once more for each tested feature, all inside its own task.
+    """
     require_features(model.features)
     splits = Counter(name for tree in model.trees for name in tree.tested_features())
-    bits = {name: 1 << index for index, name in enumerate(splits)}
-    row_count, *means = feature_rows.agg(F.count("*"), *map(F.avg, bits)).first()
-    scored = _blinded_scores(model, feature_rows, dict(zip(bits, means, strict=True)), bits)
-
-    error, base_error = F.col(PREDICTION) - F.col(LABEL), F.col("base") - F.col(LABEL)
-    added = error * error - F.when(F.col("blinded") > 0, base_error * base_error).otherwise(0)
-    squares = Counter(dict(scored.groupBy("blinded").agg(F.sum(added)).collect()))
-
-    def rmse(blinded: str | None = None) -> float | None:
-        total = squares[0] + squares[bits.get(blinded)]
-        return math.sqrt(max(total, 0) / row_count) if row_count else None
-
+    numbers = {name: number for number, name in enumerate(splits, start=1)}
+    means = feature_rows.agg(*(F.avg(name).alias(name) for name in model.features)).first()
+    blinded = {
+        name: F.when(F.col("blinded") == number, means[name]).otherwise(F.col(name))
+        for name, number in numbers.items()
+    }
+    copies = feature_rows.withColumn("blinded", F.explode(F.lit([0, *numbers.values()])))
+    scored = model.predict(copies.withColumns(blinded))
+    errors = dict(scored.groupBy("blinded").agg(_errors()["rmse"]).collect())
     return report_frame(
         feature_rows.sparkSession,
-        [(name, splits[name], rmse(), rmse(name)) for name in model.features],
+        [(f, splits[f], errors.get(0), errors.get(numbers.get(f, 0))) for f in model.features],
         "feature_name string, split_count bigint, base_rmse double, blinded_rmse double",
     )
-
-
-def _blinded_scores(
-    model: TreeModel, rows: DataFrame, means: Mapping[str, float | None], bits: Mapping[str, int]
-) -> DataFrame:
-    """Score each row as it is (`blinded` 0) and with each feature's bit, inside its task.
-
-    Only where a feature's mean would send the row another way is that feature tried at all, and
-    only those trees are walked again. `base` is the prediction without blinding.
-    """
-    blinded = F.col("blinded")
-    outputs, masks, rewalked = {}, {}, []
-    for no, tree in enumerate(model.trees):
-        output, mask = f"output_{no}", f"mask_{no}"
-        outputs[output] = compiled_apart(tree.output())
-        masks[mask] = compiled_apart(tree.sensitivity(means, bits))
-        unaffected = F.col(mask).bitwiseAND(blinded) == 0
-        rewalked.append(F.when(unaffected, F.col(output)).otherwise(tree.output()))
-    whole = {
-        "base": F.expr(" + ".join(["0D", *outputs])),
-        "sensitive": F.expr(" | ".join(["0L", *masks])),
-    }
-    replaced = {f: F.when(blinded == bit, means[f]).otherwise(F.col(f)) for f, bit in bits.items()}
-    # Spark compiles the steps before and after `filter` apart, which keeps both small and fast.
-    sensitive = F.col("sensitive")
-    tried = F.filter(F.lit([0, *bits.values()]), lambda bit: sensitive.bitwiseAND(bit) == bit)
-    return (
-        rows.select(LABEL, *bits, *aliased(outputs | masks))
-        .withColumns(whole)
-        .withColumn("blinded", F.explode(tried))
-        .withColumns(replaced)
-        .select(blinded, LABEL, "base", sum_of_trees(rewalked).alias(PREDICTION))
-    )

@@ -2,9 +2,8 @@
 
 import math
 from collections import defaultdict
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
@@ -18,17 +17,8 @@ from farehouse.tips.features import PREDICTION, require_features
 # The `feature_no` that marks a leaf.
 _LEAF = -1
 
-
-class Turn(NamedTuple):
-    """One test on the way to a leaf, and the side that was taken."""
-
-    feature: str
-    threshold: float
-    is_left: bool
-
-    def suits(self, value: float | None) -> bool:
-        """Whether a row with this value of the feature takes the same side."""
-        return (value is not None and value <= self.threshold) == self.is_left
+# This many trees of depth 5 fit into a method that the JVM still compiles.
+_TREES_PER_METHOD = 3
 
 
 @dataclass(frozen=True)
@@ -49,31 +39,15 @@ class Tree:
 
     def output(self) -> Column:
         """The weighted value of the leaf that a row reaches."""
-        return F.expr(self._walk(lambda leaf, _: _double(leaf.tree_weight * leaf.leaf_value)))
-
-    def sensitivity(self, stand_ins: Mapping[str, float | None], bits: Mapping[str, int]) -> Column:
-        """The sum of the `bits` of the features whose stand-in would send a row another way."""
-
-        def mask(_leaf: Row, path: Sequence[Turn]) -> str:
-            diverted = {turn.feature for turn in path if not turn.suits(stand_ins[turn.feature])}
-            return f"{sum(bits[name] for name in diverted)}L"
-
-        return F.expr(self._walk(mask))
+        return F.expr(self._subtree(0))
 
-    def _walk(
-        self,
-        at_leaf: Callable[[Row, Sequence[Turn]], str],
-        node_no: int = 0,
-        path: Sequence[Turn] = (),
-    ) -> str:
+    def _subtree(self, node_no: int) -> str:
         """A subtree as SQL text, which reaches Spark in one call instead of several per node."""
         node = self.nodes[node_no]
         if node.feature_no == _LEAF:
-            return at_leaf(node, path)
-        name = self.inputs[node.feature_no]
-        left = self._walk(at_leaf, node.left_no, (*path, Turn(name, node.threshold, True)))
-        right = self._walk(at_leaf, node.right_no, (*path, Turn(name, node.threshold, False)))
-        return f"if({quoted(name)} <= {_double(node.threshold)}, {left}, {right})"
+            return _double(node.tree_weight * node.leaf_value)
+        test = f"{quoted(self.inputs[node.feature_no])} <= {_double(node.threshold)}"
+        return f"if({test}, {self._subtree(node.left_no)}, {self._subtree(node.right_no)})"
 
 
 def _double(value: float) -> str:
@@ -89,12 +63,12 @@ def compiled_apart(value: Column) -> Column:
     return F.greatest(value, value)
 
 
-def sum_of_trees(outputs: Sequence[Column]) -> Column:
+def _sum_of_trees(outputs: Sequence[Column]) -> Column:
     """Add by halves, which keeps the expression shallow however many trees there are."""
-    if len(outputs) <= 1:
-        return compiled_apart(outputs[0]) if outputs else F.lit(0.0)
+    if len(outputs) <= _TREES_PER_METHOD:
+        return compiled_apart(sum(outputs, F.lit(0.0)))
     middle = len(outputs) // 2
-    return sum_of_trees(outputs[:middle]) + sum_of_trees(outputs[middle:])
+    return _sum_of_trees(outputs[:middle]) + _sum_of_trees(outputs[middle:])
 
 
 @dataclass(frozen=True)
@@ -107,7 +81,7 @@ class TreeModel:
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add the column `prediction`."""
         require_features(self.features, rows.columns)
-        return rows.withColumn(PREDICTION, sum_of_trees([tree.output() for tree in self.trees]))
+        return rows.withColumn(PREDICTION, _sum_of_trees([tree.output() for tree in self.trees]))
 
 
 def load_tree_models(inputs: DataFrame, nodes: DataFrame) -> dict[int, TreeModel]:

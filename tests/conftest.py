@@ -19,7 +19,9 @@ def spark() -> SparkSession:
     settings = {
         "spark.sql.shuffle.partitions": "3",
         "spark.driver.memory": "3g",
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.ui.explainMode": "simple",
+        "spark.buffer.pageSize": "1m",
     }
     session = build_session("farehouse tests", "local[4]", settings)
     session.sparkContext.setLogLevel("OFF")

@@ -35,6 +35,7 @@ def full_lake(spark, tmp_path_factory):
         f"land-zones {tables}/trip_zones.parquet",
         f"import-trees {tables}/tip_model_inputs.parquet {tables}/tip_model_nodes.parquet",
         "promote 2",
+        "silver --months 2023-02",
         f"monthly --retries 0 --format orc --option path={lake.root}/orc/{{table}}",
         "sketch-months",
         *(f"stream {job} --inbox {folder}/inbox" for job in ("windows", "validate", "daily-totals")),

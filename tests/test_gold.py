@@ -49,6 +49,12 @@ def test_the_monthly_job_removes_the_months_of_broken_clocks(spark, lake):
     assert_same_rows(MONTHLY.table(lake).read().select(*MONTHLY.keys), [(2020, 1)])
 
 
+def test_the_hourly_mart_is_stored_by_weekday_and_hour(spark, lake):
+    rows = silver(spark, *map(trip, ("2023-01-02 01:00", "2023-01-01 09:00", "2023-01-01 03:00")))
+    jobs.store_marts(lake, rows, [HOURLY])
+    assert [row[:2] for row in HOURLY.table(lake).read().collect()] == [(3, 1), (9, 1), (1, 2)]
+
+
 def test_a_refresh_equals_a_rebuild_and_leaves_other_months_in_place(spark, lake):
     lake.silver.overwrite(silver(spark, trip(), trip("2022-01-10"), trip("2023-02-10")))
     jobs.build_monthly(lake)

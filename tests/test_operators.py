@@ -116,7 +116,7 @@ def test_a_salted_join_spreads_a_hot_key_and_changes_no_row(spark, configure):
     configure(HOT_KEY_ROWS.setting, 50)
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
-    left = spark.range(0, 3000, 1, 12).withColumn("k", F.expr("if(id % 3 = 0, 0, id)"))
+    left = spark.range(3000, numPartitions=1).withColumn("k", F.expr("if(id % 3 = 0, 0, id)"))
     right = frame(spark, "k bigint, v string", [(0, "hot"), (1, "cold"), (-1, "unmatched")])
     joined = left_join_salted(left, right, "k")
     assert_same_rows(joined, left.join(right, "k", "left"))

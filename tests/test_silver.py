@@ -139,6 +139,14 @@ def test_an_incremental_load_that_crashes_adds_no_month_twice(spark, lake, monke
     )
 
 
+def test_loading_month_by_month_makes_a_version_for_each(spark, lake):
+    lake.bronze.land(raw(spark, trip(), trip(file_month=MARCH), trip("2023-03-05")))
+    load.append_month_by_month(lake.silver, lake.bronze.read())
+    assert lake.silver.current().number == 2
+    assert load.loaded_months(lake.silver) == [JANUARY, MARCH]
+    assert_same_rows(load.compact_silver(lake), [(1, 2, 1), (3, 1, 1)])
+
+
 def test_a_reload_replaces_the_rows_of_one_file_in_every_partition(spark, lake):
     late = trip(tip_amount=1.0, file_month=FEBRUARY)
     lake.bronze.land(raw(spark, trip(), late, trip("2023-02-05"), trip("2023-03-05")))

@@ -83,26 +83,37 @@ def test_the_slower_of_two_writers_fails_instead_of_losing_rows(spark, table):
     assert_same_rows(table.read().where("k > 3"), [(8, 8, "first")])
 
 
-@pytest.mark.parametrize("broadcast_bytes", [0, 2**20])
+@pytest.mark.parametrize(
+    ("broadcast_bytes", "broadcast"), [(0, [False]), (70, [True, False]), (2**20, [True])]
+)
 @pytest.mark.parametrize(("folder_bytes", "untouched"), [(0, {None, "1"}), (2**20, {None})])
 def test_every_merge_plan_gives_the_same_rows(
-    spark, configure, table, broadcast_bytes, folder_bytes, untouched
+    spark, configure, table, broadcast_bytes, broadcast, folder_bytes, untouched
 ):
     configure(BROADCAST_BYTES.setting, broadcast_bytes)
     configure(SMALL_FOLDER_BYTES.setting, folder_bytes)
     configure(HOT_KEY_ROWS.setting, 1)
     before = set(table.current().folders)
-    with staged(table, frame(spark, ROWS, [(2, 2, "B"), (4, 1, "d"), (5, 5, "e")])) as incoming:
-        assert incoming.is_small == (broadcast_bytes > 0)
+    with staged(table, frame(spark, ROWS, [(2, 2, "BB"), (4, 1, "d"), (5, 5, "e")])) as incoming:
+        assert [share.is_small for share in incoming.shares] == broadcast
         incoming.merge("k")
     assert_same_rows(
         table.read(),
-        [(1, 1, "a"), (2, 2, "B"), (2, 2, "B"), (3, None, "c"), (4, 1, "d"), (5, 5, "e")],
+        [(1, 1, "a"), (2, 2, "BB"), (2, 2, "BB"), (3, None, "c"), (4, 1, "d"), (5, 5, "e")],
     )
     kept = before & set(table.current().folders)
     assert {partition_of(folder)[0] for folder in kept} == untouched
 
 
+@pytest.mark.parametrize("heavy", [None, 1])
+def test_the_null_partition_can_take_either_plan(spark, configure, table, heavy):
+    configure(BROADCAST_BYTES.setting, 50)
+    rows = [(k, part, "x" * (100 if part == heavy else 1)) for k, part in ((1, 1), (3, None))]
+    with staged(table, frame(spark, ROWS, rows)) as incoming:
+        incoming.merge("k")
+    assert_same_rows(table.read().where("k != 2"), rows)
+
+
 def test_merging_nothing_rewrites_nothing(spark, table):
     before = table.current().folders
     with staged(table, frame(spark, ROWS, [])) as incoming:

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from farehouse.errors import MissingFeaturesError
+from farehouse.errors import JobError, MissingFeaturesError
 from farehouse.gold.jobs import build_gold
 from farehouse.silver.duckdb_sql import TARGET_YEAR_SILVER
 from farehouse.tips import baselines, evaluation, queries, scoring, training
@@ -153,6 +153,12 @@ def test_held_out_tips_do_not_shape_the_model(spark, lake):
     assert (count, highest) == (200, pytest.approx(20, abs=1))
 
 
+@pytest.mark.parametrize("job", [training.train, training.tune])
+def test_learning_without_trips_fails_clearly(spark, lake, job):
+    with pytest.raises(JobError, match="trips"):
+        job(silver(spark, trip("2023-11-01")), ModelRegistry(lake))
+
+
 def test_the_trained_model_beats_the_mean_on_held_out_months(spark, larger_data_dir, year):
     scores = queries.tip_model_train(spark, larger_data_dir).drop("row_id").collect()
     tips, predictions = np.array(scores).T
