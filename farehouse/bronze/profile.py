@@ -125,7 +125,7 @@ def _statistics(name: str, source: StructField | None) -> NamedColumns:
 
 
 def vendors_by_month(layouts: Sequence[DataFrame]) -> DataFrame:
-    """One row per month with the sorted array of its few `vendors`, null first if a row has none."""
+    """One row per month with its few `vendors` in order; null comes first if a row has none."""
     seen = WIDE_SCHEMA.unite(layouts, keep=[FILE_MONTH]).select(FILE_MONTH, "vendorid").distinct()
     # Inside a struct, the null vendor survives collect_list.
     vendors = F.sort_array(F.collect_list(F.struct("vendorid")))["vendorid"]

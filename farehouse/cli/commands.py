@@ -129,7 +129,7 @@ def probe_bronze(lake: Lake, args: Namespace) -> DataFrame:
 
 
 @_command(
-    _option("--mode", "rebuild the table or upsert by key", choices=load.MODES, default="overwrite"),
+    _option("--mode", "rebuild, or upsert by key", choices=load.MODES, default="overwrite"),
     _option("--updates", "merge these corrections instead of the bronze months"),
     _option("--keep-source-month", "store each row's file_month", action="store_true"),
     _MONTHS,

@@ -128,6 +128,7 @@ REPORTS: dict[str, Callable[[LakeReader], DataFrame]] = {
         sketches.sketch_table(read.lake).read()
     ),
     # Tip model
+    "model-inputs": LakeReader.model_inputs,
     "model-features": lambda read: features.check_model_inputs(
         read.model_inputs(), read.features()
     ),

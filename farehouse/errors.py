@@ -9,6 +9,10 @@ class UnreadableMonthsError(JobError):
     """Bronze months that a job cannot do without are missing or damaged."""
 
 
+class NotStoredError(JobError):
+    """A table or model that an earlier job should have stored is not there."""
+
+
 class MissingFeaturesError(JobError):
     """A model expects features that the rows to be scored do not have."""
 

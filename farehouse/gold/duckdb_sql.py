@@ -66,7 +66,8 @@ FROM ({monthly_mart(MERGED_SILVER, 2020, 2)})
 
 PUBLISHED_TABLES = " UNION ALL ".join(
     f"""SELECT '{name}' AS table_name, count(*) AS source_rows, count(*) AS published_rows,
-               {columns} AS column_count, coalesce(sum({trips}), 0)::BIGINT AS trips FROM ({mart})"""
+               {columns} AS column_count, coalesce(sum({trips}), 0)::BIGINT AS trips
+        FROM ({mart})"""
     for name, mart, columns, trips in (
         ("gold_hourly_stats", HOURLY_STATS, 8, "trip_count"),
         ("gold_location_stats", LOCATION_STATS, 7, "trip_count"),

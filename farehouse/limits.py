@@ -1,4 +1,4 @@
-"""The sizes at which jobs switch plans. Each is a session setting; no result depends on them."""
+"""The sizes that shape the plans of jobs. Each is a session setting; no result depends on them."""
 
 from dataclasses import dataclass
 
@@ -24,4 +24,11 @@ BROADCAST_BYTES = Limit("spark.farehouse.broadcastBytes", 64 * 2**20)
 HOT_KEY_ROWS = Limit("spark.farehouse.hotKeyRows", 100_000)
 
 # The size up to which a merge just rewrites a folder, rather than first searching it for matches.
-SMALL_FOLDER_BYTES = Limit("spark.farehouse.smallFolderBytes", 128 * 2**20)
+SMALL_FOLDER_BYTES = Limit("spark.farehouse.smallFolderBytes", 32 * 2**20)
+
+# The partitions of a stream's aggregation state. It is only as large as the result, and every
+# partition writes files in every batch, so the shuffle width of a large cluster would be a waste.
+STATE_PARTITIONS = Limit("spark.farehouse.statePartitions", 4)
+
+# The batches after which a stream compacts the table that it keeps adding files to.
+BATCHES_PER_COMPACTION = Limit("spark.farehouse.batchesPerCompaction", 25)

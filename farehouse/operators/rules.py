@@ -5,7 +5,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.functions.numbers import sum_where
 from farehouse.operators.frames import aggregate_to_rows
 
 
@@ -49,24 +48,26 @@ class RuleSet:
     def funnel(self, rows: DataFrame) -> DataFrame:
         """One row per rule: the rows that reach it and that it drops, and all that fail it.
 
-        The scan only counts rows by which rules they fail. Every figure is a sum over those few
-        combinations.
+        The scan only counts rows by which rules they fail, with a bit for each rule. Every figure
+        is a sum over those few combinations.
         """
-        combinations = rows.groupBy(*(rule.fails().alias(rule.name) for rule in self.rules)).count()
-        single_failure = sum(F.col(rule.name).cast("int") for rule in self.rules) == 1
-        lines, reached = [], F.lit(True)
-        for number, rule in enumerate(self.rules, start=1):
-            failed = F.col(rule.name)
-            lines.append(
-                {
-                    "rule_no": F.lit(number),
-                    "rule_name": F.lit(rule.name),
-                    "rows_in": sum_where(reached, "count"),
-                    "rows_dropped": sum_where(reached & failed, "count"),
-                    "rows_out": sum_where(reached & ~failed, "count"),
-                    "rows_failing": sum_where(failed, "count"),
-                    "rows_failing_only": sum_where(failed & single_failure, "count"),
-                }
-            )
-            reached &= ~failed
+        bits = [1 << index for index in range(len(self.rules))]
+        failures = (f"if({r.condition}, 0, {bit})" for r, bit in zip(self.rules, bits, strict=True))
+        combinations = rows.groupBy(F.expr(" | ".join(failures)).alias("failed")).count()
+
+        def rows_where(condition: str) -> Column:
+            return F.expr(f"coalesce(sum(count) FILTER (WHERE {condition}), 0)")
+
+        lines = (
+            {
+                "rule_no": F.lit(number),
+                "rule_name": F.lit(rule.name),
+                "rows_in": rows_where(f"failed & {bit - 1} = 0"),
+                "rows_dropped": rows_where(f"failed & {2 * bit - 1} = {bit}"),
+                "rows_out": rows_where(f"failed & {2 * bit - 1} = 0"),
+                "rows_failing": rows_where(f"failed & {bit} > 0"),
+                "rows_failing_only": rows_where(f"failed = {bit}"),
+            }
+            for number, (rule, bit) in enumerate(zip(self.rules, bits, strict=True), start=1)
+        )
         return aggregate_to_rows(combinations, [], lines)

@@ -1,7 +1,8 @@
 """The Spark session, and how to keep it busy with several small jobs at once."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -36,6 +37,17 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def changed_setting(spark: SparkSession, name: str, value: object) -> Iterator[None]:
+    """Give a session setting another value for the length of a `with` block."""
+    earlier = spark.conf.get(name)
+    spark.conf.set(name, str(value))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, earlier)
+
+
 def in_parallel(spark: SparkSession, work: Callable[[T], R], items: Iterable[T]) -> list[R]:
     """Submit the independent Spark jobs of `work(item)` together; return the results in order."""
     with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:

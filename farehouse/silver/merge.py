@@ -5,8 +5,10 @@ delete nothing. The fare is part of a trip's key, so a corrected fare makes a ne
 """
 
 from collections.abc import Sequence
+from itertools import pairwise
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.functions.digests import fingerprint
@@ -26,7 +28,7 @@ from farehouse.silver.schema import (
 from farehouse.silver.transform import CLEANING_RULES, finish, valid_trips
 from farehouse.sources.merging import Incoming, staged
 from farehouse.sources.monthly_folders import FILE_MONTH
-from farehouse.sources.table import Check, Table
+from farehouse.sources.table import Check, Table, by_folder
 
 _DELIVERY_LOG = (
     "delivered_at timestamp_ntz, received_rows bigint, valid_rows bigint, "
@@ -34,6 +36,11 @@ _DELIVERY_LOG = (
 )
 
 
+class _Totals(NamedTuple):
+    rows: int
+    tips: float
+
+
 def tracked_columns(silver: Table) -> list[str]:
     """Which of the optional columns about a row's origin the stored table has."""
     stored = silver.current().schema.names
@@ -78,20 +85,20 @@ def merge_deliveries(silver: Table, updates: DataFrame) -> DataFrame:
     winners = finish(latest_per_key(_valid_updates(updates, tracked), "delivered_at"))
     labelled = winners.select(*SILVER_COLUMNS, *tracked, label).hint("rebalance", "label")
 
-    rows_before, versions = silver.read().count() if silver.exists() else 0, []
+    versions = [silver.current().folders]
     with temporary_copy(labelled, "label") as by_delivery:
         lots = (by_delivery.where(F.col("label") == d.label).drop("label") for d in deliveries)
         arrivals = in_parallel(spark, lambda lot: Incoming.measure(silver, lot), lots)
         for incoming in arrivals:
             _merge(incoming)
-            versions.append(silver.read())
+            versions.append(silver.current().folders)
 
     lines = []
-    totals = in_parallel(spark, _rows_and_tips, versions)
-    for sent, incoming, (rows, tips) in zip(deliveries, arrivals, totals, strict=True):
-        inserted, rows_before = rows - rows_before, rows
+    steps = pairwise(_rows_and_tips(silver, versions))
+    for sent, incoming, (before, after) in zip(deliveries, arrivals, steps, strict=True):
+        inserted = after.rows - before.rows
         updated = incoming.row_count - inserted
-        lines.append((sent.delivered_at, sent.rows, sent.valid, inserted, updated, rows, tips))
+        lines.append((sent.delivered_at, sent.rows, sent.valid, inserted, updated, *after))
     return report_frame(spark, lines, _DELIVERY_LOG)
 
 
@@ -136,5 +143,10 @@ def _merge(winners: Incoming, check: Check | None = None) -> None:
     winners.merge("row_id", version=version, check=check)
 
 
-def _rows_and_tips(silver: DataFrame) -> Row:
-    return silver.agg(F.count("*"), sum_or_zero(hundredths("tip_amount")) / 100).first()
+def _rows_and_tips(silver: Table, versions: Sequence[Sequence[str]]) -> list[_Totals]:
+    """The totals of each version, given by its folders. A folder that they share is read once."""
+    folders = sorted({folder for version in versions for folder in version})
+    figures = F.count("*"), sum_or_zero(hundredths("tip_amount"))
+    found = by_folder(silver.located(folders), folders, *figures) if folders else {}
+    parts = ([found[folder] for folder in version] for version in versions)
+    return [_Totals(sum(n for n, _ in part), sum(tips for _, tips in part) / 100) for part in parts]

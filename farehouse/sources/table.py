@@ -18,10 +18,11 @@ from functools import reduce
 from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from farehouse.errors import JobError, NotStoredError
 from farehouse.session import in_parallel
 from farehouse.sources.storage import FolderSize, Journal, Storage
 
@@ -57,6 +58,13 @@ def partition_of(folder: str) -> tuple[str | None, ...]:
     return _path_values(folder)[1:]
 
 
+def by_folder(located: DataFrame, folders: Iterable[str], *aggregates: Column) -> dict[str, list]:
+    """Aggregate rows from `Table.located`, for each of the `folders` that holds some of them."""
+    groups = located.groupBy(LOCATION).agg(*aggregates).collect()
+    found = {tuple(location): figures for location, *figures in groups}
+    return {name: found[_path_values(name)] for name in folders if _path_values(name) in found}
+
+
 def _path_values(folder: str) -> tuple[str | None, ...]:
     values = (unquote(level.partition("=")[2]) for level in folder.split("/"))
     return tuple(None if value == _NULL_PARTITION else value for value in values)
@@ -91,7 +99,7 @@ class Table:
         """The rows of the current version, or of some of its folders."""
         version = self.current()
         if version.number == 0:
-            raise FileNotFoundError(f"There is no table at {self.path}.")
+            raise NotStoredError(f"There is no table at {self.path}.")
         return self._rows(version.schema, version.folders if folders is None else folders)
 
     def folders_of(self, partitions: Iterable[Sequence]) -> list[str]:
@@ -108,8 +116,7 @@ class Table:
 
     def folders_holding(self, located: DataFrame) -> list[str]:
         """The live folders in which some of these rows, selected from `located`, are stored."""
-        found = {tuple(place) for (place,) in located.select(LOCATION).distinct().collect()}
-        return [folder for folder in self.current().folders if _path_values(folder) in found]
+        return list(by_folder(located, self.current().folders, F.count("*")))
 
     def size_of(self, folder: str) -> FolderSize:
         """The data files in a folder and their bytes."""
@@ -192,7 +199,7 @@ class Table:
         check: Check | None,
     ) -> None:
         if not set(replacing) <= set(base.folders):
-            raise RuntimeError(f"Another writer has changed {self.path}; run the job again.")
+            raise JobError(f"Another writer has changed {self.path}; run the job again.")
         schema = reduce(_extended, (draft.schema for draft in drafts), base.schema)
         written = [folder for draft in drafts for folder in draft.folders]
         if check:

@@ -26,7 +26,7 @@ def start_hourly_mart(lake: Lake, feed: Feed) -> StreamingQuery:
     """Rewrite the hourly mart, which has at most 168 rows, after every batch."""
     table, mart = HOURLY.table(lake), HOURLY.build(to_silver(feed.read(lake.spark, TRIP_FILE)))
     table.create_if_absent(mart.schema)
-    return feed.start(mart, lambda batch: table.overwrite(batch.rows), "complete")
+    return feed.start_aggregation(mart, lambda batch: table.overwrite(batch.rows), "complete")
 
 
 def _windows_table(lake: Lake) -> Table:
@@ -70,4 +70,4 @@ def start_district_windows(
         with staged(table, changed.rows) as incoming:
             incoming.merge("window_key")
 
-    return feed.start(windows, apply, "update")
+    return feed.start_aggregation(windows, apply, "update")

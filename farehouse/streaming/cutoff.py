@@ -58,6 +58,7 @@ def start_daily_totals(
         moved_to = batch.rows.agg(F.coalesce(F.max(cutoff), open_from)).first()[0]
         notes = {**batch.receipt, _OPEN_FROM: moved_to}
         add_to_sums(totals, _by_day(batch.rows.where(~is_late)), ["pickup_date"], notes)
+        batch.compact_if_due(late)
 
     return feed.start(trips, apply)
 

@@ -6,6 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from farehouse.limits import BATCHES_PER_COMPACTION, STATE_PARTITIONS
+from farehouse.session import changed_setting
+from farehouse.sources.compaction import compact
 from farehouse.sources.storage import Storage
 from farehouse.sources.table import Table
 
@@ -41,6 +44,14 @@ class Batch:
         """Whether the table has yet to apply this batch."""
         return table.current().notes.get(f"stream {self.stream_id}", -1) < self.number
 
+    def compact_if_due(self, table: Table) -> None:
+        """Compact now and then. Nobody else can, while the stream is the table's one writer."""
+        if (self.number + 1) % BATCHES_PER_COMPACTION.of(table.spark) == 0:
+            compact(table)
+
+
+Sink = Callable[[Batch], None]
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -59,16 +70,24 @@ class Feed:
         reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", self.files_per_batch)
         return reader.parquet(self.inbox, recursiveFileLookup=True)
 
-    def start(
-        self, stream: DataFrame, apply: Callable[[Batch], None], output_mode: str = "append"
-    ) -> StreamingQuery:
+    def start(self, stream: DataFrame, apply: Sink) -> StreamingQuery:
         """Start or resume the stream, calling `apply` with each of its batches."""
+        return self._start(stream, apply, "append")
+
+    def start_aggregation(self, totals: DataFrame, apply: Sink, output_mode: str) -> StreamingQuery:
+        """Like `start`, for a streaming aggregation with few groups."""
+        spark = totals.sparkSession
+        # A stream copies the settings as it starts, and keeps that width for its state.
+        with changed_setting(spark, "spark.sql.shuffle.partitions", STATE_PARTITIONS.of(spark)):
+            return self._start(totals, apply, output_mode)
+
+    def _start(self, stream: DataFrame, apply: Sink, mode: str) -> StreamingQuery:
         progress = Storage(stream.sparkSession, self.progress)
 
         def apply_batch(rows: DataFrame, number: int) -> None:
             apply(Batch(rows, progress.read_json("metadata")["id"], number))
 
-        writer = stream.writeStream.foreachBatch(apply_batch).outputMode(output_mode)
+        writer = stream.writeStream.foreachBatch(apply_batch).outputMode(mode)
         if not self.keep_running:
             writer = writer.trigger(availableNow=True)
         return writer.start(checkpointLocation=self.progress)

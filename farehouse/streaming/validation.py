@@ -38,6 +38,7 @@ def start_validation(lake: Lake, feed: Feed) -> StreamingQuery:
             quarantine.append(rejects(batch.rows), notes=batch.receipt)
         if batch.is_new_to(counts):
             add_to_sums(counts, _outcomes(batch.rows), _KEYS, batch.receipt)
+        batch.compact_if_due(quarantine)
 
     return feed.start(raw, apply)
 

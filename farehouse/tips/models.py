@@ -10,6 +10,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from farehouse.errors import NotStoredError
 from farehouse.functions.names import quoted
 from farehouse.operators.frames import report_frame
 from farehouse.tips.features import PREDICTION, require_features
@@ -106,7 +107,7 @@ def load_tree_model(inputs: DataFrame, nodes: DataFrame, version: int) -> TreeMo
     wanted = F.col("model_version") == version
     models = load_tree_models(inputs.where(wanted), nodes.where(wanted))
     if version not in models:
-        raise LookupError(f"The model tables hold no version {version}.")
+        raise NotStoredError(f"The model tables hold no version {version}.")
     return models[version]
 
 

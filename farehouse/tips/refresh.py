@@ -16,7 +16,6 @@ from farehouse.functions.metrics import standard_error
 from farehouse.gold.marts import HOURLY, LOCATION
 from farehouse.operators.frames import report_frame
 from farehouse.operators.sampling import random_sample
-from farehouse.scratch import stored_copy
 from farehouse.silver.periods import picked_up_in
 from farehouse.tips.features import LABEL, PREDICTION, Enricher, running_totals
 from farehouse.tips.models import FittedModel, TipModel
@@ -63,10 +62,10 @@ def watch_model(
     later month, and the state lives in the registry, so a call per month gives the same results.
     """
     months = sorted(months)
-    needed = F.col("pickup_month").between(months[0] - policy.training_months + 1, months[-1])
-    rows = stored_copy(_features_at_the_time(silver, year, policy).where(needed), "pickup_month")
+    rows = _features_at_the_time(silver, year, policy)
+    watched = rows.where(F.col("pickup_month").isin(months))
     champion = registry.load()
-    errors = _monthly_errors(champion, rows)
+    errors = _monthly_errors(champion, watched)
 
     lines = []
     for month in [month for month in months if month in errors]:
@@ -81,7 +80,7 @@ def watch_model(
             if challenger:
                 registry.promote(registry.register(challenger, asdict(policy.settings)), duel[-1])
                 champion = challenger
-                errors = _monthly_errors(champion, rows.where(F.col("pickup_month") > month))
+                errors = _monthly_errors(champion, watched.where(F.col("pickup_month") > month))
         lines.append(
             (month, version, seen.trips, seen.mae, accepted, action, *duel, registry.in_use())
         )

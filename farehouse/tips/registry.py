@@ -6,6 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
+from farehouse.errors import NotStoredError
 from farehouse.lake import Lake
 from farehouse.operators.frames import report_frame
 from farehouse.sources.storage import Journal
@@ -32,7 +33,7 @@ class ModelRegistry:
         """The version that scoring uses."""
         version = self._journal.latest()[1].get("in_use")
         if version is None:
-            raise LookupError(f"No model under {self._root} has been promoted.")
+            raise NotStoredError(f"No model under {self._root} has been promoted.")
         return version
 
     def accepted_mae(self) -> float | None:
@@ -92,7 +93,7 @@ class ModelRegistry:
     def _entry(self, version: int) -> dict:
         versions = self.versions()
         if version not in versions:
-            raise LookupError(f"There is no model version {version} under {self._root}.")
+            raise NotStoredError(f"There is no model version {version} under {self._root}.")
         return versions[version]
 
     def _record(self, **changes: object) -> None:

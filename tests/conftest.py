@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 from farehouse.lake import Lake
 from farehouse.session import build_session
 from tests.compare import duckdb_over
+from tests.odd_tables import write_odd_tables
 
 
 @pytest.fixture(scope="session")
@@ -60,6 +61,18 @@ def larger_data_dir() -> str:
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """Made-up tables with nulls, repeats, boundary values and one very hot trip."""
+    return write_odd_tables(tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture(params=["odd_dir", "larger_data_dir"])
+def either_dir(request: pytest.FixtureRequest) -> str:
+    """Runs a test once on the made-up tables and once on the delivered ones."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="session")
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     """DuckDB over the tables in `data_dir`."""

@@ -16,7 +16,7 @@ _NEW_FILE = re.sub(r"(passenger_count|ratecodeid) bigint", r"\1 int", TRIP_FILE)
 )
 _TEXT_FILE = re.sub(r"bigint|double|timestamp_ntz", "string", TRIP_FILE)
 
-_BAD_NUMBERS = ("", " 2 ", "N/A", "NaN", "$4.00", "4,00", "1.7", "-0.5", "1e3", "２", "9" * 12, "3\n")
+_ODD_TEXT = ("", " 2 ", "N/A", "NaN", "$4.00", "4,00", "1.7", "-0.5", "1e3", "２", "9" * 12, "3\n")
 _BAD_TIMES = ("2024-02-30 10:00:00", "2024-03-05", "2024-03-05T10:00:00", "2024-03-05 24:00:00")
 
 
@@ -62,7 +62,7 @@ def _text_trips() -> list[dict]:
     as_text = {name: value if name == "file_month" else str(value) for name, value in usual.items()}
     return [
         as_text,
-        *(as_text | {"passenger_count": bad, "tip_amount": bad} for bad in (*_BAD_NUMBERS, None)),
+        *(as_text | {"passenger_count": bad, "tip_amount": bad} for bad in (*_ODD_TEXT, None)),
         *(as_text | {"tpep_pickup_datetime": bad} for bad in _BAD_TIMES),
     ]
 

@@ -9,7 +9,6 @@ from farehouse.lake import Lake
 from farehouse.streaming.feed import TRIP_FILE, UPDATE_FILE
 from farehouse.tips.registry import ModelRegistry
 from tests.compare import assert_same_rows
-from tests.odd_tables import write_odd_tables
 from tests.rows import FEBRUARY, JANUARY, MARCH, trip, update, write_file
 
 
@@ -23,22 +22,24 @@ def run_all(lake, *commands):
 
 
 @pytest.fixture(scope="module")
-def full_lake(spark, tmp_path_factory):
+def full_lake(spark, odd_dir, tmp_path_factory):
     """A lake on which every job that feeds a report has run."""
     folder = tmp_path_factory.mktemp("cli")
-    tables, lake = write_odd_tables(folder / "tables"), Lake(spark, str(folder / "lake"))
+    lake = Lake(spark, str(folder / "lake"))
     write_file(folder / "inbox" / "trips.parquet", TRIP_FILE, [trip()])
     run_all(
         lake,
-        f"land {tables}/trips_raw.parquet",
-        f"land {tables}/trips_raw_new.parquet",
-        f"land-zones {tables}/trip_zones.parquet",
-        f"import-trees {tables}/tip_model_inputs.parquet {tables}/tip_model_nodes.parquet",
+        f"land {odd_dir}/trips_raw.parquet",
+        f"land {odd_dir}/trips_raw_new.parquet",
+        f"land-zones {odd_dir}/trip_zones.parquet",
+        f"import-trees {odd_dir}/tip_model_inputs.parquet {odd_dir}/tip_model_nodes.parquet",
         "promote 2",
         "silver --months 2023-02",
         f"monthly --retries 0 --format orc --option path={lake.root}/orc/{{table}}",
         "sketch-months",
-        *(f"stream {job} --inbox {folder}/inbox" for job in ("windows", "validate", "daily-totals")),
+        f"stream windows --inbox {folder}/inbox",
+        f"stream validate --inbox {folder}/inbox",
+        f"stream daily-totals --inbox {folder}/inbox",
     )
     return lake
 
@@ -48,11 +49,13 @@ def test_every_command_has_help():
 
 
 def test_months_are_given_one_by_one_or_as_a_range():
-    arguments = ["silver", "--root", "anywhere", "--months"]
-    assert parser().parse_args([*arguments, "2023-02"]).months == [FEBRUARY]
-    assert parser().parse_args([*arguments, "2023-01..2023-03"]).months == [JANUARY, FEBRUARY, MARCH]
+    def parsed(text):
+        return parser().parse_args(["silver", "--root", "anywhere", "--months", text]).months
+
+    assert parsed("2023-02") == [FEBRUARY]
+    assert parsed("2023-01..2023-03") == [JANUARY, FEBRUARY, MARCH]
     with pytest.raises(SystemExit):
-        parser().parse_args([*arguments, "2023-03..2023-01"])
+        parsed("2023-03..2023-01")
 
 
 def test_a_failed_run_has_a_failing_exit_status(lake, caplog):

@@ -108,14 +108,16 @@ def test_trimming_finds_an_outlier_that_a_larger_one_hid(spark):
     )
 
 
-def test_estimated_quantiles_are_within_a_thousandth_of_their_rank(spark, larger_data_dir):
-    duck = duckdb_over(larger_data_dir)
+def test_estimated_quantiles_are_within_a_thousandth_of_their_rank(spark, either_dir):
+    duck = duckdb_over(either_dir)
     duck.execute(
         f"""CREATE TABLE trips AS SELECT pickup_month, fare_amount AS fare, tip_pct,
         trip_distance AS distance, trip_duration_minutes AS minutes FROM ({TARGET_YEAR_SILVER})"""
     )
-    estimates = queries.approx_quantiles_by_month(spark, larger_data_dir).collect()
-    assert len(estimates) == 13 * 4
+    estimates = queries.approx_quantiles_by_month(spark, either_dir).collect()
+    months = duck.sql("SELECT 0 UNION SELECT pickup_month FROM trips").fetchall()
+    groups = [(m, name) for (m,) in months for name in ("fare", "distance", "minutes", "tip_pct")]
+    assert_same_rows([row[:2] for row in estimates], groups)
     for month, measure, count, *quantiles in estimates:
         sql = f"SELECT {measure} FROM trips WHERE {month} IN (0, pickup_month) ORDER BY 1"
         values = [value for (value,) in duck.sql(sql).fetchall()]
@@ -127,9 +129,9 @@ def test_estimated_quantiles_are_within_a_thousandth_of_their_rank(spark, larger
             assert first - slack <= share * count <= last + slack
 
 
-def test_estimated_distinct_counts_are_within_five_percent(spark, larger_data_dir):
-    exact = duckdb_over(larger_data_dir).sql(duckdb_sql.EXACT_DISTINCT_COUNTS).fetchall()
-    estimated = queries.approx_distinct_counts(spark, larger_data_dir).collect()
+def test_estimated_distinct_counts_are_within_five_percent(spark, either_dir):
+    exact = duckdb_over(either_dir).sql(duckdb_sql.EXACT_DISTINCT_COUNTS).fetchall()
+    estimated = queries.approx_distinct_counts(spark, either_dir).collect()
     for found, wanted in zip(sorted(estimated), sorted(exact), strict=True):
         assert found[:2] == wanted[:2]
         assert found[2:] == pytest.approx(wanted[2:], rel=0.05)

@@ -16,7 +16,7 @@ from farehouse.silver.schema import DERIVED_COLUMNS, SILVER_COLUMNS
 from farehouse.silver.transform import valid_trips
 from farehouse.sources.monthly_folders import folder_name
 from farehouse.sources.storage import Journal
-from tests.compare import assert_matches_sql, assert_same_rows
+from tests.compare import assert_matches_sql, assert_same_rows, duckdb_over
 from tests.rows import FEBRUARY, JANUARY, MARCH, raw, silver, trip, update, updates
 
 
@@ -115,7 +115,8 @@ def test_a_delivery_without_valid_rows_is_logged_too(spark, lake):
 def test_a_preview_sees_a_change_in_any_copy(spark):
     same, mixed, untouched, new = (trip(pulocationid=zone) for zone in (1, 2, 3, None))
     stored = silver(spark, same, same, mixed, mixed | {"store_and_fwd_flag": "n"}, untouched)
-    delivery = updates(spark, *(update(n, "2023-05-01", t) for n, t in enumerate((same, mixed, new))))
+    records = enumerate((same, mixed, new))
+    delivery = updates(spark, *(update(number, "2023-05-01", sent) for number, sent in records))
     assert_same_rows(
         preview_merge(stored, delivery).drop("pickup_year", "pickup_month"),
         [("same", 1, 2, 2), ("change", 1, 2, 2), ("untouched", 1, 1, 1), ("insert", 1, 0, 1)],
@@ -189,8 +190,8 @@ def test_one_whole_row_stands_for_a_key_whatever_the_order(spark):
         assert_same_rows(chosen.select("vendor_id", "tip_amount", "row_count"), [(None, 9.0, 3)])
 
 
-def test_the_tip_probe_has_exact_quartiles(spark, data_dir, duck):
-    report = queries.silver_tip_probe(spark, data_dir)
+def test_the_tip_probe_has_exact_quartiles(spark, either_dir):
+    report, duck = queries.silver_tip_probe(spark, either_dir), duckdb_over(either_dir)
     assert_matches_sql(report.drop("tip_p25", "tip_p75"), duck, duckdb_sql.TIPS_BY_YEAR)
     tips = duck.sql(f"SELECT tip_pct FROM ({duckdb_sql.TARGET_YEAR_SILVER}) ORDER BY 1").fetchall()
     quartiles = [tips[math.ceil(share * len(tips)) - 1][0] for share in (0.25, 0.75)]
@@ -206,3 +207,9 @@ def test_random_samples_are_drawn_from_the_target_year(spark, data_dir, duck):
     assert large == population
     assert small < population
     assert small.total() == pytest.approx(1000, abs=5 * math.sqrt(1000))
+
+
+def test_a_sample_of_fewer_trips_than_its_target_is_all_of_them(spark, odd_dir):
+    sql = f"""SELECT unnest([500000, 1000]) AS target_rows, {duckdb_sql.KEY}
+              FROM ({duckdb_sql.TARGET_YEAR_SILVER})"""
+    assert_matches_sql(queries.sample_to_target(spark, odd_dir), duckdb_over(odd_dir), sql)

@@ -7,7 +7,7 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from farehouse.errors import UnreadableMonthsError
+from farehouse.errors import NotStoredError, UnreadableMonthsError
 from farehouse.limits import BROADCAST_BYTES, HOT_KEY_ROWS, SMALL_FOLDER_BYTES
 from farehouse.scratch import shared_folder, temporary_copy
 from farehouse.sources.compaction import compact, file_counts
@@ -42,7 +42,7 @@ def test_a_table_is_found_by_its_path_alone(spark, table):
 
 def test_reading_a_missing_table_fails(lake):
     assert not lake.silver.exists()
-    with pytest.raises(FileNotFoundError):
+    with pytest.raises(NotStoredError):
         lake.silver.read()
 
 

@@ -8,6 +8,8 @@ import pytest
 from farehouse.errors import MissingFeaturesError
 from farehouse.gold.jobs import store_marts
 from farehouse.gold.marts import HOURLY, LOCATION
+from farehouse.limits import BATCHES_PER_COMPACTION, STATE_PARTITIONS
+from farehouse.sources.compaction import file_counts
 from farehouse.streaming import aggregates, cutoff, trips, validation
 from farehouse.streaming.feed import TRIP_FILE, UPDATE_FILE, Feed
 from farehouse.tips.models import TreeModel
@@ -44,6 +46,14 @@ def test_ingest_keeps_repeats_but_adds_no_batch_twice(lake, deliver):
     assert_same_rows(lake.silver.read().groupBy("pickup_month").count(), [(1, 3), (5, 1)])
 
 
+def test_a_stream_compacts_its_table_and_still_knows_a_replay(lake, configure, deliver):
+    configure(BATCHES_PER_COMPACTION.setting, 2)
+    deliver(trips.start_ingest, [trip()])
+    deliver(trips.start_ingest, [trip()])
+    assert file_counts(lake.silver) == {("1",): 1}
+    assert lake.silver.read().count() == 2
+
+
 def test_an_older_correction_never_overwrites_a_newer_one(spark, lake, deliver):
     lake.silver.overwrite(silver(spark, trip(), trip()))
     deliver(trips.start_merge, [update(1, "2023-05-01", trip(tip_amount=5.0))], UPDATE_FILE)
@@ -69,6 +79,14 @@ def test_the_hourly_mart_is_current_after_every_batch(spark, lake, deliver):
         assert_same_rows(HOURLY.table(lake).read(), HOURLY.build(silver(spark, *arrived)))
 
 
+def test_a_small_state_is_not_spread_over_a_wide_shuffle(spark, configure, feed, deliver):
+    configure(STATE_PARTITIONS.setting, 2)
+    width = spark.conf.get("spark.sql.shuffle.partitions")
+    deliver(aggregates.start_hourly_mart, [trip()])
+    assert len(list(Path(feed.progress).glob("state/0/[0-9]*"))) == 2
+    assert spark.conf.get("spark.sql.shuffle.partitions") == width != "2"
+
+
 def test_a_late_trip_corrects_its_windows_even_after_a_clock_in_the_future(spark, lake, deliver):
     def start(lake, feed):
         return aggregates.start_district_windows(lake, feed, frame(spark, ZONE_FILE, []))

@@ -2,12 +2,13 @@
 
 import math
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from farehouse.errors import JobError, MissingFeaturesError
+from farehouse.errors import JobError, MissingFeaturesError, NotStoredError
 from farehouse.gold.jobs import build_gold
 from farehouse.silver.duckdb_sql import TARGET_YEAR_SILVER
 from farehouse.tips import baselines, evaluation, queries, scoring, training
@@ -39,17 +40,22 @@ def registry(lake, model_tables):
 
 @pytest.fixture(scope="module")
 def year(larger_data_dir):
-    """The valid trips of the target year as arrays, by way of DuckDB."""
+    return target_year(larger_data_dir)
+
+
+def target_year(data_dir):
+    """The months, tips and linear terms of the target year's valid trips, by way of DuckDB."""
     sql = f"""SELECT pickup_month, tip_pct, 1, fare_amount, trip_distance, trip_duration_minutes,
               passenger_count, coalesce(payment_type = 1, false), coalesce(is_airport_trip, 0)
               FROM ({TARGET_YEAR_SILVER})"""
-    table = np.array(duckdb_over(larger_data_dir).sql(sql).fetchall(), dtype=float)
+    table = np.array(duckdb_over(data_dir).sql(sql).fetchall(), dtype=float)
     return table[:, 0], table[:, 1], table[:, 2:]
 
 
 def mean_baseline(year, first_test, last_test=12):
     months, tips, _ = year
-    learned, tested = tips[months < first_test], tips[(months >= first_test) & (months <= last_test)]
+    learned = tips[months < first_test]
+    tested = tips[(months >= first_test) & (months <= last_test)]
     return len(learned), len(tested), pytest.approx(np.abs(tested - learned.mean()).mean())
 
 
@@ -107,7 +113,7 @@ def test_blinding_only_matters_for_features_that_the_trees_test(spark, model_tab
 def test_the_registry_refuses_taken_unknown_and_unusable_versions(registry, model_tables):
     with pytest.raises(ValueError, match="exist already"):
         registry.import_tables(*model_tables)
-    with pytest.raises(LookupError):
+    with pytest.raises(NotStoredError):
         registry.promote(7)
     with pytest.raises(MissingFeaturesError):
         registry.promote(2)
@@ -193,6 +199,15 @@ def test_the_backtest_beats_the_mean_in_every_quarter(spark, larger_data_dir, ye
         assert row.mae <= min(row.rmse, 0.8 * row.baseline_mae)
 
 
+def test_the_backtest_leaves_out_a_quarter_without_trips(spark, odd_dir):
+    quarters, year = queries.tip_model_backtest(spark, odd_dir).collect(), target_year(odd_dir)
+    assert [row[:4] for row in quarters] == [
+        (2, *mean_baseline(year, 4, 6)),
+        (4, *mean_baseline(year, 10, 12)),
+    ]
+    assert all(row.mae <= row.rmse < math.inf for row in quarters)
+
+
 def test_a_trained_pipeline_relies_most_on_the_payment_type(spark, data_dir):
     features = queries.fitted_model_features(spark, data_dir).collect()
     assert [row[:2] for row in features] == list(enumerate(FEATURES))
@@ -207,12 +222,12 @@ def test_the_scoring_job_runs_with_a_trained_pipeline(spark, data_dir, duck):
     assert metrics["R2"] > 0.3
 
 
-def test_the_linear_baseline_equals_least_squares_on_the_rows(spark, larger_data_dir, year):
-    months, tips, terms = year
+def test_the_linear_baseline_equals_least_squares_on_the_rows(spark, either_dir):
+    months, tips, terms = target_year(either_dir)
     learned = months < 11
     weights = np.linalg.lstsq(terms[learned], tips[learned])[0]
     rmse = math.sqrt(((terms[~learned] @ weights - tips[~learned]) ** 2).mean())
-    found = queries.tip_linear_baseline(spark, larger_data_dir).collect()
+    found = queries.tip_linear_baseline(spark, either_dir).collect()
     assert [row.coefficient for row in found] == pytest.approx(weights, rel=1e-6)
     assert found[0][2:] == (learned.sum(), (~learned).sum(), pytest.approx(rmse))
 
@@ -225,7 +240,7 @@ def test_the_linear_baseline_copes_with_terms_that_never_vary(spark):
 
 def test_the_model_is_only_replaced_after_tipping_has_changed(spark, registry):
     habits = {1: 2.0, 2: 2.0, 3: 4.0, 4: 4.0}
-    rows = silver(spark, *(t for month in habits for t in card_and_cash_trips(month, habits[month])))
+    rows = silver(spark, *(t for habit in habits.items() for t in card_and_cash_trips(*habit)))
     policy = RefreshPolicy(tolerance=0.5, training_months=1, settings=TINY)
     log = watch_model(rows, registry, policy=policy)
     assert_same_rows(
@@ -234,6 +249,11 @@ def test_the_model_is_only_replaced_after_tipping_has_changed(spark, registry):
     )
 
 
+def test_watching_a_year_scores_every_trip_once(spark, odd_dir):
+    log = queries.tip_model_refresh(spark, odd_dir).select("pickup_month", "scored_rows")
+    assert dict(log.collect()) == Counter(target_year(odd_dir)[0])
+
+
 def test_a_challenger_that_is_no_better_is_not_promoted(spark, registry):
     registry.promote(1, accepted_mae=0.01)
     rows = silver(spark, *card_and_cash_trips(1, 2.0))
