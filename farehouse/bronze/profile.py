@@ -2,12 +2,10 @@
 
 `layouts` is a list of DataFrames with a `file_month` column, one per raw schema, such as
 `MonthlyFolders.read` returns. Every profile is one aggregation per layout, whatever the number of
-months, and only a row per month and task is shuffled. Layouts share most of their columns, so
-the expressions for a column are built once.
+months, and only a row per month and task is shuffled.
 """
 
 from collections.abc import Callable, Sequence
-from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,6 +14,7 @@ from pyspark.sql.types import DoubleType, StructField
 from farehouse.bronze.schema import CODE_COLUMNS, KEY_NUMERIC_COLUMNS, WIDE_SCHEMA
 from farehouse.functions.casts import safe_cast
 from farehouse.functions.names import column_named
+from farehouse.functions.reuse import reused
 from farehouse.operators.conform import TargetColumn
 from farehouse.operators.frames import NamedColumns, aliased, packed, union_all
 from farehouse.scratch import checkpointed
@@ -36,7 +35,7 @@ TIME_RANGE = {
 }
 
 
-@lru_cache(maxsize=256)
+@reused
 def column_facts(field: StructField) -> NamedColumns:
     """A column's name, type, rows and nulls, as a line for `aggregate_to_rows`."""
     row_count = F.count("*")
@@ -106,7 +105,7 @@ def _numbers(rows: DataFrame, columns: Sequence[str]) -> Column:
     return F.filter(lines, lambda line: line["column_name"].isin(present))
 
 
-@lru_cache(maxsize=256)
+@reused
 def _statistics(name: str, source: StructField | None) -> NamedColumns:
     value = F.lit(None).cast("double")
     if source:

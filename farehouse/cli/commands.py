@@ -19,6 +19,7 @@ from farehouse.gold import jobs as gold_jobs
 from farehouse.gold import sketches
 from farehouse.lake import Lake
 from farehouse.plans.monthly import monthly_stages, run_stages
+from farehouse.quality.changes import overwritten_values
 from farehouse.silver import load
 from farehouse.silver.merge import preview_merge
 from farehouse.silver.quarantine import write_quarantine
@@ -84,6 +85,8 @@ _WAREHOUSE = (
     _option("--option", "NAME=VALUE for it; {table} is the table", type=setting, action="append"),
 )
 
+_PREVIEWS = {"keys": preview_merge, "columns": overwritten_values}
+
 _STREAMS = {
     "ingest": trips.start_ingest,
     "merge": trips.start_merge,
@@ -155,13 +158,13 @@ def reload_month(lake: Lake, args: Namespace) -> DataFrame:
 
 @_command(
     _option("path", "a Parquet table of corrections"),
-    _option("--dry-run", "only count what would change", action="store_true"),
+    _option("--preview", "only count what would change, by key or by column", choices=_PREVIEWS),
 )
 def apply_delivery(lake: Lake, args: Namespace) -> DataFrame | None:
     """Merge corrections into silver and refresh the months of the monthly mart that they touch."""
     updates = lake.spark.read.parquet(args.path)
-    if args.dry_run:
-        return preview_merge(lake.silver.read(), updates)
+    if args.preview:
+        return _PREVIEWS[args.preview](lake.silver.read(), updates)
     gold_jobs.merge_and_refresh(lake, updates)
     return None
 
@@ -273,6 +276,7 @@ def score(lake: Lake, args: Namespace) -> DataFrame:
 
 
 @_command(
+    _option("--incremental", "only add new months to silver", action="store_true"),
     _option("--resume", "skip the stages that the last run finished", action="store_true"),
     _option("--retries", "further attempts for a failed stage", type=int, default=1),
     _option("--retry-delay", "seconds between attempts", type=float, default=300),
@@ -281,7 +285,7 @@ def score(lake: Lake, args: Namespace) -> DataFrame:
 )
 def monthly(lake: Lake, args: Namespace) -> DataFrame:
     """Run probe, silver, gold, monthly mart, publishing and scoring, one after another."""
-    stages = monthly_stages(_warehouse(lake, args), args.year)
+    stages = monthly_stages(_warehouse(lake, args), args.year, incremental=args.incremental)
     outcomes = run_stages(
         lake, stages, resume=args.resume, retries=args.retries, retry_delay_seconds=args.retry_delay
     )

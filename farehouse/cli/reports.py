@@ -12,7 +12,7 @@ from farehouse.gold import dashboards, drilldown, sketches, speeds
 from farehouse.gold.marts import HOURLY, LOCATION, MONTHLY, Mart
 from farehouse.lake import Lake
 from farehouse.operators.frames import report_frame
-from farehouse.quality import distributions, feeds, reconciliation
+from farehouse.quality import changes, distributions, feeds, reconciliation
 from farehouse.silver import keys, probes
 from farehouse.silver.periods import picked_up_in
 from farehouse.silver.schema import TRIP_SCHEMA
@@ -69,6 +69,11 @@ class LakeReader:
         """The feature rows with the prediction of the model in use."""
         return ModelRegistry(self.lake).load().predict(self.features())
 
+    def leakage(self) -> DataFrame:
+        """The errors of the model in use with the stored marts and with those of earlier months."""
+        model, usual = ModelRegistry(self.lake).load(), features.Enricher.from_lake(self.lake)
+        return evaluation.leakage(model, self.silver(), usual, self.year)
+
     def model_inputs(self) -> DataFrame:
         """The features that each registered version expects."""
         return ModelRegistry(self.lake).inputs()
@@ -96,6 +101,7 @@ REPORTS: dict[str, Callable[[LakeReader], DataFrame]] = {
     "codes": lambda read: profile.code_frequencies(read.wide()),
     "cast-losses": lambda read: TRIP_SCHEMA.losses(read.layouts(), [FILE_MONTH]),
     "cleaning-funnel": lambda read: CLEANING_RULES.funnel(read.conformed()),
+    "clamped-amounts": lambda read: changes.raised_amounts(read.conformed()),
     "misfiled-trips": lambda read: feeds.timing_by_file(read.conformed()),
     "vendor-scorecard": lambda read: feeds.vendor_scorecard(read.conformed()),
     "charge-totals": lambda read: feeds.total_gaps(read.conformed()),
@@ -137,6 +143,7 @@ REPORTS: dict[str, Callable[[LakeReader], DataFrame]] = {
     "calibration": lambda read: evaluation.calibration(read.scored()),
     "errors-by-trees": lambda read: evaluation.errors_by_tree_count(read.trees(), read.features()),
     "feature-reliance": lambda read: evaluation.feature_reliance(read.trees(), read.features()),
+    "leakage": LakeReader.leakage,
     "feature-rows": LakeReader.features,
     "prior-month-features": lambda read: features.prior_month_features(read.silver(), read.year),
     "mart-baselines": lambda read: baselines.mart_baselines(read.silver(), read.year),

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.defaults import FIRST_PLAUSIBLE_YEAR
+from farehouse.functions.reuse import reused
 from farehouse.lake import Lake
 from farehouse.operators.frames import aggregate_by_grains
 from farehouse.scratch import checkpointed
@@ -32,9 +33,10 @@ TOTALS = {
 }
 
 
-def totals() -> list[Column]:
+@reused
+def totals() -> tuple[Column, ...]:
     """The totals of a group of silver rows."""
-    return [F.expr(aggregate).alias(name) for name, aggregate in TOTALS.items()]
+    return tuple(F.expr(aggregate).alias(name) for name, aggregate in TOTALS.items())
 
 
 def rolled_up() -> list[Column]:
@@ -53,6 +55,7 @@ class Measure:
         """The same measure, rounded half up."""
         return replace(self, digits=digits)
 
+    @reused
     def alias(self, name: str) -> Column:
         """The measure as a column of that name."""
         value = F.expr(self.formula)

@@ -2,7 +2,6 @@
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +9,7 @@ from pyspark.sql.types import DataType, StructField, StructType
 
 from farehouse.functions.casts import loses_fraction, safe_cast
 from farehouse.functions.names import column_named
+from farehouse.functions.reuse import reused
 from farehouse.operators.frames import NamedColumns, packed, union_all
 
 
@@ -79,9 +79,8 @@ class TargetSchema:
         )
 
 
-@lru_cache(maxsize=64)
+@reused
 def _projection(target: TargetSchema, schema: StructType) -> tuple[Column, ...]:
-    """Built once per layout, since each expression costs several calls into the JVM."""
     return tuple(column.read_from(schema).alias(column.name) for column in target.columns)
 
 

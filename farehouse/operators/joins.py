@@ -12,7 +12,11 @@ from farehouse.functions.numbers import sum_or_zero
 from farehouse.limits import BROADCAST_BYTES, HOT_KEY_ROWS
 from farehouse.scratch import checkpointed
 
+# What a row takes in the hash table of a broadcast, apart from its text.
+_BYTES_PER_ROW = 40
 _BYTES_PER_FIELD = 8
+
+# A hot key is split into at most this many parts, which only bounds the copies of the other side.
 _MAX_SALTS = 100_000
 
 
@@ -24,7 +28,7 @@ def total_bytes(schema: StructType) -> Column:
         if isinstance(field.dataType, StringType | BinaryType)
         or not isinstance(field.dataType, AtomicType)
     )
-    return sum(lengths, F.count("*") * (_BYTES_PER_FIELD * (len(schema) + 1)))
+    return sum(lengths, F.count("*") * (_BYTES_PER_ROW + _BYTES_PER_FIELD * len(schema)))
 
 
 def _as_bytes(name: str, data_type: DataType) -> Column:
@@ -32,13 +36,16 @@ def _as_bytes(name: str, data_type: DataType) -> Column:
     return value if isinstance(data_type, AtomicType) else value.cast("string")
 
 
+def _is_small(rows: DataFrame) -> bool:
+    return rows.agg(total_bytes(rows.schema)).first()[0] <= BROADCAST_BYTES.of(rows.sparkSession)
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Measure stored `rows` and mark them for broadcast if they are within the limit.
 
     A larger side is joined by shuffle, where adaptive execution splits the skewed partitions.
     """
-    byte_count = rows.agg(total_bytes(rows.schema)).first()[0]
-    return F.broadcast(rows) if byte_count <= BROADCAST_BYTES.of(rows.sparkSession) else rows
+    return F.broadcast(rows) if _is_small(rows) else rows
 
 
 def lookup_table(rows: DataFrame) -> DataFrame:
@@ -55,6 +62,13 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def left_join_measured(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """A left join that broadcasts the stored `right` if it is small, and is salted if not."""
+    if _is_small(right):
+        return left.join(F.broadcast(right), key, "left")
+    return left_join_salted(left, right, key)
+
+
 def left_join_salted(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """A shuffled left join in which no task gets all the `left` rows of a hot key.
 

@@ -12,7 +12,7 @@ from farehouse.defaults import TARGET_YEAR
 from farehouse.gold.jobs import build_gold, build_monthly, publish
 from farehouse.lake import Lake
 from farehouse.operators.frames import report_frame
-from farehouse.silver.load import build_silver
+from farehouse.silver.load import build_silver, load_new_months, loaded_months
 from farehouse.sources.storage import Journal
 from farehouse.sources.warehouse import Warehouse
 from farehouse.tips.scoring import score_sample
@@ -40,13 +40,28 @@ class Stage:
     run: Callable[[Lake], Outcome]
 
 
-def monthly_stages(warehouse: Warehouse | None = None, year: int = TARGET_YEAR) -> list[Stage]:
-    """The stages from the bronze probe to the scores."""
+def monthly_stages(
+    warehouse: Warehouse | None = None, year: int = TARGET_YEAR, *, incremental: bool = False
+) -> list[Stage]:
+    """The stages from the bronze probe to the scores.
+
+    Silver is rebuilt from all of bronze, which drops any merged corrections. An `incremental` run
+    keeps them: it loads only the new months, and probes only those and the first one.
+    """
 
     def probe(lake: Lake) -> Outcome:
-        report = reports(lake).read_json(probe_bronze(lake).report_name)
+        months = lake.bronze.calendar()
+        if incremental:
+            months = [*months[:1], *set(months).difference(loaded_months(lake.silver))]
+        report = reports(lake).read_json(probe_bronze(lake, months).report_name)
         return Outcome(row_count=report["summary"]["total_rows"])
 
+    def silver(lake: Lake) -> Outcome:
+        if not incremental:
+            return Outcome(row_count=sum(build_silver(lake).values()))
+        load_new_months(lake)
+        return Outcome(row_count=lake.silver.read().count())
+
     def marts(lake: Lake) -> Outcome:
         return Outcome(row_count=sum(size.rows for size in build_gold(lake).values()))
 
@@ -62,7 +77,7 @@ def monthly_stages(warehouse: Warehouse | None = None, year: int = TARGET_YEAR)
 
     return [
         Stage("bronze_probe", probe),
-        Stage("silver", lambda lake: Outcome(row_count=sum(build_silver(lake).values()))),
+        Stage("silver", silver),
         Stage("gold", marts),
         Stage("gold_monthly", lambda lake: Outcome(row_count=build_monthly(lake).rows)),
         Stage("publish", load_warehouse),

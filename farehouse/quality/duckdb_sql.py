@@ -8,7 +8,9 @@ from farehouse.silver.duckdb_sql import (
     RAW_IS_VALID,
     SILVER,
     TARGET_YEAR_SILVER,
+    winners_of,
 )
+from farehouse.silver.schema import VALUE_COLUMNS
 
 LAYER_BALANCE = " UNION ALL ".join(
     f"""SELECT '{layer}' AS layer, count(*) AS trips,
@@ -163,3 +165,25 @@ SELECT if(grouping(pickup_hour) = 0, 'hourly', 'location') AS mart, pickup_hour,
 FROM (SELECT *, year(pickup_datetime) >= 2020 AS kept FROM ({SILVER}))
 GROUP BY GROUPING SETS ((pickup_hour, pickup_dayofweek), (pu_location_id)) HAVING NOT bool_and(kept)
 """
+
+RAISED_AMOUNTS = f"""
+SELECT file_month, column_name, count(*) AS valid_trips, count(*) - count(amount) AS null_rows,
+       count(*) FILTER (amount < 0) AS negative_rows,
+       round(sum(if(amount < 0, -amount, 0)), 2) AS amount_added
+FROM (SELECT file_month, unnest(['tip_amount', 'total_amount']) AS column_name,
+             unnest([tip_amount, total_amount]) AS amount
+      FROM trips_raw WHERE {RAW_IS_VALID}) GROUP BY ALL
+"""
+
+_OLD_AND_NEW = ", ".join(
+    f"{{column_name: '{name}', was: s.{name}::VARCHAR, becomes: w.{name}::VARCHAR}}"
+    for name in VALUE_COLUMNS
+)
+OVERWRITTEN_VALUES = f"""
+SELECT column_name, count(*) AS matched_rows,
+       count(*) FILTER (was IS DISTINCT FROM becomes) AS changed_rows,
+       count(becomes) FILTER (was IS NULL) AS filled_rows,
+       count(was) FILTER (becomes IS NULL) AS cleared_rows
+FROM (SELECT unnest([{_OLD_AND_NEW}], recursive := true)
+      FROM ({SILVER}) s JOIN ({winners_of("trip_updates")}) w USING (row_id)) GROUP BY ALL
+"""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from farehouse.gold.jobs import PUBLISHED_MARTS, build_gold
-from farehouse.quality import distributions, feeds
+from farehouse.quality import changes, distributions, feeds
 from farehouse.quality.reconciliation import reconcile
 from farehouse.silver.queries import lake_with_silver, silver_trips
 from farehouse.silver.schema import TRIP_SCHEMA
@@ -66,3 +66,14 @@ def feature_drift_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 def bad_year_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How trips with corrupt years distort the hourly and location marts."""
     return distributions.corrupt_year_impact(silver_trips(spark, data_dir))
+
+
+def clamped_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The null and negative tips and totals that cleaning turns into 0, and the money it adds."""
+    return changes.raised_amounts(_conformed(spark, data_dir))
+
+
+def merge_column_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns in which merging the corrections would change, fill or clear stored values."""
+    updates = read_dataset(spark, data_dir, "trip_updates")
+    return changes.overwritten_values(silver_trips(spark, data_dir), updates)

@@ -1,13 +1,13 @@
 """From raw rows to silver rows: conform, clean and derive. No step shuffles."""
 
 from collections.abc import Sequence
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.functions.digests import row_key
 from farehouse.functions.numbers import without_negative_zero
+from farehouse.functions.reuse import reused
 from farehouse.functions.times import elapsed_seconds, utc_stamp
 from farehouse.functions.trips import airport_flag, speed_mph, tip_percentage
 from farehouse.operators.frames import NamedColumns, aliased
@@ -54,9 +54,8 @@ def with_features(conformed: DataFrame) -> DataFrame:
     return conformed.withColumns(_features())
 
 
-@cache
+@reused
 def _features() -> dict[str, Column]:
-    """Built once, since each expression costs several calls into the JVM."""
     minutes = trip_seconds() / 60
     return {
         "trip_duration_minutes": minutes,

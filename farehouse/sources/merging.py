@@ -31,6 +31,7 @@ class _Share:
     is_small: bool
 
     def folders(self) -> list[str]:
+        """The live folders of the partitions."""
         return self.table.folders_of(self.partitions)
 
     def folders_to_rewrite(self, key: str) -> list[str]:
@@ -54,13 +55,16 @@ class _Share:
         return small + table.folders_holding(matches)
 
     def applied_to(self, folders: Sequence[str], key: str, version: Sequence[str]) -> DataFrame:
+        """The rows of the folders, updated."""
         stored = self.table.read(folders)
         return updated(stored, self.rows, key, version=version, broadcast=self.is_small)
 
     def missing_from(self, folders: Sequence[str], key: str) -> DataFrame:
-        if not folders:
-            return self.rows
-        return unmatched(self.table.read(folders), self.rows, key, broadcast=self.is_small)
+        """The rows to insert. If they are few, they are gathered so as to make no tiny files."""
+        rows = self.rows
+        if folders:
+            rows = unmatched(self.table.read(folders), rows, key, broadcast=self.is_small)
+        return rows.hint("rebalance", *self.table.current().partition_by) if self.is_small else rows
 
 
 @dataclass(frozen=True)
@@ -106,20 +110,20 @@ class Incoming:
         check: Check | None = None,
     ) -> None:
         """Update the stored rows that have an incoming key, and insert the other incoming rows."""
-        replaced, rewritten, inserted = [], [], []
+        replaced, parts = [], []
         for share in self.shares:
             folders = share.folders_to_rewrite(key)
-            inserted.append(share.missing_from(folders, key))
             if folders:
                 replaced += folders
-                rewritten.append(share.applied_to(folders, key, version))
-        new_rows = union_all(inserted).hint("rebalance", *self.table.current().partition_by)
-        rows = union_all([*rewritten, new_rows])
+                parts.append(share.applied_to(folders, key, version))
+            parts.append(share.missing_from(folders, key))
+        rows = union_all(parts)
         self.table.append(rows, replacing=replaced, notes=notes, check=check, rebalance=False)
 
     def insert_missing(self, key: str) -> None:
         """Add the incoming rows whose key is new, and rewrite nothing."""
-        self.table.append(union_all(s.missing_from(s.folders(), key) for s in self.shares))
+        rows = union_all(share.missing_from(share.folders(), key) for share in self.shares)
+        self.table.append(rows, rebalance=False)
 
 
 @contextmanager

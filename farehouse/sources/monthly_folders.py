@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from datetime import date, datetime
 
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -21,6 +21,9 @@ log = logging.getLogger(__name__)
 # The column that says which month's file a row came from.
 FILE_MONTH = "file_month"
 
+# Spark's error conditions for files that are not Parquet, disagree in type or use unknown types.
+_FILE_FAULTS = ("CANNOT_READ_FILE_FOOTER", "CANNOT_MERGE", "PARQUET_TYPE")
+
 
 @dataclass(frozen=True)
 class MonthStatus:
@@ -118,6 +121,8 @@ class MonthlyFolders:
         try:
             files = self.spark.read.parquet(f"{self.root}/{folder}", mergeSchema=True)
         except (PySparkException, Py4JJavaError) as error:
+            if not _blames_the_files(error):
+                raise
             return MonthStatus(month, "unreadable", _root_cause(error))
         return MonthStatus(month, "ok", schema=files.schema)
 
@@ -128,6 +133,11 @@ class MonthlyFolders:
         return rows.withColumn(FILE_MONTH, first_day).drop("year", "month")
 
 
+def _blames_the_files(error: Exception) -> bool:
+    """Tell damaged files from trouble in the cluster, for which no month may be left out."""
+    return isinstance(error, AnalysisException) or any(kind in str(error) for kind in _FILE_FAULTS)
+
+
 def _root_cause(error: Exception) -> str:
     """The first line of the innermost exception, without the JVM's stack trace."""
     return str(error).rpartition("Caused by: ")[2].strip().partition("\n")[0] or repr(error)

@@ -29,8 +29,17 @@ from farehouse.sources.storage import FolderSize, Journal, Storage
 # Looks at freshly written rows before they become visible, and raises to abandon the change.
 Check = Callable[[DataFrame], None]
 
+# The column with which `Table.located` says where a row is stored.
 LOCATION = "_location"
 
+_WRITE_OPTIONS = {
+    # As fast as the default codec, and much better at the hexadecimal row keys.
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+    # The version file marks success, so a folder holds nothing but data files.
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+}
+
 _WRITE = "write"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -167,7 +176,7 @@ class Table:
         self._commit(base, [self._draft(base, rows, rebalance)], replacing, notes, check)
 
     def draft_each(self, lots: Iterable[DataFrame]) -> list[Draft]:
-        """Write lots of rows side by side and as they are laid out, for `commit` to add later."""
+        """Write each lot as it is laid out, all at the same time, for `commit` to add later."""
         base = self.current()
         return in_parallel(self.spark, lambda rows: self._draft(base, rows, rebalance=False), lots)
 
@@ -186,8 +195,8 @@ class Table:
         schema = _extended(base.schema, rows.schema)
         write = f"{_WRITE}={uuid.uuid4().hex}"
         arranged = rows.hint("rebalance", *base.partition_by) if rebalance else rows
-        writer = arranged.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-        writer.partitionBy(*base.partition_by).parquet(f"{self._data.root}/{write}")
+        writer = arranged.write.options(**_WRITE_OPTIONS).partitionBy(*base.partition_by)
+        writer.parquet(f"{self._data.root}/{write}")
         return Draft(schema, self._folders(write, base.partition_by))
 
     def _commit(

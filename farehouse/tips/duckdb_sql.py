@@ -114,6 +114,22 @@ SELECT (2 * floor(prediction / 2))::INT AS band_start, count(*) AS scored_rows,
 FROM ({_SCORED}) GROUP BY band_start
 """
 
+_FROM_EARLIER_MONTHS = " UNION ALL ".join(
+    feature_matrix(
+        f"FROM silver WHERE pickup_month = {month}",
+        f"FROM silver WHERE year(pickup_datetime) >= 2020 AND pickup_datetime < '2023-{month}-01'",
+        "pickup_month",
+    )
+    for month in range(1, 13)
+)
+_SCORED_UNSEEN = scored(f"WITH silver AS MATERIALIZED ({SILVER}) {_FROM_EARLIER_MONTHS}")
+LEAKAGE = f"""
+FROM (SELECT pickup_month, count(*) AS scored_rows, {_RMSE} AS rmse_usual_marts
+      FROM ({_SCORED}) GROUP BY ALL)
+JOIN (SELECT pickup_month, {_RMSE} AS rmse_prior_marts FROM ({_SCORED_UNSEEN}) GROUP BY ALL)
+USING (pickup_month)
+"""
+
 _ERRORS_BY_VERSION = " UNION ALL ".join(
     f"""SELECT {version} AS model_version, count(*) AS n, {_RMSE} AS rmse, {_MAE} AS mae,
                {_R2} AS r2 FROM ({scored(FEATURE_MATRIX, version)})"""

@@ -10,6 +10,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from farehouse.defaults import TARGET_YEAR
 from farehouse.functions import metrics
 from farehouse.operators.frames import (
     NamedColumns,
@@ -17,10 +18,12 @@ from farehouse.operators.frames import (
     aggregate_to_rows,
     aliased,
     report_frame,
+    union_labelled,
 )
 from farehouse.operators.ranking import at_share, values_at_positions
 from farehouse.scratch import stored_copy
-from farehouse.tips.features import LABEL, PREDICTION, missing_features, require_features
+from farehouse.silver.periods import picked_up_in
+from farehouse.tips.features import LABEL, PREDICTION, Enricher, missing_features, require_features
 from farehouse.tips.models import TipModel, TreeModel, compiled_apart
 
 SEGMENTS = ("pickup_month", "pickup_hour", "payment_type", "pu_location_id")
@@ -71,6 +74,27 @@ def calibration(scored: DataFrame, band_width: int = 2) -> DataFrame:
     )
 
 
+def leakage(
+    model: TipModel, silver: DataFrame, usual: Enricher, year: int = TARGET_YEAR
+) -> DataFrame:
+    """Each month's error with the `usual` marts, and with marts of the earlier months only.
+
+    The usual marts have seen the tips of the very trips that are scored. The second error is the
+    one to expect for new trips; the gap between the two is how much the first flatters the model.
+    """
+    trips = silver.where(picked_up_in(year))
+    enrichers = {"usual": usual, "prior": Enricher.month_by_month(silver, year, own_month=False)}
+    rows = {name: marts.feature_rows(trips, ["pickup_month"]) for name, marts in enrichers.items()}
+
+    def rmse_with(name: str) -> Column:
+        predicted = F.when(F.col("marts") == name, F.col(PREDICTION))
+        return metrics.rmse(F.col(LABEL), predicted).alias(f"rmse_{name}_marts")
+
+    scored_rows = F.count_if(F.col("marts") == "usual").alias("scored_rows")
+    scored = model.predict(union_labelled("marts", rows))
+    return scored.groupBy("pickup_month").agg(scored_rows, *map(rmse_with, enrichers))
+
+
 def compare_models(models: Mapping[int, TipModel], feature_rows: DataFrame) -> DataFrame:
     """Score the same rows with every version in one pass, refusing those that lack features."""
     scored, lines = feature_rows, []

@@ -95,6 +95,13 @@ class Enricher:
         """Build both marts over just these silver rows."""
         return cls.from_marts(*marts.build_together(silver, [HOURLY, LOCATION]))
 
+    @classmethod
+    def month_by_month(cls, silver: DataFrame, year: int, *, own_month: bool) -> "Enricher":
+        """Give each month of the year the marts as they stood at its end, or else at its start."""
+        hours, zones = running_totals(silver, year, own_month=own_month)
+        hourly = HOURLY.from_totals(hours, "pickup_month")
+        return cls.from_marts(hourly, LOCATION.from_totals(zones, "pickup_month"), by_month=True)
+
     def feature_rows(self, silver: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """One row per trip: `row_id`, the label, the features as doubles, and the `keep` columns.
 

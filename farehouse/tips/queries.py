@@ -98,6 +98,13 @@ def saved_model_feature_reliance(spark: SparkSession, data_dir: str) -> DataFram
     return evaluation.feature_reliance(model, _feature_rows(spark, data_dir))
 
 
+def score_leakage_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved model's monthly error with marts that have and have not seen the scored trips."""
+    silver = silver_trips(spark, data_dir)
+    usual = features.Enricher.from_trips(silver)
+    return evaluation.leakage(saved_model(spark, data_dir), silver, usual)
+
+
 def tip_mart_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The errors of predicting held-out months by the overall, hourly or zone average."""
     return baselines.mart_baselines(silver_trips(spark, data_dir))

@@ -13,11 +13,10 @@ from pyspark.sql import functions as F
 from farehouse.defaults import SAMPLE_ROWS, TARGET_YEAR
 from farehouse.functions.digests import key_position
 from farehouse.functions.metrics import standard_error
-from farehouse.gold.marts import HOURLY, LOCATION
 from farehouse.operators.frames import report_frame
 from farehouse.operators.sampling import random_sample
 from farehouse.silver.periods import picked_up_in
-from farehouse.tips.features import LABEL, PREDICTION, Enricher, running_totals
+from farehouse.tips.features import LABEL, PREDICTION, Enricher
 from farehouse.tips.models import FittedModel, TipModel
 from farehouse.tips.registry import ModelRegistry
 from farehouse.tips.training import DEFAULT_SETTINGS, TreeSettings, fit, training_set
@@ -90,9 +89,7 @@ def watch_model(
 def _features_at_the_time(silver: DataFrame, year: int, policy: RefreshPolicy) -> DataFrame:
     """The year's feature rows, each from the marts as they stood at the end of its month."""
     trips = silver.withColumn("is_test", key_position(F.col("row_id")) < policy.test_share)
-    hours, zones = running_totals(trips.where(~F.col("is_test")), year, own_month=True)
-    marts = HOURLY.from_totals(hours, "pickup_month"), LOCATION.from_totals(zones, "pickup_month")
-    enricher = Enricher.from_marts(*marts, by_month=True)
+    enricher = Enricher.month_by_month(trips.where(~F.col("is_test")), year, own_month=True)
     keep = ["pickup_month", "is_test"]
     return enricher.feature_rows(trips.where(picked_up_in(year)), keep).drop("row_id")
 

@@ -97,7 +97,8 @@ def test_keeping_silver_current(lake, tmp_path):
         f"land {again} --month 2023-01",
         "reload-month 2023-01",
         "gold-monthly",
-        f"apply-delivery {delivery} --dry-run",
+        f"apply-delivery {delivery} --preview keys",
+        f"apply-delivery {delivery} --preview columns",
         f"apply-delivery {delivery}",
         "compact",
     )

@@ -1,7 +1,10 @@
 """Retrying, stopping and resuming a chain of stages."""
 
 from farehouse.lake import Lake
-from farehouse.plans.monthly import Outcome, Stage, run_stages
+from farehouse.plans.monthly import Outcome, Stage, monthly_stages, run_stages
+from farehouse.silver.merge import merge_updates
+from tests.compare import assert_same_rows
+from tests.rows import raw, trip, update, updates
 
 
 def stages(calls, failures):
@@ -44,3 +47,13 @@ def test_resuming_does_not_trust_the_run_before_the_one_that_failed(lake):
     calls = []
     run_stages(lake, stages(calls, failures=0), resume=True)
     assert calls == ["b", "c"]
+
+
+def test_an_incremental_run_keeps_corrections_and_skips_loaded_months(spark, lake):
+    probe_and_silver = monthly_stages(incremental=True)[:2]
+    lake.bronze.land(raw(spark, trip(), trip("2023-02-01")))
+    run_stages(lake, probe_and_silver)
+    merge_updates(lake.silver, updates(spark, update(1, "2023-03-01", trip(tip_amount=5.0))))
+    lake.bronze.land(raw(spark, trip("2023-03-01")))
+    assert outcomes(run_stages(lake, probe_and_silver)) == [("ok", 1, 2), ("ok", 1, 3)]
+    assert_same_rows(lake.silver.read().select("tip_amount"), [(5.0,), (2.0,), (2.0,)])

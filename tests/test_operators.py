@@ -109,7 +109,7 @@ def test_null_matches_null_in_a_null_safe_join(spark):
 
 def test_long_text_counts_towards_the_size_of_a_table(spark):
     rows = frame(spark, "k int, text string", [(1, "é" * 5000), (2, None)])
-    assert 10_000 < rows.agg(total_bytes(rows.schema)).first()[0] < 10_100
+    assert rows.agg(total_bytes(rows.schema)).first()[0] == 10_000 + 2 * (40 + 2 * 8)
 
 
 def test_a_salted_join_spreads_a_hot_key_and_changes_no_row(spark, configure):

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from farehouse.errors import ImbalanceError
 from farehouse.gold.jobs import PUBLISHED_MARTS, build_gold
-from farehouse.quality import distributions, feeds
+from farehouse.quality import changes, distributions, feeds
 from farehouse.quality.reconciliation import reconcile
 from farehouse.silver.schema import TRIP_SCHEMA
 from tests.compare import assert_same_rows
-from tests.rows import FEBRUARY, JANUARY, ZONE_FILE, frame, raw, silver, trip
+from tests.rows import FEBRUARY, JANUARY, ZONE_FILE, frame, raw, silver, trip, update, updates
 
 
 def conformed(spark, *trips):
@@ -84,3 +84,21 @@ def test_a_value_on_the_fence_is_no_outlier(spark):
 def test_without_a_baseline_month_there_is_no_drift_index(spark):
     drift = distributions.monthly_drift(silver(spark, trip("2023-02-01")))
     assert_same_rows(drift.where("measure = 'fare'"), [(2, "fare", 1, 10.0, None)])
+
+
+def test_only_valid_trips_count_as_raised(spark):
+    tips = [trip(tip_amount=tip) for tip in (None, -1.25, 0.0)]
+    rows = conformed(spark, *tips, trip(tip_amount=-9.0, fare_amount=-10.0))
+    assert_same_rows(
+        changes.raised_amounts(rows).drop("file_month"),
+        [("tip_amount", 3, 1, 1, 1.25), ("total_amount", 3, 0, 0, 0.0)],
+    )
+
+
+def test_a_sparse_correction_shows_as_clearing_values(spark):
+    stored = silver(spark, trip(), trip(vendorid=None), trip("2023-02-01"))
+    delivery = updates(spark, update(1, "2023-03-01", trip(ratecodeid=None)))
+    assert_same_rows(
+        changes.overwritten_values(stored, delivery).where("changed_rows > 0"),
+        [("vendor_id", 2, 1, 1, 0), ("ratecode_id", 2, 2, 0, 2)],
+    )

@@ -8,7 +8,7 @@ from pathlib import Path
 
 import pytest
 
-from farehouse.errors import ImbalanceError, UnreadableMonthsError
+from farehouse.errors import ImbalanceError, JobError, UnreadableMonthsError
 from farehouse.limits import BROADCAST_BYTES
 from farehouse.silver import duckdb_sql, keys, load, probes, quarantine, queries
 from farehouse.silver.merge import merge_deliveries, merge_updates, preview_merge
@@ -152,7 +152,7 @@ def test_a_reload_replaces_the_rows_of_one_file_in_every_partition(spark, lake):
     late = trip(tip_amount=1.0, file_month=FEBRUARY)
     lake.bronze.land(raw(spark, trip(), late, trip("2023-02-05"), trip("2023-03-05")))
     load.build_silver(lake)
-    with pytest.raises(ValueError, match="keep_source_month"):
+    with pytest.raises(JobError, match="keep_source_month"):
         load.reload_month(lake, FEBRUARY)
     load.build_silver(lake, keep_source_month=True)
     march = lake.silver.folders_of([(3,)])

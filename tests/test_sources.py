@@ -5,6 +5,8 @@ from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
 from farehouse.errors import NotStoredError, UnreadableMonthsError
@@ -84,7 +86,7 @@ def test_the_slower_of_two_writers_fails_instead_of_losing_rows(spark, table):
 
 
 @pytest.mark.parametrize(
-    ("broadcast_bytes", "broadcast"), [(0, [False]), (70, [True, False]), (2**20, [True])]
+    ("broadcast_bytes", "broadcast"), [(0, [False]), (130, [True, False]), (2**20, [True])]
 )
 @pytest.mark.parametrize(("folder_bytes", "untouched"), [(0, {None, "1"}), (2**20, {None})])
 def test_every_merge_plan_gives_the_same_rows(
@@ -107,9 +109,10 @@ def test_every_merge_plan_gives_the_same_rows(
 
 @pytest.mark.parametrize("heavy", [None, 1])
 def test_the_null_partition_can_take_either_plan(spark, configure, table, heavy):
-    configure(BROADCAST_BYTES.setting, 50)
+    configure(BROADCAST_BYTES.setting, 100)
     rows = [(k, part, "x" * (100 if part == heavy else 1)) for k, part in ((1, 1), (3, None))]
     with staged(table, frame(spark, ROWS, rows)) as incoming:
+        assert [share.is_small for share in incoming.shares] == [True, False]
         incoming.merge("k")
     assert_same_rows(table.read().where("k != 2"), rows)
 
@@ -166,6 +169,24 @@ def test_a_bad_month_is_reported_and_harms_no_other(lake):
         lake.bronze.read([FEBRUARY, MARCH]).require_any()
 
 
+def test_a_month_without_files_or_with_clashing_types_is_unreadable(lake):
+    root = Path(lake.bronze.root)
+    (root / folder_name(JANUARY)).mkdir(parents=True)
+    write_file(root / folder_name(FEBRUARY) / "a.parquet", "v int", [(1,)])
+    write_file(root / folder_name(FEBRUARY) / "b.parquet", "v string", [("one",)])
+    assert [status.status for status in lake.bronze.read().statuses] == ["unreadable"] * 2
+
+
+def test_trouble_in_the_cluster_is_not_taken_for_a_bad_month(lake, monkeypatch):
+    def lose_executors(*_arguments, **_options):
+        raise PySparkException("Job aborted due to stage failure: ExecutorLostFailure")
+
+    write_file(Path(lake.bronze.root, folder_name(JANUARY), "a.parquet"), "v int", [(1,)])
+    monkeypatch.setattr(DataFrameReader, "parquet", lose_executors)
+    with pytest.raises(PySparkException, match="ExecutorLostFailure"):
+        lake.bronze.read()
+
+
 def test_a_warehouse_table_is_replaced_through_any_connector(spark, tmp_path):
     warehouse = Warehouse.in_folder(str(tmp_path), "orc")
     warehouse.replace("t", spark.range(5))
