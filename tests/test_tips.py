@@ -110,6 +110,21 @@ def test_blinding_only_matters_for_features_that_the_trees_test(spark, model_tab
     )
 
 
+def test_evaluations_of_no_trips_keep_their_rows_and_name_no_best(spark, model_tables):
+    trips, model = silver(spark), load_tree_model(*model_tables, 1)
+    rows, no_errors = Enricher.from_trips(trips).feature_rows(trips), (None, None, None)
+    assert_same_rows(evaluation.errors_by_tree_count(model, rows), [(1, 0, None, None, False)])
+    assert_same_rows(
+        evaluation.compare_models({1: model}, rows), [(1, "scored", None, 0, *no_errors, False)]
+    )
+    assert_same_rows(
+        baselines.mart_baselines(trips),
+        [(name, 0, 0, *no_errors) for name in ("overall", "hourly", "location")],
+    )
+    metrics = dict(scoring.metrics_table(model.predict(rows)).collect())
+    assert metrics == {"RMSE": None, "MAE": None, "R2": None, "scored_rows": 0}
+
+
 def test_the_registry_refuses_taken_unknown_and_unusable_versions(registry, model_tables):
     with pytest.raises(ValueError, match="exist already"):
         registry.import_tables(*model_tables)
