@@ -58,24 +58,33 @@ class Storage:
         if not self._files.rename(self._path(name), self._path(new_name)):
             raise OSError(f"Could not move {name} to {new_name} in {self.root}.")
 
-    def read_json(self, name: str) -> dict:
-        """Read a small JSON document."""
+    def read_bytes(self, name: str) -> bytes:
+        """Read a small file."""
         stream = self._files.open(self._path(name))
         try:
-            return json.loads(stream.readAllBytes())
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
-    def write_json(self, name: str, document: dict) -> None:
-        """Write a new document. It appears whole or not at all, and never replaces another."""
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Write a new file. It appears whole or not at all, and never replaces another."""
         draft = f"_draft-{uuid.uuid4().hex}"
         stream = self._files.create(self._path(draft), False)
         try:
-            stream.write(json.dumps(document, indent=2, default=str, allow_nan=False).encode())
+            stream.write(content)
         finally:
             stream.close()
         self.rename(draft, name)
 
+    def read_json(self, name: str) -> dict:
+        """Read a small JSON document."""
+        return json.loads(self.read_bytes(name))
+
+    def write_json(self, name: str, document: dict) -> None:
+        """Write a new JSON document, as `write_bytes` does."""
+        text = json.dumps(document, indent=2, default=str, allow_nan=False)
+        self.write_bytes(name, text.encode())
+
 
 class Journal:
     """A small state kept as numbered JSON documents, of which the highest is current."""
