@@ -1,17 +1,28 @@
 """Each operator with its usual settings, on a folder with `documents`, `labels` and `benchmark`."""
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farehouse.errors import JobError
 from farehouse.llm.decontamination import PositionalIndex
 from farehouse.llm.jaccard import jaccard_classes
 from farehouse.llm.labels import in_fold
+from farehouse.llm.language_model import LanguageModel
+from farehouse.llm.licenses import LicenseScanner
 from farehouse.llm.quality_classifier import QualityClassifier
 from farehouse.llm.quality_rules import QualityRules
+from farehouse.llm.sentence_pieces import PieceTokenizer
 from farehouse.llm.sharding import assign_shards
+from farehouse.llm.token_counts import LengthHistogram
+from farehouse.llm.toxicity import ToxicityModel
 from farehouse.scratch import stored_copy
 from farehouse.sources.datasets import read_dataset
 
+TOKENIZER_FILE = "piece_bpe_32k.model"
+
 SHARDS = 24
 SHARD_DIMENSIONS = ("lang", "source", "size")
 
@@ -23,6 +34,13 @@ def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_dataset(spark, data_dir, "documents").select("doc_id", "text")
 
 
+def default_tokenizer(spark: SparkSession, folder: str | None = None) -> PieceTokenizer:
+    """The usual model, from a folder of this machine that defaults to $TOKENIZER_DIR."""
+    if not (folder := folder or os.environ.get("TOKENIZER_DIR")):
+        raise JobError(f"Set TOKENIZER_DIR to the folder that holds {TOKENIZER_FILE}.")
+    return PieceTokenizer.load(spark, f"file://{Path(folder).resolve()}/{TOKENIZER_FILE}")
+
+
 def fitted_quality_rules(spark: SparkSession, data_dir: str) -> QualityRules:
     """The quality rules as learnt from the folder's labelled documents."""
     return QualityRules.fit(_texts(spark, data_dir), read_dataset(spark, data_dir, "labels"))
@@ -48,11 +66,38 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def piece_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its SentencePiece ids, and whether decoding them gives the text back."""
+    return default_tokenizer(spark).encode(_texts(spark, data_dir)).drop("text")
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its basic counts and whether the quality rules keep it."""
     return fitted_quality_rules(spark, data_dir).judge(_texts(spark, data_dir)).drop("text")
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: the chance that it is toxic, learnt with a quarter of the labels held out."""
+    docs, held_out = _texts(spark, data_dir), in_fold(2, 4)
+    model = ToxicityModel.fit(docs, read_dataset(spark, data_dir, "labels").where(~held_out))
+    return model.score(docs).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its log10 probability under a model of all but a held-out fifth of them."""
+    docs, held_out = _texts(spark, data_dir), in_fold(1, 5)
+    model = LanguageModel.fit(docs.where(~held_out))
+    return model.score(docs).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.train_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
 def hilbert_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its place among 24 shards of equal row count, by language, source and size.
 
@@ -80,6 +125,11 @@ def hilbert_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: the common licences that it states, and where."""
+    return LicenseScanner().scan(_texts(spark, data_dir)).drop("text")
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: the classifier's chance that it is good, and whether it was held out."""
     scored = fitted_quality_classifier(spark, data_dir).score(_texts(spark, data_dir))
@@ -89,3 +139,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its class and its number of links, at 80% similarity of five-word shingles."""
     return jaccard_classes(_texts(spark, data_dir)).drop("n_rows")
+
+
+def token_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per encoded length: its documents, its quantile and the tokens left at that context limit."""
+    return LengthHistogram.of(default_tokenizer(spark).count(_texts(spark, data_dir))).table()

@@ -50,17 +50,30 @@ def with_text_fields(
     Nothing is shuffled and only the text goes to Python. The new columns replace any of the same
     name; all rows and other columns stay.
     """
-    supply_library(docs.sparkSession)
+    return with_block_fields(docs, whole_text(), compute, schema, block_bytes)
+
+
+def with_block_fields(
+    rows: DataFrame,
+    source: Column,
+    compute: Callable[[pa.Array], Arrays],
+    schema: str,
+    block_size: int = BLOCK_BYTES,
+) -> DataFrame:
+    """Like `with_text_fields`, for any column of strings or lists."""
+    supply_library(rows.sparkSession)
     fields = arrow_schema(schema)
 
     @F.arrow_udf(StructType.fromDDL(schema))
-    def text_fields(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            for block in _blocks(texts, block_bytes):
-                yield record_batch(compute(texts[block]), fields).to_struct_array()
+    def block_fields(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for values in batches:
+            for block in _blocks(values, block_size):
+                yield record_batch(compute(values[block]), fields).to_struct_array()
 
     # The mark only keeps the optimiser from running the function again for a filter on its result.
-    return with_fields(docs, text_fields.asNondeterministic()(whole_text()))
+    holder = f"fields_{uuid.uuid4().hex}"
+    held = rows.withColumn(holder, block_fields.asNondeterministic()(source))
+    return held.withColumns({name: F.col(holder)[name] for name in fields.names}).drop(holder)
 
 
 def where_text(docs: DataFrame, passes: Callable[[pa.Array], np.ndarray]) -> DataFrame:
@@ -70,14 +83,6 @@ def where_text(docs: DataFrame, passes: Callable[[pa.Array], np.ndarray]) -> Dat
     return judged.where(verdict).drop(verdict)
 
 
-def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
-    """Add each field of a struct as a column, in place of any column of the same name."""
-    holder = f"fields_{uuid.uuid4().hex}"
-    held = rows.withColumn(holder, struct)
-    names = held.schema[holder].dataType.names
-    return held.withColumns({name: F.col(holder)[name] for name in names}).drop(holder)
-
-
 def map_blocks(
     docs: DataFrame,
     work: Callable[[Iterator[pa.RecordBatch]], Iterable[Arrays]],
@@ -96,8 +101,9 @@ def map_blocks(
     return texts.mapInArrow(partition, schema)
 
 
-def _blocks(texts: pa.Array, block_bytes: int) -> Iterator[slice]:
-    return chunks(np.asarray(pc.binary_length(texts)), block_bytes)
+def _blocks(values: pa.Array, block_size: int) -> Iterator[slice]:
+    length = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
+    return chunks(np.asarray(length(values).fill_null(0)), block_size)
 
 
 def arrow_schema(schema: str) -> pa.Schema:
