@@ -25,8 +25,7 @@ REPORTING_WORDS = (
 CONTEXT_WORDS = 4
 QUOTATION_WORDS = 12
 
-# The weight of a use that is aimed at nobody, and the factors for signs of quotation.
-_UNADDRESSED = 0.8
+# What each sign of quotation leaves of the weight of a use.
 _PER_REPORTING_WORD = 0.3
 _IN_QUOTATION_MARKS = 0.1
 
@@ -68,7 +67,10 @@ def _lexicon(terms: tuple[str, ...]) -> FuzzyLexicon:
 
 
 def _context_weights(words: Words, encoded: pa.DictionaryArray, at: np.ndarray) -> np.ndarray:
-    """From 1 for abuse that is aimed at someone down to almost 0 for a reported quotation."""
+    """From 1 for plain abuse down to almost 0 for a reported quotation.
+
+    Reporting words are no excuse where someone is addressed outside quotation marks.
+    """
     first, end = _window(words, at, CONTEXT_WORDS)
 
     def nearby(cues: list[str]) -> np.ndarray:
@@ -77,7 +79,7 @@ def _context_weights(words: Words, encoded: pa.DictionaryArray, at: np.ndarray)
         return places.searchsorted(end) - places.searchsorted(first)
 
     reported = _PER_REPORTING_WORD ** nearby(REPORTING_WORDS)
-    spoken = np.where(nearby(ADDRESSING_WORDS) > 0, 1.0, _UNADDRESSED * reported)
+    spoken = np.where(nearby(ADDRESSING_WORDS) > 0, 1.0, reported)
     return np.where(_in_quotation_marks(words, at), _IN_QUOTATION_MARKS * reported, spoken)
 
 

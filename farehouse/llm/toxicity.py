@@ -22,7 +22,7 @@ from farehouse.llm.tasks import Arrays, map_blocks, with_text_fields
 from farehouse.scratch import temporary_copy
 
 # What share of a term's weight goes to spellings 0, 1 and 2 edits away, until labels say otherwise.
-SPELLING_SHARES = np.array([1.0, 0.6, 0.3])
+SPELLING_SHARES = np.array([1.0, 0.5, 0.25])
 
 # Each distinct word of a block is looked up once, so large blocks save work.
 _BLOCK_BYTES = 4 * 2**20
