@@ -50,7 +50,7 @@ class Training:
     min_count: int = 5
     listed_tokens: int = 2**22
     slices: int = 3
-    noise_samples: int = 1
+    noise_samples: int = 2
     batch_tokens: int = 1024
     learning_rate: float = 0.3
 

@@ -25,6 +25,9 @@ from farehouse.sources.storage import Storage
 # The character that stands for a space inside pieces.
 _SPACE = "▁"
 
+# Each distinct word of a block is looked up once, so large blocks save work.
+_BLOCK_BYTES = 4 * 2**20
+
 _CACHED_WORDS = 2**19
 _LONGEST_CACHED_WORD = 32
 
@@ -59,13 +62,15 @@ class PieceTokenizer:
             return {"ids": to_lists(ids, counts), "n_tokens": counts, "round_trip": same}
 
         schema = "ids array<int>, n_tokens long, round_trip boolean"
-        return with_text_fields(docs, encode_block, schema)
+        return with_text_fields(docs, encode_block, schema, _BLOCK_BYTES)
 
     def count(self, docs: DataFrame) -> DataFrame:
         """Add only `n_tokens`, so that the ids never leave the task."""
-        return with_text_fields(
-            docs, lambda texts: {"n_tokens": _codec(self.model).encode(texts)[1]}, "n_tokens long"
-        )
+
+        def count_block(texts: pa.Array) -> Arrays:
+            return {"n_tokens": _codec(self.model).encode(texts)[1]}
+
+        return with_text_fields(docs, count_block, "n_tokens long", _BLOCK_BYTES)
 
     def decode(self, encoded: DataFrame) -> DataFrame:
         """Add the `text` of each list of `ids`; a null or empty list gives the empty text.
