@@ -7,6 +7,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from farehouse.functions.names import column_named
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return this application's folder under `spark.checkpoint.dir`, which all executors reach.
@@ -52,4 +54,5 @@ def temporary_copy(rows: DataFrame, *partition_by: str) -> Iterator[DataFrame]:
 
 def _copy_to(folder: str, rows: DataFrame, *partition_by: str) -> DataFrame:
     rows.write.partitionBy(*partition_by).parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder).select(*rows.columns)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return stored.select(*map(column_named, rows.columns)) if partition_by else stored
