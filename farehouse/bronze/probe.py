@@ -50,7 +50,7 @@ def probe_bronze(lake: Lake, months: Sequence[date] | None = None) -> Probe:
 
 def _findings(lake: Lake, files: MonthlyFiles) -> DataFrame:
     """One row per month: its profile, its vendors and its `changes` against the first month."""
-    layouts = layouts_or_empty(lake, files)
+    layouts = layouts_or_empty(lake, files.whole_months)
     passes = (profile.full_profile, profile.vendors_by_month)
     profiles, vendors = in_parallel(lake.spark, lambda build: checkpointed(build(layouts)), passes)
     types = F.map_from_arrays("fields.column_name", "fields.data_type")

@@ -1,7 +1,7 @@
 """Profiles of raw monthly files.
 
-`layouts` is a list of DataFrames with a `file_month` column, one per raw schema, such as
-`MonthlyFolders.read` returns. Every profile is one aggregation per layout, whatever the number of
+`layouts` is a list of DataFrames with a `file_month` column, each with whole months, such as
+`MonthlyFiles.whole_months`. Every profile is one aggregation per layout, whatever the number of
 months, and only a row per month and task is shuffled.
 """
 

@@ -20,7 +20,7 @@ from farehouse.gold import sketches
 from farehouse.lake import Lake
 from farehouse.plans.monthly import monthly_stages, run_stages
 from farehouse.quality.changes import overwritten_values
-from farehouse.silver import load
+from farehouse.silver import exchange, load
 from farehouse.silver.merge import preview_merge
 from farehouse.silver.quarantine import write_quarantine
 from farehouse.sources.monthly_folders import FILE_MONTH
@@ -89,6 +89,7 @@ _PREVIEWS = {"keys": preview_merge, "columns": overwritten_values}
 
 _STREAMS = {
     "ingest": trips.start_ingest,
+    "follow": trips.start_bronze_follower,
     "merge": trips.start_merge,
     "dedupe": trips.start_dedupe,
     "score": lambda lake, feed: trips.start_scoring(lake, feed, ModelRegistry(lake).load()),
@@ -106,11 +107,13 @@ def _warehouse(lake: Lake, args: Namespace) -> Warehouse:
 @_command(
     _option("path", "a Parquet file or folder of raw trips in one layout"),
     _option("--month", "YYYY-MM, for a file without a file_month column", type=month),
+    _option("--add", "keep the files that these months have already", action="store_true"),
 )
 def land(lake: Lake, args: Namespace) -> None:
     """Store raw trips unchanged in their monthly bronze folders, replacing only those months."""
     raw = lake.spark.read.parquet(args.path)
-    lake.bronze.land(raw.withColumn(FILE_MONTH, F.lit(args.month)) if args.month else raw)
+    dated = raw.withColumn(FILE_MONTH, F.lit(args.month)) if args.month else raw
+    lake.bronze.land(dated, add=args.add)
 
 
 @_command(_option("path", "a Parquet table of location_id, district and zone_name"))
@@ -175,6 +178,21 @@ def compact(lake: Lake, _args: Namespace) -> DataFrame:
     return load.compact_silver(lake)
 
 
+@_command(_option("path", "a new folder, or that of an earlier export"))
+def export_silver(lake: Lake, args: Namespace) -> None:
+    """Write the current silver rows as ordinary partitioned Parquet, for any other tool to read."""
+    exchange.export_silver(lake, args.path)
+
+
+@_command(
+    _option("path", "a table of cleaned trips under the silver column names"),
+    _option("--format", "its Spark connector", default="parquet"),
+)
+def import_silver(lake: Lake, args: Namespace) -> None:
+    """Overwrite silver with the trips of a table in another format or layout."""
+    exchange.import_silver(lake, lake.spark.read.load(args.path, args.format))
+
+
 @_command()
 def quarantine(lake: Lake, _args: Namespace) -> None:
     """Store the bronze rows that cleaning rejects, with their reasons."""
@@ -277,7 +295,7 @@ def score(lake: Lake, args: Namespace) -> DataFrame:
 
 @_command(
     _option("--incremental", "only add new months to silver", action="store_true"),
-    _option("--resume", "skip the stages that the last run finished", action="store_true"),
+    _option("--resume", "continue the last run if it stopped early", action="store_true"),
     _option("--retries", "further attempts for a failed stage", type=int, default=1),
     _option("--retry-delay", "seconds between attempts", type=float, default=300),
     _YEAR,
@@ -296,12 +314,14 @@ def monthly(lake: Lake, args: Namespace) -> DataFrame:
 
 @_command(
     _option("job", "the stream to start or resume", choices=_STREAMS),
-    _option("--inbox", "the folder in which files arrive", required=True),
+    _option("--inbox", "the folder in which files arrive; by default the bronze folders"),
+    _option("--schema", "the columns of files in another layout, as 'name type, ...'"),
     _option("--keep-running", "wait for more files instead of ending", action="store_true"),
 )
 def stream(lake: Lake, args: Namespace) -> None:
     """Work through the files that have arrived since this stream last ran."""
-    feed = Feed(args.inbox, lake.path(f"progress/{args.job}"), keep_running=args.keep_running)
+    inbox, progress = args.inbox or lake.bronze.root, lake.path(f"progress/{args.job}")
+    feed = Feed(inbox, progress, keep_running=args.keep_running, schema=args.schema)
     _STREAMS[args.job](lake, feed).awaitTermination()
 
 

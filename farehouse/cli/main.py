@@ -17,6 +17,7 @@ def parser() -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument("--root", required=True, help="the storage root of the lake")
     shared.add_argument("--bronze", help="monthly folders to use instead of ROOT/bronze/trips")
+    shared.add_argument("--silver", help="a table to use instead of ROOT/silver/trips")
     shared.add_argument("--output", help="store the result in this new Parquet folder")
     shared.add_argument("--show", type=int, default=300, help="result rows to print otherwise")
 
@@ -35,7 +36,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     args = parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("farehouse").setLevel(logging.INFO)
-    lake = Lake(build_session(f"farehouse {args.command}"), args.root, args.bronze)
+    lake = Lake(build_session(f"farehouse {args.command}"), args.root, args.bronze, args.silver)
     try:
         result = COMMANDS[args.command].run(lake, args)
     except JobError as error:
@@ -44,5 +45,5 @@ def main(arguments: Sequence[str] | None = None) -> int:
     if result is not None and args.output:
         result.write.parquet(args.output)
     elif result is not None:
-        result.limit(args.show + 1).orderBy(result.columns[:3]).show(args.show, truncate=60)
+        result.orderBy(result.columns[:3]).show(args.show, truncate=60)
     return 0

@@ -35,6 +35,10 @@ class LakeReader:
         """The readable bronze months, one DataFrame per schema."""
         return self.lake.bronze.read().require_any().layouts
 
+    def months(self) -> list[DataFrame]:
+        """The same rows with every month in a single DataFrame, for profiles by month."""
+        return self.lake.bronze.read().require_any().whole_months
+
     def wide(self) -> DataFrame:
         """All bronze rows under their raw names."""
         return WIDE_SCHEMA.unite(self.layouts(), keep=[FILE_MONTH])
@@ -48,7 +52,7 @@ class LakeReader:
         return self.lake.silver.read()
 
     def unused_folders(self) -> DataFrame:
-        """The folders of silver that only earlier versions or abandoned writes refer to."""
+        """What only earlier versions of silver, or abandoned writes, refer to."""
         paths = self.lake.silver.superseded_paths()
         return report_frame(self.lake.spark, [(path,) for path in paths], "path string")
 
@@ -70,9 +74,8 @@ class LakeReader:
         return ModelRegistry(self.lake).load().predict(self.features())
 
     def leakage(self) -> DataFrame:
-        """The errors of the model in use with the stored marts and with those of earlier months."""
-        model, usual = ModelRegistry(self.lake).load(), features.Enricher.from_lake(self.lake)
-        return evaluation.leakage(model, self.silver(), usual, self.year)
+        """The errors of the model in use with marts of all months and of earlier months."""
+        return evaluation.leakage(ModelRegistry(self.lake).load(), self.silver(), self.year)
 
     def model_inputs(self) -> DataFrame:
         """The features that each registered version expects."""
@@ -95,9 +98,9 @@ REPORTS: dict[str, Callable[[LakeReader], DataFrame]] = {
     # Bronze
     "read-status": lambda read: jobs.read_status(read.lake),
     "raw-trips": LakeReader.wide,
-    "schema-drift": lambda read: profile.drift_from_first_month(read.layouts()),
-    "nulls": lambda read: profile.null_profile(read.layouts()),
-    "numbers": lambda read: profile.numeric_profile(read.layouts()),
+    "schema-drift": lambda read: profile.drift_from_first_month(read.months()),
+    "nulls": lambda read: profile.null_profile(read.months()),
+    "numbers": lambda read: profile.numeric_profile(read.months()),
     "codes": lambda read: profile.code_frequencies(read.wide()),
     "cast-losses": lambda read: TRIP_SCHEMA.losses(read.layouts(), [FILE_MONTH]),
     "cleaning-funnel": lambda read: CLEANING_RULES.funnel(read.conformed()),

@@ -9,6 +9,7 @@ from pyspark.sql.types import (
     NumericType,
     StringType,
     TimestampNTZType,
+    TimestampType,
 )
 
 # The only forms in which text counts as a number or a time. Spark's own casts accept more, such
@@ -19,9 +20,15 @@ _NON_ZERO_FRACTION = r"\.0*[1-9]"
 
 
 def safe_cast(value: Column, source: DataType, target: DataType) -> Column:
-    """Convert between types. Integers lose their fraction; NaN and overflow make them null."""
+    """Convert between types. Integers lose their fraction; NaN and overflow make them null.
+
+    An instant is read in UTC, whatever the session's time zone.
+    """
     if source == target:
         return value
+    if isinstance(source, TimestampType):
+        epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+        value = F.timestamp_add("MICROSECOND", F.unix_micros(value), epoch)
     target_name = target.simpleString()
     if not isinstance(source, StringType):
         return value.try_cast(target_name)

@@ -14,6 +14,7 @@ from farehouse.errors import require_equal
 from farehouse.functions.numbers import sum_or_zero
 from farehouse.functions.times import month_start
 from farehouse.gold.marts import HOURLY, LOCATION, MONTHLY, MONTHLY_ALL_YEARS, Mart, build_together
+from farehouse.gold.totals import marts_from_stored_totals
 from farehouse.lake import Lake
 from farehouse.operators.frames import report_frame
 from farehouse.session import in_parallel
@@ -42,9 +43,12 @@ def build_gold(lake: Lake, marts: Sequence[Mart] = ALL_YEARS_MARTS) -> dict[str,
 
 def store_marts(lake: Lake, silver: DataFrame, marts: Sequence[Mart]) -> dict[str, MartSize]:
     """Overwrite the marts from one pass over any silver rows; return the stored size of each."""
-    built = zip(marts, build_together(silver, marts), strict=True)
-    sizes = in_parallel(lake.spark, lambda pair: _store(lake, *pair), built)
-    return {mart.name: size for mart, size in zip(marts, sizes, strict=True)}
+    return _store_all(lake, marts, build_together(silver, marts))
+
+
+def update_gold(lake: Lake, marts: Sequence[Mart] = ALL_YEARS_MARTS) -> dict[str, MartSize]:
+    """Like `build_gold`, but reads only the silver folders that changed since it last ran."""
+    return _store_all(lake, marts, marts_from_stored_totals(lake, marts))
 
 
 def build_monthly(lake: Lake, first_year: int = FIRST_PLAUSIBLE_YEAR) -> MartSize:
@@ -57,7 +61,7 @@ def refresh_months(lake: Lake, months: Sequence[date], mart: Mart = MONTHLY) ->
     """Recompute these months of the monthly mart from their silver partitions; keep the rest."""
     table = mart.table(lake)
     rows = mart.build(lake.silver.read().where(picked_up_during(months)))
-    table.append(rows, replacing=table.folders_of((month.year, month.month) for month in months))
+    table.append(rows, replacing=table.parts_of((month.year, month.month) for month in months))
 
 
 def merge_and_refresh(lake: Lake, updates: DataFrame, mart: Mart = MONTHLY) -> list[date]:
@@ -96,6 +100,14 @@ def publish(
     )
 
 
+def _store_all(
+    lake: Lake, marts: Sequence[Mart], built: Sequence[DataFrame]
+) -> dict[str, MartSize]:
+    pairs = zip(marts, built, strict=True)
+    sizes = in_parallel(lake.spark, lambda pair: _store(lake, *pair), pairs)
+    return {mart.name: size for mart, size in zip(marts, sizes, strict=True)}
+
+
 def _store(lake: Lake, mart: Mart, rows: DataFrame) -> MartSize:
     table = mart.table(lake)
     ordered = rows.hint("rebalance", *mart.partition_by).sortWithinPartitions(mart.order)

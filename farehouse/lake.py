@@ -14,12 +14,14 @@ from farehouse.sources.warehouse import Warehouse
 class Lake:
     """A storage root, on any file system that Spark can reach, and the session that works on it.
 
-    `bronze_root` points at monthly folders that already lie somewhere else.
+    `bronze_root` and `silver_root` point at monthly folders and at a table of valid trips that
+    already lie somewhere else.
     """
 
     spark: SparkSession
     root: str
     bronze_root: str | None = None
+    silver_root: str | None = None
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Lake":
@@ -47,7 +49,7 @@ class Lake:
     @property
     def silver(self) -> Table:
         """The valid trips."""
-        return self.table("silver/trips", "pickup_month")
+        return Table(self.spark, self.silver_root or self.path("silver/trips"), ["pickup_month"])
 
     @property
     def quarantine(self) -> Table:

@@ -23,12 +23,16 @@ BROADCAST_BYTES = Limit("spark.farehouse.broadcastBytes", 64 * 2**20)
 # The number of rows with one key beyond which a shuffled join splits them over several tasks.
 HOT_KEY_ROWS = Limit("spark.farehouse.hotKeyRows", 100_000)
 
-# The size up to which a merge just rewrites a folder, rather than first searching it for matches.
-SMALL_FOLDER_BYTES = Limit("spark.farehouse.smallFolderBytes", 32 * 2**20)
+# The most 64-bit words in the Bloom filter that stands in for keys too many to broadcast. It is
+# precise up to four keys a word, and takes about 40 bytes a word in an executor.
+KEY_FILTER_WORDS = Limit("spark.farehouse.keyFilterWords", 4_000_000)
 
 # The partitions of a stream's aggregation state. It is only as large as the result, and every
 # partition writes files in every batch, so the shuffle width of a large cluster would be a waste.
 STATE_PARTITIONS = Limit("spark.farehouse.statePartitions", 4)
 
+# The partitions of a stream's memory of keys, which grows with the trips. 0 means one per core.
+KEY_STATE_PARTITIONS = Limit("spark.farehouse.keyStatePartitions", 0)
+
 # The batches after which a stream compacts the table that it keeps adding files to.
 BATCHES_PER_COMPACTION = Limit("spark.farehouse.batchesPerCompaction", 25)

@@ -2,9 +2,11 @@
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.types import DataType, StructField, StructType
 
 from farehouse.functions.casts import loses_fraction, safe_cast
@@ -43,6 +45,14 @@ class TargetSchema:
 
     columns: tuple[TargetColumn, ...]
 
+    @classmethod
+    def covering(cls, schemas: Iterable[StructType]) -> "TargetSchema":
+        """Every column of any of the schemas, in its first spelling and a type that suits all."""
+        fields: dict[str, list[StructField]] = {}
+        for field in chain(*schemas):
+            fields.setdefault(field.name.lower(), []).append(field)
+        return cls(tuple(TargetColumn(same[0].name, _widest(same)) for same in fields.values()))
+
     @property
     def names(self) -> list[str]:
         """The column names, in order."""
@@ -79,6 +89,17 @@ class TargetSchema:
         )
 
 
+def _widest(fields: Sequence[StructField]) -> DataType:
+    kinds = {field.dataType for field in fields}
+    families = (
+        (T.IntegralType, T.LongType()),
+        (T.NumericType, T.DoubleType()),
+        (T.TimestampType | T.TimestampNTZType, T.TimestampNTZType()),
+    )
+    fitting = (widest for family, widest in families if all(isinstance(k, family) for k in kinds))
+    return kinds.pop() if len(kinds) == 1 else next(fitting, T.StringType())
+
+
 @reused
 def _projection(target: TargetSchema, schema: StructType) -> tuple[Column, ...]:
     return tuple(column.read_from(schema).alias(column.name) for column in target.columns)

@@ -10,6 +10,7 @@ from farehouse.functions.digests import fingerprint
 from farehouse.functions.names import column_named
 from farehouse.functions.numbers import sum_or_zero
 from farehouse.limits import BROADCAST_BYTES, HOT_KEY_ROWS
+from farehouse.operators.key_filter import KeyFilter
 from farehouse.scratch import checkpointed
 
 # What a row takes in the hash table of a broadcast, apart from its text.
@@ -69,15 +70,29 @@ def left_join_measured(left: DataFrame, right: DataFrame, key: str) -> DataFrame
     return left_join_salted(left, right, key)
 
 
-def left_join_salted(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+def inner_join_measured(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """Like `left_join_measured`, but `left` rows without a match go, mostly before any shuffle."""
+    if _is_small(right):
+        return left.join(F.broadcast(right), key)
+    candidates = KeyFilter.of(right, F.xxhash64(key)).candidates(left, F.xxhash64(key))
+    joined = left_join_salted(candidates, right.withColumn("_found", F.lit(True)), key)
+    return joined.where("_found").drop("_found")
+
+
+def left_join_salted(
+    left: DataFrame, right: DataFrame, key: str, copies: DataFrame | None = None
+) -> DataFrame:
     """A shuffled left join in which no task gets all the `left` rows of a hot key.
 
-    The keys are counted first. Rows of a hot key are then dealt out in turn, and only that key's
-    `right` rows are copied. `left` must be read straight from files, so that a task that is
-    retried meets its rows in the same order and deals them the same way again.
+    The keys are counted first, unless rows of the key and a column `copies` are given. Rows of a
+    hot key are then dealt out in turn, and only that key's `right` rows are copied. `left` must be
+    read straight from files, so that a task that is retried meets its rows in the same order and
+    deals them the same way again.
     """
     hot_rows = HOT_KEY_ROWS.of(left.sparkSession)
-    counts = left.groupBy(fingerprint(key).alias("_hash")).count().where(F.col("count") > hot_rows)
+    known = left.withColumn("copies", F.lit(1)) if copies is None else copies
+    totals = known.groupBy(fingerprint(key).alias("_hash")).agg(F.sum("copies").alias("count"))
+    counts = totals.where(F.col("count") > hot_rows)
     needed = F.least(F.ceil(F.col("count") / hot_rows), F.lit(_MAX_SALTS)).cast("int")
     hot_keys = lookup_table(counts.select("_hash", needed.alias("_salts")))
     salts = F.coalesce("_salts", F.lit(1))

@@ -1,8 +1,8 @@
-"""The two halves of an upsert, as joins on a key that is never null.
+"""The steps of an upsert, as joins on a key that is never null.
 
-They are a left join and an anti join, not one full join, because only those can broadcast a small
-delivery and split a hot key. Pass `broadcast` only after measuring the incoming rows; the stored
-rows then stay where they lie.
+Updating and inserting are a left join and an anti join, not one full join, because only those can
+broadcast a small delivery and split a hot key. Pass `broadcast` only after measuring the incoming
+rows; the stored rows then stay where they lie.
 """
 
 from collections.abc import Sequence
@@ -14,15 +14,38 @@ from farehouse.functions.names import column_named
 from farehouse.operators.joins import left_join_salted
 
 
+def matched(
+    stored: DataFrame,
+    incoming: DataFrame,
+    key: str,
+    *by: str,
+    version: Sequence[str] = (),
+    broadcast: bool = False,
+) -> DataFrame:
+    """The incoming keys that are stored, per `by`: their `copies`, and whether any `is_outdated`.
+
+    A stored row is outdated if `updated` would change it.
+    """
+    keys = incoming.select(key)
+    held = stored.join(F.broadcast(keys), key, "left_semi") if broadcast else stored
+    if not version:
+        counts = held.groupBy(key, *by).agg(F.count("*").alias("copies"))
+        found = counts if broadcast else counts.join(keys.distinct(), key, "left_semi")
+        return found.withColumn("is_outdated", F.lit(True))
+    counts = _widened(held, incoming).groupBy(key, *by, *version).agg(F.count("*").alias("copies"))
+    offers = incoming.select(key, F.struct(*version).alias("_offer"))
+    outdated = _supersedes(F.col("_offer"), version).alias("is_outdated")
+    found = counts.join(F.broadcast(offers) if broadcast else offers, key)
+    return found.select(key, *by, "copies", outdated)
+
+
 def unmatched(
-    stored: DataFrame, incoming: DataFrame, key: str, *, broadcast: bool = False
+    matches: DataFrame, incoming: DataFrame, key: str, *, broadcast: bool = False
 ) -> DataFrame:
-    """The incoming rows whose key is not stored yet."""
-    if not broadcast:
-        return incoming.join(stored.select(key).distinct(), key, "left_anti")
-    found = stored.select(key).join(F.broadcast(incoming.select(key)), key, "left_semi").distinct()
+    """The incoming rows whose key is not among those that `matched` has found."""
     # No more keys can be found than there are incoming rows.
-    return incoming.join(F.broadcast(found), key, "left_anti")
+    found = matches.select(key).distinct()
+    return incoming.join(F.broadcast(found) if broadcast else found, key, "left_anti")
 
 
 def updated(
@@ -32,12 +55,14 @@ def updated(
     *,
     version: Sequence[str] = (),
     broadcast: bool = False,
+    copies: DataFrame | None = None,
 ) -> DataFrame:
     """The stored rows, where each one with an incoming key has taken all the incoming values.
 
     `incoming` must have one row per key, and stored repeats keep their number. With `version`
     columns, a stored row only yields to a higher version, and a null version is the lowest. A
-    column that one side lacks is null for its rows.
+    column that one side lacks is null for its rows. Passing the result of `matched` as `copies`
+    saves a shuffled join from counting the stored keys again.
     """
     stored, incoming = _widened(stored, incoming), _widened(incoming, stored)
     values = [name for name in stored.columns if name != key]
@@ -45,7 +70,7 @@ def updated(
     if broadcast:
         offered = stored.join(F.broadcast(offers), key, "left")
     else:
-        offered = left_join_salted(stored, offers, key)
+        offered = left_join_salted(stored, offers, key, copies)
 
     offer, accepted = F.col("_offer"), F.col("_accepted")
     return (

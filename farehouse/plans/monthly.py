@@ -2,17 +2,18 @@
 
 import logging
 import time
-from collections.abc import Callable, Sequence
-from dataclasses import asdict, astuple, dataclass, replace
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import asdict, astuple, dataclass, field, replace
 
 from pyspark.sql import DataFrame
 
 from farehouse.bronze.probe import probe_bronze, reports
 from farehouse.defaults import TARGET_YEAR
-from farehouse.gold.jobs import build_gold, build_monthly, publish
+from farehouse.gold.jobs import publish, update_gold
+from farehouse.gold.marts import MONTHLY
 from farehouse.lake import Lake
 from farehouse.operators.frames import report_frame
-from farehouse.silver.load import build_silver, load_new_months, loaded_months
+from farehouse.silver.load import build_silver, load_new_months, loaded_months, skipped_months
 from farehouse.sources.storage import Journal
 from farehouse.sources.warehouse import Warehouse
 from farehouse.tips.scoring import score_sample
@@ -30,14 +31,19 @@ class Outcome:
     scored_rows: int | None = None
     rmse: float | None = None
     error: str | None = None
+    skipped_months: str | None = None
 
 
 @dataclass(frozen=True)
 class Stage:
-    """A named job. It must be safe to repeat, and returns its figures as counted from storage."""
+    """A named job. It must be safe to repeat, and returns its figures as counted from storage.
+
+    `parameters` are the choices that its result depends on, as text or numbers.
+    """
 
     name: str
     run: Callable[[Lake], Outcome]
+    parameters: Mapping[str, object] = field(default_factory=dict)
 
 
 def monthly_stages(
@@ -54,16 +60,22 @@ def monthly_stages(
         if incremental:
             months = [*months[:1], *set(months).difference(loaded_months(lake.silver))]
         report = reports(lake).read_json(probe_bronze(lake, months).report_name)
-        return Outcome(row_count=report["summary"]["total_rows"])
+        rows, unread = report["summary"]["total_rows"], report["summary"]["months_error"]
+        return Outcome(row_count=rows, skipped_months=", ".join(unread) or None)
 
     def silver(lake: Lake) -> Outcome:
-        if not incremental:
-            return Outcome(row_count=sum(build_silver(lake).values()))
-        load_new_months(lake)
-        return Outcome(row_count=lake.silver.read().count())
+        if incremental:
+            unreadable = load_new_months(lake).where("action = 'unreadable'").collect()
+            rows, unread = lake.silver.read().count(), [f"{x.file_month:%Y-%m}" for x in unreadable]
+        else:
+            rows, unread = sum(build_silver(lake).values()), skipped_months(lake.silver)
+        return Outcome(row_count=rows, skipped_months=", ".join(unread) or None)
 
     def marts(lake: Lake) -> Outcome:
-        return Outcome(row_count=sum(size.rows for size in build_gold(lake).values()))
+        return Outcome(row_count=sum(size.rows for size in update_gold(lake).values()))
+
+    def monthly_mart(lake: Lake) -> Outcome:
+        return Outcome(row_count=update_gold(lake, [MONTHLY])[MONTHLY.name].rows)
 
     def load_warehouse(lake: Lake) -> Outcome:
         tables = publish(lake, warehouse).collect()
@@ -76,12 +88,12 @@ def monthly_stages(
         return Outcome(row_count=run.candidate_rows, scored_rows=scored_rows, rmse=metrics["RMSE"])
 
     return [
-        Stage("bronze_probe", probe),
-        Stage("silver", silver),
+        Stage("bronze_probe", probe, {"incremental": incremental}),
+        Stage("silver", silver, {"incremental": incremental}),
         Stage("gold", marts),
-        Stage("gold_monthly", lambda lake: Outcome(row_count=build_monthly(lake).rows)),
-        Stage("publish", load_warehouse),
-        Stage("score", score),
+        Stage("gold_monthly", monthly_mart),
+        Stage("publish", load_warehouse, {"warehouse": warehouse and warehouse.identity()}),
+        Stage("score", score, {"year": year}),
     ]
 
 
@@ -96,33 +108,58 @@ def run_stages(
     """Run the stages in order until one fails for good, and return a row for each.
 
     Every outcome is recorded in the lake as soon as it is known. With `resume`, the stages that
-    the last run finished are skipped, on the strength of that record alone.
+    the last run finished are skipped, on the strength of that record alone. That needs a run that
+    stopped early and had the same stages, parameters and bronze files; otherwise all stages run.
     """
     journal = Journal(lake.spark, lake.path("runs"))
     entry_no, earlier = journal.latest()
-    record = dict(earlier) if resume else {}
-    journal.write(entry_no + 1, record)
+    inputs = _inputs(lake, stages)
+    record = dict(earlier["stages"]) if resume and _can_resume(earlier, inputs) else {}
+    journal.write(entry_no + 1, {"inputs": inputs, "stages": record})
 
     lines, blocked = [], False
     for stage_no, stage in enumerate(stages, start=1):
         if blocked:
             outcome = Outcome("blocked")
-        elif record.get(stage.name, {}).get("status") in ("ok", "skipped"):
+        elif _is_done(record, stage.name):
             outcome = replace(Outcome(**record[stage.name]), status="skipped", attempts=0)
         else:
             outcome = _attempt(lake, stage, retries, retry_delay_seconds)
             blocked = outcome.status == "failed"
         record[stage.name] = asdict(outcome)
-        journal.write(entry_no + 1 + stage_no, record)
+        journal.write(entry_no + 1 + stage_no, {"inputs": inputs, "stages": record})
         lines.append((stage_no, stage.name, *astuple(outcome)))
     return report_frame(
         lake.spark,
         lines,
         "stage_no int, stage string, status string, attempts int, row_count bigint, "
-        "scored_rows bigint, rmse double, error string",
+        "scored_rows bigint, rmse double, error string, skipped_months string",
     )
 
 
+def _inputs(lake: Lake, stages: Sequence[Stage]) -> dict:
+    """What a run depends on, in the form that it has after being stored as JSON."""
+    return {
+        "stages": {stage.name: dict(stage.parameters) for stage in stages},
+        "paths": [lake.bronze.root, lake.silver.path],
+        "bronze": {f"{month:%Y-%m}": list(size) for month, size in lake.bronze.sizes().items()},
+    }
+
+
+def _is_done(record: Mapping, stage: str) -> bool:
+    return record.get(stage, {}).get("status") in ("ok", "skipped")
+
+
+def _can_resume(earlier: Mapping, inputs: Mapping) -> bool:
+    if earlier.get("inputs") != inputs:
+        log.warning("No earlier run had these parameters and bronze files; starting afresh.")
+        return False
+    if all(_is_done(earlier["stages"], stage) for stage in inputs["stages"]):
+        log.warning("The last run has finished; starting afresh.")
+        return False
+    return True
+
+
 def _attempt(lake: Lake, stage: Stage, retries: int, delay_seconds: float) -> Outcome:
     attempt = 1
     while True:

@@ -14,7 +14,7 @@ def monthly_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole chain, from the bronze files to the scores, and report every stage."""
     lake = lake_with_bronze(spark, data_dir)
     import_models(lake, data_dir)
-    return run_stages(lake, monthly_stages()).drop("attempts", "error")
+    return run_stages(lake, monthly_stages()).drop("attempts", "error", "skipped_months")
 
 
 def monthly_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:

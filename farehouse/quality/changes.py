@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from farehouse.functions.numbers import hundredths, sum_or_zero
 from farehouse.operators.frames import NamedColumns, aggregate_to_rows
-from farehouse.operators.joins import left_join_measured
+from farehouse.operators.joins import inner_join_measured
 from farehouse.scratch import stored_copy
 from farehouse.silver.keys import latest_per_key
 from farehouse.silver.schema import UPDATE_VERSION, VALUE_COLUMNS
@@ -41,7 +41,7 @@ def overwritten_values(silver: DataFrame, updates: DataFrame) -> DataFrame:
     """
     winners = latest_per_key(valid_trips(updates, keep=UPDATE_VERSION))
     offers = winners.select(row_id().alias("row_id"), F.struct(*VALUE_COLUMNS).alias("offer"))
-    offered = left_join_measured(silver, stored_copy(offers), "row_id")
+    offered = inner_join_measured(silver, stored_copy(offers), "row_id")
 
     def line(name: str) -> NamedColumns:
         old, new = F.col(name), F.col(f"offer.{name}")
@@ -53,4 +53,4 @@ def overwritten_values(silver: DataFrame, updates: DataFrame) -> DataFrame:
             "cleared_rows": F.count_if(old.isNotNull() & new.isNull()),
         }
 
-    return aggregate_to_rows(offered.where(F.isnotnull("offer")), [], map(line, VALUE_COLUMNS))
+    return aggregate_to_rows(offered, [], map(line, VALUE_COLUMNS))

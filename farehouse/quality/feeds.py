@@ -9,8 +9,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farehouse.defaults import FIRST_PLAUSIBLE_YEAR, TARGET_YEAR
-from farehouse.functions.numbers import hundredths, sum_or_zero, sum_where
+from farehouse.functions.digests import fingerprint
+from farehouse.functions.numbers import hundredths, sum_or_zero
 from farehouse.functions.times import month_number
+from farehouse.operators.frames import aliased, union_all, union_labelled
+from farehouse.operators.key_filter import KeyFilter, possible_repeats
+from farehouse.scratch import stored_copy
 from farehouse.silver.periods import picked_up_in, picked_up_since
 from farehouse.silver.schema import KEY_COLUMNS
 from farehouse.silver.transform import CLEANING_RULES
@@ -58,18 +62,25 @@ def timing_by_file(conformed: DataFrame, first_year: int = FIRST_PLAUSIBLE_YEAR)
 
 
 def vendor_scorecard(conformed: DataFrame) -> DataFrame:
-    """Per file and vendor: the valid share, also of the month before, and the commonest faults."""
-    distinct_rows = conformed.groupBy(*conformed.columns).agg(F.count("*").alias("copies"))
+    """Per file and vendor: the valid share, also of the month before, and the commonest faults.
+
+    Only the few rows whose hash repeats are shuffled whole, to be compared column by column.
+    """
+    groups = FILE_MONTH, _raw_vendor()
+    figures = {
+        "row_count": F.count("*"),
+        "valid_count": F.count_if(CLEANING_RULES.passes()),
+        "missing_passengers": F.count_if(F.isnull("passenger_count")),
+        "negative_fares": F.count_if(F.col("fare_amount") < 0),
+    }
+    counts = conformed.groupBy(*groups).agg(*aliased(figures))
+    copies = possible_repeats(conformed, conformed.columns).groupBy(*conformed.columns).count()
+    surplus = copies.select(*groups, (F.col("count") - 1).alias("surplus_copies"))
     months = Window.partitionBy("vendor_id").orderBy(month_number(FILE_MONTH))
     return (
-        distinct_rows.groupBy(FILE_MONTH, _raw_vendor())
-        .agg(
-            F.sum("copies").alias("row_count"),
-            sum_where(CLEANING_RULES.passes(), "copies").alias("valid_count"),
-            sum_where(F.isnull("passenger_count"), "copies").alias("missing_passengers"),
-            sum_where(F.col("fare_amount") < 0, "copies").alias("negative_fares"),
-            (F.sum("copies") - F.count("*")).alias("surplus_copies"),
-        )
+        union_all([counts, surplus])
+        .groupBy(FILE_MONTH, "vendor_id")
+        .agg(*(sum_or_zero(name).alias(name) for name in (*figures, "surplus_copies")))
         .withColumn("valid_rate", F.col("valid_count") / F.col("row_count"))
         .withColumn("previous_valid_rate", F.max("valid_rate").over(months.rangeBetween(-1, -1)))
     )
@@ -97,15 +108,19 @@ def total_gaps(conformed: DataFrame) -> DataFrame:
 def reversals(conformed: DataFrame) -> DataFrame:
     """Match negative fares to the valid trips they cancel, which silver still counts as revenue.
 
-    Both kinds are counted under the same key, so repeats on either side make no pairs.
+    Both kinds are counted under the same key, so repeats on either side make no pairs. A filter of
+    the few reversed keys keeps all other trips out of that shuffle.
     """
     times_known = F.isnotnull("pickup_datetime") & F.isnotnull("dropoff_datetime")
-    is_reversal = F.col("is_reversal")
+    fare, is_reversal = F.col("fare_amount"), F.col("is_reversal")
+    reversed_keys = conformed.where(times_known & (fare < 0)).withColumn("fare_amount", -fare)
+    reversed_keys = stored_copy(reversed_keys.select(*KEY_COLUMNS).hint("rebalance"))
+    valid_keys = conformed.where(CLEANING_RULES.passes()).select(*KEY_COLUMNS)
+    digest = fingerprint(*KEY_COLUMNS)
+    suspects = KeyFilter.of(reversed_keys, digest).candidates(valid_keys, digest)
     cancelled = F.least("reversal_rows", "counterpart_rows")
     return (
-        conformed.withColumn("is_reversal", times_known & (F.col("fare_amount") < 0))
-        .where(is_reversal | CLEANING_RULES.passes())
-        .withColumn("fare_amount", F.abs("fare_amount"))
+        union_labelled("is_reversal", {True: reversed_keys, False: suspects})
         .groupBy(*KEY_COLUMNS)
         .agg(
             F.count_if(is_reversal).alias("reversal_rows"),

@@ -40,12 +40,15 @@ def build_session(
 @contextmanager
 def changed_setting(spark: SparkSession, name: str, value: object) -> Iterator[None]:
     """Give a session setting another value for the length of a `with` block."""
-    earlier = spark.conf.get(name)
+    earlier = spark.conf.get(name, None)
     spark.conf.set(name, str(value))
     try:
         yield
     finally:
-        spark.conf.set(name, earlier)
+        if earlier is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, earlier)
 
 
 def in_parallel(spark: SparkSession, work: Callable[[T], R], items: Iterable[T]) -> list[R]:

@@ -160,16 +160,26 @@ SELECT *, count(*) OVER (PARTITION BY row_id) AS row_count FROM ({SILVER})
 QUALIFY {_IS_LOWEST_OF_KEY}
 """
 
+SILVER_WITH_SOURCE_MONTH = f"""
+{silver_of(f"({ALL_RAW})", "file_month")}
+UNION ALL {silver_of("trips_raw_text", "file_month", casts=_FROM_TEXT)}
+"""
+
 TOTALS_AFTER_MERGING_MONTHS = f"""
-WITH winners AS (
-    FROM ({SILVER_OF_ALL_LAYOUTS} UNION ALL {silver_of("trips_raw_text", casts=_FROM_TEXT)})
-    QUALIFY {_IS_LOWEST_OF_KEY}
-)
 SELECT pickup_month, count(*) AS row_count, count(DISTINCT row_id) AS distinct_keys,
        round(sum(tip_amount), 2) AS tip_sum
-FROM winners LEFT JOIN (SELECT row_id FROM ({SILVER})) USING (row_id) GROUP BY pickup_month
+FROM ({SILVER_WITH_SOURCE_MONTH}) GROUP BY pickup_month
 """
 
+ROWS_KEYS_AND_SUMS = """count(*) AS row_count, count(DISTINCT row_id) AS distinct_keys,
+    round(sum(fare_amount), 2) AS fare_sum, round(sum(tip_amount), 2) AS tip_sum"""
+
+EXPORTED_TOTALS = " UNION ALL ".join(
+    f"""SELECT {number} AS export_no, pickup_month, {ROWS_KEYS_AND_SUMS}, 28 AS column_count
+        FROM ({table}) GROUP BY pickup_month"""
+    for number, table in enumerate((SILVER, MERGED_SILVER), start=1)
+)
+
 MERGE_PREVIEW = f"""
 WITH keys AS (
     SELECT coalesce(s.pickup_datetime, w.pickup_datetime) AS pickup, count(s.row_id) AS stored_rows,

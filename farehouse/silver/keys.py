@@ -6,8 +6,7 @@ Each task reduces its own rows first, so the copies of a hot key send one row pe
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.functions.digests import fingerprint
-from farehouse.operators.joins import lookup_table
+from farehouse.operators.key_filter import possible_repeats
 from farehouse.operators.ranking import first_per_key
 from farehouse.silver.schema import KEY_COLUMNS, TRIP_COLUMNS, UPDATE_VERSION
 from farehouse.silver.transform import row_id
@@ -19,10 +18,7 @@ def key_collisions(cleaned: DataFrame) -> DataFrame:
     Few keys are shared, so a first pass counts hashes of the keys, and only the trips under a
     hash that repeats are compared column by column.
     """
-    digest = fingerprint(*KEY_COLUMNS)
-    repeated = cleaned.groupBy(digest.alias("_hash")).count().where(F.col("count") > 1)
-    suspects = cleaned.join(lookup_table(repeated.drop("count")), digest == F.col("_hash"), "semi")
-    variants = suspects.groupBy(*TRIP_COLUMNS).count()
+    variants = possible_repeats(cleaned, KEY_COLUMNS).groupBy(*TRIP_COLUMNS).count()
     keys = variants.groupBy(*KEY_COLUMNS).agg(
         F.sum("count").alias("row_count"),
         F.count("*").alias("variant_count"),

@@ -11,6 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farehouse.errors import JobError
 from farehouse.functions.digests import fingerprint
 from farehouse.functions.numbers import hundredths, sum_or_zero
 from farehouse.operators.frames import report_frame, union_all
@@ -28,7 +29,10 @@ from farehouse.silver.schema import (
 from farehouse.silver.transform import CLEANING_RULES, finish, valid_trips
 from farehouse.sources.merging import Incoming, staged
 from farehouse.sources.monthly_folders import FILE_MONTH
-from farehouse.sources.table import Check, Table, by_folder
+from farehouse.sources.table import Check, Table, by_file, folder_of, is_among
+
+# The key of a merge, and the column that it fixes and by which the search is narrowed.
+MERGE_KEYS = ("row_id", "pickup_datetime")
 
 _DELIVERY_LOG = (
     "delivered_at timestamp_ntz, received_rows bigint, valid_rows bigint, "
@@ -47,6 +51,15 @@ def tracked_columns(silver: Table) -> list[str]:
     return [name for name in (FILE_MONTH, *UPDATE_VERSION) if name in stored]
 
 
+def require_mergeable(silver: Table) -> None:
+    """Fail on a table from another tool in which a merge could overlook the rows of a key."""
+    version = silver.current()
+    if silver.exists() and (lacking := set(SILVER_COLUMNS) - set(version.schema.names)):
+        raise JobError(f"{silver.path} lacks the columns {sorted(lacking)}; import it first.")
+    if others := set(version.partition_by) - {"pickup_month"}:
+        raise JobError(f"{silver.path} is partitioned by {sorted(others)}; import it first.")
+
+
 def merge_updates(
     silver: Table,
     updates: DataFrame,
@@ -60,11 +73,12 @@ def merge_updates(
     The table is created if there is none. With `track_versions` it remembers from then on which
     update each row came from, so that no older or replayed delivery overwrites a newer one.
     """
+    require_mergeable(silver)
     tracked = tracked_columns(silver)
     winners = finish(latest_per_key(_valid_updates(updates, tracked)), loaded_at)
     if not track_versions:
         winners = winners.select(*SILVER_COLUMNS, *tracked)
-    with staged(silver, winners) as incoming:
+    with staged(silver, winners, *MERGE_KEYS) as incoming:
         _merge(incoming, check)
 
 
@@ -74,6 +88,7 @@ def merge_deliveries(silver: Table, updates: DataFrame) -> DataFrame:
     Only the merges themselves wait for one another. The winners of all deliveries are chosen in
     one job and stored by delivery, and the table's versions are counted together at the end.
     """
+    require_mergeable(silver)
     spark, tracked = silver.spark, tracked_columns(silver)
     label = F.col("delivered_at").cast("string").alias("label")
     deliveries = sorted(
@@ -85,13 +100,13 @@ def merge_deliveries(silver: Table, updates: DataFrame) -> DataFrame:
     winners = finish(latest_per_key(_valid_updates(updates, tracked), "delivered_at"))
     labelled = winners.select(*SILVER_COLUMNS, *tracked, label).hint("rebalance", "label")
 
-    versions = [silver.current().folders]
+    versions = [silver.current().parts]
     with temporary_copy(labelled, "label") as by_delivery:
         lots = (by_delivery.where(F.col("label") == d.label).drop("label") for d in deliveries)
-        arrivals = in_parallel(spark, lambda lot: Incoming.measure(silver, lot), lots)
+        arrivals = in_parallel(spark, lambda lot: Incoming.measure(silver, lot, *MERGE_KEYS), lots)
         for incoming in arrivals:
             _merge(incoming)
-            versions.append(silver.current().folders)
+            versions.append(silver.current().parts)
 
     lines = []
     steps = pairwise(_rows_and_tips(silver, versions))
@@ -139,14 +154,18 @@ def _valid_updates(updates: DataFrame, tracked: Sequence[str] = ()) -> DataFrame
 
 
 def _merge(winners: Incoming, check: Check | None = None) -> None:
-    version = [name for name in UPDATE_VERSION if name in winners.columns]
-    winners.merge("row_id", version=version, check=check)
+    version = [name for name in UPDATE_VERSION if name in winners.rows.columns]
+    winners.merge(version=version, check=check)
 
 
 def _rows_and_tips(silver: Table, versions: Sequence[Sequence[str]]) -> list[_Totals]:
-    """The totals of each version, given by its folders. A folder that they share is read once."""
-    folders = sorted({folder for version in versions for folder in version})
+    """The totals of each version, given by its parts. A file that they share is read once."""
+    folders = sorted({folder_of(part) for parts in versions for part in parts})
     figures = F.count("*"), sum_or_zero(hundredths("tip_amount"))
-    found = by_folder(silver.located(folders), folders, *figures) if folders else {}
-    parts = ([found[folder] for folder in version] for version in versions)
-    return [_Totals(sum(n for n, _ in part), sum(tips for _, tips in part) / 100) for part in parts]
+    found = by_file(silver.located(folders), *figures) if folders else {}
+
+    def totals(parts: set[str]) -> _Totals:
+        files = [found[file] for file in found if is_among(file, parts)]
+        return _Totals(sum(rows for rows, _ in files), sum(tips for _, tips in files) / 100)
+
+    return [totals(set(parts)) for parts in versions]

@@ -3,6 +3,7 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from farehouse.bronze.jobs import land
 from farehouse.bronze.queries import lake_with_bronze
@@ -10,8 +11,8 @@ from farehouse.defaults import PREVIEW_ROWS, SAMPLE_ROWS, SEED, TARGET_YEAR
 from farehouse.lake import Lake
 from farehouse.operators.frames import union_labelled
 from farehouse.operators.sampling import hash_samples, random_sample
-from farehouse.scratch import stored_copy
-from farehouse.silver import keys, load, merge, probes
+from farehouse.scratch import checkpointed, stored_copy
+from farehouse.silver import exchange, keys, load, merge, probes
 from farehouse.silver.periods import picked_up_in, with_calendar
 from farehouse.silver.quarantine import write_quarantine
 from farehouse.silver.schema import DERIVED_COLUMNS, KEY_COLUMNS, TRIP_COLUMNS, TRIP_SCHEMA
@@ -110,6 +111,22 @@ def silver_merge_months(spark: SparkSession, data_dir: str) -> DataFrame:
     return probes.partition_totals(lake.silver.read(), "tip_amount", "tip_sum")
 
 
+def silver_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export silver before and after a merge, and total what a plain reader of the path finds."""
+    lake = lake_with_silver(spark, data_dir)
+    path = lake.path("exports/trips")
+
+    def exported() -> DataFrame:
+        exchange.export_silver(lake, path)
+        rows = spark.read.parquet(path)
+        totals = probes.totals_by(rows, "pickup_month", probes.FARES_AND_TIPS)
+        return checkpointed(totals.withColumn("column_count", F.lit(len(rows.columns))))
+
+    first = exported()
+    merge.merge_updates(lake.silver, read_dataset(spark, data_dir, "trip_updates"))
+    return union_labelled("export_no", {1: first, 2: exported()})
+
+
 def silver_merge_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start without a table, merge delivery after delivery, and log what each merge did."""
     updates = read_dataset(spark, data_dir, "trip_updates")

@@ -1,141 +1,156 @@
-"""Merge rows into a stored table, leaving as much of it as possible unread and unwritten.
+"""Merge rows into a stored table at a cost that follows the delivery, not the table.
 
-Only the partitions that receive rows are read. Where these rows are few enough to broadcast, the
-stored ones go from file to file; the other partitions are shuffled once, with hot keys split. A
-large delivery for one month with stragglers for all the others thus shuffles only that month.
+One narrow pass over the partitions that receive rows finds the files that hold their keys, and only
+those files are rewritten. A small delivery is broadcast, so that stored rows go from file to file.
+A large one is summarised in a Bloom filter, and only stored rows that pass it are shuffled.
 """
 
+import operator
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from itertools import accumulate
+from functools import cached_property, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.limits import BROADCAST_BYTES, SMALL_FOLDER_BYTES
+from farehouse.limits import BROADCAST_BYTES
 from farehouse.operators.frames import union_all
 from farehouse.operators.joins import total_bytes
-from farehouse.operators.upsert import unmatched, updated
+from farehouse.operators.key_filter import KeyFilter
+from farehouse.operators.upsert import matched, unmatched, updated
 from farehouse.scratch import temporary_copy
-from farehouse.sources.table import LOCATION, Check, Table
+from farehouse.sources.table import LOCATION, STRAY, Check, Table, by_file
 
 
 @dataclass(frozen=True)
-class _Share:
-    """The incoming rows for some partitions, and whether they are small enough to broadcast."""
+class Incoming:
+    """Stored rows on their way into a table. Their key is never null and fixes their partition."""
 
     table: Table
     rows: DataFrame
-    partitions: Sequence[Sequence]
+    key: str
+    row_count: int
     is_small: bool
+    partitions: Sequence[Sequence]
+    in_range: Column
 
-    def folders(self) -> list[str]:
-        """The live folders of the partitions."""
-        return self.table.folders_of(self.partitions)
-
-    def folders_to_rewrite(self, key: str) -> list[str]:
-        """All small folders of the partitions, and the large ones that hold an incoming key.
+    @classmethod
+    def measure(
+        cls, table: Table, stored_rows: DataFrame, key: str, ranged_by: str | None = None
+    ) -> "Incoming":
+        """Measure rows that are in storage already.
 
-        Without this search, a new month with a few late trips would rewrite every partition. It
-        compares hashes of the keys, because a false match only costs a needless rewrite.
+        `ranged_by` names a column, such as a time, that the key fixes as well. The search then
+        skips all Parquet row groups outside the ranges that the rows have in it.
         """
-        table, limit = self.table, SMALL_FOLDER_BYTES.of(self.table.spark)
-        sizes = {folder: table.size_of(folder).bytes for folder in self.folders()}
-        small = [folder for folder, size in sizes.items() if size <= limit]
-        large = [folder for folder, size in sizes.items() if size > limit]
-        if not large:
-            return small
-        digest = F.xxhash64(key).alias("_hash")
-        held, offered = table.located(large).select(digest, LOCATION), self.rows.select(digest)
-        if self.is_small:
-            matches = held.join(F.broadcast(offered), "_hash", "left_semi")
-        else:
-            matches = held.distinct().join(offered, "_hash", "left_semi")
-        return small + table.folders_holding(matches)
-
-    def applied_to(self, folders: Sequence[str], key: str, version: Sequence[str]) -> DataFrame:
-        """The rows of the folders, updated."""
-        stored = self.table.read(folders)
-        return updated(stored, self.rows, key, version=version, broadcast=self.is_small)
-
-    def missing_from(self, folders: Sequence[str], key: str) -> DataFrame:
-        """The rows to insert. If they are few, they are gathered so as to make no tiny files."""
-        rows = self.rows
-        if folders:
-            rows = unmatched(self.table.read(folders), rows, key, broadcast=self.is_small)
-        return rows.hint("rebalance", *self.table.current().partition_by) if self.is_small else rows
-
-
-@dataclass(frozen=True)
-class Incoming:
-    """Rows on their way into a table, one per key.
-
-    The key is never null, and it must fix the partition that its row lies in.
-    """
-
-    table: Table
-    columns: Sequence[str]
-    row_count: int
-    shares: Sequence[_Share]
-
-    @classmethod
-    def measure(cls, table: Table, stored_rows: DataFrame) -> "Incoming":
-        """Measure rows that are in storage already, and decide which of them to broadcast."""
+        ranged = stored_rows.schema[ranged_by or key]
         values = (F.col(name).cast("string") for name in table.current().partition_by)
-        partition = F.array(*values).cast("array<string>")
-        figures = F.count("*").alias("rows"), total_bytes(stored_rows.schema).alias("bytes")
-        sizes = stored_rows.groupBy(partition.alias("partition")).agg(*figures).collect()
-        sizes.sort(key=lambda size: size.bytes)
-
-        limit = BROADCAST_BYTES.of(table.spark)
-        fitting = sum(total <= limit for total in accumulate(size.bytes for size in sizes))
-        partitions = [size.partition for size in sizes]
-        light, heavy = partitions[:fitting], partitions[fitting:]
-        shares = [_Share(table, stored_rows, partitions, is_small=not heavy)]
-        if light and heavy:
-            is_heavy = partition.isin([F.lit(one).cast("array<string>") for one in heavy])
-            shares = [
-                _Share(table, stored_rows.where(~is_heavy), light, is_small=True),
-                _Share(table, stored_rows.where(is_heavy), heavy, is_small=False),
-            ]
-        return cls(table, stored_rows.columns, sum(size.rows for size in sizes), shares)
+        shares = stored_rows.groupBy(F.array(*values).cast("array<string>").alias("partition")).agg(
+            F.count("*").alias("rows"),
+            total_bytes(stored_rows.schema).alias("bytes"),
+            F.array(F.min(ranged.name), F.max(ranged.name)).cast("array<string>").alias("ends"),
+        )
+        sizes = shares.collect()
+        ranges = (
+            F.col(ranged.name).between(*(F.lit(end).cast(ranged.dataType) for end in size.ends))
+            for size in sizes
+        )
+        return cls(
+            table,
+            stored_rows,
+            key,
+            sum(size.rows for size in sizes),
+            sum(size.bytes for size in sizes) <= BROADCAST_BYTES.of(table.spark),
+            [size.partition for size in sizes],
+            reduce(operator.or_, ranges, F.lit(False)),
+        )
 
     def merge(
         self,
-        key: str,
         *,
         version: Sequence[str] = (),
         notes: Mapping | None = None,
         check: Check | None = None,
     ) -> None:
-        """Update the stored rows that have an incoming key, and insert the other incoming rows."""
-        replaced, parts = [], []
-        for share in self.shares:
-            folders = share.folders_to_rewrite(key)
-            if folders:
-                replaced += folders
-                parts.append(share.applied_to(folders, key, version))
-            parts.append(share.missing_from(folders, key))
-        rows = union_all(parts)
-        self.table.append(rows, replacing=replaced, notes=notes, check=check, rebalance=False)
-
-    def insert_missing(self, key: str) -> None:
-        """Add the incoming rows whose key is new, and rewrite nothing."""
-        rows = union_all(share.missing_from(share.folders(), key) for share in self.shares)
-        self.table.append(rows, rebalance=False)
+        """Update the stored rows that have an incoming key, and insert the other incoming rows.
+
+        There must be one incoming row per key. With `version` columns, a file whose matching rows
+        are as new already is left alone.
+        """
+        if not (parts := self.table.parts_of(self.partitions)):
+            self._commit([], self.rows, [], notes, check)
+            return
+        with temporary_copy(self._matches(parts, version)) as matches:
+            files = list(by_file(matches.where("is_outdated"), F.count("*")))
+            candidates, *strangers = self._sorted_out(self.table.read(files))
+            small, key = self.is_small, self.key
+            renewed = updated(
+                candidates, self.rows, key, version=version, broadcast=small, copies=matches
+            )
+            new = unmatched(matches, self.rows, key, broadcast=small)
+            self._commit([renewed, *strangers], new, files, notes, check)
+
+    def replace(self, *, notes: Mapping | None = None) -> None:
+        """Make the incoming rows, however many share a key, the only stored rows of their keys.
+
+        A file that holds no other key is dropped without being read again.
+        """
+        found, kept = {}, []
+        if parts := self.table.parts_of(self.partitions):
+            found = by_file(self._matches(parts), F.sum("copies"))
+        held = by_file(self.table.located(list(found)), F.count("*")) if found else {}
+        if mixed := [file for file in found if found[file] != held[file]]:
+            candidates, *strangers = self._sorted_out(self.table.read(mixed))
+            keys = self.rows.select(self.key)
+            keys = F.broadcast(keys) if self.is_small else keys.distinct()
+            kept = [candidates.join(keys, self.key, "left_anti"), *strangers]
+        self._commit(kept, self.rows, list(found), notes)
+
+    @cached_property
+    def _filter(self) -> KeyFilter:
+        return KeyFilter.of(self.rows, F.xxhash64(self.key), self.row_count)
+
+    def _sorted_out(self, stored: DataFrame) -> list[DataFrame]:
+        """The stored rows that have to be joined, followed by any that need not be."""
+        if self.is_small:
+            return [stored]
+        digest = F.xxhash64(self.key)
+        return [self._filter.candidates(stored, digest), self._filter.strangers(stored, digest)]
+
+    def _matches(self, parts: Sequence[str], version: Sequence[str] = ()) -> DataFrame:
+        stored = self._sorted_out(self.table.located(parts).where(self.in_range))[0]
+        return matched(
+            stored, self.rows, self.key, LOCATION, version=version, broadcast=self.is_small
+        )
+
+    def _commit(
+        self,
+        rewritten: Sequence[DataFrame],
+        new: DataFrame,
+        replacing: Sequence[str],
+        notes: Mapping | None,
+        check: Check | None = None,
+    ) -> None:
+        """Write all rows at once. Few new rows are gathered first, so as to make no tiny files."""
+        if self.is_small:
+            new = new.drop(STRAY).hint("rebalance", *self.table.current().partition_by)
+        rows = union_all([*rewritten, new])
+        self.table.append(rows, replacing=replacing, notes=notes, check=check, rebalance=False)
 
 
 @contextmanager
-def staged(table: Table, rows: DataFrame) -> Iterator[Incoming]:
+def staged(
+    table: Table, rows: DataFrame, key: str, ranged_by: str | None = None
+) -> Iterator[Incoming]:
     """Compute `rows` once, because a merge reads them several times, and measure them."""
     with temporary_copy(rows) as stored_rows:
-        yield Incoming.measure(table, stored_rows)
+        yield Incoming.measure(table, stored_rows, key, ranged_by)
 
 
 def add_to_sums(table: Table, increments: DataFrame, keys: Sequence[str], notes: Mapping) -> None:
     """Add to the sums of a small aggregate table, rewriting it in one commit with the notes."""
     sums = (F.sum(name).alias(name) for name in increments.columns if name not in keys)
-    folders = table.current().folders
-    totals = table.read(folders).unionByName(increments).groupBy(*keys).agg(*sums)
-    table.append(totals, replacing=folders, notes=notes)
+    parts = table.current().parts
+    totals = table.read(parts).unionByName(increments).groupBy(*keys).agg(*sums)
+    table.append(totals, replacing=parts, notes=notes)

@@ -1,50 +1,75 @@
-"""Raw Parquet files in one folder per month, where every month may have its own schema."""
+"""Raw Parquet files in one folder per month, where every file may have its own schema."""
 
 import logging
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from datetime import date, datetime
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import AnalysisException, PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from farehouse.errors import UnreadableMonthsError
 from farehouse.functions.times import month_range
+from farehouse.operators.conform import TargetSchema
 from farehouse.session import in_parallel
-from farehouse.sources.storage import Storage
+from farehouse.sources.parquet import (
+    DATA_FILES,
+    ClashingTypesError,
+    DamagedFilesError,
+    files_by_schema,
+    merged_schema,
+)
+from farehouse.sources.storage import FolderSize, Storage
 
 log = logging.getLogger(__name__)
 
 # The column that says which month's file a row came from.
 FILE_MONTH = "file_month"
 
-# Spark's error conditions for files that are not Parquet, disagree in type or use unknown types.
-_FILE_FAULTS = ("CANNOT_READ_FILE_FOOTER", "CANNOT_MERGE", "PARQUET_TYPE")
+_MONTH_IN_PATH = r"/year=(\d{4})/month=(\d{2})/[^/]*$"
 
 
 @dataclass(frozen=True)
 class MonthStatus:
-    """How reading a month went: 'ok' with its schema, or 'missing' or 'unreadable' and why."""
+    """How reading a month went: 'ok' with its paths by schema, or 'missing' or 'unreadable'."""
 
     month: date
     status: str
     reason: str | None = None
-    schema: StructType | None = None
+    paths: Mapping[StructType, Sequence[str]] = field(default_factory=dict)
+
+    @property
+    def column_count(self) -> int | None:
+        """The different columns in the files of a readable month."""
+        return len({name.lower() for schema in self.paths for name in schema.names}) or None
 
 
 @dataclass(frozen=True)
 class MonthlyFiles:
     """The outcome of reading some months.
 
-    `layouts` has one DataFrame per distinct schema, with the rows of all the months that share
-    it and their `file_month`. Plans therefore grow with the schema changes, not with the months.
+    Months whose files have the same schemas form a group, with one DataFrame per schema that has a
+    further column `file_month`. Plans therefore grow with the schema changes, not with the months.
     """
 
     statuses: list[MonthStatus]
-    layouts: list[DataFrame]
+    groups: list[list[DataFrame]]
+
+    @property
+    def layouts(self) -> list[DataFrame]:
+        """All rows in the types of their own files. A month may be spread over several frames."""
+        return [rows for group in self.groups for rows in group]
+
+    @property
+    def whole_months(self) -> list[DataFrame]:
+        """All rows with each month in one frame, in wider types where its files disagree."""
+        return [_united(group) if len(group) > 1 else group[0] for group in self.groups]
+
+    @property
+    def skipped(self) -> dict[str, str]:
+        """Why each month that is left out could not be read."""
+        return {f"{status.month:%Y-%m}": status.reason for status in self.statuses if status.reason}
 
     @property
     def readable(self) -> list[date]:
@@ -64,7 +89,11 @@ class MonthlyFiles:
         return self
 
     def _problems(self) -> str:
-        return "; ".join(f"{s.month:%Y-%m}: {s.reason}" for s in self.statuses if s.reason)
+        return "; ".join(f"{month}: {reason}" for month, reason in self.skipped.items())
+
+
+def _united(layouts: Sequence[DataFrame]) -> DataFrame:
+    return TargetSchema.covering(rows.schema for rows in layouts).unite(layouts)
 
 
 def folder_name(month: date) -> str:
@@ -72,6 +101,12 @@ def folder_name(month: date) -> str:
     return f"year={month.year:04d}/month={month.month:02d}"
 
 
+def month_of_path(path: Column | str) -> Column:
+    """The month of the folder that a file lies in; null if that is no monthly folder."""
+    year, month = (F.regexp_extract(path, _MONTH_IN_PATH, n).try_cast("int") for n in (1, 2))
+    return F.when(month.between(1, 12), F.make_date(year, month, F.lit(1)))
+
+
 class MonthlyFolders:
     """The folders `year=YYYY/month=MM` under `root`."""
 
@@ -80,8 +115,8 @@ class MonthlyFolders:
         self.root = root.rstrip("/")
         self._storage = Storage(spark, root)
 
-    def land(self, raw: DataFrame) -> None:
-        """Store rows unchanged by their `file_month`, replacing just the months among them."""
+    def land(self, raw: DataFrame, *, add: bool = False) -> None:
+        """Store rows unchanged by their `file_month`, replacing those months or adding to them."""
         if taken := [name for name in raw.columns if name.lower() in ("year", "month")]:
             raise ValueError(f"Rename the columns {taken}; the folders use those names.")
         levels = {
@@ -89,13 +124,18 @@ class MonthlyFolders:
             "month": F.lpad(F.month(FILE_MONTH), 2, "0"),
         }
         writer = raw.withColumns(levels).drop(FILE_MONTH).write.partitionBy(*levels)
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.root, mode="overwrite")
+        mode = "append" if add else "overwrite"
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self.root, mode=mode)
 
     def months(self) -> list[date]:
         """The months that have a folder, in order."""
         names = self._storage.names("year=[0-9][0-9][0-9][0-9]/month={0[1-9],1[0-2]}")
         return [datetime.strptime(name, "year=%Y/month=%m").date() for name in names]
 
+    def sizes(self) -> dict[date, FolderSize]:
+        """What each month's folder holds, to tell later whether anything has landed since."""
+        return {month: self._storage.size(folder_name(month)) for month in self.months()}
+
     def calendar(self) -> list[date]:
         """Every month from the first to the last folder, those without a folder included."""
         months = self.months()
@@ -105,39 +145,39 @@ class MonthlyFolders:
         """Read the given months, or the whole `calendar`. A bad month is noted and left out."""
         months = self.calendar() if months is None else sorted(set(months))
         statuses = in_parallel(self.spark, self._inspect, months)
-        by_schema: dict[StructType, list[date]] = {}
+        groups: dict[frozenset, dict[StructType, list[str]]] = {}
         for status in statuses:
-            if status.status == "ok":
-                by_schema.setdefault(status.schema, []).append(status.month)
-            else:
+            if status.reason:
                 log.warning("Skipping %s: %s", folder_name(status.month), status.reason)
-        return MonthlyFiles(statuses, [self._scan(*layout) for layout in by_schema.items()])
+            for schema, paths in status.paths.items():
+                groups.setdefault(frozenset(status.paths), {}).setdefault(schema, []).extend(paths)
+        return MonthlyFiles(statuses, [self._scans(group) for group in groups.values()])
+
+    def read_files(self, files: Sequence[str]) -> list[DataFrame]:
+        """Single files from these folders, one DataFrame per schema. Fails on a damaged one."""
+        return self._scans(files_by_schema(self.spark, files))
 
     def _inspect(self, month: date) -> MonthStatus:
-        """Have Spark read the footer of every file, so that a damaged one shows up front."""
         folder = folder_name(month)
         if not self._storage.exists(folder):
             return MonthStatus(month, "missing", f"there is no folder {folder}")
         try:
-            files = self.spark.read.parquet(f"{self.root}/{folder}", mergeSchema=True)
-        except (PySparkException, Py4JJavaError) as error:
-            if not _blames_the_files(error):
-                raise
-            return MonthStatus(month, "unreadable", _root_cause(error))
-        return MonthStatus(month, "ok", schema=files.schema)
-
-    def _scan(self, schema: StructType, months: list[date]) -> DataFrame:
-        reader = self.spark.read.schema(schema).option("basePath", self.root)
-        rows = reader.parquet(*(f"{self.root}/{folder_name(month)}" for month in months))
-        first_day = F.make_date("year", "month", F.lit(1))
-        return rows.withColumn(FILE_MONTH, first_day).drop("year", "month")
+            return MonthStatus(month, "ok", paths=self._paths_by_schema(folder))
+        except DamagedFilesError as error:
+            return MonthStatus(month, "unreadable", str(error))
 
-
-def _blames_the_files(error: Exception) -> bool:
-    """Tell damaged files from trouble in the cluster, for which no month may be left out."""
-    return isinstance(error, AnalysisException) or any(kind in str(error) for kind in _FILE_FAULTS)
-
-
-def _root_cause(error: Exception) -> str:
-    """The first line of the innermost exception, without the JVM's stack trace."""
-    return str(error).rpartition("Caused by: ")[2].strip().partition("\n")[0] or repr(error)
+    def _paths_by_schema(self, folder: str) -> dict[StructType, list[str]]:
+        """The whole folder if the types of its files agree, and otherwise each file."""
+        try:
+            return {merged_schema(self.spark, f"{self.root}/{folder}"): [f"{self.root}/{folder}"]}
+        except ClashingTypesError:
+            names = self._storage.names(f"{folder}/{DATA_FILES}")
+            return files_by_schema(self.spark, [f"{self.root}/{name}" for name in names])
+
+    def _scans(self, paths: Mapping[StructType, Sequence[str]]) -> list[DataFrame]:
+        def scan(schema: StructType) -> DataFrame:
+            reader = self.spark.read.schema(schema).option("basePath", self.root)
+            rows, first_day = reader.parquet(*paths[schema]), F.make_date("year", "month", F.lit(1))
+            return rows.withColumn(FILE_MONTH, first_day).drop("year", "month")
+
+        return [scan(schema) for schema in sorted(paths, key=StructType.simpleString)]

@@ -30,12 +30,24 @@ class Storage:
         """Whether there is such a file or folder."""
         return self._files.exists(self._path(name))
 
+    def location(self) -> str:
+        """The root in full, with its scheme, so that two spellings of a path compare equal."""
+        return self._files.makeQualified(self._new_path(self.root)).toString()
+
     def names(self, pattern: str) -> list[str]:
         """The sorted names that match a glob pattern, such as 'year=*/month=*'."""
+        return sorted(self._matches(pattern))
+
+    def sizes(self, pattern: str) -> dict[str, int]:
+        """The bytes of each file that matches a glob pattern."""
+        return {name: status.getLen() for name, status in self._matches(pattern).items()}
+
+    def _matches(self, pattern: str) -> dict[str, JavaObject]:
         depth = pattern.count("/") + 1
-        matches = self._files.globStatus(self._path(pattern)) or []
-        paths = (status.getPath().toString() for status in matches)
-        return sorted("/".join(path.split("/")[-depth:]) for path in paths)
+        return {
+            "/".join(status.getPath().toString().split("/")[-depth:]): status
+            for status in self._files.globStatus(self._path(pattern)) or []
+        }
 
     def last_name(self, pattern: str) -> str | None:
         """The file that sorts last among those in the root that match; None if there is none."""

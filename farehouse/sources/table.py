@@ -2,19 +2,25 @@
 
 Overwriting Parquet in place shows readers a half-written table and loses data if the job dies.
 Here Spark writes every change to a new folder, and a small version file, written last, lists the
-partition folders that now make up the table::
+parts that now make up the table::
 
     _data/write=5f0c.../pickup_month=3/part-....parquet
     _versions/0000000002.json
 
-A job that stops before that last step has changed nothing and can simply run again. Nothing is
-ever deleted, so a reader keeps the version it started with. A table has one writer at a time.
+A part is a partition folder or, once some files of a folder have been replaced, one of the files
+that remain. A job that stops before the last step has changed nothing and can simply run again.
+Nothing is ever deleted, so a reader keeps the version it started with. A table has one writer at a
+time.
+
+Ordinary Parquet that another tool left at the path is a table too. It is read as it lies, and the
+first change lists its folders as parts, without moving them.
 """
 
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
+from itertools import chain
 from typing import NamedTuple
 from urllib.parse import unquote
 
@@ -23,16 +29,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from farehouse.errors import JobError, NotStoredError
+from farehouse.operators.frames import union_all
 from farehouse.session import in_parallel
-from farehouse.sources.storage import FolderSize, Journal, Storage
+from farehouse.sources.parquet import DATA_FILES, DamagedFilesError, merged_schema
+from farehouse.sources.storage import Journal, Storage
 
 # Looks at freshly written rows before they become visible, and raises to abandon the change.
 Check = Callable[[DataFrame], None]
 
-# The column with which `Table.located` says where a row is stored.
+# The column with which `Table.located` says in which file a row is stored.
 LOCATION = "_location"
 
-_WRITE_OPTIONS = {
+# An optional column of rows to be written, which is not stored. It marks the few rows that lie
+# outside the partitions of their task. Instead of making a tiny file in every other partition, they
+# are set aside in the same pass and then gathered.
+STRAY = "_is_stray"
+
+WRITE_OPTIONS = {
     # As fast as the default codec, and much better at the hexadecimal row keys.
     "compression": "zstd",
     "parquet.compression.codec.zstd.level": "1",
@@ -40,18 +53,23 @@ _WRITE_OPTIONS = {
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
 }
 
+_DATA = "_data"
 _WRITE = "write"
+_HOME = "_home"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# Where other table formats record which of their Parquet files are current.
+_FOREIGN_LOGS = "{_delta_log,.hoodie,_spark_metadata}"
+
 
 @dataclass(frozen=True)
 class Version:
-    """A state of a table; number 0 means no table. `notes` is what jobs record with the rows."""
+    """A state of a table; number 0 has no version file. Jobs record `notes` with the rows."""
 
     number: int = 0
     schema: StructType = field(default_factory=StructType)
     partition_by: Sequence[str] = ()
-    folders: Sequence[str] = ()
+    parts: Sequence[str] = ()
     notes: Mapping = field(default_factory=dict)
 
 
@@ -62,21 +80,32 @@ class Draft(NamedTuple):
     folders: list[str]
 
 
-def partition_of(folder: str) -> tuple[str | None, ...]:
-    """The partition values of a folder, as text."""
-    return _path_values(folder)[1:]
+def partition_of(part: str) -> tuple[str | None, ...]:
+    """The partition values of a folder or file, as text."""
+    levels = part.split("/")[2 if _is_own(part) else 0 :]
+    values = (unquote(level.partition("=")[2]) for level in levels if "=" in level)
+    return tuple(None if value == _NULL_PARTITION else value for value in values)
+
+
+def folder_of(part: str) -> str:
+    """The folder of a file, or a folder itself."""
+    folder, _, name = part.rpartition("/")
+    return part if "=" in name else folder
 
 
-def by_folder(located: DataFrame, folders: Iterable[str], *aggregates: Column) -> dict[str, list]:
-    """Aggregate rows from `Table.located`, for each of the `folders` that holds some of them."""
+def is_among(file: str, parts: Collection[str]) -> bool:
+    """Whether a file is one of the parts or lies in one."""
+    return file in parts or folder_of(file) in parts
+
+
+def by_file(located: DataFrame, *aggregates: Column) -> dict[str, list]:
+    """Aggregate rows from `Table.located`, for each file that holds some of them."""
     groups = located.groupBy(LOCATION).agg(*aggregates).collect()
-    found = {tuple(location): figures for location, *figures in groups}
-    return {name: found[_path_values(name)] for name in folders if _path_values(name) in found}
+    return {unquote(location): figures for location, *figures in sorted(groups)}
 
 
-def _path_values(folder: str) -> tuple[str | None, ...]:
-    values = (unquote(level.partition("=")[2]) for level in folder.split("/"))
-    return tuple(None if value == _NULL_PARTITION else value for value in values)
+def _is_own(part: str) -> bool:
+    return part.startswith(f"{_DATA}/")
 
 
 class Table:
@@ -90,57 +119,58 @@ class Table:
         self.spark = spark
         self.path = path.rstrip("/")
         self._partition_by = tuple(partition_by)
-        self._data = Storage(spark, f"{self.path}/_data")
+        self._storage = Storage(spark, self.path)
         self._versions = Journal(spark, f"{self.path}/_versions")
+        self._found: Version | None = None
 
     def current(self) -> Version:
         """The latest version, as found in storage."""
         number, document = self._versions.latest()
         if number == 0:
-            return Version(partition_by=self._partition_by)
-        return Version(number, **{**document, "schema": StructType.fromJson(document["schema"])})
+            self._found = self._found or self._plain_parquet()
+            return self._found or Version(partition_by=self._partition_by)
+        # Release 0.1 listed only folders, and relative to the data folder.
+        parts = document.get("parts") or [f"{_DATA}/{x}" for x in document.get("folders", ())]
+        schema = StructType.fromJson(document["schema"])
+        return Version(number, schema, document["partition_by"], parts, document["notes"])
 
     def exists(self) -> bool:
-        """Whether the path holds a table."""
-        return self.current().number > 0
-
-    def read(self, folders: Sequence[str] | None = None) -> DataFrame:
-        """The rows of the current version, or of some of its folders."""
-        version = self.current()
-        if version.number == 0:
-            raise NotStoredError(f"There is no table at {self.path}.")
-        return self._rows(version.schema, version.folders if folders is None else folders)
-
-    def folders_of(self, partitions: Iterable[Sequence]) -> list[str]:
-        """The live folders of the given partitions, each a sequence of numbers, dates or text."""
-        wanted = {tuple(None if v is None else str(v) for v in values) for values in partitions}
-        return [folder for folder in self.current().folders if partition_of(folder) in wanted]
-
-    def located(self, folders: Sequence[str] | None = None) -> DataFrame:
-        """Like `read`, with a further column `LOCATION` that says where each row is stored."""
-        version = self.current()
-        rows = self._scan(version.schema, version.folders if folders is None else folders)
-        levels = (F.col(name).cast("string") for name in (_WRITE, *version.partition_by))
-        return rows.withColumn(LOCATION, F.struct(*levels)).drop(_WRITE)
-
-    def folders_holding(self, located: DataFrame) -> list[str]:
-        """The live folders in which some of these rows, selected from `located`, are stored."""
-        return list(by_folder(located, self.current().folders, F.count("*")))
-
-    def size_of(self, folder: str) -> FolderSize:
-        """The data files in a folder and their bytes."""
-        return self._data.size(folder)
+        """Whether the path holds a table. Fails if it holds anything else."""
+        return len(self.current().schema) > 0
+
+    def read(self, parts: Sequence[str] | None = None) -> DataFrame:
+        """The rows of the current version, or of some folders or files."""
+        version = self._stored()
+        return self._scan(version.schema, version.parts if parts is None else parts)
+
+    def located(self, parts: Sequence[str] | None = None) -> DataFrame:
+        """Like `read`, with a further column `LOCATION`."""
+        version = self._stored()
+        schema = StructType([*version.schema, StructField(LOCATION, StringType())])
+        return self._scan(schema, version.parts if parts is None else parts)
+
+    def parts_of(self, partitions: Iterable[Sequence]) -> list[str]:
+        """The live parts of the given partitions, each a sequence of numbers, dates or text."""
+        wanted = set(map(_comparable, partitions))
+        return [part for part in self.current().parts if _comparable(partition_of(part)) in wanted]
+
+    def file_sizes(self) -> dict[str, int]:
+        """The bytes of each live data file."""
+        live = set(self.current().parts)
+        listed = (self._files_in(folder).items() for folder in sorted(set(map(folder_of, live))))
+        return {file: size for file, size in chain(*listed) if is_among(file, live)}
 
     def superseded_paths(self) -> list[str]:
-        """Folders that the current version does not use, for a retention policy to act on."""
-        version = self.current()
-        live = set(version.folders)
-        live_writes = {folder.partition("/")[0] for folder in live}
-        unused = []
-        for write in self._data.names(f"{_WRITE}=*"):
-            parts = self._folders(write, version.partition_by) if write in live_writes else [write]
-            unused += [f"{self._data.root}/{folder}" for folder in parts if folder not in live]
-        return unused
+        """Folders and files that the current version does not use, for a retention policy."""
+        live = set(self.current().parts)
+        above = {part[:at] for part in live for at, mark in enumerate(part) if mark == "/"}
+        unused, waiting = [], self._storage.names(DATA_FILES) + self._storage.names(f"{_DATA}/*")
+        while waiting:
+            if (name := waiting.pop()) in above:
+                waiting += self._files_in(name)
+            elif name not in live:
+                unused.append(f"{self.path}/{name}")
+        return sorted(unused)
 
     def create_if_absent(self, schema: StructType) -> None:
         """Create the table without rows, so that it can be read before anything has arrived."""
@@ -168,7 +198,7 @@ class Table:
         check: Check | None = None,
         rebalance: bool = True,
     ) -> None:
-        """Add rows, in place of the folders in `replacing`, and create the table if need be.
+        """Add rows in place of the folders or files in `replacing`; create the table if need be.
 
         New columns are added to the schema and are null in earlier rows.
         """
@@ -191,13 +221,50 @@ class Table:
         """Make drafts visible in one step, like an `append` of their rows."""
         self._commit(self.current(), drafts, replacing, notes, check)
 
+    def _stored(self) -> Version:
+        version = self.current()
+        if len(version.schema) == 0:
+            raise NotStoredError(f"There is no table at {self.path}.")
+        return version
+
+    def _plain_parquet(self) -> Version | None:
+        """What another tool has stored at the path, if anything."""
+        if not (parts := self._storage.names(DATA_FILES)):
+            return None
+        if logs := self._storage.names(_FOREIGN_LOGS):
+            raise JobError(f"{self.path} is in another format, with a log in {logs[0]}; import it.")
+        try:
+            schema = merged_schema(self.spark, self.path)
+        except DamagedFilesError as error:
+            raise JobError(f"{self.path} holds files, but no Parquet table: {error}") from error
+        levels, below = [], parts
+        while folders := [name for name in below if folder_of(name) == name]:
+            levels.append(folders[0].rpartition("/")[2].partition("=")[0])
+            parts, below = folders, self._storage.names("/".join([DATA_FILES] * (len(levels) + 1)))
+        return Version(0, _extended(StructType(), schema), levels, parts)
+
     def _draft(self, base: Version, rows: DataFrame, rebalance: bool) -> Draft:
-        schema = _extended(base.schema, rows.schema)
-        write = f"{_WRITE}={uuid.uuid4().hex}"
-        arranged = rows.hint("rebalance", *base.partition_by) if rebalance else rows
-        writer = arranged.write.options(**_WRITE_OPTIONS).partitionBy(*base.partition_by)
-        writer.parquet(f"{self._data.root}/{write}")
-        return Draft(schema, self._folders(write, base.partition_by))
+        levels, stored = base.partition_by, rows.drop(STRAY)
+        schema = _extended(base.schema, stored.schema)
+        if rebalance or STRAY not in rows.columns:
+            return Draft(schema, self._write(stored, levels, rebalance))
+
+        # Strays go to the null partition first, and carry their real one with them.
+        is_stray, home = F.col(STRAY).eqNullSafe(True), F.col(_HOME)
+        hidden = {name: F.when(~is_stray, F.col(name)) for name in levels}
+        set_aside = rows.withColumns({_HOME: F.when(is_stray, F.struct(*levels)), **hidden})
+        folders = self._write(set_aside.drop(STRAY), levels, rebalance=False)
+        if waiting := [name for name in folders if set(partition_of(name)) == {None}]:
+            strays = self._scan(set_aside.drop(STRAY).schema, waiting)
+            gathered = strays.withColumns({name: home[name] for name in levels}).drop(_HOME)
+            folders = sorted(set(folders) - set(waiting)) + self._write(gathered, levels, True)
+        return Draft(schema, folders)
+
+    def _write(self, rows: DataFrame, levels: Sequence[str], rebalance: bool) -> list[str]:
+        write = f"{_DATA}/{_WRITE}={uuid.uuid4().hex}"
+        arranged = rows.hint("rebalance", *levels) if rebalance else rows
+        arranged.write.options(**WRITE_OPTIONS).partitionBy(*levels).parquet(f"{self.path}/{write}")
+        return self._storage.names("/".join([write, *(f"{name}=*" for name in levels)]))
 
     def _commit(
         self,
@@ -207,42 +274,59 @@ class Table:
         notes: Mapping | None,
         check: Check | None,
     ) -> None:
-        if not set(replacing) <= set(base.folders):
+        kept, gone = set(base.parts), set(replacing)
+        if not all(is_among(part, kept) for part in gone):
             raise JobError(f"Another writer has changed {self.path}; run the job again.")
+        for folder in set(map(folder_of, gone - kept)) - gone:
+            kept.remove(folder)
+            kept.update(self._files_in(folder))
         schema = reduce(_extended, (draft.schema for draft in drafts), base.schema)
         written = [folder for draft in drafts for folder in draft.folders]
         if check:
-            check(self._rows(schema, written))
-        folders = sorted(set(base.folders) - set(replacing)) + written
-        notes = {**base.notes, **(notes or {})}
-        self._publish(Version(base.number + 1, schema, base.partition_by, folders, notes))
+            check(self._scan(schema, written))
+        parts, notes = sorted(kept - gone) + written, {**base.notes, **(notes or {})}
+        self._publish(Version(base.number + 1, schema, base.partition_by, parts, notes))
 
     def _publish(self, version: Version) -> None:
         document = {
             "schema": version.schema.jsonValue(),
             "partition_by": version.partition_by,
-            "folders": version.folders,
+            "parts": version.parts,
             "notes": version.notes,
         }
         self._versions.write(version.number, document)
 
-    def _folders(self, write: str, partition_by: Sequence[str]) -> list[str]:
-        return self._data.names("/".join([write, *(f"{name}=*" for name in partition_by)]))
+    def _files_in(self, folder: str) -> dict[str, int]:
+        return self._storage.sizes(f"{folder}/{DATA_FILES}".lstrip("/"))
+
+    def _scan(self, schema: StructType, parts: Sequence[str]) -> DataFrame:
+        if not parts:
+            return self.spark.range(0).select().to(schema)
+        stored = [column for column in schema if column.name != LOCATION]
+
+        def scan(own: bool) -> DataFrame:
+            chosen = [part for part in parts if _is_own(part) == own]
+            columns = [*stored, StructField(_WRITE, StringType())] if own else stored
+            base = f"{self.path}/{_DATA}" if own else self.path
+            reader = self.spark.read.schema(StructType(columns)).option("basePath", base)
+            rows = reader.parquet(*(f"{self.path}/{part}" for part in chosen))
+            if LOCATION in schema.names:
+                depth = len(partition_of(chosen[0])) + (3 if own else 1)
+                file = F.substring_index("_metadata.file_path", "/", -depth)
+                rows = rows.withColumn(LOCATION, file)
+            return rows.to(_extended(StructType(), schema))
+
+        return union_all(map(scan, sorted(set(map(_is_own, parts)))))
 
-    def _rows(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
-        return self._scan(schema, folders).to(schema)
 
-    def _scan(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
-        with_write = StructType([*schema, StructField(_WRITE, StringType())])
-        if not folders:
-            return self.spark.range(0).select().to(with_write)
-        reader = self.spark.read.schema(with_write).option("basePath", self._data.root)
-        return reader.parquet(*(f"{self._data.root}/{folder}" for folder in folders))
+def _comparable(values: Sequence) -> tuple[str | None, ...]:
+    """Partition values as text, in which another tool's `month=03` equals the number 3."""
+    return tuple(None if value is None else str(value).lstrip("0") for value in values)
 
 
 def _extended(stored: StructType, incoming: StructType) -> StructType:
     types = {column.name: column.dataType for column in stored}
-    for column in incoming:
+    for column in incoming.toNullable():
         held = types.setdefault(column.name, column.dataType).simpleString()
         if held != column.dataType.simpleString():
             raise ValueError(f"{column.name} is stored as {held}; only an overwrite can retype it.")

@@ -1,10 +1,14 @@
 """A warehouse is any table store for which Spark has a connector."""
 
+import hashlib
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
+_SECRET_OPTION = re.compile("password|secret|token|credential", re.IGNORECASE)
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -25,6 +29,11 @@ class Warehouse:
         """Keep each table as plain files in its own subfolder, for external tables to point at."""
         return cls(file_format, {"path": folder.rstrip("/") + "/{table}"})
 
+    def identity(self) -> str:
+        """A short digest of where the tables go. It stays the same when a password changes."""
+        places = sorted(pair for pair in self.options.items() if not _SECRET_OPTION.search(pair[0]))
+        return hashlib.sha256(repr((self.format, places)).encode()).hexdigest()[:8]
+
     def replace(self, table: str, rows: DataFrame) -> None:
         """Replace the table of that name, or create it."""
         rows.write.save(format=self.format, mode="overwrite", **self._options_for(table))

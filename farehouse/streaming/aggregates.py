@@ -67,7 +67,7 @@ def start_district_windows(
     table.create_if_absent(windows.schema)
 
     def apply(changed: Batch) -> None:
-        with staged(table, changed.rows) as incoming:
-            incoming.merge("window_key")
+        with staged(table, changed.rows, "window_key", "window_start") as incoming:
+            incoming.merge()
 
     return feed.start_aggregation(windows, apply, "update")

@@ -1,12 +1,27 @@
 """What the streams end with, in DuckDB SQL over the delivered tables, for the tests."""
 
-from farehouse.silver.duckdb_sql import KEY, RAW_WITH_FAILURES, SILVER, silver_of
+from farehouse.silver.duckdb_sql import (
+    KEY,
+    RAW_WITH_FAILURES,
+    ROWS_KEYS_AND_SUMS,
+    SILVER,
+    SILVER_WITH_SOURCE_MONTH,
+    silver_of,
+)
 from farehouse.tips.duckdb_sql import feature_matrix, scored
 
 UNIQUE_TRIPS = f"""
 SELECT row_id, {KEY} FROM ({SILVER}) UNION SELECT row_id, {KEY} FROM ({silver_of("trip_updates")})
 """
 
+TOTALS_BY_FEEDING_PHASE = f"""
+SELECT unnest(['streamed', 'backfilled', 'resumed'][
+           CASE WHEN file_month IN (SELECT file_month FROM trips_raw_text) THEN 3
+                WHEN file_month IN (SELECT file_month FROM trips_raw) THEN 2 ELSE 1 END:
+       ]) AS phase, *
+FROM (SELECT file_month, {ROWS_KEYS_AND_SUMS} FROM ({SILVER_WITH_SOURCE_MONTH}) GROUP BY file_month)
+"""
+
 DISTRICT_WINDOWS = f"""
 SELECT window_start, window_start + INTERVAL 1 HOUR AS window_end, district, count(*) AS trip_count,
        round(sum(fare_amount), 2) AS fare_sum

@@ -4,15 +4,17 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from farehouse.limits import BATCHES_PER_COMPACTION, STATE_PARTITIONS
+from farehouse.limits import BATCHES_PER_COMPACTION, KEY_STATE_PARTITIONS, STATE_PARTITIONS
 from farehouse.session import changed_setting
 from farehouse.sources.compaction import compact
+from farehouse.sources.monthly_folders import FILE_MONTH, month_of_path
 from farehouse.sources.storage import Storage
 from farehouse.sources.table import Table
 
-# The declared layouts of arriving trip files and correction files.
+# The usual layouts of arriving trip files and correction files.
 TRIP_FILE = (
     "vendorid bigint, tpep_pickup_datetime timestamp_ntz, tpep_dropoff_datetime timestamp_ntz, "
     "passenger_count bigint, trip_distance double, ratecodeid bigint, store_and_fwd_flag string, "
@@ -23,6 +25,11 @@ TRIP_FILE = (
 )
 UPDATE_FILE = f"update_id bigint, delivered_at timestamp_ntz, {TRIP_FILE}"
 
+_WHOLE_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -58,17 +65,34 @@ class Feed:
     """The files under `inbox`, and the folder in which one stream over them saves its progress.
 
     A stream works through the files that are there and ends, unless `keep_running` is set.
+    `schema` declares the columns of files that do not have the usual layout.
     """
 
     inbox: str
     progress: str
     files_per_batch: int = 1000
     keep_running: bool = False
+    schema: str | None = None
+
+    def read(self, spark: SparkSession, usual_schema: str) -> DataFrame:
+        """The arriving rows, in the declared schema.
 
-    def read(self, spark: SparkSession, schema: str) -> DataFrame:
-        """The arriving rows, in the declared schema."""
-        reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", self.files_per_batch)
-        return reader.parquet(self.inbox, recursiveFileLookup=True)
+        Rows without a `file_month` take it from their folder, `year=YYYY/month=MM`. If they lie in
+        no such folder, a job that needs the month fails.
+        """
+        rows = self._files(spark, "parquet", self.schema or usual_schema)
+        path = F.col("_metadata.file_path")
+        unknown = F.raise_error(F.concat(F.lit(f"No {FILE_MONTH} and no monthly folder: "), path))
+        declared = [F.col(FILE_MONTH).cast("date")] if FILE_MONTH in rows.columns else []
+        return rows.withColumn(FILE_MONTH, F.coalesce(*declared, month_of_path(path), unknown))
+
+    def read_paths(self, spark: SparkSession) -> DataFrame:
+        """The `path` of each arriving file. No file is opened."""
+        return self._files(spark, "binaryFile", _WHOLE_FILE).select("path")
+
+    def has_started(self, spark: SparkSession) -> bool:
+        """Whether there is progress to resume from."""
+        return Storage(spark, self.progress).exists("metadata")
 
     def start(self, stream: DataFrame, apply: Sink) -> StreamingQuery:
         """Start or resume the stream, calling `apply` with each of its batches."""
@@ -81,6 +105,25 @@ class Feed:
         with changed_setting(spark, "spark.sql.shuffle.partitions", STATE_PARTITIONS.of(spark)):
             return self._start(totals, apply, output_mode)
 
+    def start_deduplicated(self, rows: DataFrame, key: str, apply: Sink) -> StreamingQuery:
+        """Like `start`, passing on only the first row of each key, for ever.
+
+        The keys are kept on disk in RocksDB, so a batch costs a lookup per row, however many came
+        before, and saves only what it has added.
+        """
+        spark = rows.sparkSession
+        width = KEY_STATE_PARTITIONS.of(spark) or spark.sparkContext.defaultParallelism
+        with (
+            changed_setting(spark, "spark.sql.shuffle.partitions", width),
+            changed_setting(spark, f"{_STATE_STORE}.providerClass", _ROCKSDB),
+            changed_setting(spark, f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled", True),
+        ):
+            return self.start(rows.dropDuplicates([key]), apply)
+
+    def _files(self, spark: SparkSession, file_format: str, schema: str) -> DataFrame:
+        reader = spark.readStream.option("maxFilesPerTrigger", self.files_per_batch)
+        return reader.load(self.inbox, file_format, schema, recursiveFileLookup=True)
+
     def _start(self, stream: DataFrame, apply: Sink, mode: str) -> StreamingQuery:
         progress = Storage(stream.sparkSession, self.progress)
 

@@ -3,15 +3,19 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farehouse.bronze.jobs import land
 from farehouse.gold.marts import HOURLY, LOCATION
 from farehouse.gold.queries import lake_with_marts
 from farehouse.lake import Lake
-from farehouse.operators.frames import union_all
+from farehouse.operators.frames import union_all, union_labelled
+from farehouse.silver.load import load_new_months
+from farehouse.silver.probes import FARES_AND_TIPS, totals_by
 from farehouse.silver.queries import lake_with_silver
 from farehouse.silver.schema import SILVER_COLUMNS
-from farehouse.sources.datasets import read_dataset, read_datasets
+from farehouse.sources.datasets import TEXT_TRIP_TABLE, read_dataset, read_datasets
 from farehouse.sources.monthly_folders import FILE_MONTH
 from farehouse.streaming import aggregates, cutoff, trips, validation
+from farehouse.streaming.feed import Feed
 from farehouse.streaming.replay import replay
 from farehouse.tips.queries import saved_model
 
@@ -33,6 +37,28 @@ def stream_silver_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.silver.read()
 
 
+def silver_stream_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver's totals per source month while a stream and a batch load take turns feeding it."""
+    lake = Lake.scratch(spark)
+
+    def stream(lake: Lake) -> None:
+        half = sum(size.files for size in lake.bronze.sizes().values()) // 2
+        feed = Feed(lake.bronze.root, lake.path("progress"), files_per_batch=max(half, 1))
+        trips.start_bronze_follower(lake, feed).awaitTermination()
+
+    phases = {
+        "streamed": (["trips_raw_old", "trips_raw_new"], stream),
+        "backfilled": (["trips_raw"], load_new_months),
+        "resumed": ([TEXT_TRIP_TABLE], stream),
+    }
+    totals = {}
+    for phase, (tables, feed_silver) in phases.items():
+        land(lake, read_datasets(spark, data_dir, *tables))
+        feed_silver(lake)
+        totals[phase] = totals_by(lake.silver.read(), FILE_MONTH, FARES_AND_TIPS)
+    return union_labelled("phase", totals)
+
+
 def stream_silver_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver table after the corrections have been streamed into it out of order."""
     lake, updates = lake_with_silver(spark, data_dir), read_dataset(spark, data_dir, "trip_updates")

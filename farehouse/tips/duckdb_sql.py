@@ -114,20 +114,44 @@ SELECT (2 * floor(prediction / 2))::INT AS band_start, count(*) AS scored_rows,
 FROM ({_SCORED}) GROUP BY band_start
 """
 
+_WITH_HISTORY = f"""
+WITH silver AS MATERIALIZED (
+    SELECT *, pu_location_id IS NOT NULL AND date_trunc('month', pickup_datetime) > greatest(
+        min(pickup_datetime) OVER (PARTITION BY pickup_hour, pickup_dayofweek),
+        min(pickup_datetime) OVER (PARTITION BY pu_location_id)) AS has_history
+    FROM ({SILVER}) WHERE year(pickup_datetime) BETWEEN 2020 AND 2023
+)"""
+_BY_HISTORY = "pickup_month, has_history"
+_FROM_ALL_MONTHS = feature_matrix("FROM silver", "FROM silver", _BY_HISTORY)
 _FROM_EARLIER_MONTHS = " UNION ALL ".join(
     feature_matrix(
         f"FROM silver WHERE pickup_month = {month}",
-        f"FROM silver WHERE year(pickup_datetime) >= 2020 AND pickup_datetime < '2023-{month}-01'",
-        "pickup_month",
+        f"FROM silver WHERE pickup_datetime < '2023-{month}-01'",
+        _BY_HISTORY,
     )
     for month in range(1, 13)
 )
-_SCORED_UNSEEN = scored(f"WITH silver AS MATERIALIZED ({SILVER}) {_FROM_EARLIER_MONTHS}")
 LEAKAGE = f"""
-FROM (SELECT pickup_month, count(*) AS scored_rows, {_RMSE} AS rmse_usual_marts
-      FROM ({_SCORED}) GROUP BY ALL)
-JOIN (SELECT pickup_month, {_RMSE} AS rmse_prior_marts FROM ({_SCORED_UNSEEN}) GROUP BY ALL)
-USING (pickup_month)
+FROM (SELECT {_BY_HISTORY}, count(*) AS scored_rows, {_RMSE} AS rmse_usual_marts
+      FROM ({scored(_WITH_HISTORY + _FROM_ALL_MONTHS)}) GROUP BY ALL)
+JOIN (SELECT {_BY_HISTORY}, {_RMSE} AS rmse_prior_marts
+      FROM ({scored(_WITH_HISTORY + _FROM_EARLIER_MONTHS)}) GROUP BY ALL)
+USING ({_BY_HISTORY})
+"""
+
+# The marts at the end of each month, without the quarter of the keys that is kept for testing.
+_AS_OF_EACH_MONTH = " UNION ALL ".join(
+    feature_matrix(
+        f"FROM silver WHERE pickup_month = {month}",
+        f"""FROM silver WHERE row_id >= '4'
+            AND date_trunc('month', pickup_datetime) BETWEEN '2020-01-01' AND '2023-{month}-01'""",
+        "pickup_month",
+    )
+    for month in range(1, 13)
+)
+ERRORS_AT_THE_TIME = f"""
+SELECT pickup_month, count(*) AS scored_rows, {_MAE} AS mae
+FROM ({scored(f"WITH silver AS MATERIALIZED ({SILVER}) {_AS_OF_EACH_MONTH}")}) GROUP BY ALL
 """
 
 _ERRORS_BY_VERSION = " UNION ALL ".join(

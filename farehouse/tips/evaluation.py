@@ -5,12 +5,13 @@
 
 from collections import Counter
 from collections.abc import Mapping, Sequence
+from datetime import date
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farehouse.defaults import TARGET_YEAR
+from farehouse.defaults import FIRST_PLAUSIBLE_YEAR, TARGET_YEAR
 from farehouse.functions import metrics
 from farehouse.operators.frames import (
     NamedColumns,
@@ -22,7 +23,7 @@ from farehouse.operators.frames import (
 )
 from farehouse.operators.ranking import at_share, values_at_positions
 from farehouse.scratch import stored_copy
-from farehouse.silver.periods import picked_up_in
+from farehouse.silver.periods import picked_up_between, picked_up_in
 from farehouse.tips.features import LABEL, PREDICTION, Enricher, missing_features, require_features
 from farehouse.tips.models import TipModel, TreeModel, compiled_apart
 
@@ -74,17 +75,22 @@ def calibration(scored: DataFrame, band_width: int = 2) -> DataFrame:
     )
 
 
-def leakage(
-    model: TipModel, silver: DataFrame, usual: Enricher, year: int = TARGET_YEAR
-) -> DataFrame:
-    """Each month's error with the `usual` marts, and with marts of the earlier months only.
+def leakage(model: TipModel, silver: DataFrame, year: int = TARGET_YEAR) -> DataFrame:
+    """Each month's error with marts of all months, and with marts of the earlier months only.
 
-    The usual marts have seen the tips of the very trips that are scored. The second error is the
-    one to expect for new trips; the gap between the two is how much the first flatters the model.
+    Both start with the first plausible year, but the usual marts have seen the tips of the very
+    trips that are scored. Where `has_history` is true, earlier months know the trip's hour and
+    zone, and the gap between the errors is how much the usual marts flatter the model. For other
+    trips it mostly shows the cost of missing features.
     """
-    trips = silver.where(picked_up_in(year))
-    enrichers = {"usual": usual, "prior": Enricher.month_by_month(silver, year, own_month=False)}
-    rows = {name: marts.feature_rows(trips, ["pickup_month"]) for name, marts in enrichers.items()}
+    period = picked_up_between(date(FIRST_PLAUSIBLE_YEAR, 1, 1), date(year + 1, 1, 1))
+    enrichers = {
+        "usual": Enricher.from_trips(silver.where(period)),
+        "prior": Enricher.month_by_month(silver, year, own_month=False),
+    }
+    groups = ["pickup_month", "has_history"]
+    trips = enrichers["prior"].mark_known(silver.where(picked_up_in(year)), "has_history")
+    rows = {name: marts.feature_rows(trips, groups) for name, marts in enrichers.items()}
 
     def rmse_with(name: str) -> Column:
         predicted = F.when(F.col("marts") == name, F.col(PREDICTION))
@@ -92,7 +98,7 @@ def leakage(
 
     scored_rows = F.count_if(F.col("marts") == "usual").alias("scored_rows")
     scored = model.predict(union_labelled("marts", rows))
-    return scored.groupBy("pickup_month").agg(scored_rows, *map(rmse_with, enrichers))
+    return scored.groupBy(*groups).agg(scored_rows, *map(rmse_with, enrichers))
 
 
 def compare_models(models: Mapping[int, TipModel], feature_rows: DataFrame) -> DataFrame:

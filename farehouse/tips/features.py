@@ -107,12 +107,20 @@ class Enricher:
 
         Features without a mart row, as for an unknown pickup zone, are null.
         """
+        doubles = (F.col(name).cast("double") for name in FEATURES)
+        return self._joined(silver).select("row_id", LABEL, *doubles, *keep)
+
+    def mark_known(self, silver: DataFrame, name: str) -> DataFrame:
+        """Add whether both marts have a row for the trip, to rows meant for `feature_rows`."""
+        known = F.isnotnull("g_avg_fare_hour") & F.isnotnull("g_avg_fare_loc")
+        return self._joined(silver).withColumn(name, known).drop(*HOUR_FEATURES, *ZONE_FEATURES)
+
+    def _joined(self, silver: DataFrame) -> DataFrame:
         enriched = silver.drop("is_airport_trip")
         for mart, features in ((self.hours, HOUR_FEATURES), (self.zones, ZONE_FEATURES)):
             keys = [name for name in mart.columns if name not in features]
             enriched = enriched.join(mart, keys, "left")
-        doubles = (F.col(name).cast("double") for name in FEATURES)
-        return enriched.select("row_id", LABEL, *doubles, *keep)
+        return enriched
 
 
 def _renamed(features: Mapping[str, str]) -> list[Column]:

@@ -100,9 +100,7 @@ def saved_model_feature_reliance(spark: SparkSession, data_dir: str) -> DataFram
 
 def score_leakage_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved model's monthly error with marts that have and have not seen the scored trips."""
-    silver = silver_trips(spark, data_dir)
-    usual = features.Enricher.from_trips(silver)
-    return evaluation.leakage(saved_model(spark, data_dir), silver, usual)
+    return evaluation.leakage(saved_model(spark, data_dir), silver_trips(spark, data_dir))
 
 
 def tip_mart_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,13 +132,8 @@ def fitted_model_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fitted_model_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train a pipeline on stored silver, promote it, run the scoring job and return its metrics."""
-    lake = lake_with_silver(spark, data_dir)
-    build_gold(lake, [HOURLY, LOCATION])
-    registry = ModelRegistry(lake)
-    version, _ = training.train(lake.silver.read(), registry)
-    registry.promote(version)
-    return scoring.score_sample(lake).metrics
+    """Train and promote a pipeline, score every trip, and report seen and unseen months apart."""
+    return training.train_and_score(lake_with_silver(spark, data_dir))
 
 
 def tip_model_tuning(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -121,7 +121,8 @@ def _challenge(
     if pool_rows == 0:
         return None, (None, None, None)
     sample = random_sample(pool, policy.sample_rows, policy.settings.seed, pool_rows)
-    challenger = fit(training_set(sample), policy.settings)
+    with training_set(sample) as stored_sample:
+        challenger = fit(stored_sample, policy.settings)
 
     test = rows.where((F.col("pickup_month") == month) & F.col("is_test"))
     both = _with_error(challenger, _with_error(champion, test, "old"), "new")

@@ -49,16 +49,22 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
         spark.conf.unset(name)
 
 
+def _delivered_tables(size: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {size}.", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{size}"
+
+
 @pytest.fixture(scope="session")
 def data_dir() -> str:
     """The delivered tables, with about four thousand trips."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return _delivered_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def larger_data_dir() -> str:
     """Ten times as many trips, for estimates and models."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return _delivered_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")

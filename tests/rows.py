@@ -26,6 +26,7 @@ _ARROW_TYPES = {
     "double": pa.float64(),
     "string": pa.string(),
     "date": pa.date32(),
+    "timestamp": pa.timestamp("us", "UTC"),
     "timestamp_ntz": pa.timestamp("us"),
 }
 

@@ -110,3 +110,11 @@ def test_drift_is_measured_against_the_first_month_not_the_one_before(spark):
         profile.drift_from_first_month(layouts),
         [(month, JANUARY, "a", "removed", "int", None) for month in (FEBRUARY, MARCH)],
     )
+
+
+def test_the_probe_reports_a_month_of_mixed_files_as_one(lake):
+    folder = Path(lake.bronze.root, folder_name(JANUARY))
+    write_file(folder / "a.parquet", "vendorid int, fare_amount double", [(1, -1.0)])
+    write_file(folder / "b.parquet", "VendorID bigint, fare_amount int", [(2, -2), (None, 3)])
+    months = probe_bronze(lake).months.select("row_count", "negative_fare_count", "vendor_ids")
+    assert_same_rows(months, [(3, 2, "null,1,2")])

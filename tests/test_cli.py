@@ -1,5 +1,7 @@
 """The command line, from landing files to reports."""
 
+import re
+
 import pytest
 
 from farehouse.cli.commands import COMMANDS
@@ -77,6 +79,19 @@ def test_a_report_can_be_stored(spark, full_lake, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/funnel").count() == 7
 
 
+def test_a_long_result_is_sorted_before_it_is_cut(spark, lake, monkeypatch, capsys):
+    monkeypatch.setitem(REPORTS, "routes", lambda _read: spark.range(1000, 0, -1))
+    run_all(lake, "report routes --show 3")
+    assert re.findall(r"\|\s*(\d+)\|", capsys.readouterr().out) == ["1", "2", "3"]
+
+
+def test_an_export_serves_another_lake_in_place_or_by_import(full_lake, lake, tmp_path):
+    run_all(full_lake, f"export-silver {tmp_path}/out")
+    run_all(lake, f"gold --silver {tmp_path}/out", f"import-silver {tmp_path}/out")
+    in_mart = lake.table("gold/gold_hourly_stats").read().groupBy().sum("trip_count").first()[0]
+    assert in_mart == lake.silver.read().count() == full_lake.silver.read().count()
+
+
 def test_bronze_folders_can_lie_outside_the_lake(full_lake, lake):
     run_all(lake, f"silver --months 2024-01 --bronze {full_lake.bronze.root}")
     assert lake.silver.read().count() == 2

@@ -9,7 +9,9 @@ from farehouse.gold import dashboards, drilldown, duckdb_sql, jobs, queries, ske
 from farehouse.gold.marts import HOURLY, LOCATION, MONTHLY, MONTHLY_ALL_YEARS, build_together
 from farehouse.gold.speeds import trimmed_speeds
 from farehouse.silver.duckdb_sql import TARGET_YEAR_SILVER
+from farehouse.silver.merge import merge_updates
 from farehouse.silver.transform import valid_trips
+from farehouse.sources.table import Table, partition_of
 from farehouse.sources.warehouse import Warehouse
 from tests.compare import assert_same_rows, duckdb_over
 from tests.rows import FEBRUARY, JANUARY, MARCH, raw, silver, trip, update, updates
@@ -20,6 +22,23 @@ class LossyWarehouse(Warehouse):
         super().replace(table, rows.limit(0))
 
 
+def test_updating_gold_reads_only_changed_folders_and_equals_a_rebuild(spark, lake, monkeypatch):
+    def partitions_read_by_an_update():
+        read, located, marts = [], Table.located, (HOURLY, LOCATION, MONTHLY)
+        with monkeypatch.context() as patch:
+            patch.setattr(Table, "located", lambda t, some: read.extend(some) or located(t, some))
+            jobs.update_gold(lake, marts)
+        for mart in marts:
+            assert_same_rows(mart.table(lake).read(), mart.build(lake.silver.read()))
+        return {partition_of(part)[0] for part in read}
+
+    lake.silver.overwrite(silver(spark, trip(), trip("2023-02-01"), trip("2001-03-01")))
+    assert partitions_read_by_an_update() == {"1", "2", "3"}
+    assert partitions_read_by_an_update() == set()
+    merge_updates(lake.silver, updates(spark, update(1, "2023-05-01", trip(tip_amount=5.0))))
+    assert partitions_read_by_an_update() == {"1"}
+
+
 def test_means_skip_unknown_values(spark):
     rows = silver(
         spark,
@@ -59,12 +78,12 @@ def test_a_refresh_equals_a_rebuild_and_leaves_other_months_in_place(spark, lake
     lake.silver.overwrite(silver(spark, trip(), trip("2022-01-10"), trip("2023-02-10")))
     jobs.build_monthly(lake)
     mart = MONTHLY.table(lake)
-    others = mart.folders_of([(2022, 1), (2023, 2)])
+    others = mart.parts_of([(2022, 1), (2023, 2)])
     records = (trip(tip_amount=7.0), trip("2023-03-01"), trip("2009-02-01"))
     delivery = updates(spark, *(update(n, "2023-04-01", t) for n, t in enumerate(records)))
     assert jobs.merge_and_refresh(lake, delivery) == [JANUARY, MARCH]
     assert_same_rows(mart.read(), MONTHLY.build(lake.silver.read()))
-    assert mart.folders_of([(2022, 1), (2023, 2)]) == others
+    assert mart.parts_of([(2022, 1), (2023, 2)]) == others
 
 
 def test_published_tables_equal_their_marts_or_the_job_fails(spark, lake, tmp_path):

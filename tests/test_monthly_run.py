@@ -1,8 +1,14 @@
 """Retrying, stopping and resuming a chain of stages."""
 
+from dataclasses import replace
+
+import pytest
+
 from farehouse.lake import Lake
 from farehouse.plans.monthly import Outcome, Stage, monthly_stages, run_stages
 from farehouse.silver.merge import merge_updates
+from farehouse.sources.storage import Journal
+from farehouse.sources.warehouse import Warehouse
 from tests.compare import assert_same_rows
 from tests.rows import raw, trip, update, updates
 
@@ -49,6 +55,36 @@ def test_resuming_does_not_trust_the_run_before_the_one_that_failed(lake):
     assert calls == ["b", "c"]
 
 
+@pytest.mark.parametrize("change", ["finished", "parameters", "bronze"])
+def test_only_an_unfinished_run_with_the_same_inputs_is_resumed(spark, lake, change):
+    run_stages(lake, stages([], failures=0 if change == "finished" else 2))
+    calls = []
+    again = stages(calls, failures=0)
+    if change == "parameters":
+        again[2] = replace(again[2], parameters={"year": 2024})
+    if change == "bronze":
+        lake.bronze.land(raw(spark, trip()))
+    run_stages(lake, again, resume=True)
+    assert calls == list("abc")
+
+
+def test_another_warehouse_or_year_makes_another_run_but_a_new_password_does_not():
+    def parameters(year=2023, **options):
+        warehouse = Warehouse("jdbc", {"dbtable": "{table}", **options})
+        return [stage.parameters for stage in monthly_stages(warehouse, year)]
+
+    # The password is made up for the test.
+    assert parameters() == parameters(password="changed")
+    assert parameters(year=2024) != parameters() != parameters(url="elsewhere")
+
+
+def test_the_stored_record_names_the_months_that_were_left_out(spark, lake):
+    lake.bronze.land(raw(spark, trip(), trip("2023-03-01")))
+    run_stages(lake, monthly_stages()[:2])
+    _, record = Journal(spark, lake.path("runs")).latest()
+    assert [stage["skipped_months"] for stage in record["stages"].values()] == ["2023-02"] * 2
+
+
 def test_an_incremental_run_keeps_corrections_and_skips_loaded_months(spark, lake):
     probe_and_silver = monthly_stages(incremental=True)[:2]
     lake.bronze.land(raw(spark, trip(), trip("2023-02-01")))

@@ -8,14 +8,15 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType
 
-from farehouse.limits import HOT_KEY_ROWS
+from farehouse.limits import HOT_KEY_ROWS, KEY_FILTER_WORDS
 from farehouse.operators.conform import TargetColumn, TargetSchema
 from farehouse.operators.frames import aggregate_by_grains
 from farehouse.operators.joins import join_null_safe, left_join_salted, total_bytes
+from farehouse.operators.key_filter import KeyFilter
 from farehouse.operators.ranking import at_share, top_contenders, top_rows, values_at_positions
 from farehouse.operators.rules import Rule, RuleSet
 from farehouse.operators.sampling import hash_samples, random_sample
-from farehouse.operators.upsert import unmatched, updated
+from farehouse.operators.upsert import matched, unmatched, updated
 from tests.compare import assert_same_rows
 from tests.rows import frame
 
@@ -130,7 +131,20 @@ def test_an_upsert_keeps_repeats_and_takes_nulls(spark, broadcast):
     incoming = frame(spark, "k int, v string, extra int", [(2, None, 7), (3, "new", 8)])
     kept = updated(stored, incoming, "k", broadcast=broadcast)
     assert_same_rows(kept, [(1, "old", None), (2, None, 7), (2, None, 7)])
-    assert_same_rows(unmatched(stored, incoming, "k", broadcast=broadcast), [(3, "new", 8)])
+    matches = matched(stored, incoming, "k", broadcast=broadcast)
+    assert_same_rows(matches, [(2, 2, True)])
+    assert_same_rows(unmatched(matches, incoming, "k", broadcast=broadcast), [(3, "new", 8)])
+
+
+@pytest.mark.parametrize(("words", "most_strangers"), [(2**20, 200), (8, 19_000)])
+def test_a_key_filter_never_misses_a_member(spark, configure, words, most_strangers):
+    configure(KEY_FILTER_WORDS.setting, words)
+    rows, digest = spark.range(20_000), F.xxhash64("id")
+    members = KeyFilter.of(spark.range(1000), digest)
+    passed = {number for (number,) in members.candidates(rows, digest).collect()}
+    assert passed >= set(range(1000))
+    assert len(passed) - 1000 <= most_strangers
+    assert members.strangers(rows, digest).count() == 20_000 - len(passed)
 
 
 def test_a_stored_row_only_yields_to_a_higher_version(spark):

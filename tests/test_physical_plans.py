@@ -1,7 +1,10 @@
 """What keeps the jobs cheap at scale: pushed filters, pruned columns, few and narrow shuffles."""
 
 import re
+import uuid
+from contextlib import contextmanager
 from datetime import date
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,12 +13,17 @@ from farehouse.bronze import profile
 from farehouse.gold.marts import HOURLY, MONTHLY
 from farehouse.limits import BROADCAST_BYTES
 from farehouse.operators.upsert import updated
-from farehouse.scratch import checkpointed
+from farehouse.quality import feeds
+from farehouse.quality.changes import overwritten_values
+from farehouse.scratch import checkpointed, stored_copy
 from farehouse.silver import keys, load
+from farehouse.silver.merge import merge_updates
 from farehouse.silver.periods import picked_up_between
 from farehouse.silver.queries import lake_with_silver, silver_trips
+from farehouse.silver.schema import TRIP_SCHEMA
 from farehouse.silver.transform import valid_trips
 from farehouse.sources.datasets import read_dataset
+from farehouse.sources.table import STRAY
 from farehouse.tips.features import Enricher
 from farehouse.tips.queries import saved_model
 
@@ -37,6 +45,27 @@ def plan(capsys):
     return explained
 
 
+@pytest.fixture
+def shuffled(spark):
+    """Measures the records and bytes that the jobs inside a `with` block write to shuffles."""
+    context = spark.sparkContext
+
+    @contextmanager
+    def measured():
+        group, written = uuid.uuid4().hex, SimpleNamespace()
+        context.setLocalProperty("spark.jobGroup.id", group)
+        yield written
+        context.setLocalProperty("spark.jobGroup.id", None)
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+        jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+        stages = [store.lastStageAttempt(n) for n in {n for job in jobs for n in job.stageIds}]
+        written.records = sum(stage.shuffleWriteRecords() for stage in stages)
+        written.bytes = sum(stage.shuffleWriteBytes() for stage in stages)
+
+    return measured
+
+
 @pytest.fixture(scope="module")
 def stored(spark, data_dir):
     return lake_with_silver(spark, data_dir).silver.read()
@@ -62,12 +91,37 @@ def test_periods_prune_partitions_and_reach_the_scan(stored, plan):
     assert "GreaterThanOrEqual(pickup_datetime,2020-01-01" in plan(MONTHLY.build(stored))
 
 
-def test_the_silver_load_shuffles_only_the_trips_of_other_months(spark, data_dir, plan):
-    text = plan(load.rows_to_store([read_dataset(spark, data_dir, "trips_raw")]))
-    at_home, _, strays = text.partition("Exchange ")
-    assert shuffles(text) == 1
-    assert "FileScan" in at_home
-    assert "REBALANCE_PARTITIONS_BY_COL" in strays
+def test_the_silver_load_scans_bronze_once_and_marks_few_strays(spark, data_dir, plan):
+    rows = load.rows_to_store([read_dataset(spark, data_dir, "trips_raw")])
+    text = plan(rows)
+    assert (text.count("FileScan"), shuffles(text)) == (1, 0)
+    assert 0 < rows.where(STRAY).count() < 0.05 * rows.count()
+
+
+@pytest.mark.parametrize("job", ["merge", "changes"])
+def test_a_large_delivery_shuffles_only_the_stored_rows_that_may_match(
+    spark, data_dir, configure, shuffled, job
+):
+    configure(BROADCAST_BYTES.setting, 0)
+    silver = lake_with_silver(spark, data_dir).silver
+    delivery = stored_copy(read_dataset(spark, data_dir, "trip_updates").limit(20))
+    with shuffled() as written:
+        if job == "merge":
+            merge_updates(silver, delivery)
+        else:
+            overwritten_values(silver.read(), delivery).collect()
+    assert 0 < written.records < 0.15 * silver.read().count()
+
+
+def test_the_audits_shuffle_whole_keys_or_rows_only_for_suspects(spark, larger_data_dir, shuffled):
+    raw = read_dataset(spark, larger_data_dir, "trips_raw")
+    conformed, trips = TRIP_SCHEMA.conform(raw, ["file_month"]), raw.count()
+    with shuffled() as written:
+        feeds.reversals(conformed).collect()
+    assert 0 < written.records < 0.1 * trips
+    with shuffled() as written:
+        feeds.vendor_scorecard(conformed).collect()
+    assert 0 < written.bytes < 20 * trips
 
 
 def test_the_whole_profile_of_a_layout_takes_one_scan(spark, data_dir, plan):

@@ -9,15 +9,16 @@ from pathlib import Path
 import pytest
 
 from farehouse.errors import ImbalanceError, JobError, UnreadableMonthsError
-from farehouse.limits import BROADCAST_BYTES
+from farehouse.limits import KEY_FILTER_WORDS
 from farehouse.silver import duckdb_sql, keys, load, probes, quarantine, queries
 from farehouse.silver.merge import merge_deliveries, merge_updates, preview_merge
 from farehouse.silver.schema import DERIVED_COLUMNS, SILVER_COLUMNS
 from farehouse.silver.transform import valid_trips
 from farehouse.sources.monthly_folders import folder_name
 from farehouse.sources.storage import Journal
+from farehouse.streaming.feed import TRIP_FILE
 from tests.compare import assert_matches_sql, assert_same_rows, duckdb_over
-from tests.rows import FEBRUARY, JANUARY, MARCH, raw, silver, trip, update, updates
+from tests.rows import FEBRUARY, JANUARY, MARCH, raw, silver, trip, update, updates, write_file
 
 
 def tips_in(lake):
@@ -68,6 +69,30 @@ def test_an_overwrite_leaves_no_earlier_partition(spark, lake):
     assert load.build_silver(lake, months=[JANUARY, FEBRUARY]) == {1: 1}
 
 
+def test_a_month_of_files_with_different_types_loads_every_row(spark, lake):
+    usual = TRIP_FILE.removesuffix(", file_month date")
+    layouts = [usual.replace("bigint", kind) for kind in ("int", "bigint", "double")]
+    layouts.append(usual.replace("timestamp_ntz", "timestamp"))
+    for number, layout in enumerate(layouts):
+        file = Path(lake.bronze.root, folder_name(JANUARY), f"{number}.parquet")
+        write_file(file, layout, [trip()])
+    load.build_silver(lake, months=[JANUARY, FEBRUARY])
+    kept = SILVER_COLUMNS[:-1]
+    assert_same_rows(lake.silver.read().select(*kept), silver(spark, *[trip()] * 4).select(*kept))
+    assert list(load.skipped_months(lake.silver)) == ["2023-02"]
+
+
+def test_merging_months_in_any_way_gives_the_rows_of_an_overwrite(spark, lake):
+    conflict, in_a_later_file = trip(tip_amount=9.0), trip(tip_amount=4.0, file_month=FEBRUARY)
+    trips = trip(), trip(), conflict, in_a_later_file, trip("2023-02-05"), trip("2023-02-05")
+    lake.bronze.land(raw(spark, *trips))
+    expected = silver(spark, *trips).drop("silver_loaded_utc").collect()
+    load.build_silver(lake, "merge", months=[JANUARY])
+    for months in ([FEBRUARY], [JANUARY], None, None):
+        load.build_silver(lake, "merge", months=months)
+        assert_same_rows(lake.silver.read().drop("silver_loaded_utc"), expected)
+
+
 def test_a_merge_applies_the_newest_valid_update_to_every_copy(spark, lake):
     lake.bronze.land(raw(spark, trip(), trip(), trip("2023-02-01")))
     load.build_silver(lake, "merge", loaded_at="first")
@@ -155,12 +180,12 @@ def test_a_reload_replaces_the_rows_of_one_file_in_every_partition(spark, lake):
     with pytest.raises(JobError, match="keep_source_month"):
         load.reload_month(lake, FEBRUARY)
     load.build_silver(lake, keep_source_month=True)
-    march = lake.silver.folders_of([(3,)])
+    march = lake.silver.parts_of([(3,)])
     lake.bronze.land(raw(spark, trip("2023-02-05", tip_amount=9.0)))
     for _ in range(2):
         load.reload_month(lake, FEBRUARY)
         assert_same_rows(tips_in(lake), [(1, 2.0), (2, 9.0), (3, 2.0)])
-    assert lake.silver.folders_of([(3,)]) == march
+    assert lake.silver.parts_of([(3,)]) == march
 
 
 def test_a_write_that_loses_rows_never_becomes_visible(spark, lake, monkeypatch):
@@ -170,9 +195,9 @@ def test_a_write_that_loses_rows_never_becomes_visible(spark, lake, monkeypatch)
     assert not lake.silver.exists()
 
 
-@pytest.mark.parametrize("broadcast_bytes", [0, 2**20])
-def test_collisions_tell_repeats_from_conflicts(spark, configure, broadcast_bytes):
-    configure(BROADCAST_BYTES.setting, broadcast_bytes)
+@pytest.mark.parametrize("filter_words", [1, 2**20])
+def test_collisions_tell_repeats_from_conflicts(spark, configure, filter_words):
+    configure(KEY_FILTER_WORDS.setting, filter_words)
     no_origin = trip(pulocationid=None, dolocationid=7)
     no_destination = trip(pulocationid=7, dolocationid=None)
     rows = raw(spark, trip(), trip(), trip(vendorid=None), no_origin, no_origin, no_destination)

@@ -1,4 +1,4 @@
-"""Storage: versioned tables, merges into them, monthly folders, warehouses and scratch space."""
+"""Storage: versioned tables, monthly folders, warehouses and scratch space."""
 
 from pathlib import Path
 from types import SimpleNamespace
@@ -10,13 +10,11 @@ from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
 from farehouse.errors import NotStoredError, UnreadableMonthsError
-from farehouse.limits import BROADCAST_BYTES, HOT_KEY_ROWS, SMALL_FOLDER_BYTES
 from farehouse.scratch import shared_folder, temporary_copy
 from farehouse.sources.compaction import compact, file_counts
-from farehouse.sources.merging import staged
 from farehouse.sources.monthly_folders import folder_name
 from farehouse.sources.storage import Journal
-from farehouse.sources.table import Table, partition_of
+from farehouse.sources.table import STRAY, Table
 from farehouse.sources.warehouse import Warehouse
 from tests.compare import assert_same_rows
 from tests.rows import APRIL, FEBRUARY, JANUARY, MARCH, frame, write_file
@@ -39,7 +37,7 @@ def test_a_table_is_found_by_its_path_alone(spark, table):
     found = Table(spark, table.path)
     assert list(found.current().partition_by) == ["part"]
     assert found.read().dtypes == [("k", "int"), ("part", "int"), ("v", "string")]
-    assert_same_rows(found.read(found.folders_of([(None,)])), [(3, None, "c")])
+    assert_same_rows(found.read(found.parts_of([(None,)])), [(3, None, "c")])
 
 
 def test_reading_a_missing_table_fails(lake):
@@ -85,53 +83,31 @@ def test_the_slower_of_two_writers_fails_instead_of_losing_rows(spark, table):
     assert_same_rows(table.read().where("k > 3"), [(8, 8, "first")])
 
 
-@pytest.mark.parametrize(
-    ("broadcast_bytes", "broadcast"), [(0, [False]), (130, [True, False]), (2**20, [True])]
-)
-@pytest.mark.parametrize(("folder_bytes", "untouched"), [(0, {None, "1"}), (2**20, {None})])
-def test_every_merge_plan_gives_the_same_rows(
-    spark, configure, table, broadcast_bytes, broadcast, folder_bytes, untouched
-):
-    configure(BROADCAST_BYTES.setting, broadcast_bytes)
-    configure(SMALL_FOLDER_BYTES.setting, folder_bytes)
-    configure(HOT_KEY_ROWS.setting, 1)
-    before = set(table.current().folders)
-    with staged(table, frame(spark, ROWS, [(2, 2, "BB"), (4, 1, "d"), (5, 5, "e")])) as incoming:
-        assert [share.is_small for share in incoming.shares] == broadcast
-        incoming.merge("k")
-    assert_same_rows(
-        table.read(),
-        [(1, 1, "a"), (2, 2, "BB"), (2, 2, "BB"), (3, None, "c"), (4, 1, "d"), (5, 5, "e")],
-    )
-    kept = before & set(table.current().folders)
-    assert {partition_of(folder)[0] for folder in kept} == untouched
-
-
-@pytest.mark.parametrize("heavy", [None, 1])
-def test_the_null_partition_can_take_either_plan(spark, configure, table, heavy):
-    configure(BROADCAST_BYTES.setting, 100)
-    rows = [(k, part, "x" * (100 if part == heavy else 1)) for k, part in ((1, 1), (3, None))]
-    with staged(table, frame(spark, ROWS, rows)) as incoming:
-        assert [share.is_small for share in incoming.shares] == [True, False]
-        incoming.merge("k")
-    assert_same_rows(table.read().where("k != 2"), rows)
-
-
-def test_merging_nothing_rewrites_nothing(spark, table):
-    before = table.current().folders
-    with staged(table, frame(spark, ROWS, [])) as incoming:
-        incoming.merge("k")
-    assert table.current().folders == before
+def test_strays_are_gathered_instead_of_leaving_a_file_per_task(spark, lake):
+    table = lake.table("rows", "part")
+    part = F.expr("CASE id % 10 WHEN 0 THEN 2 WHEN 1 THEN null ELSE 1 END")
+    rows = spark.range(40, numPartitions=4).withColumn("part", part)
+    table.overwrite(rows.withColumn(STRAY, F.col("part") == 2), rebalance=False)
+    assert file_counts(table) == {("1",): 4, ("2",): 1, (None,): 1}
+    assert_same_rows(table.read(), rows)
+
+
+def test_a_version_file_that_lists_only_folders_can_still_be_read(spark, table):
+    number, document = (journal := Journal(spark, f"{table.path}/_versions")).latest()
+    folders = [part.removeprefix("_data/") for part in document["parts"]]
+    older = {name: value for name, value in document.items() if name != "parts"}
+    journal.write(number + 1, older | {"folders": folders})
+    assert table.read().count() == 4
 
 
 def test_compaction_only_touches_partitions_with_several_small_files(spark, table):
     table.append(frame(spark, ROWS, [(4, 1, "d")]))
-    rows, lone = table.read().collect(), table.folders_of([(2,)])
+    rows, lone = table.read().collect(), table.parts_of([(2,)])
     compact(table, small_bytes=1)
     assert file_counts(table)[("1",)] == 2
     compact(table)
     assert file_counts(table) == {("1",): 1, ("2",): 1, (None,): 1}
-    assert table.folders_of([(2,)]) == lone
+    assert table.parts_of([(2,)]) == lone
     assert_same_rows(table.read(), rows)
 
 
@@ -169,12 +145,20 @@ def test_a_bad_month_is_reported_and_harms_no_other(lake):
         lake.bronze.read([FEBRUARY, MARCH]).require_any()
 
 
-def test_a_month_without_files_or_with_clashing_types_is_unreadable(lake):
+def test_clashing_types_keep_a_month_readable_but_damage_among_them_does_not(lake):
     root = Path(lake.bronze.root)
     (root / folder_name(JANUARY)).mkdir(parents=True)
-    write_file(root / folder_name(FEBRUARY) / "a.parquet", "v int", [(1,)])
-    write_file(root / folder_name(FEBRUARY) / "b.parquet", "v string", [("one",)])
-    assert [status.status for status in lake.bronze.read().statuses] == ["unreadable"] * 2
+    for month in (FEBRUARY, MARCH):
+        write_file(root / folder_name(month) / "a.parquet", "v int", [(1,)])
+        write_file(root / folder_name(month) / "b.parquet", "V string, w int", [("one", 2)])
+    # A deliberately corrupted file, made up for the test.
+    (root / folder_name(MARCH) / "c.parquet").write_text("this is not Parquet")
+    files = lake.bronze.read()
+    assert [status.status for status in files.statuses] == ["unreadable", "ok", "unreadable"]
+    assert list(files.skipped) == ["2023-01", "2023-03"]
+    assert [rows.count() for rows in files.layouts] == [1, 1]
+    (whole,) = files.whole_months
+    assert_same_rows(whole.select("v", "w"), [("1", None), ("one", 2)])
 
 
 def test_trouble_in_the_cluster_is_not_taken_for_a_bad_month(lake, monkeypatch):

@@ -1,20 +1,39 @@
 """Streams across stops, replayed batches and files that come late or twice."""
 
+from dataclasses import replace
 from datetime import date, datetime
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
-from farehouse.errors import MissingFeaturesError
+from farehouse.errors import JobError, MissingFeaturesError
 from farehouse.gold.jobs import store_marts
 from farehouse.gold.marts import HOURLY, LOCATION
 from farehouse.limits import BATCHES_PER_COMPACTION, STATE_PARTITIONS
+from farehouse.silver.load import load_new_months
 from farehouse.sources.compaction import file_counts
+from farehouse.sources.monthly_folders import folder_name
+from farehouse.sources.table import Table
 from farehouse.streaming import aggregates, cutoff, trips, validation
 from farehouse.streaming.feed import TRIP_FILE, UPDATE_FILE, Feed
 from farehouse.tips.models import TreeModel
 from tests.compare import assert_same_rows
-from tests.rows import APRIL, FEBRUARY, JANUARY, ZONE_FILE, frame, silver, trip, update, write_file
+from tests.rows import (
+    APRIL,
+    FEBRUARY,
+    JANUARY,
+    MARCH,
+    ZONE_FILE,
+    frame,
+    raw,
+    silver,
+    trip,
+    update,
+    write_file,
+)
+
+UNDATED_FILE = TRIP_FILE.removesuffix(", file_month date")
 
 
 @pytest.fixture
@@ -46,6 +65,51 @@ def test_ingest_keeps_repeats_but_adds_no_batch_twice(lake, deliver):
     assert_same_rows(lake.silver.read().groupBy("pickup_month").count(), [(1, 3), (5, 1)])
 
 
+def test_ingest_and_batch_load_leave_each_other_s_months_alone(spark, lake, deliver):
+    deliver(trips.start_ingest, [trip()])
+    lake.bronze.land(raw(spark, trip(), trip("2023-02-01")))
+    actions = load_new_months(lake).select("file_month", "action")
+    assert_same_rows(actions, [(JANUARY, "streamed"), (FEBRUARY, "loaded")])
+    deliver(trips.start_ingest, [trip("2023-02-01"), trip("2023-01-20")])
+    assert_same_rows(lake.silver.read().groupBy("pickup_month").count(), [(1, 2), (2, 1)])
+
+
+def test_the_follower_reads_any_layout_and_takes_turns_with_batch_loads(spark, lake):
+    def follow():
+        feed = Feed(lake.bronze.root, lake.path("progress"), files_per_batch=2)
+        trips.start_bronze_follower(lake, feed).awaitTermination()
+
+    def land(month, name, kind):
+        file = Path(lake.bronze.root, folder_name(month), f"{name}.parquet")
+        write_file(file, UNDATED_FILE.replace("bigint", kind), [trip()])
+
+    for kind in ("int", "bigint", "double"):
+        land(JANUARY, f"as {kind}", kind)
+    follow()
+    land(FEBRUARY, "whole", "int")
+    load_new_months(lake)
+    land(JANUARY, "late", "int")
+    land(MARCH, "new", "double")
+    follow()
+    counts = lake.silver.read().groupBy("file_month").count()
+    assert_same_rows(counts, [(JANUARY, 4), (FEBRUARY, 1), (MARCH, 1)])
+
+
+def test_a_feed_can_declare_a_text_layout_whose_month_is_in_the_folder_name(spark, lake, feed):
+    names = [column.split()[0] for column in UNDATED_FILE.split(", ")]
+    layout = ", ".join(f"{name} string" for name in names)
+    as_text = {name: str(trip()[name]) for name in names}
+    write_file(Path(feed.inbox, folder_name(APRIL), "trips.parquet"), layout, [as_text])
+    cutoff.start_daily_totals(lake, replace(feed, schema=layout)).awaitTermination()
+    assert_same_rows(cutoff.daily_totals_report(lake), [(date(2023, 1, 10), True, 0, 0.0, 1, 10.0)])
+
+
+def test_a_stream_that_needs_the_month_fails_without_one(lake, feed):
+    write_file(Path(feed.inbox, "trips.parquet"), UNDATED_FILE, [trip()])
+    with pytest.raises(StreamingQueryException, match="no monthly folder"):
+        cutoff.start_daily_totals(lake, feed).awaitTermination()
+
+
 def test_a_stream_compacts_its_table_and_still_knows_a_replay(lake, configure, deliver):
     configure(BATCHES_PER_COMPACTION.setting, 2)
     deliver(trips.start_ingest, [trip()])
@@ -71,6 +135,16 @@ def test_a_key_is_emitted_once_however_late_it_returns(lake, deliver):
     assert_same_rows(years, [(2001,), (2023,), (2036,)])
 
 
+def test_deduplication_remembers_keys_without_reading_its_output(lake, feed, deliver, monkeypatch):
+    with monkeypatch.context() as patch:
+        patch.delattr(Table, "_scan")
+        deliver(trips.start_dedupe, [trip()], UNDATED_FILE)
+        deliver(trips.start_dedupe, [trip(), trip("2023-01-11")], UNDATED_FILE)
+    assert trips.unique_trips_table(lake).read().count() == 2
+    with pytest.raises(JobError, match="does not remember"):
+        trips.start_dedupe(lake, replace(feed, progress=lake.path("other progress")))
+
+
 def test_the_hourly_mart_is_current_after_every_batch(spark, lake, deliver):
     arrived = []
     for batch in ([trip(), trip(seconds=10)], [trip(fare_amount=30.0), trip("2001-01-01")]):

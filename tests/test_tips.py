@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 from farehouse.errors import JobError, MissingFeaturesError, NotStoredError
 from farehouse.gold.jobs import build_gold
 from farehouse.silver.duckdb_sql import TARGET_YEAR_SILVER
-from farehouse.tips import baselines, evaluation, queries, scoring, training
+from farehouse.silver.queries import lake_with_silver
+from farehouse.tips import baselines, duckdb_sql, evaluation, queries, scoring, training
 from farehouse.tips.features import FEATURES, Enricher, prior_month_features
 from farehouse.tips.models import load_tree_model
 from farehouse.tips.refresh import RefreshPolicy, watch_model
 from farehouse.tips.registry import ModelRegistry
-from tests.compare import assert_same_rows, duckdb_over
+from tests.compare import assert_matches_sql, assert_same_rows, duckdb_over
 from tests.rows import MODEL_INPUTS, MODEL_NODES, frame, silver, stump, trip
 
 TINY = training.TreeSettings(max_depth=2, tree_count=2, min_leaf_rows=1)
@@ -230,11 +231,26 @@ def test_a_trained_pipeline_relies_most_on_the_payment_type(spark, data_dir):
     assert max(features, key=lambda row: row.importance).feature_name == "payment_type"
 
 
-def test_the_scoring_job_runs_with_a_trained_pipeline(spark, data_dir, duck):
-    metrics = dict(queries.fitted_model_scoring_job(spark, data_dir).collect())
-    trips = duck.sql(f"SELECT count(*) FROM ({TARGET_YEAR_SILVER})").fetchall()[0][0]
-    assert metrics["scored_rows"] == trips
-    assert metrics["R2"] > 0.3
+def test_a_trained_pipeline_is_judged_on_seen_and_unseen_months_apart(spark, data_dir):
+    rows = queries.fitted_model_scoring_job(spark, data_dir).collect()
+    report = {row.period: row for row in rows}
+    train_rows, test_rows, baseline_mae = mean_baseline(target_year(data_dir), 11, 12)
+    assert report["training"].scored_rows == train_rows
+    assert report["held_out"].scored_rows == test_rows
+    assert report["held_out"].mae < 0.8 * baseline_mae
+
+
+def test_a_small_training_sample_does_not_limit_the_scored_trips(spark, data_dir):
+    lake, (months, tips, _) = lake_with_silver(spark, data_dir), target_year(data_dir)
+    report = training.train_and_score(lake, TINY, sample_rows=200).collect()
+    scores = spark.read.parquet(lake.path(scoring.ALL_SCORES)).toPandas()
+    assert sorted(scores["tip_pct"]) == pytest.approx(sorted(tips))
+    for row in report:
+        held_out = row.period == "held_out"
+        own = scores[(scores["pickup_month"] >= 11) == held_out]
+        errors = (own["prediction"] - own["tip_pct"]).to_numpy()
+        mse, spread = (errors**2).mean(), tips[(months >= 11) == held_out].var()
+        assert row[1:] == pytest.approx((len(own), mse**0.5, abs(errors).mean(), 1 - mse / spread))
 
 
 def test_the_linear_baseline_equals_least_squares_on_the_rows(spark, either_dir):
@@ -269,6 +285,13 @@ def test_watching_a_year_scores_every_trip_once(spark, odd_dir):
     assert dict(log.collect()) == Counter(target_year(odd_dir)[0])
 
 
+def test_a_model_whose_error_holds_steady_is_kept_all_year(spark, data_dir, duck):
+    log = queries.tip_model_refresh(spark, data_dir)
+    errors = log.select("pickup_month", "scored_rows", "mae")
+    assert_matches_sql(errors, duck, duckdb_sql.ERRORS_AT_THE_TIME)
+    assert [row.action for row in log.collect()] == ["baseline", *["kept"] * 11]
+
+
 def test_a_challenger_that_is_no_better_is_not_promoted(spark, registry):
     registry.promote(1, accepted_mae=0.01)
     rows = silver(spark, *card_and_cash_trips(1, 2.0))
