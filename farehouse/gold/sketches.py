@@ -82,8 +82,8 @@ def store_distinct_sketches(table: Table, cleaned: DataFrame) -> None:
         F.hll_union_agg("key_sketch").alias("key_sketch"),
         F.hll_union_agg("route_sketch").alias("route_sketch"),
     )
-    with staged(table, months) as incoming:
-        incoming.merge(FILE_MONTH)
+    with staged(table, months, FILE_MONTH) as incoming:
+        incoming.merge()
 
 
 def distinct_counts(

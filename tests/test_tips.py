@@ -237,7 +237,7 @@ def test_a_trained_pipeline_is_judged_on_seen_and_unseen_months_apart(spark, dat
     train_rows, test_rows, baseline_mae = mean_baseline(target_year(data_dir), 11, 12)
     assert report["training"].scored_rows == train_rows
     assert report["held_out"].scored_rows == test_rows
-    assert report["held_out"].mae < 0.8 * baseline_mae
+    assert report["held_out"].mae < 0.8 * baseline_mae.expected
 
 
 def test_a_small_training_sample_does_not_limit_the_scored_trips(spark, data_dir):
