@@ -2,13 +2,16 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from farehouse.functions.names import column_named
 
+# Computes rows once and returns them as read from storage.
+Store = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return this application's folder under `spark.checkpoint.dir`, which all executors reach.
@@ -41,17 +44,30 @@ def stored_copy(rows: DataFrame, *partition_by: str) -> DataFrame:
 
 
 @contextmanager
-def temporary_copy(rows: DataFrame, *partition_by: str) -> Iterator[DataFrame]:
-    """A `stored_copy` in a new folder that is removed again, for work that a stream repeats."""
-    spark = rows.sparkSession
+def temporary_folder(spark: SparkSession) -> Iterator[str]:
+    """A new scratch folder that is removed again, with all that was written to it."""
     own_folder = scratch_folder(spark, "temporary")
     try:
-        yield _copy_to(own_folder, rows, *partition_by)
+        yield own_folder
     finally:
         path = spark._jvm.org.apache.hadoop.fs.Path(own_folder)
         path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
+@contextmanager
+def temporary_copy(rows: DataFrame, *partition_by: str) -> Iterator[DataFrame]:
+    """A `stored_copy` that lasts for a `with` block."""
+    with temporary_folder(rows.sparkSession) as folder:
+        yield _copy_to(folder, rows, *partition_by)
+
+
+@contextmanager
+def temporary_copies() -> Iterator[Store]:
+    """A function like `stored_copy` whose copies all last for a `with` block."""
+    with ExitStack() as copies:
+        yield lambda rows: copies.enter_context(temporary_copy(rows))
+
+
 def _copy_to(folder: str, rows: DataFrame, *partition_by: str) -> DataFrame:
     rows.write.partitionBy(*partition_by).parquet(folder)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(folder)
