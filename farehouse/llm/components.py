@@ -9,23 +9,23 @@ from pyspark.sql import functions as F
 
 from farehouse.operators.frames import as_rows
 from farehouse.operators.joins import left_join_measured
-from farehouse.scratch import stored_copy
+from farehouse.scratch import Store, stored_copy
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, store: Store = stored_copy) -> DataFrame:
     """For edges in two id columns: each `node` with the smallest id that it can reach, `root`.
 
-    The roots themselves are not listed.
+    The roots themselves are not listed. `store` keeps the result of each pass.
     """
-    ends = edges.columns
-    edges = _stored(edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low")))
+    ends = F.greatest(*edges.columns).alias("high"), F.least(*edges.columns).alias("low")
+    edges = store(_proper(edges.select(*ends)))
     while not _all_stars(edges):
-        edges = _stored(_small_star(_large_star(edges)))
+        edges = store(_proper(_small_star(_large_star(edges, store))))
     return edges.toDF("node", "root")
 
 
-def _stored(edges: DataFrame) -> DataFrame:
-    return stored_copy(edges.where(F.col("high") != F.col("low")).distinct())
+def _proper(edges: DataFrame) -> DataFrame:
+    return edges.where(F.col("high") != F.col("low")).distinct()
 
 
 def _all_stars(edges: DataFrame) -> bool:
@@ -36,9 +36,9 @@ def _all_stars(edges: DataFrame) -> bool:
     return nodes.where("unsettled").count() == 0
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, store: Store) -> DataFrame:
     """Attach the larger neighbours of each node to its smallest one."""
-    lowest = stored_copy(edges.groupBy("high").agg(F.min("low")).toDF("low", "lowest"))
+    lowest = store(edges.groupBy("high").agg(F.min("low")).toDF("low", "lowest"))
     moved = left_join_measured(edges, lowest, "low")
     return moved.select("high", F.coalesce("lowest", "low").alias("low"))
 

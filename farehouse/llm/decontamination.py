@@ -32,7 +32,7 @@ from farehouse.llm.tasks import (
 from farehouse.llm.words import ALPHANUMERIC, Words
 from farehouse.operators.frames import union_all
 from farehouse.operators.joins import broadcast_if_small, total_bytes
-from farehouse.scratch import scratch_folder, stored_copy
+from farehouse.scratch import scratch_folder, stored_copy, temporary_folder
 
 SEGMENT_BYTES = 8 * 2**20
 
@@ -92,7 +92,8 @@ class PositionalIndex:
         An item of fewer words is looked for as a whole, and one without words matches nothing.
         With `slop` 0 these are exact phrases. Otherwise they are proximity matches: the words come
         in order with up to `slop` others among them. Overlapping matches of an item are returned
-        as one span of word numbers, from `first_word` up to but not including `end_word`.
+        as one span of word numbers, from `first_word` up to but not including `end_word`. The
+        result is stored, so it outlives the index.
         """
         if window < 1 or slop < 0:
             raise ValueError("A window needs at least one word, and slop cannot be negative.")
@@ -149,7 +150,8 @@ def drop_contaminated(
 
     Rows go by their id, so rows that share an id, or that have none, go together.
     """
-    matches = PositionalIndex.build(docs).matches(items, window=window, slop=slop)
+    with temporary_folder(docs.sparkSession) as folder:
+        matches = PositionalIndex.build(docs, folder).matches(items, window=window, slop=slop)
     leaked = broadcast_if_small(stored_copy(matches.select("doc_id").distinct()))
     return docs.join(leaked, docs["doc_id"].eqNullSafe(leaked["doc_id"]), "left_anti")
 

@@ -27,7 +27,7 @@ from farehouse.llm.skew import join_counted
 from farehouse.llm.tasks import Arrays, map_blocks
 from farehouse.llm.words import NON_SPACE, Words
 from farehouse.operators.joins import broadcast_if_small
-from farehouse.scratch import stored_copy
+from farehouse.scratch import Store, stored_copy, temporary_copies
 from farehouse.session import changed_setting
 
 # The band of columns that is counted first is this much wider than the share a set may lack.
@@ -53,16 +53,17 @@ def jaccard_classes(
     """
     threshold = Threshold(percent)
     texts = docs.select(F.col("doc_id").cast("long"), "text").dropna(subset="doc_id")
-    with changed_setting(docs.sparkSession, _FREE_SHUFFLES, "true"):
+    with changed_setting(docs.sparkSession, _FREE_SHUFFLES, "true"), temporary_copies() as store:
         members = stored_copy(_members(texts, width))
-        sets = stored_copy(_distinct_sets(members))
-        suspects = stored_copy(_not_ruled_out(texts, sets, width, threshold))
-        reduced = stored_copy(_without_single_columns(texts, suspects, width, threshold))
-        rows = stored_copy(_distinct_rows(reduced))
+        sets = store(_distinct_sets(members))
+        suspects = store(_not_ruled_out(texts, sets, width, threshold))
+        whole_sets = store(_whole_sets(texts, suspects, width))
+        reduced = store(_without_single_columns(whole_sets, threshold, store))
+        rows = store(_distinct_rows(reduced))
         shared = reduced.select(F.col("set_id").alias("row_id"), "size", "shared")
-        matrix = stored_copy(shared.join(rows.select("row_id", "weight"), "row_id"))
-        links = stored_copy(link_rows(matrix, threshold, tiling or Tiling()))
-        linked = _outcomes(reduced, rows, links, threshold)
+        matrix = store(shared.join(rows.select("row_id", "weight"), "row_id"))
+        links = store(link_rows(matrix, threshold, tiling or Tiling(), store))
+        linked = _outcomes(reduced, store(_with_links(rows, links, store)), threshold)
         outcomes = stored_copy(sets.drop("size").join(linked, "set_id", "left"))
 
     labelled = join_counted(members, outcomes, "set_key", count="copies", spread_by="doc_id")
@@ -158,17 +159,18 @@ def _not_ruled_out(
     return counted.where(may_link | F.col("has_repeated_id")).select("set_key", "set_id", "copies")
 
 
-def _without_single_columns(
-    texts: DataFrame, suspects: DataFrame, width: int, threshold: Threshold
-) -> DataFrame:
-    """The suspects that can still link, each with its `shared` shingles, rarest first."""
+def _whole_sets(texts: DataFrame, suspects: DataFrame, width: int) -> DataFrame:
+    """The suspects with all their shingles."""
     ids = broadcast_if_small(suspects.select(F.col("set_id").alias("doc_id")))
     found = _shingle_sets(texts.join(ids, "doc_id", "left_semi"), width, 1).drop("doc_id")
-    sets = stored_copy(found.dropDuplicates(["set_key"]).join(suspects, "set_key"))
+    return found.dropDuplicates(["set_key"]).join(suspects, "set_key")
+
 
+def _without_single_columns(sets: DataFrame, threshold: Threshold, store: Store) -> DataFrame:
+    """The sets that can still link, each with its `shared` shingles, rarest first."""
     entries = sets.select("set_id", F.explode("shingles").alias("shingle"))
     columns = entries.groupBy("shingle").agg(F.count("*").alias("n_sets"))
-    common = stored_copy(columns.where(F.col("n_sets") > 1))
+    common = store(columns.where(F.col("n_sets") > 1))
     counted = join_counted(entries, common, "shingle", count="n_sets", spread_by="set_id")
     rarest_first = F.sort_array(F.collect_list(F.struct("n_sets", "shingle")))["shingle"]
     # A set's entries are scattered over all tasks, so gathering them before the shuffle saves none.
@@ -191,18 +193,20 @@ def _distinct_rows(reduced: DataFrame) -> DataFrame:
     )
 
 
-def _outcomes(
-    reduced: DataFrame, rows: DataFrame, links: DataFrame, threshold: Threshold
-) -> DataFrame:
+def _with_links(rows: DataFrame, links: DataFrame, store: Store) -> DataFrame:
+    """Add each linked row's `root` and the number of documents `outside` it that it links with."""
+    roots = connected_components(links.select("row_id", "root"), store).toDF("row_id", "root")
+    partners = links.groupBy("row_id").agg(F.sum("linked_weight").alias("outside"))
+    return rows.join(partners, "row_id", "left").join(roots, "row_id", "left")
+
+
+def _outcomes(reduced: DataFrame, rows: DataFrame, threshold: Threshold) -> DataFrame:
     """The `component_id` and `n_links` of each set that may link beyond its own copies.
 
     Sets that became one row overlap in exactly their shared shingles. Even where that is too
     little, they are connected through any other row that theirs links with.
     """
-    roots = connected_components(links.select("row_id", "root")).toDF("row_id", "root")
-    partners = links.groupBy("row_id").agg(F.sum("linked_weight").alias("outside"))
-    linked = stored_copy(rows.join(partners, "row_id", "left").join(roots, "row_id", "left"))
-    sets = join_counted(reduced, linked, "row_key", count="n_sets", spread_by="set_id")
+    sets = join_counted(reduced, rows, "row_key", count="n_sets", spread_by="set_id")
     alike = threshold.reached(F.col("n_shared"), F.col("size"), F.col("size"))
     inside = F.when(alike, F.col("weight")).otherwise(F.col("copies")) - 1
     return sets.where(alike | F.col("outside").isNotNull()).select(

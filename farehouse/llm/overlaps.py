@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from farehouse.llm.arrays import bounds_of, chunks, from_lists, owners_of, ranges
 from farehouse.llm.skew import join_counted
 from farehouse.llm.tasks import supply_library
-from farehouse.scratch import stored_copy
+from farehouse.scratch import Store
 
 Numbers = TypeVar("Numbers", Column, np.ndarray)
 
@@ -54,7 +54,7 @@ class Tiling:
     shingles: int = 2**19
 
 
-def link_rows(matrix: DataFrame, threshold: Threshold, tiling: Tiling) -> DataFrame:
+def link_rows(matrix: DataFrame, threshold: Threshold, tiling: Tiling, store: Store) -> DataFrame:
     """Find all similar rows of a stored matrix (row_id, size, weight, shared).
 
     `shared` lists a row's shingles that other rows may have too, in one common order, rarest first.
@@ -68,14 +68,14 @@ def link_rows(matrix: DataFrame, threshold: Threshold, tiling: Tiling) -> DataFr
         left, right = (np.flatnonzero(stripes == stripe.as_py()) for stripe in key[1:])
         return _summarised(tile, *_linked_pairs(tile, left, right, threshold))
 
-    placed = _striped(_blocks(matrix, threshold), tiling).join(matrix, "row_id")
+    placed = _striped(_blocks(matrix, threshold, store), tiling, store).join(matrix, "row_id")
     tiles = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("stripes") - 1)))
     sides = {"low": F.least("stripe", "other"), "high": F.greatest("stripe", "other")}
     grouped = tiles.withColumns(sides).drop("other", "stripes").groupBy("leader", *sides)
     return grouped.applyInArrow(multiply, "row_id long, root long, linked_weight long")
 
 
-def _blocks(matrix: DataFrame, threshold: Threshold) -> DataFrame:
+def _blocks(matrix: DataFrame, threshold: Threshold, store: Store) -> DataFrame:
     """Which rows stand under which leader, and under which `earlier` leaders as well."""
     n_shared = F.size("shared")
     length = threshold.slack(F.col("size")) + 1 - (F.col("size") - n_shared)
@@ -84,22 +84,22 @@ def _blocks(matrix: DataFrame, threshold: Threshold) -> DataFrame:
     columns = entries.groupBy("shingle").agg(
         F.min("row_id").alias("leader"), F.count("*").alias("n_rows")
     )
-    meeting = stored_copy(columns.where(F.col("n_rows") > 1))
+    meeting = store(columns.where(F.col("n_rows") > 1))
     led = join_counted(entries, meeting, "shingle", count="n_rows", spread_by="row_id")
     leaders = F.sort_array(F.collect_set("leader")).alias("leaders")
     rows = led.groupBy("row_id", "n_shared").agg(leaders)
     members = rows.select("*", F.posexplode("leaders").alias("place", "leader"))
     earlier = F.slice("leaders", 1, F.col("place")).alias("earlier")
-    return stored_copy(members.select("leader", "row_id", "n_shared", earlier))
+    return store(members.select("leader", "row_id", "n_shared", earlier))
 
 
-def _striped(blocks: DataFrame, tiling: Tiling) -> DataFrame:
+def _striped(blocks: DataFrame, tiling: Tiling, store: Store) -> DataFrame:
     """Deal the rows of each block into as many stripes as its size asks for."""
     load = F.greatest(F.count("*") / tiling.rows, F.sum("n_shared") / tiling.shingles)
     sizes = blocks.groupBy("leader").agg(
         F.count("*").alias("n_rows"), F.least(F.ceil(load), F.count("*")).alias("stripes")
     )
-    sized = join_counted(blocks, stored_copy(sizes), "leader", count="n_rows", spread_by="row_id")
+    sized = join_counted(blocks, store(sizes), "leader", count="n_rows", spread_by="row_id")
     stripe = F.pmod(F.xxhash64("row_id", "leader"), F.col("stripes")).alias("stripe")
     return sized.select("leader", "row_id", "earlier", "stripes", stripe)
 
