@@ -5,7 +5,8 @@ from dataclasses import dataclass, field
 
 MAX_EDITS = 2
 
-_MOST_TRANSITIONS = 2**18
+# The prefixes that all states together may list before they are forgotten and built anew.
+_MOST_ENTRIES = 2**19
 
 
 def allowed_edits(term: str) -> int:
@@ -38,7 +39,7 @@ class FuzzyLexicon:
     as no term is in reach.
     """
 
-    def __init__(self, terms: Sequence[str]) -> None:
+    def __init__(self, terms: Sequence[str], max_edits: int = MAX_EDITS) -> None:
         self._terms, self._root = terms, _Node()
         for number, term in enumerate(terms):
             path = [self._root]
@@ -46,7 +47,7 @@ class FuzzyLexicon:
                 path.append(path[-1].children.setdefault(character, _Node()))
             path[-1].term = number
             for node in path:
-                node.budget = max(node.budget, allowed_edits(term))
+                node.budget = max(node.budget, min(allowed_edits(term), max_edits))
         self._dead = _State({}, None)
         self._restart()
 
@@ -60,7 +61,7 @@ class FuzzyLexicon:
         return state.nearest
 
     def _restart(self) -> None:
-        self._transitions = 0
+        self._entries = 0
         self._start = self._state([(self._root, 0)])
 
     def _extend(self, state: _State, character: str) -> _State:
@@ -71,8 +72,8 @@ class FuzzyLexicon:
             if edits < node.budget:
                 moves += [(edited, edits + 1) for edited in (node, *node.children.values())]
         state.after[character] = following = self._state(moves)
-        self._transitions += 1
-        if self._transitions > _MOST_TRANSITIONS:
+        self._entries += 1 + len(following.distances)
+        if self._entries > _MOST_ENTRIES:
             self._restart()
         return following
 

@@ -20,8 +20,8 @@ from farehouse.llm.minhash import BandIndex
 from farehouse.llm.tasks import Arrays, with_text_fields
 from farehouse.llm.words import ALPHANUMERIC, Words
 
-# The templates go to every task, so their size is limited. This is thousands of whole licences.
-MAX_TEMPLATE_WORDS = 2**20
+# The templates go to every task, so their size is limited. This is hundreds of whole licences.
+MAX_TEMPLATE_WORDS = 2**18
 
 _LONGEST_PASSAGE = 16
 

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from farehouse.llm.levenshtein import FuzzyLexicon
+from farehouse.llm.levenshtein import MAX_EDITS, FuzzyLexicon
 from farehouse.llm.words import ALPHANUMERIC, Words
 
 # English, German, French and Spanish words that speak to someone.
@@ -46,9 +46,11 @@ def plain_words(texts: pa.Array) -> Words:
     return Words.split(pc.replace_substring_regex(quoted, "[‘’…–—¿¡ ]", " "), ALPHANUMERIC)
 
 
-def find_mentions(texts: pa.Array, terms: tuple[str, ...], harmless: frozenset[str]) -> Mentions:
+def find_mentions(
+    texts: pa.Array, terms: tuple[str, ...], harmless: frozenset[str], max_edits: int = MAX_EDITS
+) -> Mentions:
     """Every word that is one of the terms or a misspelling of one, unless it is `harmless`."""
-    words, nearest = plain_words(texts), _lexicon(terms).nearest
+    words, nearest = plain_words(texts), _lexicon(terms, max_edits).nearest
     encoded = words.strings().dictionary_encode()
     found = np.full((len(encoded.dictionary), 2), -1)
     for number, word in enumerate(encoded.dictionary.to_pylist()):
@@ -62,8 +64,8 @@ def find_mentions(texts: pa.Array, terms: tuple[str, ...], harmless: frozenset[s
 
 
 @lru_cache(maxsize=1)
-def _lexicon(terms: tuple[str, ...]) -> FuzzyLexicon:
-    return FuzzyLexicon(terms)
+def _lexicon(terms: tuple[str, ...], max_edits: int) -> FuzzyLexicon:
+    return FuzzyLexicon(terms, max_edits)
 
 
 def _context_weights(words: Words, encoded: pa.DictionaryArray, at: np.ndarray) -> np.ndarray:

@@ -73,14 +73,12 @@ class ToxicityModel:
         examples there are no terms.
         """
         with temporary_copy(labelled_sample(docs, labels, label, sample_rows)) as sample:
-            marks = sample.select("doc_id", "label").toArrow().to_pandas()
-            is_toxic = marks.set_index("doc_id")["label"] == 1
+            is_toxic = _collected(sample.drop("text")).set_index("doc_id")["label"] == 1
             suspects = cls.from_lexicon(dict.fromkeys(_suspect_words(sample, max_terms), 0.0))
-            mentions = suspects._listed_mentions(sample)
-            tried = suspects._weighed(mentions[mentions["edits"] == 0], is_toxic)
+            tried = suspects._weighed(_collected(suspects.mentions(sample, max_edits=0)), is_toxic)
             lexicon = zip(tried.terms, tried.weights[:, 0], strict=True)
             model = cls.from_lexicon({term: w for term, w in lexicon if w >= _MIN_WEIGHT})
-            mentions = model._listed_mentions(sample)
+            mentions = _collected(model.mentions(sample))
         harmless = _harmless_words(mentions, is_toxic)
         others = mentions[~mentions["word"].isin(harmless)]
         return replace(model, harmless=harmless)._weighed(others, is_toxic)
@@ -95,13 +93,13 @@ class ToxicityModel:
         schema = "score double, predicted int"
         return with_text_fields(docs, self._score_block, schema, _BLOCK_BYTES)
 
-    def mentions(self, docs: DataFrame) -> DataFrame:
+    def mentions(self, docs: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
         """The evidence: per `doc_id` and `word`, its `term`, `edits` and top `context` weight."""
 
         def list_blocks(blocks: Iterator[pa.RecordBatch]) -> Iterator[Arrays]:
             terms = pa.array(self.terms, pa.string())
             for block in blocks:
-                found = find_mentions(block["text"], self.terms, self.harmless)
+                found = find_mentions(block["text"], self.terms, self.harmless, max_edits)
                 named = {"doc_id": block["doc_id"].take(found.text), "term": terms.take(found.term)}
                 yield found._asdict() | named
 
@@ -117,9 +115,6 @@ class ToxicityModel:
         scores = 1 - innocence
         return {"score": scores, "predicted": (scores >= self.threshold).astype(np.int32)}
 
-    def _listed_mentions(self, sample: DataFrame) -> pd.DataFrame:
-        return self.mentions(sample).toArrow().to_pandas()
-
     def _weighed(self, mentions: pd.DataFrame, is_toxic: pd.Series) -> "ToxicityModel":
         """Fit weights and base rate by expectation maximisation; the present weights are the prior.
 
@@ -148,6 +143,10 @@ class ToxicityModel:
         return replace(self, weights=weights.reshape(self.weights.shape), base_rate=base_rate)
 
 
+def _collected(from_the_sample: DataFrame) -> pd.DataFrame:
+    return from_the_sample.toArrow().to_pandas()
+
+
 def _strongest(
     text: np.ndarray, term: np.ndarray, edits: np.ndarray, context: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
