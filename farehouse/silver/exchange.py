@@ -10,7 +10,6 @@ from farehouse.lake import Lake
 from farehouse.operators.conform import TargetColumn, TargetSchema
 from farehouse.silver.schema import SILVER_COLUMNS, TRIP_SCHEMA
 from farehouse.silver.transform import finish
-from farehouse.sources.parquet import DATA_FILES
 from farehouse.sources.storage import Storage
 from farehouse.sources.table import WRITE_OPTIONS
 
@@ -28,7 +27,7 @@ def export_silver(lake: Lake, path: str) -> int:
     target, silver = Storage(spark, path), Storage(spark, lake.silver.path)
     if f"{target.location()}/".startswith(f"{silver.location()}/"):
         raise JobError("An export needs a path outside the silver table.")
-    if others := set(target.names(DATA_FILES)) - set(target.names("pickup_month=*")):
+    if others := set(target.names("*")) - set(target.names("{pickup_month=*,_SUCCESS}")):
         raise JobError(f"{path} holds {min(others)}, which is no part of an earlier export.")
 
     folder, _, name = target.location().rpartition("/")

@@ -36,8 +36,8 @@ def silver_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lake_with_silver(spark: SparkSession, data_dir: str) -> Lake:
     """A scratch lake whose silver table holds the valid trips of the main raw table."""
-    lake, raw = Lake.scratch(spark), read_dataset(spark, data_dir, "trips_raw")
-    lake.silver.overwrite(load.rows_to_store([raw]), rebalance=False)
+    lake = Lake.scratch(spark)
+    lake.silver.overwrite(silver_trips(spark, data_dir), rebalance=False)
     return lake
 
 

@@ -246,7 +246,7 @@ class Table:
     def _draft(self, base: Version, rows: DataFrame, rebalance: bool) -> Draft:
         levels, stored = base.partition_by, rows.drop(STRAY)
         schema = _extended(base.schema, stored.schema)
-        if rebalance or STRAY not in rows.columns:
+        if rebalance or not levels or STRAY not in rows.columns:
             return Draft(schema, self._write(stored, levels, rebalance))
 
         # Strays go to the null partition first, and carry their real one with them.

@@ -123,7 +123,9 @@ def test_a_failed_export_leaves_the_earlier_one(spark, foreign, tmp_path, monkey
     assert spark.read.parquet(f"{tmp_path}/out").count() == 4
 
 
-def test_an_export_never_takes_the_place_of_other_data(foreign, tmp_path):
-    for path in (foreign.silver.path, f"file:{foreign.silver.path}/inside", str(tmp_path)):
+def test_an_export_never_takes_the_place_of_other_data(spark, foreign, tmp_path):
+    own, zones = foreign.silver.path, foreign.zones
+    zones.overwrite(spark.range(1))
+    for path in (own, f"file:{own}/inside", str(tmp_path), zones.path):
         with pytest.raises(JobError):
             exchange.export_silver(foreign, path)

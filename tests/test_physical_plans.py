@@ -1,10 +1,7 @@
 """What keeps the jobs cheap at scale: pushed filters, pruned columns, few and narrow shuffles."""
 
 import re
-import uuid
-from contextlib import contextmanager
 from datetime import date
-from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -26,6 +23,7 @@ from farehouse.sources.datasets import read_dataset
 from farehouse.sources.table import STRAY
 from farehouse.tips.features import Enricher
 from farehouse.tips.queries import saved_model
+from tests.event_log import measured_shuffles
 
 
 @pytest.fixture(autouse=True)
@@ -46,24 +44,8 @@ def plan(capsys):
 
 
 @pytest.fixture
-def shuffled(spark):
-    """Measures the records and bytes that the jobs inside a `with` block write to shuffles."""
-    context = spark.sparkContext
-
-    @contextmanager
-    def measured():
-        group, written = uuid.uuid4().hex, SimpleNamespace()
-        context.setLocalProperty("spark.jobGroup.id", group)
-        yield written
-        context.setLocalProperty("spark.jobGroup.id", None)
-        context._jsc.sc().listenerBus().waitUntilEmpty()
-        tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
-        jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
-        stages = [store.lastStageAttempt(n) for n in {n for job in jobs for n in job.stageIds}]
-        written.records = sum(stage.shuffleWriteRecords() for stage in stages)
-        written.bytes = sum(stage.shuffleWriteBytes() for stage in stages)
-
-    return measured
+def shuffled(spark, tmp_path_factory):
+    return lambda: measured_shuffles(spark, tmp_path_factory.mktemp("events"))
 
 
 @pytest.fixture(scope="module")
