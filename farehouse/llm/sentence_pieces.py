@@ -6,7 +6,7 @@ byte-pair models give the library's ids; user-defined symbols count as ordinary
 """
 
 import re
-from array import array
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from farehouse.llm.arrays import bounds_of, from_lists, ranges, to_lists
+from farehouse.llm.arrays import bounds_of, from_lists, to_lists
 from farehouse.llm.tasks import Arrays, with_block_fields, with_text_fields
 from farehouse.llm.viterbi import PairViterbi, UnigramViterbi
 from farehouse.sources.storage import Storage
@@ -26,10 +26,10 @@ from farehouse.sources.storage import Storage
 _SPACE = "▁"
 
 # Each distinct word of a block is looked up once, so large blocks save work.
-_BLOCK_BYTES = 4 * 2**20
+_BLOCK_BYTES = 2 * 2**20
 
-_CACHED_WORDS = 2**19
-_LONGEST_CACHED_WORD = 32
+# The text of the words whose ids a Python worker remembers: about half a million of them.
+_CACHED_BYTES = 6 * 2**20
 
 
 @dataclass(frozen=True)
@@ -86,6 +86,29 @@ class PieceTokenizer:
         return with_block_fields(encoded, ids, decode_block, "text string")
 
 
+class _RecentWords:
+    """The ids of the words met most recently, packed into Arrow arrays to take little memory."""
+
+    def __init__(self, encode: Callable[[str], list[int]]) -> None:
+        self._encode = encode
+        self._known = self._encoded(pa.array([], pa.string()))
+
+    def ids_of(self, words: pa.Array) -> pa.ChunkedArray:
+        """The list of ids for each of some distinct words."""
+        is_met = pc.is_in(self._known["word"], words)
+        met = self._known.filter(is_met)
+        new = words.filter(pc.invert(pc.is_in(words, met["word"])))
+        latest = pa.concat_tables([met, self._encoded(new)])
+        known = pa.concat_tables([latest, self._known.filter(pc.invert(is_met))])
+        fitting = np.cumsum(pc.binary_length(known["word"])).searchsorted(_CACHED_BYTES)
+        self._known = known[:fitting].combine_chunks()
+        return latest["ids"].take(pc.index_in(words, latest["word"]))
+
+    def _encoded(self, words: pa.Array) -> pa.Table:
+        ids = pa.array(map(self._encode, words.to_pylist()), pa.list_(pa.int32()))
+        return pa.table({"word": words, "ids": ids})
+
+
 class _Codec:
     """A model as one Python worker uses it, with the ids of the words that it has met lately."""
 
@@ -109,18 +132,14 @@ class _Codec:
         scores = {piece: library.get_score(number) for piece, number in self._ids.items()}
         self._search = (UnigramViterbi if _is_unigram(library) else PairViterbi)(scores)
         self._words_stand_alone = not any(re.search(f"[^{_SPACE}]{_SPACE}", x) for x in scores)
-        self._known_words: dict[str, bytes] = {}
+        self._recent = _RecentWords(self._word_ids)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and how many each text has."""
         words, first_words = self._split([self._normalize(x).encode() for x in texts.to_pylist()])
-        distinct, known = words.dictionary_encode(), self._known_words.get
-        packed = [known(word) or self._word_ids(word) for word in distinct.dictionary.to_pylist()]
-        lengths = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
-        used = np.asarray(distinct.indices)
-        ids = np.frombuffer(b"".join(packed), np.int32)
-        in_order = ids[ranges(bounds_of(lengths)[used], lengths[used])]
-        return in_order, np.diff(bounds_of(lengths[used])[first_words])
+        distinct = words.dictionary_encode()
+        ids, lengths = from_lists(self._recent.ids_of(distinct.dictionary).take(distinct.indices))
+        return ids, np.diff(bounds_of(lengths)[first_words])
 
     def _split(self, texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
         """Cut before each run of spaces if no piece spans that point, so that all paths meet."""
@@ -136,8 +155,8 @@ class _Codec:
         buffers = pa.py_buffer(cuts), pa.py_buffer(content)
         return pa.StringArray.from_buffers(len(cuts) - 1, *buffers), cuts.searchsorted(text_bounds)
 
-    def _word_ids(self, word: str) -> bytes:
-        ids = array("i")
+    def _word_ids(self, word: str) -> list[int]:
+        ids = []
         for piece in self._search.pieces(word):
             if piece in self._ids:
                 ids.append(self._ids[piece])
@@ -145,12 +164,7 @@ class _Codec:
                 ids.extend(self._byte_ids[byte] for byte in piece.encode())
             elif not ids or ids[-1] != self._unknown:
                 ids.append(self._unknown)
-        packed = ids.tobytes()
-        if len(word) <= _LONGEST_CACHED_WORD:
-            if len(self._known_words) >= _CACHED_WORDS:
-                self._known_words.clear()
-            self._known_words[word] = packed
-        return packed
+        return ids
 
     def decode(self, ids: np.ndarray, counts: np.ndarray) -> list[str]:
         """The text of each run of ids."""

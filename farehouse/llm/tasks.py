@@ -7,9 +7,8 @@ text, whichever is larger, and never to the size of its partition.
 import io
 import uuid
 import zipfile
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from pathlib import Path
-from typing import Iterator
 from weakref import WeakSet
 
 import numpy as np
@@ -28,6 +27,12 @@ from farehouse.sources.storage import Storage
 # Small enough for the arrays of a block to stay in the processor's cache.
 BLOCK_BYTES = 2**20
 
+# What a row counts for in a block besides its text, so that a block of empty texts ends too.
+_ROW_BYTES = 32
+
+# Spark sends a task its rows in batches, and both the JVM and Python hold a whole one.
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 Arrays = Mapping[str, np.ndarray | pa.Array | list]
 
 _PACKAGE = Path(__file__).resolve().parents[1]
@@ -61,7 +66,7 @@ def with_block_fields(
     block_size: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Like `with_text_fields`, for any column of strings or lists."""
-    supply_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
     fields = arrow_schema(schema)
 
     @F.arrow_udf(StructType.fromDDL(schema))
@@ -69,6 +74,7 @@ def with_block_fields(
         for values in batches:
             for block in _blocks(values, block_size):
                 yield record_batch(compute(values[block]), fields).to_struct_array()
+        _release_memory()
 
     # The mark only keeps the optimiser from running the function again for a filter on its result.
     holder = f"fields_{uuid.uuid4().hex}"
@@ -90,20 +96,34 @@ def map_blocks(
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Turn the (doc_id, text) blocks of each partition into any number of rows."""
-    supply_library(docs.sparkSession)
+    _prepare(docs.sparkSession)
     fields = arrow_schema(schema)
 
     def partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         blocks = (rows[block] for rows in batches for block in _blocks(rows["text"], block_bytes))
-        return (record_batch(columns, fields) for columns in work(blocks))
+        yield from (record_batch(columns, fields) for columns in work(blocks))
+        _release_memory()
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text())
     return texts.mapInArrow(partition, schema)
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Supply the library, and keep batches small unless the session has chosen their size."""
+    supply_library(spark)
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "8m")
+
+
 def _blocks(values: pa.Array, block_size: int) -> Iterator[slice]:
     length = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
-    return chunks(np.asarray(length(values).fill_null(0)), block_size)
+    return chunks(np.asarray(length(values).fill_null(0)) + _ROW_BYTES, block_size)
+
+
+def _release_memory() -> None:
+    """Workers are reused, so hand back what the allocators would keep for another kind of task."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def arrow_schema(schema: str) -> pa.Schema:

@@ -1,6 +1,7 @@
 """Cut a stream of characters into vocabulary pieces by Viterbi search, in a sliding window."""
 
 from abc import ABC, abstractmethod
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping
 from functools import lru_cache
 from itertools import pairwise
@@ -8,7 +9,9 @@ from itertools import pairwise
 # The best path to a boundary: its score and its last piece, whose length is the backpointer.
 Path = tuple[float, str]
 
-_REMEMBERED = 2**17
+# How many steps of the search, and how many verdicts on two neighbouring pieces, are remembered.
+_REMEMBERED_STEPS = 2**16
+_REMEMBERED_PAIRS = 2**19
 
 # How far below the rarest piece SentencePiece scores a character that is in no piece.
 _UNKNOWN_PENALTY = 10.0
@@ -21,7 +24,7 @@ class StreamingViterbi(ABC):
         self._scores = scores
         self._longest = max(map(len, scores), default=1)
         self._unfinished = {piece[:end] for piece in scores for end in range(1, len(piece))}
-        self._read = lru_cache(_REMEMBERED)(self._read)
+        self._read = lru_cache(_REMEMBERED_STEPS)(self._read)
 
     def pieces(self, characters: Iterable[str]) -> Iterator[str]:
         """The pieces of the best path. A character that no piece covers comes out alone.
@@ -76,14 +79,23 @@ class PairViterbi(StreamingViterbi):
 
     def __init__(self, scores: Mapping[str, float]) -> None:
         super().__init__(scores)
-        self._may_follow = lru_cache(_REMEMBERED)(self._may_follow)
+        self._verdicts: dict[str, dict[str, bool]] = defaultdict(dict)
+        self._judged = 0
 
     def _best_path(self, window: list[Path], ending: tuple[str, ...]) -> Path:
         for piece in ending[:-1]:
-            if self._may_follow(window[-len(piece)][1], piece):
+            previous = window[-len(piece)][1]
+            allowed = self._verdicts[previous].get(piece)
+            if allowed or (allowed is None and self._judge(previous, piece)):
                 return 0.0, piece
         return 0.0, ending[-1]
 
+    def _judge(self, previous: str, piece: str) -> bool:
+        self._judged += 1
+        if self._judged % _REMEMBERED_PAIRS == 0:
+            self._verdicts.clear()
+        return self._verdicts[previous].setdefault(piece, self._may_follow(previous, piece))
+
     def _may_follow(self, previous: str, piece: str) -> bool:
         parts = list(previous + piece)
         while merges := [
