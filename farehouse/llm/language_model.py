@@ -56,7 +56,7 @@ class Training:
 
 
 @dataclass(frozen=True)
-class _FrequentTokens:
+class FrequentTokens:
     """The tokens that every task knows, most frequent first; `symbols` of them have vectors."""
 
     tokens: pd.Index
@@ -79,7 +79,7 @@ class LanguageModel:
     counts: DataFrame
     train_tokens: int
     smoothed_total: float
-    frequent: _FrequentTokens
+    frequent: FrequentTokens
     network: LogBilinear
 
     @classmethod
@@ -176,16 +176,16 @@ def _count_tokens(blocks: Iterator[pa.RecordBatch]) -> Iterator[Arrays]:
         yield counted(waiting)
 
 
-def _frequent_tokens(counts: DataFrame, n_tokens: int, training: Training) -> _FrequentTokens:
+def _frequent_tokens(counts: DataFrame, n_tokens: int, training: Training) -> FrequentTokens:
     listed = counts.where(F.col("count") >= n_tokens / training.listed_tokens).toArrow()
     listed = listed.sort_by([("count", "descending"), ("token", "ascending")])
     frequencies = np.asarray(listed["count"])
     symbols = min(training.symbols, int((frequencies >= training.min_count).sum()))
-    return _FrequentTokens(pd.Index(np.asarray(listed["token"])), frequencies, symbols)
+    return FrequentTokens(pd.Index(np.asarray(listed["token"])), frequencies, symbols)
 
 
 def _trained_further(
-    start: LogBilinear, docs: DataFrame, frequent: _FrequentTokens, training: Training, done: int
+    start: LogBilinear, docs: DataFrame, frequent: FrequentTokens, training: Training, done: int
 ) -> LogBilinear:
     """Train a copy in every task, and average each vector by how often the tasks have used it."""
     rate = training.learning_rate / (1 + done)
@@ -199,15 +199,15 @@ def _trained_further(
             tokens, lengths = _tokens(block["text"])
             trainer.learn(frequent.symbols_at(frequent.places(tokens)), lengths)
         used = np.flatnonzero(trainer.uses)
-        values = trainer.network.weights.T[used].ravel()
+        values = trainer.network.weights[used].ravel()
         vectors = to_lists(values, np.full(len(used), training.width))
-        yield {"column": used, "uses": trainer.uses[used].astype(float), "vector": vectors}
+        yield {"row": used, "uses": trainer.uses[used].astype(float), "vector": vectors}
 
-    copies = map_blocks(docs, train, "column long, uses double, vector array<float>")
+    copies = map_blocks(docs, train, "row long, uses double, vector array<float>")
     uses, vector = F.col("uses"), F.col("vector")
     means = (F.sum(uses * vector[axis]) / F.sum(uses) for axis in range(training.width))
-    averaged = copies.groupBy("column").agg(F.array(*means).alias("vector")).toArrow()
+    averaged = copies.groupBy("row").agg(F.array(*means).alias("vector")).toArrow()
     weights = start.weights.copy()
     values, _ = from_lists(averaged["vector"])
-    weights.T[np.asarray(averaged["column"])] = values.reshape(-1, training.width)
+    weights[np.asarray(averaged["row"])] = values.reshape(-1, training.width)
     return replace(start, weights=weights)

@@ -16,15 +16,16 @@ import numpy as np
 from farehouse.llm.arrays import bounds_of, owners_of, ranges
 from farehouse.llm.boosting import sigmoid
 
-_CELLS_AT_ONCE = 2**17
+_TOKENS_AT_ONCE = 2**11
+_CELLS_AT_ONCE = 2**16
 _LARGEST_LOGIT = 60.0
 
 
 @dataclass(frozen=True)
 class LogBilinear:
-    """The network. Each column of `weights` is one vector.
+    """The network. Each row of `weights` is one vector.
 
-    In order, the columns stand for the symbols as targets, the classes, the symbols as context, the
+    In order, the rows stand for the symbols as targets, the classes, the symbols as context, the
     start of a text, and the matrices of the context positions.
     """
 
@@ -36,12 +37,14 @@ class LogBilinear:
     @classmethod
     def untrained(cls, unigram: np.ndarray, context: int, width: int) -> "LogBilinear":
         """A network that predicts just the given probabilities, which should be about sorted."""
+        if context < 1 or width < 2 or width % 2:
+            raise ValueError("A network needs some context and an even width.")
         mass = np.sqrt(unigram)
         bands = ((np.cumsum(mass) - mass) / mass.sum() * math.isqrt(len(unigram))).astype(int)
         class_bounds = bounds_of(np.unique(bands, return_counts=True)[1])
-        targets = np.zeros((width, len(unigram) + len(class_bounds) - 1))
-        contexts = np.random.default_rng(0).normal(0, 0.05, (width, len(unigram) + 1))
-        weights = np.hstack([targets, contexts, *[np.eye(width)] * context]).astype(np.float32)
+        targets = np.zeros((len(unigram) + len(class_bounds) - 1, width))
+        contexts = np.random.default_rng(0).normal(0, 0.05, (len(unigram) + 1, width))
+        weights = np.vstack([targets, contexts, *[np.eye(width)] * context]).astype(np.float32)
         return cls(unigram, class_bounds, context, weights)
 
     @cached_property
@@ -56,40 +59,42 @@ class LogBilinear:
 
     @property
     def position_matrices(self) -> np.ndarray:
-        """The matrices of all context positions as one, in a view that training may change."""
-        return self.weights[:, -self.context * len(self.weights) :]
+        """The matrices of all context positions one below the other."""
+        return self.weights[-self.context * self.weights.shape[1] :]
 
     def histories(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """For texts of these lengths, the columns of each symbol's context: a row per position."""
-        first_column = len(self.unigram) + len(self.class_unigram)
+        """For each symbol of texts of these lengths, the rows of its context vectors."""
+        first_row = len(self.unigram) + len(self.class_unigram)
         place = ranges(np.zeros_like(lengths), lengths)
         previous = [
             np.where(place >= back, np.roll(symbols, back), len(self.unigram))
             for back in range(1, self.context + 1)
         ]
-        return first_column + np.array(previous)
+        return first_row + np.column_stack(previous)
 
     def inputs(self, histories: np.ndarray) -> np.ndarray:
-        """The context vectors of each token, stacked into one column."""
-        return self.weights.take(histories, axis=1).reshape(-1, histories.shape[1])
+        """The context vectors of each token, side by side."""
+        return self.weights.take(histories, axis=0).reshape(len(histories), -1)
 
     def log_probabilities(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """The natural logarithm of each symbol's exactly normalised chance in its context."""
-        predicted = self.inputs(self.histories(symbols, lengths)).T @ self.position_matrices.T
+        histories = self.histories(symbols, lengths)
+        batches = np.array_split(histories, len(symbols) // _TOKENS_AT_ONCE + 1)
+        predicted = np.vstack([self.inputs(batch) @ self.position_matrices for batch in batches])
         classes = self.classes[symbols]
         logs = self._choose(predicted, len(self.unigram), self.class_unigram, classes)
         by_class = np.argsort(classes.astype(np.int16), kind="stable")
         for number, tokens in enumerate(np.split(by_class, np.bincount(classes).cumsum()[:-1])):
             first, end = self.class_bounds[number : number + 2]
-            prior = self.unigram[first:end]
-            logs[tokens] += self._choose(predicted[tokens], first, prior, symbols[tokens] - first)
+            own, prior = predicted.take(tokens, axis=0), self.unigram[first:end]
+            logs[tokens] += self._choose(own, first, prior, symbols[tokens] - first)
         return logs
 
     def _choose(
-        self, predicted: np.ndarray, first_column: int, prior: np.ndarray, chosen: np.ndarray
+        self, predicted: np.ndarray, first_row: int, prior: np.ndarray, chosen: np.ndarray
     ) -> np.ndarray:
         """The log-softmax of the chosen alternatives, from one matrix product per batch."""
-        vectors = self.weights[:, first_column : first_column + len(prior)].copy()
+        vectors = self.weights[first_row : first_row + len(prior)].T.copy()
         logs, step = np.log(prior)[chosen], max(1, _CELLS_AT_ONCE // len(prior))
         for batch in (slice(start, start + step) for start in range(0, len(chosen), step)):
             logits = predicted[batch] @ vectors
@@ -105,9 +110,13 @@ class NoiseContrastiveTrainer:
     def __init__(
         self, start: LogBilinear, learning_rate: float, noise: int, batch_tokens: int, seed: int
     ) -> None:
-        self.network = replace(start, weights=start.weights.copy())
-        self.uses = np.zeros(start.weights.shape[1], np.int64)
-        self._squares = np.ones(start.weights.shape[1], np.float32)
+        # A plain copy would keep the unpickled dtype, with which `np.add.at` is many times slower.
+        self.network = replace(start, weights=start.weights.astype(np.float32))
+        self.uses = np.zeros(len(start.weights), np.int64)
+        self._squares = np.ones(len(start.weights), np.float32)
+        # Two weights are added as one complex number, which halves the scattered additions.
+        self._pairs = self.network.weights.view(np.complex64).reshape(-1)
+        self._pairs_of_rows = np.arange(len(self._pairs)).reshape(len(start.weights), -1)
         self._rate, self._noise, self._batch_tokens = learning_rate, noise, batch_tokens
         self._random = np.random.default_rng(seed)
         self._cumulative = np.concatenate(([0], np.cumsum(start.unigram)))
@@ -115,16 +124,17 @@ class NoiseContrastiveTrainer:
     def learn(self, symbols: np.ndarray, lengths: np.ndarray) -> None:
         """Go once, in random order, through all symbols of texts of these lengths."""
         network, order = self.network, self._random.permutation(len(symbols))
-        histories = network.histories(symbols, lengths).take(order, axis=1)
-        columns = np.concatenate((histories, self._candidates(symbols[order])))
+        histories = network.histories(symbols, lengths).take(order, axis=0)
+        candidates = self._candidates(symbols[order])
         for start in range(0, len(symbols), self._batch_tokens):
-            batch = columns[:, start : start + self._batch_tokens].copy()
-            self._step(batch[: network.context], batch[network.context :])
-        self.uses += np.bincount(columns.ravel(), minlength=len(self.uses))
-        self.uses[-network.position_matrices.shape[1] :] += len(symbols)
+            batch = slice(start, start + self._batch_tokens)
+            self._step(histories[batch], candidates[:, batch].copy())
+        for rows in (histories, candidates):
+            self.uses += np.bincount(rows.ravel(), minlength=len(self.uses))
+        self.uses[-len(network.position_matrices) :] += len(symbols)
 
     def _candidates(self, symbols: np.ndarray) -> np.ndarray:
-        """Rows of columns: the real class, the real symbol, then unigram noise for each."""
+        """The rows of the real classes, of the real symbols, then of unigram noise for each."""
         network, shape = self.network, (self._noise, len(symbols))
         classes, class_starts = network.classes[symbols], self._cumulative[network.class_bounds]
         noise_classes = class_starts[1:-1].searchsorted(self._random.random(shape))
@@ -135,18 +145,18 @@ class NoiseContrastiveTrainer:
 
     def _step(self, histories: np.ndarray, candidates: np.ndarray) -> None:
         weights, matrices = self.network.weights, self.network.position_matrices
-        inputs, vectors = self.network.inputs(histories), weights.take(candidates, axis=1)
-        predicted = matrices @ inputs
-        errors = sigmoid(np.einsum("dkt,dt->kt", vectors, predicted) - math.log(self._noise))
+        inputs, vectors = self.network.inputs(histories), weights.take(candidates, axis=0)
+        predicted = inputs @ matrices
+        errors = sigmoid(np.einsum("ktd,td->kt", vectors, predicted) - math.log(self._noise))
         errors[:2] -= 1
-        by_predicted = np.einsum("dkt,kt->dt", vectors, errors)
-        self._descend(candidates, errors * predicted[:, None, :])
-        self._descend(histories, matrices.T @ by_predicted)
-        self._descend(np.arange(-matrices.shape[1], 0), by_predicted @ inputs.T / inputs.shape[1])
-
-    def _descend(self, columns: np.ndarray, gradients: np.ndarray) -> None:
-        columns, gradients = columns.ravel(), gradients.reshape(-1, columns.size)
-        np.add.at(self._squares, columns, np.einsum("dn,dn->n", gradients, gradients))
-        gradients *= -self._rate / np.sqrt(self._squares[columns])
-        for coordinate, steps in zip(self.network.weights, gradients, strict=True):
-            np.add.at(coordinate, columns, steps)
+        by_predicted = np.einsum("ktd,kt->td", vectors, errors)
+        self._descend(candidates, np.einsum("kt,td->ktd", errors, predicted))
+        self._descend(histories, by_predicted @ matrices.T)
+        self._descend(np.arange(-len(matrices), 0), inputs.T @ by_predicted / len(inputs))
+
+    def _descend(self, rows: np.ndarray, gradients: np.ndarray) -> None:
+        rows, gradients = rows.ravel(), gradients.reshape(rows.size, -1)
+        np.add.at(self._squares, rows, np.einsum("nd,nd->n", gradients, gradients))
+        steps = np.einsum("nd,n->nd", gradients, -self._rate / np.sqrt(self._squares[rows]))
+        pairs = self._pairs_of_rows.take(rows, axis=0)
+        np.add.at(self._pairs, pairs.ravel(), steps.ravel().view(np.complex64))
