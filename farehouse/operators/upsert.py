@@ -22,20 +22,22 @@ def matched(
     version: Sequence[str] = (),
     broadcast: bool = False,
 ) -> DataFrame:
-    """The incoming keys that are stored, per `by`: their `copies`, and whether any `is_outdated`.
+    """Lines that stand for the stored rows with an incoming key.
 
-    A stored row is outdated if `updated` would change it.
+    Each has the key, the `by` columns, its number of `copies`, and whether it `is_outdated`, so
+    that `updated` would change it. Before a shuffle, the copies of a key are reduced to one line.
     """
-    keys = incoming.select(key)
-    held = stored.join(F.broadcast(keys), key, "left_semi") if broadcast else stored
+    held, keys = _widened(stored, incoming).select(key, *by, *version), incoming.select(key)
+    if broadcast:
+        lines = held.withColumn("copies", F.lit(1).cast("long"))
+    else:
+        lines = held.groupBy(*held.columns).agg(F.count("*").alias("copies"))
     if not version:
-        counts = held.groupBy(key, *by).agg(F.count("*").alias("copies"))
-        found = counts if broadcast else counts.join(keys.distinct(), key, "left_semi")
+        found = lines.join(F.broadcast(keys) if broadcast else keys.distinct(), key, "left_semi")
         return found.withColumn("is_outdated", F.lit(True))
-    counts = _widened(held, incoming).groupBy(key, *by, *version).agg(F.count("*").alias("copies"))
     offers = incoming.select(key, F.struct(*version).alias("_offer"))
     outdated = _supersedes(F.col("_offer"), version).alias("is_outdated")
-    found = counts.join(F.broadcast(offers) if broadcast else offers, key)
+    found = lines.join(F.broadcast(offers) if broadcast else offers, key)
     return found.select(key, *by, "copies", outdated)
 
 

@@ -132,7 +132,7 @@ def test_an_upsert_keeps_repeats_and_takes_nulls(spark, broadcast):
     kept = updated(stored, incoming, "k", broadcast=broadcast)
     assert_same_rows(kept, [(1, "old", None), (2, None, 7), (2, None, 7)])
     matches = matched(stored, incoming, "k", broadcast=broadcast)
-    assert_same_rows(matches, [(2, 2, True)])
+    assert_same_rows(matches.groupBy("k", "is_outdated").sum("copies"), [(2, True, 2)])
     assert_same_rows(unmatched(matches, incoming, "k", broadcast=broadcast), [(3, "new", 8)])
 
 
