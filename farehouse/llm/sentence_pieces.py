@@ -5,10 +5,10 @@ streaming search in `viterbi`, whose time is linear even in a text without any s
 byte-pair models give the library's ids; user-defined symbols count as ordinary pieces.
 """
 
-import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +25,8 @@ from farehouse.sources.storage import Storage
 # The character that stands for a space inside pieces.
 _SPACE = "▁"
 
+_CONTINUATION_BYTES = slice(0x80, 0xC0)
+
 # Each distinct word of a block is looked up once, so large blocks save work.
 _BLOCK_BYTES = 2 * 2**20
 
@@ -131,7 +133,7 @@ class _Codec:
         self._surfaces = pa.array(surfaces, pa.binary())
         scores = {piece: library.get_score(number) for piece, number in self._ids.items()}
         self._search = (UnigramViterbi if _is_unigram(library) else PairViterbi)(scores)
-        self._words_stand_alone = not any(re.search(f"[^{_SPACE}]{_SPACE}", x) for x in scores)
+        self._always_cut = _sure_boundaries(scores)
         self._recent = _RecentWords(self._word_ids)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -139,17 +141,14 @@ class _Codec:
         words, first_words = self._split([self._normalize(x).encode() for x in texts.to_pylist()])
         distinct = words.dictionary_encode()
         ids, lengths = from_lists(self._recent.ids_of(distinct.dictionary).take(distinct.indices))
-        return ids, np.diff(bounds_of(lengths)[first_words])
+        return self._single_unknowns(ids, bounds_of(lengths)[first_words])
 
     def _split(self, texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
-        """Cut before each run of spaces if no piece spans that point, so that all paths meet."""
+        """Cut into words wherever no piece can span the boundary, so that all paths meet there."""
         content, text_bounds = b"".join(texts), bounds_of(list(map(len, texts)))
         is_cut = np.zeros(len(content) + 1, bool)
-        if self._words_stand_alone:
-            data, (first, second, third) = np.frombuffer(content, np.uint8), _SPACE.encode()
-            is_space = (data[:-2] == first) & (data[1:-1] == second) & (data[2:] == third)
-            spaces = np.flatnonzero(is_space)
-            is_cut[spaces[np.diff(spaces, prepend=-4) > 3]] = True
+        data = np.frombuffer(content, np.uint8).astype(np.uint16)
+        is_cut[1:-1] = self._always_cut[256 * data[:-1] + data[1:]]
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut).astype(np.int32)
         buffers = pa.py_buffer(cuts), pa.py_buffer(content)
@@ -162,10 +161,16 @@ class _Codec:
                 ids.append(self._ids[piece])
             elif self._byte_ids:
                 ids.extend(self._byte_ids[byte] for byte in piece.encode())
-            elif not ids or ids[-1] != self._unknown:
+            else:
                 ids.append(self._unknown)
         return ids
 
+    def _single_unknowns(self, ids: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Let one id stand for a run of unknown characters within a text, and count what stays."""
+        unknown = np.flatnonzero(ids == self._unknown)
+        repeats = np.setdiff1d(unknown[1:][np.diff(unknown) == 1], bounds)
+        return np.delete(ids, repeats), np.diff(bounds - repeats.searchsorted(bounds))
+
     def decode(self, ids: np.ndarray, counts: np.ndarray) -> list[str]:
         """The text of each run of ids."""
         valid = np.where((ids >= 0) & (ids < len(self._surfaces)), ids, self._unknown)
@@ -175,6 +180,15 @@ class _Codec:
         return [text.removeprefix(added).decode(errors="replace") for text in joined]
 
 
+def _sure_boundaries(pieces: Iterable[str]) -> np.ndarray:
+    """For every two bytes, as 256 * first + second: whether pieces must part between them."""
+    apart = np.ones((256, 256), bool)
+    apart[:, _CONTINUATION_BYTES] = False
+    for within_a_piece in {pair for piece in pieces for pair in pairwise(piece.encode())}:
+        apart[within_a_piece] = False
+    return apart.ravel()
+
+
 def _is_unigram(library: SentencePieceProcessor) -> bool:
     """The library does not tell the kind of a model, but ranks cuttings only for this one."""
     try:

@@ -1,71 +1,97 @@
 """Cut a stream of characters into vocabulary pieces by Viterbi search, in a sliding window."""
 
 from abc import ABC, abstractmethod
-from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping
-from functools import lru_cache
+from dataclasses import dataclass, field
 from itertools import pairwise
 
 # The best path to a boundary: its score and its last piece, whose length is the backpointer.
 Path = tuple[float, str]
 
-# How many steps of the search, and how many verdicts on two neighbouring pieces, are remembered.
-_REMEMBERED_STEPS = 2**16
-_REMEMBERED_PAIRS = 2**19
+# How many steps, and verdicts on neighbouring pieces, are remembered before all are forgotten.
+_MOST_REMEMBERED = 2**19
 
 # How far below the rarest piece SentencePiece scores a character that is in no piece.
 _UNKNOWN_PENALTY = 10.0
 
 
+@dataclass(slots=True)
+class _Piece:
+    """A piece, the place in the window where it starts, and which pieces it is known to follow."""
+
+    text: str
+    score: float
+    start: int
+    may_follow: dict[str, bool] = field(default_factory=dict)
+
+
+@dataclass(slots=True)
+class _Tail:
+    """The longest end of the text that begins a piece, and the pieces that end with it."""
+
+    text: str
+    pieces: list[_Piece]
+    after: dict[str, "_Tail"] = field(default_factory=dict)
+
+
 class StreamingViterbi(ABC):
     """Keeps one best path per boundary and gives out pieces as soon as they are certain."""
 
     def __init__(self, scores: Mapping[str, float]) -> None:
         self._scores = scores
+        self._unknown_score = min(scores.values(), default=0.0) - _UNKNOWN_PENALTY
         self._longest = max(map(len, scores), default=1)
-        self._unfinished = {piece[:end] for piece in scores for end in range(1, len(piece))}
-        self._read = lru_cache(_REMEMBERED_STEPS)(self._read)
+        self._beginnings = {piece[: end + 1] for piece in scores for end in range(len(piece))}
+        self._tails, self._remembered = {"": _Tail("", [])}, 0
 
     def pieces(self, characters: Iterable[str]) -> Iterator[str]:
         """The pieces of the best path. A character that no piece covers comes out alone.
 
-        A later piece can only start within the unfinished end of the text, which is shorter than
-        the longest piece. Once the paths to all those boundaries pass through one earlier boundary,
+        A later piece can only start within the tail of the text, which is no longer than the
+        longest piece. Once the paths to all those boundaries pass through one earlier boundary,
         everything before it is committed and leaves the window.
         """
-        window, unfinished, next_check = [(0.0, "")], "", self._longest
-        read, best_path = self._read, self._best_path
+        window, tail, next_check = [(0.0, "")], self._tails[""], self._longest
         for character in characters:
-            unfinished, ending = read(unfinished + character)
-            window.append(best_path(window, ending))
+            tail = tail.after.get(character) or self._step(tail, character)
+            window.append(self._best_path(window, tail.pieces))
             if len(window) > next_check:
-                meeting = _meeting_point(window, len(unfinished) + 1)
+                meeting = _meeting_point(window, len(tail.text) + 1)
                 yield from _traced_back(window, meeting)
                 del window[:meeting]
                 next_check = max(self._longest, 2 * len(window))
         yield from _traced_back(window, len(window) - 1)
 
-    def _read(self, tail: str) -> tuple[str, tuple[str, ...]]:
-        """The longest end of `tail` that may yet grow into a piece, and the pieces that end it."""
-        ends = [tail[start:] for start in range(len(tail))]
-        unfinished = next((end for end in ends if end in self._unfinished), "")
-        return unfinished, tuple(end for end in ends if end in self._scores or len(end) == 1)
-
     @abstractmethod
-    def _best_path(self, window: list[Path], ending: tuple[str, ...]) -> Path:
+    def _best_path(self, window: list[Path], pieces: list[_Piece]) -> Path:
         """Choose among the pieces that end at the next boundary, which come longest first."""
 
+    def _step(self, tail: _Tail, character: str) -> _Tail:
+        self._make_room()
+        return tail.after.setdefault(character, self._tail_of(tail.text + character))
+
+    def _tail_of(self, text: str) -> _Tail:
+        while len(text) > 1 and text not in self._beginnings:
+            text = text[1:]
+        if text not in self._tails:
+            whole = _Piece(text, self._scores.get(text, self._unknown_score), -len(text))
+            own = [whole] if text in self._scores or len(text) == 1 else []
+            self._tails[text] = _Tail(text, own + self._tail_of(text[1:]).pieces)
+        return self._tails[text]
+
+    def _make_room(self) -> None:
+        self._remembered += 1
+        if self._remembered % _MOST_REMEMBERED == 0:
+            for tail in self._tails.values():
+                tail.after.clear()
+            self._tails = {"": _Tail("", [])}
+
 
 class UnigramViterbi(StreamingViterbi):
     """For unigram models: the path whose pieces have the highest sum of scores."""
 
-    def __init__(self, scores: Mapping[str, float]) -> None:
-        super().__init__(scores)
-        self._unknown = min(scores.values(), default=0.0) - _UNKNOWN_PENALTY
-
-    def _best_path(self, window: list[Path], ending: tuple[str, ...]) -> Path:
-        score = self._scores.get
-        paths = ((window[-len(piece)][0] + score(piece, self._unknown), piece) for piece in ending)
+    def _best_path(self, window: list[Path], pieces: list[_Piece]) -> Path:
+        paths = ((window[piece.start][0] + piece.score, piece.text) for piece in pieces)
         return max(paths, key=lambda path: path[0])
 
 
@@ -77,27 +103,17 @@ class PairViterbi(StreamingViterbi):
     reaches each boundary.
     """
 
-    def __init__(self, scores: Mapping[str, float]) -> None:
-        super().__init__(scores)
-        self._verdicts: dict[str, dict[str, bool]] = defaultdict(dict)
-        self._judged = 0
-
-    def _best_path(self, window: list[Path], ending: tuple[str, ...]) -> Path:
-        for piece in ending[:-1]:
-            previous = window[-len(piece)][1]
-            allowed = self._verdicts[previous].get(piece)
+    def _best_path(self, window: list[Path], pieces: list[_Piece]) -> Path:
+        for piece in pieces:
+            previous = window[piece.start][1]
+            allowed = piece.start == -1 or piece.may_follow.get(previous)
             if allowed or (allowed is None and self._judge(previous, piece)):
-                return 0.0, piece
-        return 0.0, ending[-1]
-
-    def _judge(self, previous: str, piece: str) -> bool:
-        self._judged += 1
-        if self._judged % _REMEMBERED_PAIRS == 0:
-            self._verdicts.clear()
-        return self._verdicts[previous].setdefault(piece, self._may_follow(previous, piece))
+                break
+        return 0.0, piece.text
 
-    def _may_follow(self, previous: str, piece: str) -> bool:
-        parts = list(previous + piece)
+    def _judge(self, previous: str, piece: _Piece) -> bool:
+        self._make_room()
+        parts = list(previous + piece.text)
         while merges := [
             (-self._scores[left + right], at)
             for at, (left, right) in enumerate(pairwise(parts))
@@ -105,7 +121,7 @@ class PairViterbi(StreamingViterbi):
         ]:
             at = min(merges)[1]
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return parts[-1] == piece
+        return piece.may_follow.setdefault(previous, parts[-1] == piece.text)
 
 
 def _meeting_point(window: list[Path], alive: int) -> int:
