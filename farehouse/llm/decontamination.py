@@ -34,7 +34,8 @@ from farehouse.operators.frames import union_all
 from farehouse.operators.joins import broadcast_if_small, total_bytes
 from farehouse.scratch import scratch_folder, stored_copy, temporary_folder
 
-SEGMENT_BYTES = 8 * 2**20
+# The text of one segment. Building it takes about fifteen times as much memory.
+SEGMENT_BYTES = 4 * 2**20
 
 # Test items are broadcast in blocks of about this size; each block is one pass over the index.
 ITEM_BLOCK_BYTES = 4 * 2**20

@@ -1,6 +1,5 @@
 """Where texts use the terms of a lexicon, and whether the words around them quote or attack."""
 
-from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -9,6 +8,7 @@ import pyarrow.compute as pc
 
 from farehouse.llm.levenshtein import MAX_EDITS, FuzzyLexicon
 from farehouse.llm.words import ALPHANUMERIC, Words
+from farehouse.llm.worker import kept_in_worker
 
 # English, German, French and Spanish words that speak to someone.
 ADDRESSING_WORDS = "you your yourself du dich dein deine tu toi vous tú eres usted".split()
@@ -50,7 +50,7 @@ def find_mentions(
     texts: pa.Array, terms: tuple[str, ...], harmless: frozenset[str], max_edits: int = MAX_EDITS
 ) -> Mentions:
     """Every word that is one of the terms or a misspelling of one, unless it is `harmless`."""
-    words, nearest = plain_words(texts), _lexicon(terms, max_edits).nearest
+    words, nearest = plain_words(texts), kept_in_worker(FuzzyLexicon, terms, max_edits).nearest
     encoded = words.strings().dictionary_encode()
     found = np.full((len(encoded.dictionary), 2), -1)
     for number, word in enumerate(encoded.dictionary.to_pylist()):
@@ -63,11 +63,6 @@ def find_mentions(
     return Mentions(words.owners[at], written, term, edits, _context_weights(words, encoded, at))
 
 
-@lru_cache(maxsize=1)
-def _lexicon(terms: tuple[str, ...], max_edits: int) -> FuzzyLexicon:
-    return FuzzyLexicon(terms, max_edits)
-
-
 def _context_weights(words: Words, encoded: pa.DictionaryArray, at: np.ndarray) -> np.ndarray:
     """From 1 for plain abuse down to almost 0 for a reported quotation.
 

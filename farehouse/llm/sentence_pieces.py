@@ -7,7 +7,6 @@ byte-pair models give the library's ids; user-defined symbols count as ordinary
 
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
-from functools import lru_cache
 from itertools import pairwise
 
 import numpy as np
@@ -20,6 +19,7 @@ from sentencepiece import SentencePieceProcessor
 from farehouse.llm.arrays import bounds_of, from_lists, to_lists
 from farehouse.llm.tasks import Arrays, with_block_fields, with_text_fields
 from farehouse.llm.viterbi import PairViterbi, UnigramViterbi
+from farehouse.llm.worker import kept_in_worker
 from farehouse.sources.storage import Storage
 
 # The character that stands for a space inside pieces.
@@ -58,7 +58,7 @@ class PieceTokenizer:
         """
 
         def encode_block(texts: pa.Array) -> Arrays:
-            codec = _codec(self.model)
+            codec = self._codec()
             ids, counts = codec.encode(texts)
             same = pc.equal(pa.array(codec.decode(ids, counts), texts.type), texts)
             return {"ids": to_lists(ids, counts), "n_tokens": counts, "round_trip": same}
@@ -70,7 +70,7 @@ class PieceTokenizer:
         """Add only `n_tokens`, so that the ids never leave the task."""
 
         def count_block(texts: pa.Array) -> Arrays:
-            return {"n_tokens": _codec(self.model).encode(texts)[1]}
+            return {"n_tokens": self._codec().encode(texts)[1]}
 
         return with_text_fields(docs, count_block, "n_tokens long", _BLOCK_BYTES)
 
@@ -82,11 +82,14 @@ class PieceTokenizer:
         """
 
         def decode_block(lists: pa.Array) -> Arrays:
-            return {"text": _codec(self.model).decode(*from_lists(lists))}
+            return {"text": self._codec().decode(*from_lists(lists))}
 
         ids = F.col("ids").cast("array<long>")
         return with_block_fields(encoded, ids, decode_block, "text string")
 
+    def _codec(self) -> "_Codec":
+        return kept_in_worker(_Codec, self.model)
+
 
 class _RecentWords:
     """The ids of the words met most recently, packed into Arrow arrays to take little memory."""
@@ -195,8 +198,3 @@ def _is_unigram(library: SentencePieceProcessor) -> bool:
         return bool(library.nbest_encode_as_ids("a", 2))
     except RuntimeError:
         return False
-
-
-@lru_cache(maxsize=1)
-def _codec(model: bytes) -> _Codec:
-    return _Codec(model)

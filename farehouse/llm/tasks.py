@@ -21,6 +21,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from farehouse.llm.arrays import chunks
+from farehouse.llm.worker import finish_task
 from farehouse.scratch import shared_folder
 from farehouse.sources.storage import Storage
 
@@ -71,10 +72,9 @@ def with_block_fields(
 
     @F.arrow_udf(StructType.fromDDL(schema))
     def block_fields(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for values in batches:
+        for values in _as_task(batches):
             for block in _blocks(values, block_size):
                 yield record_batch(compute(values[block]), fields).to_struct_array()
-        _release_memory()
 
     # The mark only keeps the optimiser from running the function again for a filter on its result.
     holder = f"fields_{uuid.uuid4().hex}"
@@ -100,9 +100,9 @@ def map_blocks(
     fields = arrow_schema(schema)
 
     def partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks = (rows[block] for rows in batches for block in _blocks(rows["text"], block_bytes))
-        yield from (record_batch(columns, fields) for columns in work(blocks))
-        _release_memory()
+        arriving = _as_task(batches)
+        blocks = (rows[block] for rows in arriving for block in _blocks(rows["text"], block_bytes))
+        return (record_batch(columns, fields) for columns in work(blocks))
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text())
     return texts.mapInArrow(partition, schema)
@@ -115,17 +115,20 @@ def _prepare(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_BYTES, "8m")
 
 
+def _as_task(batches: Iterator) -> Iterator:
+    """Pass the batches on, and tidy up the worker after the last one, if there was any."""
+    batch = None
+    for batch in batches:
+        yield batch
+    if batch is not None:
+        finish_task()
+
+
 def _blocks(values: pa.Array, block_size: int) -> Iterator[slice]:
     length = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
     return chunks(np.asarray(length(values).fill_null(0)) + _ROW_BYTES, block_size)
 
 
-def _release_memory() -> None:
-    """Workers are reused, so hand back what the allocators would keep for another kind of task."""
-    pa.default_memory_pool().release_unused()
-    pa.system_memory_pool().release_unused()
-
-
 def arrow_schema(schema: str) -> pa.Schema:
     """The Arrow form of a schema in Spark's notation."""
     return to_arrow_schema(StructType.fromDDL(schema))
