@@ -5,6 +5,9 @@ filter of Bayardo, Ma and Srikant, "Scaling Up All Pairs Similarity Search", 200
 shingle is led by the first row that has it among its rarest, and the rows under one leader form a
 block. Only blocks are multiplied, and a large one is cut into tiles of bounded size. Pairs exist
 only as cells of a tile; what leaves it is one line per linked row.
+
+A large block is mostly near copies of one text. Those that are proven to link with each other (see
+`cliques`) are counted by a sum, and are multiplied only with the rest of the block.
 """
 
 from dataclasses import dataclass
@@ -16,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.llm.arrays import bounds_of, chunks, from_lists, owners_of, ranges
+from farehouse.llm.cliques import find_cliques
 from farehouse.llm.skew import join_counted
 from farehouse.llm.tasks import supply_library
 from farehouse.scratch import Store
@@ -53,6 +57,11 @@ class Tiling:
     rows: int = 1024
     shingles: int = 2**19
 
+    def stripes(self, n_rows: Column, n_shingles: Column) -> Column:
+        """How many sides so many rows and shingles fill."""
+        load = F.greatest(n_rows / self.rows, n_shingles / self.shingles)
+        return F.least(F.ceil(load), n_rows)
+
 
 def link_rows(matrix: DataFrame, threshold: Threshold, tiling: Tiling, store: Store) -> DataFrame:
     """Find all similar rows of a stored matrix (row_id, size, weight, shared).
@@ -68,11 +77,15 @@ def link_rows(matrix: DataFrame, threshold: Threshold, tiling: Tiling, store: St
         left, right = (np.flatnonzero(stripes == stripe.as_py()) for stripe in key[1:])
         return _summarised(tile, *_linked_pairs(tile, left, right, threshold))
 
-    placed = _striped(_blocks(matrix, threshold, store), tiling, store).join(matrix, "row_id")
+    blocks = _blocks(matrix, threshold, store)
+    cliques = find_cliques(matrix, _crowds(blocks, tiling, store), threshold.reached, store)
+    marked = blocks.join(cliques.select("row_id", "clique"), "row_id", "left")
+    placed = _striped(marked, tiling, store).join(matrix, "row_id")
     tiles = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("stripes") - 1)))
     sides = {"low": F.least("stripe", "other"), "high": F.greatest("stripe", "other")}
     grouped = tiles.withColumns(sides).drop("other", "stripes").groupBy("leader", *sides)
-    return grouped.applyInArrow(multiply, "row_id long, root long, linked_weight long")
+    multiplied = grouped.applyInArrow(multiply, "row_id long, root long, linked_weight long")
+    return multiplied.unionByName(cliques.withColumnRenamed("clique", "root"))
 
 
 def _blocks(matrix: DataFrame, threshold: Threshold, store: Store) -> DataFrame:
@@ -93,31 +106,73 @@ def _blocks(matrix: DataFrame, threshold: Threshold, store: Store) -> DataFrame:
     return store(members.select("leader", "row_id", "n_shared", earlier))
 
 
+def _crowds(blocks: DataFrame, tiling: Tiling, store: Store) -> DataFrame:
+    """The rows of blocks that need several tiles, each with the leader of its largest, `crowd`."""
+    stripes = tiling.stripes(F.count("*"), F.sum("n_shared")).alias("stripes")
+    sizes = blocks.groupBy("leader").agg(F.count("*").alias("n_rows"), stripes)
+    large = store(sizes.where(F.col("stripes") > 1))
+    members = join_counted(blocks, large, "leader", count="n_rows", spread_by="row_id")
+    largest = F.max(F.struct("n_rows", "leader"))["leader"]
+    return store(members.groupBy("row_id").agg(largest.alias("crowd")))
+
+
 def _striped(blocks: DataFrame, tiling: Tiling, store: Store) -> DataFrame:
-    """Deal the rows of each block into as many stripes as its size asks for."""
-    load = F.greatest(F.count("*") / tiling.rows, F.sum("n_shared") / tiling.shingles)
-    sizes = blocks.groupBy("leader").agg(
-        F.count("*").alias("n_rows"), F.least(F.ceil(load), F.count("*")).alias("stripes")
+    """Give each row of a block a `stripe`, which has to meet the block's first `stripes`.
+
+    The stripes of the core come last and need not meet each other.
+    """
+    layouts = store(_layouts(blocks, tiling))
+    sized = join_counted(blocks, layouts, "leader", count="n_rows", spread_by="row_id")
+    outer, inner, draw = F.col("outer"), F.col("inner"), F.xxhash64("row_id", "leader")
+    in_core = F.col("clique") == F.col("core")
+    return sized.where(outer > 0).select(
+        "leader",
+        "row_id",
+        "earlier",
+        F.coalesce("clique", "row_id").alias("clique"),
+        F.when(in_core, outer).otherwise(outer + inner).alias("stripes"),
+        F.when(in_core, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer)).alias("stripe"),
+    )
+
+
+def _layouts(blocks: DataFrame, tiling: Tiling) -> DataFrame:
+    """Per block: its `core`, the `inner` stripes that this fills and the `outer` ones of the rest.
+
+    The core is the block's largest clique. A mixed block that fits one tile is cheaper without.
+    """
+    n_rows, n_shared = F.col("n_rows"), F.col("n_shared")
+    shingles = F.sum(n_shared).alias("n_shared")
+    parts = blocks.groupBy("leader", "clique").agg(F.count("*").alias("n_rows"), shingles)
+    clique = F.when(F.col("clique").isNotNull(), F.struct(n_rows, n_shared, "clique"))
+    sizes = parts.groupBy("leader").agg(
+        F.sum(n_rows).alias("n_rows"), shingles, F.max(clique).alias("largest")
+    )
+    saves_work = (tiling.stripes(n_rows, n_shared) > 1) | (F.col("largest.n_rows") == n_rows)
+    core = F.when(saves_work, F.col("largest"))
+    core_rows, core_shared = (F.coalesce(core[name], F.lit(0)) for name in ("n_rows", "n_shared"))
+    return sizes.select(
+        "leader",
+        "n_rows",
+        core["clique"].alias("core"),
+        tiling.stripes(core_rows, core_shared).alias("inner"),
+        tiling.stripes(n_rows - core_rows, n_shared - core_shared).alias("outer"),
     )
-    sized = join_counted(blocks, store(sizes), "leader", count="n_rows", spread_by="row_id")
-    stripe = F.pmod(F.xxhash64("row_id", "leader"), F.col("stripes")).alias("stripe")
-    return sized.select("leader", "row_id", "earlier", "stripes", stripe)
 
 
 def _linked_pairs(
     tile: pa.Table, left: np.ndarray, right: np.ndarray, threshold: Threshold
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The similar pairs between two sides of a tile, leaving out those of an earlier block."""
+    """The similar pairs between two sides of a tile that no clique or earlier block has."""
 
     def product(name: str) -> np.ndarray:
         return incidence_product(tile[name].take(left), tile[name].take(right))
 
-    sizes = np.asarray(tile["size"])
+    sizes, cliques = np.asarray(tile["size"]), np.asarray(tile["clique"])
     pair_sizes = sizes[left, None], sizes[right]
     open_pairs = threshold.reached(np.minimum(*pair_sizes), *pair_sizes)
     if np.array_equal(left, right):
         open_pairs = np.triu(open_pairs, 1)
-    open_pairs &= product("earlier") == 0
+    open_pairs &= (cliques[left, None] != cliques[right]) & (product("earlier") == 0)
     rows, columns = open_pairs.any(axis=1), open_pairs.any(axis=0)
     left, right, open_pairs = left[rows], right[columns], open_pairs[rows][:, columns]
     linked = open_pairs & threshold.reached(product("shared"), sizes[left, None], sizes[right])

@@ -11,8 +11,10 @@ from farehouse.limits import BROADCAST_BYTES, HOT_KEY_ROWS
 from farehouse.llm import duckdb_sql, queries
 from farehouse.llm.components import connected_components
 from farehouse.llm.jaccard import drop_near_duplicates, jaccard_classes
-from farehouse.llm.overlaps import Tiling, incidence_product
+from farehouse.llm.overlaps import Threshold, Tiling, incidence_product, link_rows
+from farehouse.scratch import stored_copy
 from tests.compare import assert_matches_sql, assert_same_rows, duckdb_over
+from tests.event_log import measured_shuffles
 from tests.llm.texts import (
     DOCUMENT,
     NON_SPACE,
@@ -76,6 +78,31 @@ def test_other_widths_and_thresholds_equal_brute_force(spark):
     assert_same_rows(found.drop("n_rows"), plain_classes(rows, 2, 55))
 
 
+def test_crowds_with_close_and_distant_members_equal_brute_force(spark):
+    draw, texts = random.Random(1), []
+    for original in (prose(1, 200), f"{prose(1, 200)} {prose(2, 30)}", prose(3, 120)):
+        for _ in range(90):
+            split = original.split()
+            for at in draw.sample(range(0, len(split), 6), draw.choice([1, 1, 2, 2, 3, 5])):
+                split[at] = "edited"
+            texts.append(" ".join(split))
+    rows = list(zip(draw.sample(range(1000), len(texts)), texts, strict=True))
+    found = jaccard_classes(frame(spark, DOCUMENT, rows), tiling=Tiling(rows=16))
+    assert_same_rows(found.drop("n_rows"), plain_classes(rows, 5, 80))
+
+
+def test_a_large_group_of_close_copies_is_not_multiplied_with_itself(spark, tmp_path):
+    count, common = 4000, list(range(-20, 0))
+    rows = [(row, 22, 1, [row, row + 1, *common]) for row in range(count)]
+    schema = "row_id bigint, size bigint, weight bigint, shared array<bigint>"
+    matrix = stored_copy(spark.createDataFrame(rows, schema))
+    with measured_shuffles(spark, tmp_path) as shuffled:
+        lines = link_rows(matrix, Threshold(80), Tiling(rows=8), stored_copy).collect()
+    assert_same_rows(lines, [(row, 0, count - 1) for row in range(count)])
+    # Tiles would take 500 copies of each row.
+    assert shuffled.records < 50 * count
+
+
 def test_one_row_of_each_class_stays_and_very_long_texts_are_compared_whole(spark):
     long, tail = prose(1, 150_000), prose(2, 50_000)
     kept = [(1, long), (2, f"{long} {tail}"), (4, "twice"), (5, None), (6, ""), (None, "twice")]
