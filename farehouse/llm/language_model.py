@@ -6,7 +6,7 @@ All others share one symbol, whose probability they divide by their smoothed cou
 normalised over the entire training vocabulary plus one unknown token.
 
 That vocabulary grows with the corpus and stays a table. Only tokens above a fixed share of all
-tokens go to the tasks, which bounds their number; the rest is looked up by a join.
+tokens go to the tasks, which bounds their number; the rest is looked up by a salted join.
 """
 
 import math
@@ -25,6 +25,7 @@ from farehouse.llm.arrays import bounds_of, from_lists, to_lists
 from farehouse.llm.log_bilinear import LogBilinear, NoiseContrastiveTrainer
 from farehouse.llm.tasks import Arrays, map_blocks
 from farehouse.llm.words import NON_SPACE, Words
+from farehouse.operators.joins import left_join_salted
 from farehouse.scratch import stored_copy
 
 # What is added to every count, and to that of the unknown token.
@@ -113,8 +114,9 @@ class LanguageModel:
         """
         numbered = self._scored_in_task(docs).withColumn("row", F.monotonically_increasing_id())
         rows = stored_copy(numbered)
-        # No unlisted token is frequent in training; adaptive execution splits one that is so here.
-        found = rows.select("row", F.explode("unlisted").alias("token")).join(self.counts, "token")
+        # A token that was rare or absent in training may still fill the texts that are scored.
+        uses = rows.select("row", F.explode("unlisted").alias("token"))
+        found = left_join_salted(uses, self.counts, "token").dropna(subset="count")
         looked_up = found.groupBy("row").agg(
             F.count("*").alias("n_found"),
             F.sum(F.log10(1 + F.col("count") / SMOOTHING)).alias("raised_by"),

@@ -7,6 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from farehouse.limits import HOT_KEY_ROWS
 from farehouse.llm import queries
 from farehouse.llm.language_model import LanguageModel, Training
 from farehouse.llm.log_bilinear import LogBilinear, NoiseContrastiveTrainer
@@ -48,6 +49,15 @@ def test_scores_on_odd_rows_are_exact_when_few_counts_reach_the_tasks(spark):
     assert_same_rows(scored.drop("score"), plain_base_scores(texts, rows))
 
 
+def test_tokens_that_are_frequent_only_in_the_scored_texts_are_salted_exactly(spark, configure):
+    texts = ["the " * 200 + "seldom"]
+    model = LanguageModel.fit(documents(spark, texts), Training(listed_tokens=4, slices=1))
+    configure(HOT_KEY_ROWS.setting, 7)
+    rows = [(n, "the " + "seldom unseen " * n) for n in range(30)]
+    scored = model.score(frame(spark, DOCUMENT, rows))
+    assert_same_rows(scored.drop("score"), plain_base_scores(texts, rows))
+
+
 def test_a_model_without_training_rows_knows_nothing(spark):
     model = LanguageModel.fit(documents(spark, []), Training(slices=1))
     assert_same_rows(model.score(documents(spark, ["a b"])), [(0, 3, 0, 0.0, 0.0)])
