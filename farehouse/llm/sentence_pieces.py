@@ -19,7 +19,7 @@ from sentencepiece import SentencePieceProcessor
 from farehouse.llm.arrays import bounds_of, from_lists, to_lists
 from farehouse.llm.tasks import Arrays, with_block_fields, with_text_fields
 from farehouse.llm.viterbi import PairViterbi, UnigramViterbi
-from farehouse.llm.worker import kept_in_worker
+from farehouse.llm.worker import kept_in_worker, release_memory
 from farehouse.sources.storage import Storage
 
 # The character that stands for a space inside pieces.
@@ -27,9 +27,6 @@ _SPACE = "▁"
 
 _CONTINUATION_BYTES = slice(0x80, 0xC0)
 
-# Each distinct word of a block is looked up once, so large blocks save work.
-_BLOCK_BYTES = 2 * 2**20
-
 # The text of the words whose ids a Python worker remembers: about half a million of them.
 _CACHED_BYTES = 6 * 2**20
 
@@ -64,7 +61,7 @@ class PieceTokenizer:
             return {"ids": to_lists(ids, counts), "n_tokens": counts, "round_trip": same}
 
         schema = "ids array<int>, n_tokens long, round_trip boolean"
-        return with_text_fields(docs, encode_block, schema, _BLOCK_BYTES)
+        return with_text_fields(docs, encode_block, schema)
 
     def count(self, docs: DataFrame) -> DataFrame:
         """Add only `n_tokens`, so that the ids never leave the task."""
@@ -72,7 +69,7 @@ class PieceTokenizer:
         def count_block(texts: pa.Array) -> Arrays:
             return {"n_tokens": self._codec().encode(texts)[1]}
 
-        return with_text_fields(docs, count_block, "n_tokens long", _BLOCK_BYTES)
+        return with_text_fields(docs, count_block, "n_tokens long")
 
     def decode(self, encoded: DataFrame) -> DataFrame:
         """Add the `text` of each list of `ids`; a null or empty list gives the empty text.
@@ -141,6 +138,7 @@ class _Codec:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and how many each text has."""
+        release_memory()
         words, first_words = self._split([self._normalize(x).encode() for x in texts.to_pylist()])
         distinct = words.dictionary_encode()
         ids, lengths = from_lists(self._recent.ids_of(distinct.dictionary).take(distinct.indices))

@@ -22,11 +22,16 @@ def kept_in_worker(build: Callable[..., T], *arguments: Hashable) -> T:
 
 
 def finish_task() -> None:
-    """Drop what the task has not used, and hand back the memory that the allocators hold on to."""
+    """Drop what the task has not used, and hand its memory back."""
     if unused := _kept.keys() - _used_by_task:
         for key in unused:
             del _kept[key]
         gc.collect()
     _used_by_task.clear()
+    release_memory()
+
+
+def release_memory() -> None:
+    """Hand back to the system the free memory that the allocators hold on to."""
     pa.default_memory_pool().release_unused()
     pa.system_memory_pool().release_unused()
