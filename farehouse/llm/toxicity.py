@@ -7,6 +7,7 @@ which is the cue's weight times that of its worst context, and the score is the
 
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.functions.numbers import sum_or_zero
+from farehouse.llm.arrays import from_lists, owners_of, to_lists
 from farehouse.llm.labels import labelled_sample
 from farehouse.llm.levenshtein import MAX_EDITS
 from farehouse.llm.mentions import find_mentions, plain_words
@@ -34,6 +36,9 @@ _MIN_WEIGHT = 0.1
 _FITTING_STEPS = 200
 _PRIOR_DOCUMENTS = 1.0
 
+# Up to this many uses of cues are collected for fitting. With more, tasks make the same sums.
+_CUES_IN_MEMORY = 2**21
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -64,24 +69,24 @@ class ToxicityModel:
         *,
         label: str = "toxic",
         sample_rows: int = 50_000,
-        max_terms: int = 2_000,
     ) -> "ToxicityModel":
-        """Learn up to `max_terms` terms and their weights from at most `sample_rows` documents.
+        """Learn terms and their weights from at most `sample_rows` documents.
 
-        Words that are far more common in toxic documents are tried first. Those that explain
-        nothing beyond the others go; then the misspellings of the rest are weighed. Without toxic
-        examples there are no terms.
+        Equal texts with the same label weigh as one. All words that are far more common in toxic
+        texts are tried first. Those that explain nothing beyond the others go; then the
+        misspellings of the rest are weighed. Without toxic examples there are no terms.
         """
-        with temporary_copy(labelled_sample(docs, labels, label, sample_rows)) as sample:
-            is_toxic = _collected(sample.drop("text")).set_index("doc_id")["label"] == 1
-            suspects = cls.from_lexicon(dict.fromkeys(_suspect_words(sample, max_terms), 0.0))
-            tried = suspects._weighed(_collected(suspects.mentions(sample, max_edits=0)), is_toxic)
+        drawn = labelled_sample(docs, labels, label, sample_rows)
+        distinct = drawn.groupBy("label", "text").agg(
+            F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")
+        )
+        with temporary_copy(distinct) as sample:
+            suspects = cls.from_lexicon(dict.fromkeys(_suspect_words(sample), 0.0))
+            tried = suspects._weighed(sample, max_edits=0)
             lexicon = zip(tried.terms, tried.weights[:, 0], strict=True)
             model = cls.from_lexicon({term: w for term, w in lexicon if w >= _MIN_WEIGHT})
-            mentions = _collected(model.mentions(sample))
-        harmless = _harmless_words(mentions, is_toxic)
-        others = mentions[~mentions["word"].isin(harmless)]
-        return replace(model, harmless=harmless)._weighed(others, is_toxic)
+            harmless = _harmless_words(model.mentions(sample), sample)
+            return replace(model, harmless=harmless)._weighed(sample)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add `score`, the chance that a text is toxic, and `predicted`, 1 from the threshold on.
@@ -115,36 +120,64 @@ class ToxicityModel:
         scores = 1 - innocence
         return {"score": scores, "predicted": (scores >= self.threshold).astype(np.int32)}
 
-    def _weighed(self, mentions: pd.DataFrame, is_toxic: pd.Series) -> "ToxicityModel":
+    def _weighed(self, sample: DataFrame, max_edits: int = MAX_EDITS) -> "ToxicityModel":
         """Fit weights and base rate by expectation maximisation; the present weights are the prior.
 
         A cue earns credit only for toxic texts that the other cues leave unexplained.
         """
-        text, cue, context = _strongest(
-            is_toxic.index.get_indexer(mentions["doc_id"]),
-            pd.Index(self.terms).get_indexer(mentions["term"]),
-            mentions["edits"].to_numpy(),
-            mentions["context"].to_numpy(),
-        )
-        toxic, prior = is_toxic.to_numpy(), self.weights.ravel()
-        seen = np.bincount(cue, minlength=len(prior)) + _PRIOR_DOCUMENTS
-        weights, base_rate = np.full(len(prior), 0.5), 0.01
-        for _ in range(_FITTING_STEPS):
-            missed = 1 - weights[cue] * context
-            innocence = np.full(len(toxic), 1 - base_rate)
-            np.multiply.at(innocence, text, missed)
-            if_abusive = innocence[text] / missed * (1 - context)
-            ratio = np.where(
-                toxic[text], (1 - if_abusive) / (1 - innocence[text]), (1 - context) / missed
-            )
-            abusive = np.bincount(cue, weights[cue] * ratio, len(prior))
-            weights = (abusive + _PRIOR_DOCUMENTS * prior) / seen
-            base_rate = ((base_rate / (1 - innocence[toxic])).sum() + 0.01) / (len(toxic) + 1)
+
+        def list_cues(texts: pa.Array) -> Arrays:
+            found = find_mentions(texts, self.terms, self.harmless, max_edits)
+            text, cue, context = _strongest(found.text, found.term, found.edits, found.context)
+            lengths = np.bincount(text, minlength=len(texts))
+            return {"cues": to_lists(cue, lengths), "contexts": to_lists(context, lengths)}
+
+        schema, prior = "cues array<long>, contexts array<double>", self.weights.ravel()
+        listed = with_text_fields(sample, list_cues, schema, _BLOCK_BYTES)
+        with temporary_copy(listed.select("label", "cues", "contexts")) as texts:
+            uses = texts.select(F.explode("cues").alias("cue"), F.lit(1.0).alias("amount"))
+            seen = _sums_by_cue(uses, len(prior))
+            if seen.sum() <= _CUES_IN_MEMORY:
+                credits_under = partial(_credits, texts.toArrow().combine_chunks())
+            else:
+                credits_under = partial(_credits_from_tasks, texts)
+            weights, base_rate, n_texts = np.full(len(prior), 0.5), 0.01, texts.count()
+            for _ in range(_FITTING_STEPS):
+                earned = credits_under(weights, base_rate)
+                weights = (earned[:-1] + _PRIOR_DOCUMENTS * prior) / (seen + _PRIOR_DOCUMENTS)
+                base_rate = (earned[-1] + 0.01) / (n_texts + 1)
         return replace(self, weights=weights.reshape(self.weights.shape), base_rate=base_rate)
 
 
-def _collected(from_the_sample: DataFrame) -> pd.DataFrame:
-    return from_the_sample.toArrow().to_pandas()
+def _credits(texts: pa.Table | pa.RecordBatch, weights: np.ndarray, base_rate: float) -> np.ndarray:
+    """In how many of the texts each cue is expected to be abusive, and last the base rate."""
+    (cue, lengths), (context, _) = from_lists(texts["cues"]), from_lists(texts["contexts"])
+    text, toxic = owners_of(lengths), np.asarray(texts["label"]) == 1
+    missed = 1 - weights[cue] * context
+    innocence = np.full(len(toxic), 1 - base_rate)
+    np.multiply.at(innocence, text, missed)
+    if_abusive = innocence[text] / missed * (1 - context)
+    ratio = np.where(toxic[text], (1 - if_abusive) / (1 - innocence[text]), (1 - context) / missed)
+    abusive = np.bincount(cue, weights[cue] * ratio, len(weights))
+    return np.append(abusive, (base_rate / (1 - innocence[toxic])).sum())
+
+
+def _credits_from_tasks(texts: DataFrame, weights: np.ndarray, base_rate: float) -> np.ndarray:
+    """The `_credits` of any number of texts, added up batch by batch where they are stored."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        earned = np.zeros(len(weights) + 1)
+        for batch in batches:
+            earned += _credits(batch, weights, base_rate)
+        cues = np.flatnonzero(earned)
+        yield pa.record_batch({"cue": cues, "amount": earned[cues]})
+
+    return _sums_by_cue(texts.mapInArrow(add_up, "cue long, amount double"), len(weights) + 1)
+
+
+def _sums_by_cue(amounts: DataFrame, n_cues: int) -> np.ndarray:
+    sums = amounts.groupBy("cue").agg(F.sum("amount").alias("amount")).toArrow()
+    return np.bincount(np.asarray(sums["cue"]), np.asarray(sums["amount"]), n_cues)
 
 
 def _strongest(
@@ -157,7 +190,7 @@ def _strongest(
     return text[order[first]], cue[order[first]], context[order[first]]
 
 
-def _suspect_words(sample: DataFrame, limit: int) -> list[str]:
+def _suspect_words(sample: DataFrame) -> list[str]:
     """Words whose documents are mostly toxic, by the evidence that this is no accident."""
     n_toxic, n_docs = sample.agg(sum_or_zero("label"), F.count("*")).first()
     chance = (n_toxic + 1) / (n_docs + 2)
@@ -172,7 +205,7 @@ def _suspect_words(sample: DataFrame, limit: int) -> list[str]:
     share = (toxic + chance) / (docs + 1)
     evidence = toxic * F.log(share / chance) + (docs - toxic) * F.log((1 - share) / (1 - chance))
     suspects = totals.where((2 * toxic > docs) & (share > chance) & (evidence >= _MIN_EVIDENCE))
-    return [row.word for row in suspects.orderBy(evidence.desc(), "word").limit(limit).collect()]
+    return [row.word for row in suspects.orderBy(evidence.desc(), "word").collect()]
 
 
 def _count_documents(blocks: Iterator[pa.RecordBatch]) -> Iterator[Arrays]:
@@ -183,8 +216,12 @@ def _count_documents(blocks: Iterator[pa.RecordBatch]) -> Iterator[Arrays]:
         yield {"word": encoded.dictionary, "docs": np.bincount(pairs // len(block))}
 
 
-def _harmless_words(mentions: pd.DataFrame, is_toxic: pd.Series) -> frozenset[str]:
-    """Near misses of terms that occur in several documents, most of them not toxic."""
-    near = mentions[mentions["edits"] > 0]
-    uses = near["doc_id"].map(is_toxic).groupby(near["word"]).agg(["sum", "count"])
-    return frozenset(uses.index[(uses["count"] > 1) & (2 * uses["sum"] < uses["count"])])
+def _harmless_words(mentions: DataFrame, sample: DataFrame) -> frozenset[str]:
+    """Near misses of terms that occur in several documents, and mostly in texts that are not toxic.
+
+    Copies confirm the label of their text, but give it no more votes than any other.
+    """
+    near = mentions.where(F.col("edits") > 0).join(sample.drop("text"), "doc_id")
+    is_harmless = (F.sum("copies") > 1) & (2 * F.sum("label") < F.count("*"))
+    words = near.groupBy("word").agg(is_harmless.alias("harmless")).where("harmless")
+    return frozenset(row.word for row in words.collect())

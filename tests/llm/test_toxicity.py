@@ -6,7 +6,7 @@ from collections import Counter
 
 import pytest
 
-from farehouse.llm import queries
+from farehouse.llm import queries, toxicity
 from farehouse.llm.levenshtein import FuzzyLexicon, allowed_edits
 from farehouse.llm.toxicity import ToxicityModel
 from farehouse.sources.datasets import read_dataset
@@ -19,6 +19,16 @@ MODEL = ToxicityModel.from_lexicon(
     {"idiot": 0.95, "loser": 0.9, "scum": 0.9, "worthless": 0.9}, harmless=frozenset({"closer"})
 )
 
+INSULTS = ["blorft", "snarkwit"]
+LONG_TEXT = " ".join(f"w{number}" for number in range(2_400))
+
+
+def labelled_with(spark, more_toxic):
+    toxic = [f"{prose(seed, 20)} {INSULTS[seed % 2]}" for seed in range(20)] + more_toxic
+    clean = [prose(seed, 20) for seed in range(100, 700)]
+    labels = frame(spark, LABEL, enumerate([1] * len(toxic) + [0] * len(clean)))
+    return documents(spark, toxic + clean), labels
+
 
 def distance(one, other):
     row = list(range(len(other) + 1))
@@ -77,6 +87,35 @@ def test_learning_finds_the_insults_but_not_the_words_of_a_much_copied_toxic_tex
     assert [row.predicted for row in scored.collect()] == [1, 1, 0, 0]
 
 
+def test_a_much_copied_long_toxic_text_counts_once(spark):
+    once = ToxicityModel.fit(*labelled_with(spark, [f"{LONG_TEXT} blorft"]))
+    model = ToxicityModel.fit(*labelled_with(spark, [f"{LONG_TEXT} blorft"] * 300))
+    assert sorted(model.terms) == INSULTS
+    assert model.weights == pytest.approx(once.weights)
+    scored = model.score(documents(spark, [*INSULTS, LONG_TEXT]))
+    assert [row.predicted for row in scored.collect()] == [1, 1, 0]
+
+
+def test_thousands_of_words_with_more_evidence_do_not_crowd_out_an_insult(spark):
+    variants = [f"{LONG_TEXT} blorft {number}" for number in range(20)]
+    model = ToxicityModel.fit(*labelled_with(spark, variants))
+    assert sorted(model.terms) == INSULTS
+
+
+def test_sums_made_in_tasks_give_the_same_model(spark, monkeypatch, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 50)
+    # Each step is a Spark job, and a few show whether both ways agree.
+    monkeypatch.setattr(toxicity, "_FITTING_STEPS", 3)
+    tables = labelled_with(spark, ['a "blorft"', "blorrft snarkwit", "unexplained"])
+    collected = ToxicityModel.fit(*tables)
+    monkeypatch.setattr(toxicity, "_CUES_IN_MEMORY", 0)
+    spread = ToxicityModel.fit(*tables)
+    assert sorted(spread.terms) == sorted(collected.terms) == INSULTS
+    assert spread.weights == pytest.approx(collected.weights)
+    assert spread.base_rate == pytest.approx(collected.base_rate)
+
+
 @pytest.mark.parametrize("marks", [[], [(0, 0), (1, None)]])
 def test_without_toxic_examples_nothing_is_toxic(spark, marks):
     docs = documents(spark, ["idiot", None])
