@@ -1,32 +1,34 @@
 """Score texts with a log-bilinear language model that is trained on the whole of a corpus.
 
 Tokens are the words between white space, with A-Z in lower case, and one end per text. They are
-identified by 64-bit hashes. The most frequent tokens have a symbol of their own in the network.
-All others share one symbol, whose probability they divide by their smoothed counts, so the model is
-normalised over the entire training vocabulary plus one unknown token.
+identified by 64-bit hashes. Every token that is seen often enough has a symbol of its own, so the
+network grows with the corpus. Rarer ones share one symbol, whose probability they divide by their
+smoothed counts, so the model is normalised over the training vocabulary plus one unknown token.
 
-That vocabulary grows with the corpus and stays a table. Only tokens above a fixed share of all
-tokens go to the tasks, which bounds their number; the rest is looked up by a salted join.
+The counts of that vocabulary stay a table. Only those above a fixed share of all tokens go to the
+tasks, which bounds their number; the rest is looked up by a salted join.
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.functions.numbers import sum_or_zero
-from farehouse.llm.arrays import bounds_of, from_lists, to_lists
+from farehouse.llm.arrays import bounds_of, to_lists
 from farehouse.llm.log_bilinear import LogBilinear, NoiseContrastiveTrainer
 from farehouse.llm.tasks import Arrays, map_blocks
 from farehouse.llm.words import NON_SPACE, Words
 from farehouse.operators.joins import left_join_salted
 from farehouse.scratch import stored_copy
+from farehouse.session import changed_setting
 
 # What is added to every count, and to that of the unknown token.
 SMOOTHING = 0.5
@@ -35,19 +37,23 @@ _END_TOKEN = 0
 _SHARED_SYMBOL = 0
 _TOKENS_COUNTED_AT_ONCE = 2**22
 
+# Trained vectors travel in pages: the used ones among so many rows, packed into one record.
+_PAGE_ROWS = 2**12
+_PAGES = "page long, vectors binary"
+_CLEAN_UP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 @dataclass(frozen=True)
 class Training:
     """The size of the network and how it is trained.
 
-    At most `symbols` tokens, each seen `min_count` times or more, get vectors of their own, and the
-    counts of at most `listed_tokens` go to the tasks. The corpus is dealt into `slices`. Every task
-    trains on its part of a slice, and their networks are averaged before the next slice.
+    All tokens seen `min_count` times or more get vectors of their own, and the counts of at most
+    `listed_tokens` go to the tasks. The corpus is dealt into `slices`. Every task trains on its
+    part of a slice, and their networks are averaged before the next slice.
     """
 
     context: int = 3
     width: int = 16
-    symbols: int = 2**14
     min_count: int = 5
     listed_tokens: int = 2**22
     slices: int = 3
@@ -58,7 +64,10 @@ class Training:
 
 @dataclass(frozen=True)
 class FrequentTokens:
-    """The tokens that every task knows, most frequent first; `symbols` of them have vectors."""
+    """The tokens that every task knows, most frequent first.
+
+    The first `symbols` of them have vectors, and the first `len(counts)` are listed with a count.
+    """
 
     tokens: pd.Index
     counts: np.ndarray
@@ -95,13 +104,16 @@ class LanguageModel:
         n_tokens, distinct = counts.agg(sum_or_zero("count"), F.count("*")).first()
         total = n_tokens + SMOOTHING * (distinct + 1)
 
-        frequent = _frequent_tokens(counts, n_tokens, training)
-        own = frequent.counts[: frequent.symbols] + SMOOTHING
+        frequent, symbol_counts = _frequent_tokens(counts, n_tokens, training)
+        own = symbol_counts + SMOOTHING
         unigram = np.concatenate(([total - own.sum()], own)) / total
         network = LogBilinear.untrained(unigram, training.context, training.width)
+        # A slice is thinner than the corpus, so it needs fewer copies of the network.
+        cores = docs.sparkSession.sparkContext.defaultParallelism
+        tasks = max(cores, docs.rdd.getNumPartitions() // max(training.slices, 1))
         for number in range(training.slices):
             part = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(training.slices)) == number)
-            network = _trained_further(network, part, frequent, training, number)
+            network = _trained_further(network, part.coalesce(tasks), frequent, training, number)
         return cls(counts, n_tokens, total, frequent, network)
 
     def score(self, docs: DataFrame) -> DataFrame:
@@ -132,15 +144,17 @@ class LanguageModel:
 
     def _scored_in_task(self, docs: DataFrame) -> DataFrame:
         """Both scores as if every `unlisted` token were unknown."""
-        frequent, network, total = self.frequent, self.network, self.smoothed_total
+        shared, total = _shared(docs, self.frequent, self.network), self.smoothed_total
 
         def score_blocks(blocks: Iterator[pa.RecordBatch]) -> Iterator[Arrays]:
+            frequent, network = shared.value
             base_logs = np.log10((np.append(frequent.counts, 0) + SMOOTHING) / total)
             unigram_logs = np.log(network.unigram)
             for block in blocks:
                 tokens, lengths = _tokens(block["text"])
                 places, starts = frequent.places(tokens), bounds_of(lengths)[:-1]
                 symbols = frequent.symbols_at(places)
+                places[places >= len(frequent.counts)] = -1
                 gains = network.log_probabilities(symbols, lengths) - unigram_logs[symbols]
                 base_scores = np.add.reduceat(base_logs[places], starts)
                 n_listed = np.add.reduceat(places >= 0, starts)
@@ -178,38 +192,71 @@ def _count_tokens(blocks: Iterator[pa.RecordBatch]) -> Iterator[Arrays]:
         yield counted(waiting)
 
 
-def _frequent_tokens(counts: DataFrame, n_tokens: int, training: Training) -> FrequentTokens:
-    listed = counts.where(F.col("count") >= n_tokens / training.listed_tokens).toArrow()
-    listed = listed.sort_by([("count", "descending"), ("token", "ascending")])
-    frequencies = np.asarray(listed["count"])
-    symbols = min(training.symbols, int((frequencies >= training.min_count).sum()))
-    return FrequentTokens(pd.Index(np.asarray(listed["token"])), frequencies, symbols)
+def _frequent_tokens(
+    counts: DataFrame, n_tokens: int, training: Training
+) -> tuple[FrequentTokens, np.ndarray]:
+    """The tokens that have vectors or a listed count, and the counts of those with vectors."""
+    listed_from = n_tokens / training.listed_tokens
+    known = counts.where(F.col("count") >= min(listed_from, training.min_count)).toArrow()
+    known = known.sort_by([("count", "descending"), ("token", "ascending")])
+    tokens, frequencies = pd.Index(np.asarray(known["token"])), np.asarray(known["count"])
+    symbols = int((frequencies >= training.min_count).sum())
+    frequent = FrequentTokens(tokens, frequencies[frequencies >= listed_from], symbols)
+    return frequent, frequencies[:symbols]
+
+
+def _shared(docs: DataFrame, frequent: FrequentTokens, network: LogBilinear) -> Broadcast:
+    """Send the network to each worker once, instead of unpacking it for every task."""
+    return docs.sparkSession.sparkContext.broadcast((frequent, network))
 
 
 def _trained_further(
     start: LogBilinear, docs: DataFrame, frequent: FrequentTokens, training: Training, done: int
 ) -> LogBilinear:
     """Train a copy in every task, and average each vector by how often the tasks have used it."""
-    rate = training.learning_rate / (1 + done)
+    rate, shared = training.learning_rate / (1 + done), _shared(docs, frequent, start)
+    packed = np.dtype([("row", "<u2"), ("uses", "<f4"), ("vector", "<f4", training.width)])
+
+    def page_of(number: int, uses: np.ndarray, vectors: np.ndarray) -> Arrays:
+        used = np.flatnonzero(uses)
+        content = np.rec.fromarrays([used, uses[used], vectors[used]], dtype=packed)
+        return {"page": [number], "vectors": [content.tobytes()]}
+
+    def unpacked(pages: pa.RecordBatch | pa.Table) -> Iterator[tuple[int, np.ndarray]]:
+        for number, content in zip(pages["page"], pages["vectors"], strict=True):
+            yield number.as_py(), np.frombuffer(content.as_py(), packed)
 
     def train(blocks: Iterator[pa.RecordBatch]) -> Iterator[Arrays]:
+        known, network = shared.value
         seed = TaskContext.get().partitionId() * training.slices + done
         trainer = NoiseContrastiveTrainer(
-            start, rate, training.noise_samples, training.batch_tokens, seed
+            network, rate, training.noise_samples, training.batch_tokens, seed
         )
         for block in blocks:
             tokens, lengths = _tokens(block["text"])
-            trainer.learn(frequent.symbols_at(frequent.places(tokens)), lengths)
-        used = np.flatnonzero(trainer.uses)
-        values = trainer.network.weights[used].ravel()
-        vectors = to_lists(values, np.full(len(used), training.width))
-        yield {"row": used, "uses": trainer.uses[used].astype(float), "vector": vectors}
-
-    copies = map_blocks(docs, train, "row long, uses double, vector array<float>")
-    uses, vector = F.col("uses"), F.col("vector")
-    means = (F.sum(uses * vector[axis]) / F.sum(uses) for axis in range(training.width))
-    averaged = copies.groupBy("row").agg(F.array(*means).alias("vector")).toArrow()
+            trainer.learn(known.symbols_at(known.places(tokens)), lengths)
+        for number in np.unique(np.flatnonzero(trainer.uses) // _PAGE_ROWS).tolist():
+            rows = slice(number * _PAGE_ROWS, (number + 1) * _PAGE_ROWS)
+            yield page_of(number, trainer.uses[rows], trainer.network.weights[rows])
+
+    def average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        uses = defaultdict(lambda: np.zeros(_PAGE_ROWS))
+        sums = defaultdict(lambda: np.zeros((_PAGE_ROWS, training.width)))
+        for batch in batches:
+            for number, page in unpacked(batch):
+                uses[number][page["row"]] += page["uses"]
+                sums[number][page["row"]] += page["uses"][:, None].astype(float) * page["vector"]
+        for number, used in uses.items():
+            means = sums[number] / np.maximum(used, 1)[:, None]
+            yield pa.record_batch(page_of(number, used, means))
+
+    copies = map_blocks(docs, train, _PAGES).repartition("page")
+    try:
+        with changed_setting(docs.sparkSession, _CLEAN_UP_SHUFFLES, "true"):
+            averaged = copies.mapInArrow(average, _PAGES).toArrow()
+    finally:
+        shared.destroy()
     weights = start.weights.copy()
-    values, _ = from_lists(averaged["vector"])
-    weights[np.asarray(averaged["row"])] = values.reshape(-1, training.width)
+    for number, page in unpacked(averaged):
+        weights[number * _PAGE_ROWS :][page["row"]] = page["vector"]
     return replace(start, weights=weights)

@@ -42,9 +42,9 @@ class LogBilinear:
         mass = np.sqrt(unigram)
         bands = ((np.cumsum(mass) - mass) / mass.sum() * math.isqrt(len(unigram))).astype(int)
         class_bounds = bounds_of(np.unique(bands, return_counts=True)[1])
-        targets = np.zeros((len(unigram) + len(class_bounds) - 1, width))
+        targets = np.zeros((len(unigram) + len(class_bounds) - 1, width), np.float32)
         contexts = np.random.default_rng(0).normal(0, 0.05, (len(unigram) + 1, width))
-        weights = np.vstack([targets, contexts, *[np.eye(width)] * context]).astype(np.float32)
+        weights = np.vstack([targets, contexts, *[np.eye(width)] * context], dtype=np.float32)
         return cls(unigram, class_bounds, context, weights)
 
     @cached_property
@@ -83,7 +83,7 @@ class LogBilinear:
         predicted = np.vstack([self.inputs(batch) @ self.position_matrices for batch in batches])
         classes = self.classes[symbols]
         logs = self._choose(predicted, len(self.unigram), self.class_unigram, classes)
-        by_class = np.argsort(classes.astype(np.int16), kind="stable")
+        by_class = np.argsort(classes.astype(np.min_scalar_type(self.classes[-1])), kind="stable")
         for number, tokens in enumerate(np.split(by_class, np.bincount(classes).cumsum()[:-1])):
             first, end = self.class_bounds[number : number + 2]
             own, prior = predicted.take(tokens, axis=0), self.unigram[first:end]
@@ -116,7 +116,7 @@ class NoiseContrastiveTrainer:
         self._squares = np.ones(len(start.weights), np.float32)
         # Two weights are added as one complex number, which halves the scattered additions.
         self._pairs = self.network.weights.view(np.complex64).reshape(-1)
-        self._pairs_of_rows = np.arange(len(self._pairs)).reshape(len(start.weights), -1)
+        self._pairs_in_row = np.arange(start.weights.shape[1] // 2)
         self._rate, self._noise, self._batch_tokens = learning_rate, noise, batch_tokens
         self._random = np.random.default_rng(seed)
         self._cumulative = np.concatenate(([0], np.cumsum(start.unigram)))
@@ -130,7 +130,7 @@ class NoiseContrastiveTrainer:
             batch = slice(start, start + self._batch_tokens)
             self._step(histories[batch], candidates[:, batch].copy())
         for rows in (histories, candidates):
-            self.uses += np.bincount(rows.ravel(), minlength=len(self.uses))
+            np.add.at(self.uses, rows.ravel(), 1)
         self.uses[-len(network.position_matrices) :] += len(symbols)
 
     def _candidates(self, symbols: np.ndarray) -> np.ndarray:
@@ -158,5 +158,5 @@ class NoiseContrastiveTrainer:
         rows, gradients = rows.ravel(), gradients.reshape(rows.size, -1)
         np.add.at(self._squares, rows, np.einsum("nd,nd->n", gradients, gradients))
         steps = np.einsum("nd,n->nd", gradients, -self._rate / np.sqrt(self._squares[rows]))
-        pairs = self._pairs_of_rows.take(rows, axis=0)
+        pairs = np.add.outer(rows * len(self._pairs_in_row), self._pairs_in_row)
         np.add.at(self._pairs, pairs.ravel(), steps.ravel().view(np.complex64))

@@ -58,6 +58,14 @@ def test_tokens_that_are_frequent_only_in_the_scored_texts_are_salted_exactly(sp
     assert_same_rows(scored.drop("score"), plain_base_scores(texts, rows))
 
 
+def test_every_token_seen_often_enough_gets_vectors_even_if_its_count_is_not_listed(spark):
+    text = " ".join(f"w{number}" for number in range(17_000))
+    docs = documents(spark, [text] * 5 + ["seldom"])
+    model = LanguageModel.fit(docs, Training(listed_tokens=30, slices=1))
+    assert model.frequent.symbols == 17_001
+    assert len(np.unique(model.network.weights[1:17_002], axis=0)) == 17_001
+
+
 def test_a_model_without_training_rows_knows_nothing(spark):
     model = LanguageModel.fit(documents(spark, []), Training(slices=1))
     assert_same_rows(model.score(documents(spark, ["a b"])), [(0, 3, 0, 0.0, 0.0)])
