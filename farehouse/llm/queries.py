@@ -18,7 +18,6 @@ from farehouse.llm.sentence_pieces import PieceTokenizer
 from farehouse.llm.sharding import assign_shards
 from farehouse.llm.token_counts import LengthHistogram
 from farehouse.llm.toxicity import ToxicityModel
-from farehouse.scratch import stored_copy
 from farehouse.sources.datasets import read_dataset
 
 TOKENIZER_FILE = "piece_bpe_32k.model"
@@ -101,22 +100,20 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def hilbert_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its place among 24 shards of equal row count, by language, source and size.
 
-    Within a cell of the curve, equal texts stand together.
+    Within a cell of the curve, equal texts stand together. Every text moves to its place, and
+    `size` and `text_crc32` describe it as it has arrived there.
     """
     content = F.coalesce("text", F.lit("")).cast("binary")
-    described = read_dataset(spark, data_dir, "documents").select(
-        "doc_id",
-        "lang",
-        "source",
-        (F.octet_length(content).cast("long") + _ID_BYTES).alias("size"),
-        F.crc32(content).alias("text_crc32"),
-    )
+    size = (F.octet_length(content).cast("long") + _ID_BYTES).alias("size")
+    digest = F.crc32(content).alias("text_crc32")
+    docs = read_dataset(spark, data_dir, "documents")
+    described = docs.select("doc_id", "text", "lang", "source", size, digest)
     ties = "text_crc32", "doc_id"
-    sharded = assign_shards(stored_copy(described), SHARD_DIMENSIONS, SHARDS, tie_breakers=ties)
+    sharded = assign_shards(described, SHARD_DIMENSIONS, SHARDS, tie_breakers=ties)
     return sharded.select(
         "doc_id",
-        "size",
-        "text_crc32",
+        size,
+        digest,
         F.lit("rows").alias("law"),
         "shard",
         "slot",

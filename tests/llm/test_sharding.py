@@ -79,3 +79,14 @@ def test_the_query_places_every_document_without_python(spark, data_dir, duck, c
     assert_same_rows([row[:4] for row in rows], expected)
     result.explain()
     assert "Python" not in capsys.readouterr().out
+
+
+def test_the_query_describes_the_texts_that_arrive_in_shards(spark, data_dir, duck, monkeypatch):
+    # The damage to the texts is made up for the test.
+    def damaging(*arguments, **options):
+        return assign_shards(*arguments, **options).withColumn("text", F.concat("text", F.lit("!")))
+
+    monkeypatch.setattr(queries, "assign_shards", damaging)
+    found = queries.hilbert_shards(spark, data_dir).select("doc_id", "size", "text_crc32")
+    texts = duck.sql("SELECT doc_id, encode(text || '!') FROM documents").fetchall()
+    assert_same_rows(found, [(doc_id, len(text) + 8, zlib.crc32(text)) for doc_id, text in texts])
