@@ -3,7 +3,7 @@
 import json
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from pathlib import Path
 
 from pyspark.sql import SparkSession
@@ -11,10 +11,11 @@ from pyspark.sql import SparkSession
 
 @dataclass
 class Shuffled:
-    """What tasks have written to shuffles."""
+    """What tasks have written to shuffles, and the plans that they ran."""
 
     records: int = 0
     bytes: int = 0
+    plans: list[str] = field(default_factory=list)
 
 
 @contextmanager
@@ -41,3 +42,5 @@ def measured_shuffles(spark: SparkSession, empty_folder: Path) -> Iterator[Shuff
         if metrics := event.get("Task Metrics"):
             written.records += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
             written.bytes += metrics["Shuffle Write Metrics"]["Shuffle Bytes Written"]
+        if plan := event.get("physicalPlanDescription"):
+            written.plans.append(plan)
