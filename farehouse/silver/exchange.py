@@ -10,6 +10,7 @@ from farehouse.lake import Lake
 from farehouse.operators.conform import TargetColumn, TargetSchema
 from farehouse.silver.schema import SILVER_COLUMNS, TRIP_SCHEMA
 from farehouse.silver.transform import finish
+from farehouse.sources.parquet import write_parquet
 from farehouse.sources.storage import Storage
 from farehouse.sources.table import WRITE_OPTIONS
 
@@ -33,7 +34,7 @@ def export_silver(lake: Lake, path: str) -> int:
     folder, _, name = target.location().rpartition("/")
     parent, run = Storage(spark, folder), uuid.uuid4().hex
     draft, replaced = f"{name}.draft-{run}", f"{name}.replaced-{run}"
-    rows.write.options(**WRITE_OPTIONS).partitionBy("pickup_month").parquet(f"{folder}/{draft}")
+    write_parquet(rows, f"{folder}/{draft}", ["pickup_month"], **WRITE_OPTIONS)
     exported = spark.read.schema(rows.schema).parquet(f"{folder}/{draft}").count()
     require_equal("Exported rows", exported, rows.count())
     if exported == 0:

@@ -13,7 +13,7 @@ from farehouse.operators.upsert import updated
 from farehouse.quality import feeds
 from farehouse.quality.changes import overwritten_values
 from farehouse.scratch import checkpointed, stored_copy
-from farehouse.silver import keys, load
+from farehouse.silver import keys, load, probes
 from farehouse.silver.merge import merge_updates
 from farehouse.silver.periods import picked_up_between
 from farehouse.silver.queries import lake_with_silver, silver_trips
@@ -139,3 +139,11 @@ def test_the_copies_of_a_key_are_reduced_before_the_shuffle(spark, data_dir, pla
 def test_checkpoints_are_files_that_outlive_an_executor(spark):
     rows = checkpointed(spark.range(10).agg(F.count("*")))
     assert rows._jdf.queryExecution().logical().rdd().getCheckpointFile().isDefined()
+
+
+def test_counting_distinct_keys_shuffles_little_more_than_hashes(spark, larger_data_dir, shuffled):
+    trips = silver_trips(spark, larger_data_dir)
+    with shuffled() as written:
+        totals = probes.partition_totals(trips, "tip_amount", "tip_sum").collect()
+    assert sum(row.distinct_keys for row in totals) == trips.select("row_id").distinct().count()
+    assert 0 < written.bytes < 20 * sum(row.row_count for row in totals)
