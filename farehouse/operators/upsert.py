@@ -1,8 +1,8 @@
 """The steps of an upsert, as joins on a key that is never null.
 
-Updating and inserting are a left join and an anti join, not one full join, because only those can
-broadcast a small delivery and split a hot key. Pass `broadcast` only after measuring the incoming
-rows; the stored rows then stay where they lie.
+Updating and inserting are a left join and an anti join, because only those can broadcast a small
+delivery. Pass `broadcast` only after measuring the incoming rows; the stored rows then stay where
+they lie. For a large delivery, `upserted` does both in one full join.
 """
 
 from collections.abc import Sequence
@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.functions.names import column_named
-from farehouse.operators.joins import left_join_salted
+from farehouse.operators.frames import union_all
+from farehouse.operators.joins import full_join_salted, left_join_salted
 
 
 def matched(
@@ -66,19 +67,49 @@ def updated(
     column that one side lacks is null for its rows. Passing the result of `matched` as `copies`
     saves a shuffled join from counting the stored keys again.
     """
-    stored, incoming = _widened(stored, incoming), _widened(incoming, stored)
-    values = [name for name in stored.columns if name != key]
-    offers = incoming.select(key, F.struct(*map(column_named, values)).alias("_offer"))
+    stored, offers = _widened(stored, incoming), _offers(stored, incoming, key)
     if broadcast:
         offered = stored.join(F.broadcast(offers), key, "left")
     else:
         offered = left_join_salted(stored, offers, key, copies)
+    return _taken(offered, _supersedes(F.col("_offer"), version), stored.columns, key)
 
+
+def upserted(
+    stored: DataFrame,
+    incoming: DataFrame,
+    key: str,
+    matches: DataFrame,
+    *,
+    version: Sequence[str] = (),
+) -> DataFrame:
+    """The rows of `updated` and of `unmatched`, for which the incoming rows are shuffled only once.
+
+    `matches` is the result of `matched`. `stored` may leave out any rows that are not outdated.
+    """
+    stored, offers = _widened(stored, incoming), _offers(stored, incoming, key)
+    # A stand-in for each key that is up to date keeps it from being inserted again.
+    stand_ins = matches.where(~F.col("is_outdated")).select(key, F.lit(True).alias("_stands_in"))
+    known = union_all([stored.withColumn("_stands_in", F.lit(False)), stand_ins])
+    stands_in = F.col("_stands_in")
+    offered = full_join_salted(known, offers, key, matches).where(~stands_in.eqNullSafe(True))
+    wins = stands_in.isNull() | _supersedes(F.col("_offer"), version)
+    return _taken(offered, wins, stored.columns, key)
+
+
+def _offers(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
+    incoming = _widened(incoming, stored)
+    values = (column_named(name) for name in incoming.columns if name != key)
+    return incoming.select(key, F.struct(*values).alias("_offer"))
+
+
+def _taken(offered: DataFrame, wins: Column, columns: Sequence[str], key: str) -> DataFrame:
+    values = [name for name in columns if name != key]
     offer, accepted = F.col("_offer"), F.col("_accepted")
     return (
-        offered.withColumn("_accepted", _supersedes(offer, version))
+        offered.withColumn("_accepted", wins)
         .withColumns({n: F.when(accepted, offer[n]).otherwise(column_named(n)) for n in values})
-        .select(*map(column_named, stored.columns))
+        .select(*map(column_named, columns))
     )
 
 

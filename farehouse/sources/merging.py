@@ -18,7 +18,7 @@ from farehouse.limits import BROADCAST_BYTES
 from farehouse.operators.frames import union_all
 from farehouse.operators.joins import total_bytes
 from farehouse.operators.key_filter import KeyFilter
-from farehouse.operators.upsert import matched, unmatched, updated
+from farehouse.operators.upsert import matched, unmatched, updated, upserted
 from farehouse.scratch import temporary_copy
 from farehouse.sources.table import LOCATION, STRAY, Check, Table, by_file
 
@@ -84,12 +84,13 @@ class Incoming:
         with temporary_copy(self._matches(parts, version)) as matches:
             files = list(by_file(matches.where("is_outdated"), F.count("*")))
             candidates, *strangers = self._sorted_out(self.table.read(files))
-            small, key = self.is_small, self.key
-            renewed = updated(
-                candidates, self.rows, key, version=version, broadcast=small, copies=matches
-            )
-            new = unmatched(matches, self.rows, key, broadcast=small)
-            self._commit([renewed, *strangers], new, files, notes, check)
+            if self.is_small:
+                renewed = updated(candidates, self.rows, self.key, version=version, broadcast=True)
+                new = unmatched(matches, self.rows, self.key, broadcast=True)
+                self._commit([renewed], new, files, notes, check)
+            else:
+                joined = upserted(candidates, self.rows, self.key, matches, version=version)
+                self._commit(strangers, joined, files, notes, check)
 
     def replace(self, *, notes: Mapping | None = None) -> None:
         """Make the incoming rows, however many share a key, the only stored rows of their keys.

@@ -7,6 +7,7 @@ from farehouse.limits import BROADCAST_BYTES, HOT_KEY_ROWS, KEY_FILTER_WORDS
 from farehouse.sources.merging import staged
 from farehouse.sources.table import by_file
 from tests.compare import assert_same_rows
+from tests.event_log import measured_shuffles
 from tests.rows import frame
 
 ROWS = "k int, part int, v string"
@@ -83,3 +84,18 @@ def test_merging_nothing_rewrites_nothing(spark, table):
         incoming.merge()
         incoming.replace()
     assert table.current().parts == before
+
+
+def numbered_rows(spark, count, value):
+    return spark.range(count).selectExpr("int(id) AS k", "1 AS part", f"{value} AS v")
+
+
+def test_a_large_delivery_is_shuffled_whole_only_once(spark, eight_files, configure, tmp_path):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure(BROADCAST_BYTES.setting, 0)
+    kilobyte = ", ".join(f"sha2(concat(id, '-{n}'), 512)" for n in range(8))
+    rows = numbered_rows(spark, 1000, f"concat({kilobyte})")
+    with measured_shuffles(spark, tmp_path) as written:
+        files_replaced_by(eight_files, rows, lambda sent: sent.merge())
+    assert_same_rows(eight_files.read(), map(tuple, rows.collect()))
+    assert written.bytes < 1.5 * 1000 * 1024
