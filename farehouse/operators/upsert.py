@@ -42,6 +42,19 @@ def matched(
     return found.select(key, *by, "copies", outdated)
 
 
+def groups_with_keys(stored: DataFrame, incoming: DataFrame, key: str, group: Column) -> DataFrame:
+    """Each `group` of stored rows that has an incoming key, and whether it `has_others` too.
+
+    The keys of both sides are shuffled once, after each task has reduced their copies.
+    """
+    held = stored.select(key, group.alias("group")).groupBy(key)
+    keys = incoming.select(key).distinct().withColumn("_found", F.lit(True))
+    lines = held.agg(F.collect_set("group").alias("groups")).join(keys, key, "left")
+    groups = lines.select(F.explode("groups").alias("group"), "_found").groupBy("group")
+    has_others = F.bool_or(F.isnull("_found")).alias("has_others")
+    return groups.agg(F.max("_found").alias("_found"), has_others).where("_found").drop("_found")
+
+
 def unmatched(
     matches: DataFrame, incoming: DataFrame, key: str, *, broadcast: bool = False
 ) -> DataFrame:

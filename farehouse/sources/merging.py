@@ -18,9 +18,9 @@ from farehouse.limits import BROADCAST_BYTES
 from farehouse.operators.frames import union_all
 from farehouse.operators.joins import total_bytes
 from farehouse.operators.key_filter import KeyFilter
-from farehouse.operators.upsert import matched, unmatched, updated, upserted
+from farehouse.operators.upsert import groups_with_keys, matched, unmatched, updated, upserted
 from farehouse.scratch import temporary_copy
-from farehouse.sources.table import LOCATION, STRAY, Check, Table, by_file
+from farehouse.sources.table import LOCATION, STRAY, WRITE_OPTIONS, Check, Table, by_file
 
 
 @dataclass(frozen=True)
@@ -99,9 +99,8 @@ class Incoming:
         """
         found, kept = {}, []
         if parts := self.table.parts_of(self.partitions):
-            found = by_file(self._matches(parts), F.sum("copies"))
-        held = by_file(self.table.located(list(found)), F.count("*")) if found else {}
-        if mixed := [file for file in found if found[file] != held[file]]:
+            found = self._files_with_keys(parts)
+        if mixed := [file for file, holds_others in found.items() if holds_others]:
             candidates, *strangers = self._sorted_out(self.table.read(mixed))
             keys = self.rows.select(self.key)
             keys = F.broadcast(keys) if self.is_small else keys.distinct()
@@ -119,12 +118,29 @@ class Incoming:
         digest = F.xxhash64(self.key)
         return [self._filter.candidates(stored, digest), self._filter.strangers(stored, digest)]
 
+    def _candidates(self, parts: Sequence[str]) -> DataFrame:
+        return self._sorted_out(self.table.located(parts).where(self.in_range))[0]
+
     def _matches(self, parts: Sequence[str], version: Sequence[str] = ()) -> DataFrame:
-        stored = self._sorted_out(self.table.located(parts).where(self.in_range))[0]
+        stored = self._candidates(parts)
         return matched(
             stored, self.rows, self.key, LOCATION, version=version, broadcast=self.is_small
         )
 
+    def _files_with_keys(self, parts: Sequence[str]) -> dict[str, bool]:
+        """For each file that holds an incoming key, whether it may hold other keys too."""
+        if self.is_small:
+            found, mixed = by_file(self._matches(parts), F.sum("copies")), set()
+        else:
+            # Files travel as hashes of their names. Two that collide are at worst both rewritten.
+            candidates, digest = self._candidates(parts), F.xxhash64(LOCATION)
+            verdicts = dict(groups_with_keys(candidates, self.rows, self.key, digest).collect())
+            seen = by_file(candidates, F.first(digest), F.count("*"))
+            found = {file: [rows] for file, (group, rows) in seen.items() if group in verdicts}
+            mixed = {file for file, (group, _) in seen.items() if verdicts.get(group)}
+        held = by_file(self.table.located(list(found)), F.count("*")) if found else {}
+        return {file: file in mixed or found[file] != held[file] for file in found}
+
     def _commit(
         self,
         rewritten: Sequence[DataFrame],
@@ -145,7 +161,7 @@ def staged(
     table: Table, rows: DataFrame, key: str, ranged_by: str | None = None
 ) -> Iterator[Incoming]:
     """Compute `rows` once, because a merge reads them several times, and measure them."""
-    with temporary_copy(rows) as stored_rows:
+    with temporary_copy(rows, **WRITE_OPTIONS) as stored_rows:
         yield Incoming.measure(table, stored_rows, key, ranged_by)
 
 

@@ -99,3 +99,15 @@ def test_a_large_delivery_is_shuffled_whole_only_once(spark, eight_files, config
         files_replaced_by(eight_files, rows, lambda sent: sent.merge())
     assert_same_rows(eight_files.read(), map(tuple, rows.collect()))
     assert written.bytes < 1.5 * 1000 * 1024
+
+
+def test_replacing_shuffles_the_keys_of_each_side_once(spark, lake, configure, tmp_path):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure(BROADCAST_BYTES.setting, 0)
+    stored = lake.table("rows", "part")
+    stored.overwrite(numbered_rows(spark, 1001, "'old'"), rebalance=False)
+    configure(KEY_FILTER_WORDS.setting, 1)
+    with measured_shuffles(spark, tmp_path) as written:
+        files_replaced_by(stored, numbered_rows(spark, 1001, "'new'"), lambda sent: sent.replace())
+    assert_same_rows(stored.read().groupBy("v").count(), [("new", 1001)])
+    assert written.records < 2.5 * 1001
