@@ -32,7 +32,8 @@ def matched(
     if broadcast:
         lines = held.withColumn("copies", F.lit(1).cast("long"))
     else:
-        lines = held.groupBy(*held.columns).agg(F.count("*").alias("copies"))
+        # Without the hint, Spark might still broadcast rows whose files are small.
+        lines = held.groupBy(*held.columns).agg(F.count("*").alias("copies")).hint("merge")
     if not version:
         found = lines.join(F.broadcast(keys) if broadcast else keys.distinct(), key, "left_semi")
         return found.withColumn("is_outdated", F.lit(True))

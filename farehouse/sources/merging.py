@@ -6,9 +6,9 @@ A large one is summarised in a Bloom filter, and only stored rows that pass it a
 """
 
 import operator
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame
@@ -31,6 +31,7 @@ class Incoming:
     rows: DataFrame
     key: str
     row_count: int
+    byte_count: int
     is_small: bool
     partitions: Sequence[Sequence]
     in_range: Column
@@ -52,6 +53,7 @@ class Incoming:
             F.array(F.min(ranged.name), F.max(ranged.name)).cast("array<string>").alias("ends"),
         )
         sizes = shares.collect()
+        byte_count = sum(size.bytes for size in sizes)
         ranges = (
             F.col(ranged.name).between(*(F.lit(end).cast(ranged.dataType) for end in size.ends))
             for size in sizes
@@ -61,7 +63,8 @@ class Incoming:
             stored_rows,
             key,
             sum(size.rows for size in sizes),
-            sum(size.bytes for size in sizes) <= BROADCAST_BYTES.of(table.spark),
+            byte_count,
+            byte_count <= BROADCAST_BYTES.of(table.spark),
             [size.partition for size in sizes],
             reduce(operator.or_, ranges, F.lit(False)),
         )
@@ -165,6 +168,18 @@ def staged(
         yield Incoming.measure(table, stored_rows, key, ranged_by)
 
 
+def sharing_one_broadcast(lots: Iterable[Incoming]) -> Iterator[Incoming]:
+    """The lots, of which only as many stay small as fit into the broadcast limit together.
+
+    Broadcast rows pass through the driver, which a long series of small lots would otherwise flood.
+    """
+    used = 0
+    for lot in lots:
+        fits = lot.is_small and used + lot.byte_count <= BROADCAST_BYTES.of(lot.table.spark)
+        used += lot.byte_count if fits else 0
+        yield replace(lot, is_small=fits)
+
+
 def add_to_sums(table: Table, increments: DataFrame, keys: Sequence[str], notes: Mapping) -> None:
     """Add to the sums of a small aggregate table, rewriting it in one commit with the notes."""
     sums = (F.sum(name).alias(name) for name in increments.columns if name not in keys)

@@ -14,7 +14,7 @@ from farehouse.quality import feeds
 from farehouse.quality.changes import overwritten_values
 from farehouse.scratch import checkpointed, stored_copy
 from farehouse.silver import keys, load, probes
-from farehouse.silver.merge import merge_updates
+from farehouse.silver.merge import merge_deliveries, merge_updates
 from farehouse.silver.periods import picked_up_between
 from farehouse.silver.queries import lake_with_silver, silver_trips
 from farehouse.silver.schema import TRIP_SCHEMA
@@ -24,6 +24,7 @@ from farehouse.sources.table import STRAY
 from farehouse.tips.features import Enricher
 from farehouse.tips.queries import saved_model
 from tests.event_log import measured_shuffles
+from tests.rows import trip, update, updates
 
 
 @pytest.fixture(autouse=True)
@@ -147,3 +148,13 @@ def test_counting_distinct_keys_shuffles_little_more_than_hashes(spark, larger_d
         totals = probes.partition_totals(trips, "tip_amount", "tip_sum").collect()
     assert sum(row.distinct_keys for row in totals) == trips.select("row_id").distinct().count()
     assert 0 < written.bytes < 20 * sum(row.row_count for row in totals)
+
+
+def test_many_small_deliveries_share_one_broadcast_limit(spark, lake, configure, shuffled):
+    configure(BROADCAST_BYTES.setting, 500)
+    configure("spark.sql.autoBroadcastJoinThreshold", "10m")
+    sent = (update(n, f"2023-0{n}-01", trip(tip_amount=float(n))) for n in (2, 3, 4))
+    with shuffled() as ran:
+        log = merge_deliveries(lake.silver, updates(spark, *sent))
+    assert sorted(log.select("table_rows", "tip_sum").collect()) == [(1, 2), (1, 3), (1, 4)]
+    assert not any("BroadcastHashJoin [row_id" in text for text in ran.plans)
