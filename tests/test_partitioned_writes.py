@@ -31,6 +31,7 @@ def plans_without_settings(spark, job, data_dir, empty_folder):
         ("streaming", "stream_silver_merge"),
         ("silver", "silver_export"),
         ("gold", "gold_refresh_after_merge"),
+        ("bronze", "bronze_land_months"),
     ],
 )
 def test_no_task_sorts_or_gathers_the_trips_of_a_folder(spark, data_dir, tmp_path, layer, name):
