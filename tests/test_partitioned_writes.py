@@ -33,6 +33,7 @@ def plans_without_settings(spark, job, data_dir, empty_folder):
         ("gold", "gold_refresh_after_merge"),
         ("bronze", "bronze_land_months"),
         ("bronze", "bronze_validate"),
+        ("silver", "silver_merge"),
     ],
 )
 def test_no_task_sorts_or_gathers_the_trips_of_a_folder(spark, data_dir, tmp_path, layer, name):
