@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from farehouse.scratch import scratch_folder
+from farehouse.sources.parquet import write_parquet
 from farehouse.sources.storage import Storage
 from farehouse.streaming.feed import Feed
 
@@ -18,8 +19,7 @@ def replay(rows: DataFrame, arrival: Column, start: Callable[[Feed], StreamingQu
     """
     storage = Storage(rows.sparkSession, scratch_folder(rows.sparkSession, "replay"))
     feed = Feed(f"{storage.root}/inbox", f"{storage.root}/progress", keep_running=True)
-    waiting = rows.withColumn("arrival", arrival).write.partitionBy("arrival")
-    waiting.parquet(f"{storage.root}/waiting")
+    write_parquet(rows.withColumn("arrival", arrival), f"{storage.root}/waiting", ["arrival"])
     storage.make_folder("inbox")
 
     arrivals = list(enumerate(storage.names("waiting/arrival=*")))
