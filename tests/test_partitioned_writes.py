@@ -36,6 +36,7 @@ def plans_without_settings(spark, job, data_dir, empty_folder):
         ("silver", "silver_merge"),
         ("streaming", "stream_dedupe_trips"),
         ("streaming", "stream_silver_ingest"),
+        ("streaming", "stream_hourly_stats"),
     ],
 )
 def test_no_task_sorts_or_gathers_the_trips_of_a_folder(spark, data_dir, tmp_path, layer, name):
