@@ -39,6 +39,7 @@ def plans_without_settings(spark, job, data_dir, empty_folder):
         ("streaming", "stream_hourly_stats"),
         ("bronze", "bronze_probe_report"),
         ("tips", "fitted_model_scoring_job"),
+        ("gold", "gold_monthly_stats"),
     ],
 )
 def test_no_task_sorts_or_gathers_the_trips_of_a_folder(spark, data_dir, tmp_path, layer, name):
