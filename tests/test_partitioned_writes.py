@@ -40,6 +40,7 @@ def plans_without_settings(spark, job, data_dir, empty_folder):
         ("bronze", "bronze_probe_report"),
         ("tips", "fitted_model_scoring_job"),
         ("gold", "gold_monthly_stats"),
+        ("tips", "tip_scoring_job"),
     ],
 )
 def test_no_task_sorts_or_gathers_the_trips_of_a_folder(spark, data_dir, tmp_path, layer, name):
