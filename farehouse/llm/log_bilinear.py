@@ -17,8 +17,11 @@ from farehouse.llm.arrays import bounds_of, owners_of, ranges
 from farehouse.llm.boosting import sigmoid
 
 _TOKENS_AT_ONCE = 2**11
-_CELLS_AT_ONCE = 2**16
+_CELLS_AT_ONCE = 3 * 2**14
+_GRID_CELLS = 2**17
 _LARGEST_LOGIT = 60.0
+_SMALLEST_TOTAL = math.exp(20 - _LARGEST_LOGIT)
+_BITS_PER_NAT = math.log2(math.e)
 
 
 @dataclass(frozen=True)
@@ -93,15 +96,52 @@ class LogBilinear:
     def _choose(
         self, predicted: np.ndarray, first_row: int, prior: np.ndarray, chosen: np.ndarray
     ) -> np.ndarray:
-        """The log-softmax of the chosen alternatives, from one matrix product per batch."""
-        vectors = self.weights[first_row : first_row + len(prior)].T.copy()
-        logs, step = np.log(prior)[chosen], max(1, _CELLS_AT_ONCE // len(prior))
-        for batch in (slice(start, start + step) for start in range(0, len(chosen), step)):
-            logits = predicted[batch] @ vectors
-            logits.clip(-_LARGEST_LOGIT, _LARGEST_LOGIT, out=logits)
-            logs[batch] += logits[np.arange(len(logits)), chosen[batch]]
-            logs[batch] -= np.log(np.exp(logits, out=logits) @ prior.astype(np.float32))
-        return logs
+        """The log-softmax of the chosen alternatives, with logits cut off at `_LARGEST_LOGIT`."""
+        vectors = self.weights[first_row : first_row + len(prior)]
+        with np.errstate(over="ignore", invalid="ignore"):
+            totals = _normalisers(predicted, vectors, prior, clip=False)
+        # Between these bounds no logit was too high, and those too low add nothing either way.
+        lowest, highest = prior.sum() * _SMALLEST_TOTAL, prior.min() * math.exp(_LARGEST_LOGIT)
+        if (extreme := ~((totals > lowest) & (totals < highest))).any():
+            totals[extreme] = _normalisers(predicted[extreme], vectors, prior, clip=True)
+        logits = np.einsum("td,td->t", predicted, vectors.take(chosen, axis=0))
+        return np.log(prior[chosen] / totals) + logits.clip(-_LARGEST_LOGIT, _LARGEST_LOGIT)
+
+
+def _normalisers(
+    predicted: np.ndarray, vectors: np.ndarray, prior: np.ndarray, *, clip: bool
+) -> np.ndarray:
+    """For each predicted vector, the sum of prior * exp(logit) over all alternatives.
+
+    Most of the time of scoring is spent here. Powers of two cost half as much as those of e, and
+    all batches share one buffer that stays in the processor's cache.
+    """
+    scaled, weights = np.multiply(vectors.T, _BITS_PER_NAT, order="C"), prior.astype(np.float32)
+    step, totals = max(1, _CELLS_AT_ONCE // len(prior)), np.empty(len(predicted), np.float32)
+    buffer = np.empty((min(step, len(predicted)), len(prior)), np.float32)
+    for start in range(0, len(predicted), step):
+        batch = predicted[start : start + step]
+        bits = np.matmul(batch, scaled, out=buffer[: len(batch)])
+        if clip:
+            bits.clip(-_LARGEST_LOGIT * _BITS_PER_NAT, _LARGEST_LOGIT * _BITS_PER_NAT, out=bits)
+        np.matmul(np.exp2(bits, out=bits), weights, out=totals[start : start + step])
+    return totals
+
+
+class _Intervals:
+    """Finds numbers from 0 to 1 among sorted bounds, most of them by one lookup in a fine grid."""
+
+    def __init__(self, bounds: np.ndarray, side: str) -> None:
+        self._bounds, self._side = bounds, side
+        places = bounds.searchsorted(np.arange(_GRID_CELLS + 2) / _GRID_CELLS, side)
+        self._grid = np.where(places[:-1] == places[1:], places[:-1], -1).astype(np.int32)
+
+    def find(self, numbers: np.ndarray) -> np.ndarray:
+        """What `searchsorted` gives for these numbers."""
+        places = self._grid.take((numbers * _GRID_CELLS).astype(np.intp))
+        unsure = np.flatnonzero(places < 0)
+        places.put(unsure, self._bounds.searchsorted(numbers.take(unsure), self._side))
+        return places
 
 
 class NoiseContrastiveTrainer:
@@ -115,11 +155,12 @@ class NoiseContrastiveTrainer:
         self.uses = np.zeros(len(start.weights), np.int64)
         self._squares = np.ones(len(start.weights), np.float32)
         # Two weights are added as one complex number, which halves the scattered additions.
-        self._pairs = self.network.weights.view(np.complex64).reshape(-1)
-        self._pairs_in_row = np.arange(start.weights.shape[1] // 2)
+        self._pair_columns = self.network.weights.view(np.complex64).T
         self._rate, self._noise, self._batch_tokens = learning_rate, noise, batch_tokens
         self._random = np.random.default_rng(seed)
         self._cumulative = np.concatenate(([0], np.cumsum(start.unigram)))
+        self._classes = _Intervals(self._cumulative[start.class_bounds[1:-1]], "left")
+        self._symbols = _Intervals(self._cumulative[1:-1], "right")
 
     def learn(self, symbols: np.ndarray, lengths: np.ndarray) -> None:
         """Go once, in random order, through all symbols of texts of these lengths."""
@@ -137,9 +178,9 @@ class NoiseContrastiveTrainer:
         """The rows of the real classes, of the real symbols, then of unigram noise for each."""
         network, shape = self.network, (self._noise, len(symbols))
         classes, class_starts = network.classes[symbols], self._cumulative[network.class_bounds]
-        noise_classes = class_starts[1:-1].searchsorted(self._random.random(shape))
+        noise_classes = self._classes.find(self._random.random(shape))
         within = class_starts[classes] + network.class_unigram[classes] * self._random.random(shape)
-        noise_symbols = self._cumulative[1:-1].searchsorted(within, "right")
+        noise_symbols = self._symbols.find(within)
         first = len(network.unigram)
         return np.vstack((first + classes, symbols, first + noise_classes, noise_symbols))
 
@@ -158,5 +199,5 @@ class NoiseContrastiveTrainer:
         rows, gradients = rows.ravel(), gradients.reshape(rows.size, -1)
         np.add.at(self._squares, rows, np.einsum("nd,nd->n", gradients, gradients))
         steps = np.einsum("nd,n->nd", gradients, -self._rate / np.sqrt(self._squares[rows]))
-        pairs = np.add.outer(rows * len(self._pairs_in_row), self._pairs_in_row)
-        np.add.at(self._pairs, pairs.ravel(), steps.ravel().view(np.complex64))
+        for weights, changes in zip(self._pair_columns, steps.view(np.complex64).T, strict=True):
+            np.add.at(weights, rows, changes)

@@ -3,12 +3,13 @@
 import math
 import zlib
 from collections import Counter
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 
 from farehouse.limits import HOT_KEY_ROWS
-from farehouse.llm import queries
+from farehouse.llm import log_bilinear, queries
 from farehouse.llm.language_model import LanguageModel, Training
 from farehouse.llm.log_bilinear import LogBilinear, NoiseContrastiveTrainer
 from tests.compare import assert_same_rows
@@ -83,3 +84,27 @@ def test_the_query_has_exact_counts_and_beats_them_on_held_out_texts(spark, data
     held_out = [row for row in found if row.held_out]
     gain = sum(row.score - row.base_score for row in held_out)
     assert gain > 0.03 * sum(row.n_tokens for row in held_out)
+
+
+@pytest.mark.parametrize("spread", [0.3, 4.0])
+def test_scores_equal_a_plain_softmax_and_only_extreme_ones_are_clipped(monkeypatch, spread):
+    random, unigram = np.random.default_rng(0), 1 / np.arange(1, 61)
+    network = LogBilinear.untrained(unigram / unigram.sum(), context=1, width=4)
+    network.weights[:-4] = random.normal(0, spread, network.weights[:-4].shape)
+    symbols, lengths = random.integers(0, 60, 200), np.array([200])
+
+    def plain(vector, first, prior, chosen):
+        logits = network.weights[first : first + len(prior)] @ vector.astype(float)
+        odds = prior * np.exp(logits.clip(-60, 60))
+        return math.log(odds[chosen] / odds.sum())
+
+    expected = []
+    for vector, symbol in zip(network.inputs(network.histories(symbols, lengths)), symbols):
+        first, end = network.class_bounds[network.classes[symbol] :][:2]
+        of_class = plain(vector, 60, network.class_unigram, network.classes[symbol])
+        expected.append(of_class + plain(vector, first, network.unigram[first:end], symbol - first))
+
+    watched = Mock(wraps=log_bilinear._normalisers)
+    monkeypatch.setattr(log_bilinear, "_normalisers", watched)
+    assert network.log_probabilities(symbols, lengths) == pytest.approx(expected, abs=1e-4)
+    assert any(call.kwargs["clip"] for call in watched.call_args_list) == (spread > 1)
