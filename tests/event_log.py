@@ -11,10 +11,11 @@ from pyspark.sql import SparkSession
 
 @dataclass
 class Shuffled:
-    """What tasks have written to shuffles, and the plans that they ran."""
+    """What tasks have written to shuffles, the most memory that one took, and their plans."""
 
     records: int = 0
     bytes: int = 0
+    task_memory: int = 0
     plans: list[str] = field(default_factory=list)
 
 
@@ -42,5 +43,6 @@ def measured_shuffles(spark: SparkSession, empty_folder: Path) -> Iterator[Shuff
         if metrics := event.get("Task Metrics"):
             written.records += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
             written.bytes += metrics["Shuffle Write Metrics"]["Shuffle Bytes Written"]
+            written.task_memory = max(written.task_memory, metrics["Peak Execution Memory"])
         if plan := event.get("physicalPlanDescription"):
             written.plans.append(plan)
